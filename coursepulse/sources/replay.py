@@ -1,0 +1,49 @@
+"""Releasing captured topics in stages, to rehearse stops and restarts of the streaming jobs."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from coursepulse.schema import RECORD_SCHEMA
+from coursepulse.sinks.tables import AppendTable
+from coursepulse.sources.tables import read_table, read_topics, table_path
+
+
+class Stage(NamedTuple):
+    """The records that arrived from ``begin`` until before ``end``, in epoch microseconds."""
+
+    number: int
+    begin: int
+    end: int
+
+
+class TopicReplay:
+    """Copies the topics of ``data_dir``, unchanged, into the data folder ``folder``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.folder = folder
+
+    def stages(self, stops: Sequence[float]) -> list[Stage]:
+        """Cut the topics' time span at ``stops``, which are rising shares between 0 and 1."""
+        begin, end = (
+            read_topics(self.spark, self.data_dir)
+            .selectExpr("unix_micros(arrival_time) AS arrival")
+            .selectExpr("coalesce(min(arrival), 0)", "coalesce(max(arrival) + 1, 0)")
+            .first()
+        )
+        cuts = [begin, *(begin + int(stop * (end - begin)) for stop in stops), end]
+        return [Stage(number, *bounds) for number, bounds in enumerate(pairwise(cuts))]
+
+    def publish(self, stage: Stage, topic: str) -> None:
+        """Add a stage's records to a topic, unless an earlier run has done so."""
+        target = AppendTable(self.spark, table_path(self.folder, topic), RECORD_SCHEMA)
+        if not target.has_batch(stage.number):
+            records = read_table(self.spark, self.data_dir, topic).where(
+                f"arrival_time >= timestamp_micros({stage.begin})"
+                f" AND arrival_time < timestamp_micros({stage.end})"
+            )
+            target.append(records, stage.number)
