@@ -13,8 +13,6 @@ _EVENT_TIME = (
     r"^(\d{4}-\d\d-\d\d[Tt]\d\d:\d\d(?::\d\d(?:\.\d{1,3})?)?)(?:(?<=\.\d{3})\d{1,6})?"
     r"(?:(?:[Zz]|[+-]\d\d:\d\d(?::\d\d)?)(?:\[[^\]]+\])?)?\z"
 )
-# Supplies whatever a clock reading leaves out, and pins it to UTC.
-_FULL_READING = "0000-00-00T00:00:00.000Z"
 
 
 def parse_user_id(text: str) -> Column:
@@ -28,11 +26,12 @@ def parse_event_time(text: str, zone: str = "UTC") -> Column:
     An offset or zone name in the text is accepted and ignored. A reading that occurs twice takes
     the earlier instant, and one that the clocks skipped moves later by the length of the gap.
     """
-    reading = F.expr(
-        f"try_cast(overlay('{_FULL_READING}' PLACING"
-        f" replace(regexp_extract({text}, r'{_EVENT_TIME}', 1), 't', 'T') FROM 1) AS timestamp)"
-    )
-    return reading if zone == "UTC" else F.to_utc_timestamp(reading, zone)
+    reading = f"regexp_extract({text}, r'{_EVENT_TIME}', 1)"
+    # Without a zone in its type, the reading counts as UTC in any session.
+    whole = f"try_cast(replace(left({reading}, 19), 't', 'T') AS timestamp_ntz)"
+    millis = f"int(rpad(substr({reading}, 21), 3, '0'))"
+    in_utc = F.expr(f"timestamp_millis(1000 * unix_timestamp({whole}) + {millis})")
+    return in_utc if zone == "UTC" else F.to_utc_timestamp(in_utc, zone)
 
 
 def is_play(event_type: str = "event_type") -> Column:
