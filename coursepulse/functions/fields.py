@@ -3,10 +3,13 @@
 Arguments are column names. A conversion gives null for text that is not valid.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PLAY_EVENT = "play_video"
+PLAY_EVENTS = (PLAY_EVENT,)
 
 # ISO-8601 date and time. Group 1 is the clock reading, cut to milliseconds.
 _EVENT_TIME = (
@@ -34,11 +37,11 @@ def parse_event_time(text: str, zone: str = "UTC") -> Column:
     return in_utc if zone == "UTC" else F.to_utc_timestamp(in_utc, zone)
 
 
-def is_play(event_type: str = "event_type") -> Column:
+def is_play(play_events: Sequence[str] = PLAY_EVENTS) -> Column:
     """Whether the event starts or continues playback; every other event, even null, stops it."""
-    return F.expr(f"{event_type} <=> '{PLAY_EVENT}'")
+    return F.col("event_type").isin(*play_events).eqNullSafe(True)
 
 
-def is_video(event_type: str = "event_type") -> Column:
+def is_video() -> Column:
     """Whether the event belongs in the video topic: its type holds "video" in any ASCII case."""
-    return F.expr(f"{event_type} rlike '(?i)video'")
+    return F.col("event_type").rlike("(?i)video")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.storage import broadcast_if_small, checkpoint
+from coursepulse.storage import checkpoint, fits_broadcast
 
 EDGES_IN_MEMORY = 1_000_000
 STEPS_PER_CHECKPOINT = 8
@@ -111,7 +111,7 @@ def page_rank(
         score = (F.expr("coalesce(received, 0)") + even_share).alias("score")
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = (
-                links.join(broadcast_if_small(scores, node_count), "source")
+                links.join(F.broadcast(scores) if fits_broadcast(node_count) else scores, "source")
                 .groupBy(F.expr("target AS source"))
                 .agg(*step)
                 .select("source", "outflow", "before", score)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.functions.fields import PLAY_EVENTS
 from coursepulse.operators import playback
 from coursepulse.operators.windows import (
     LAST_HOUR,
@@ -15,13 +16,14 @@ from coursepulse.operators.windows import (
     presence_ranges,
     sum_ranges,
 )
-from coursepulse.schema import COURSE_TOPIC, USER_TOPIC, VIDEO_TOPIC
+from coursepulse.schema import COURSE_TOPIC, REQUIRED_FIELDS, USER_TOPIC, VIDEO_TOPIC
 
 
 class Measure(ABC):
-    """A number computed over a group of events, reported in the column ``column``."""
+    """A number computed from the fields ``reads`` of a group of events, reported as ``column``."""
 
     column: str
+    reads: Sequence[str] = ()
 
     @abstractmethod
     def summarise(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,6 +44,7 @@ class Measure(ABC):
 
 class DistinctUsers(Measure):
     column = "user_count"
+    reads = ("user_id",)
 
     def summarise(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
         return events.select(*keys, "user_id").distinct()
@@ -67,22 +70,28 @@ class EventCount(Measure):
         return sum_ranges(window.with_range(panes), keys, event_count=self.column)
 
 
+@dataclass(frozen=True)
 class PlayTime(Measure):
+    """Seconds from each event of a type in ``play_events`` to the same viewer's next event."""
+
+    play_events: tuple[str, ...] = PLAY_EVENTS
+
     column = "play_time"
+    reads = REQUIRED_FIELDS[VIDEO_TOPIC]
 
     @staticmethod
     def _timeline(keys: Sequence[str]) -> list[str]:
         return list(dict.fromkeys([*playback.VIEWER, *keys]))
 
     def summarise(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return playback.to_ticks(events, self._timeline(keys), ["record_offset"])
+        return playback.to_ticks(events, self._timeline(keys), ["record_offset"], self.play_events)
 
     def total(self, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         viewers = playback.play_totals(summaries, self._timeline(keys), ["record_offset"])
         return viewers.groupBy(*keys).agg(F.sum(self.column).alias(self.column))
 
     def series(self, events: DataFrame, keys: Sequence[str], window: SlidingWindow) -> DataFrame:
-        viewers = playback.windowed_play_totals(events, window)
+        viewers = playback.windowed_play_totals(events, window, self.play_events)
         return sum_ranges(viewers, keys, play_time=self.column)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import HOUR, epoch_second, floor_div
-from coursepulse.functions.fields import is_play
+from coursepulse.functions.fields import PLAY_EVENTS, is_play
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.windows import SlidingWindow, align_ranges, cut_into_tiles
 from coursepulse.schema import LEARNER
@@ -22,8 +22,9 @@ VIEWER = (*LEARNER, "partition_id")
 RECORD_ORDER = Ordering(VIEWER, ("event_second", "record_offset"))
 
 
-def with_play_state(events: DataFrame) -> DataFrame:
-    return events.withColumns({"event_second": epoch_second("event_time"), "playing": is_play()})
+def with_play_state(events: DataFrame, play_events: Sequence[str] = PLAY_EVENTS) -> DataFrame:
+    state = {"event_second": epoch_second("event_time"), "playing": is_play(play_events)}
+    return events.withColumns(state)
 
 
 def last_per_second(rows: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
@@ -37,9 +38,14 @@ def last_per_second(rows: DataFrame, keys: Sequence[str], tie_break: Sequence[st
     return seconds.agg(last).select(*keys, "event_second", "last.*")
 
 
-def to_ticks(events: DataFrame, keys: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+def to_ticks(
+    events: DataFrame,
+    keys: Sequence[str],
+    tie_break: Sequence[str],
+    play_events: Sequence[str] = PLAY_EVENTS,
+) -> DataFrame:
     """One row per key and event second, with the state after that second's last event."""
-    return last_per_second(with_play_state(events), keys, tie_break)
+    return last_per_second(with_play_state(events, play_events), keys, tie_break)
 
 
 def with_block(ticks: DataFrame) -> DataFrame:
@@ -87,13 +93,15 @@ def session_play_totals(stored_events: DataFrame, *extra_keys: str) -> DataFrame
     return play_totals(to_ticks(stored_events, keys, ["event_time", "uuid"]), keys)
 
 
-def windowed_play_totals(events: DataFrame, window: SlidingWindow) -> DataFrame:
+def windowed_play_totals(
+    events: DataFrame, window: SlidingWindow, play_events: Sequence[str] = PLAY_EVENTS
+) -> DataFrame:
     """One stretch per viewer and range of windows that hold the same events of that viewer.
 
     An event's ``pane`` picks its windows, while its own clock gives its place in the timeline. The
     two orders may differ, so an event can have another successor in each window.
     """
-    ticks = to_ticks(events, [*VIEWER, "pane"], ["record_offset"])
+    ticks = to_ticks(events, [*VIEWER, "pane"], ["record_offset"], play_events)
     ranges = cut_into_tiles(window.with_range(_as_stretches(ticks)))
     same_windows = ["tile", "first_window", "last_window"]
     in_block = [*VIEWER, "block"]

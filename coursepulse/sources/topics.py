@@ -1,6 +1,7 @@
-"""Topics as streams of records, from Kafka or from Parquet files that stand in for it.
+"""Topics as streams of records, from Kafka or from captures in Parquet files.
 
-Both sources give the columns of ``RECORD_SCHEMA``.
+All sources give the columns of ``RECORD_SCHEMA``. They hand out a backlog in batches whose size
+follows the cluster's, so a failure costs one batch and not the whole catch-up.
 """
 
 import re
@@ -9,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.schema import COURSE_TOPIC, RECORD_SCHEMA, USER_TOPIC, VIDEO_TOPIC
 from coursepulse.sources.tables import read_table
@@ -20,6 +22,15 @@ KAFKA_TOPIC_NAMES = {
     VIDEO_TOPIC: "video_events_by_user_id_course_id",
 }
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_RECORDS_PER_CORE = 2_000_000
+# An application that has only just started does not have all of its executors yet.
+MIN_ASSUMED_CORES = 64
+
+
+def _cores(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, MIN_ASSUMED_CORES)
+
 
 class TopicSource(Protocol):
     # Whether a stream can hold the same offset twice.
@@ -45,15 +56,39 @@ class TopicFolder:
     can_skip_backlog: ClassVar[bool] = False
 
     def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
-        reader = spark.readStream.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+        return self._files(spark, topic)
+
+    def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
+        return read_table(spark, self.data_dir, topic)
+
+    def _files(self, spark: SparkSession, topic: str, names: str = "*") -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": names}
         if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+            options["maxFilesPerTrigger"] = self.max_files_per_batch
+        else:
+            options["maxBytesPerTrigger"] = BATCH_BYTES_PER_CORE * _cores(spark)
         # Spark streams a single file only when it is named by a pattern.
         folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.data_dir)
+        reader = spark.readStream.schema(RECORD_SCHEMA).options(**options)
         return reader.parquet(f"{folder}/{topic}[.]parquet")
 
-    def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
-        return read_table(spark, self.data_dir, topic)
+
+@dataclass(frozen=True, kw_only=True)
+class PausedTopicFolder(TopicFolder):
+    """Captured topics that hold back their records from ``pause_micros`` on until ``resumed``.
+
+    This lets jobs stop in the middle of a capture without a copy of it being made. The two halves
+    are separate file streams, so a checkpoint from the pause has seen nothing of the second.
+    """
+
+    pause_micros: int
+    resumed: bool = False
+
+    def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
+        early = F.col("arrival_time") < F.timestamp_micros(F.lit(self.pause_micros))
+        # No data file has a name that begins with an underscore.
+        second_half = self._files(spark, topic, names="*" if self.resumed else "_*")
+        return self._files(spark, topic).where(early).unionByName(second_half.where(~early))
 
 
 @dataclass(frozen=True)
@@ -63,29 +98,32 @@ class KafkaTopics:
     bootstrap_servers: str
     max_records_per_batch: int | None = None
     names: Mapping[str, str] = field(default_factory=KAFKA_TOPIC_NAMES.copy)
+    data_source: str = "kafka"
 
     redelivers: ClassVar[bool] = False
     can_skip_backlog: ClassVar[bool] = True
 
-    def options(self, topic: str, skip_backlog: bool = False) -> dict[str, str]:
-        options = {
-            "kafka.bootstrap.servers": self.bootstrap_servers,
-            "subscribe": self.names[topic],
-            "startingOffsets": "latest" if skip_backlog else "earliest",
-        }
-        if self.max_records_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_records_per_batch)
-        return options
-
     def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.options(topic, skip_backlog))
-        return self.as_records(reader.load())
+        reader = spark.readStream.format(self.data_source).options(
+            **self._subscription(topic),
+            startingOffsets="latest" if skip_backlog else "earliest",
+            maxOffsetsPerTrigger=(
+                self.max_records_per_batch or BATCH_RECORDS_PER_CORE * _cores(spark)
+            ),
+            # Lets several tasks share a partition that holds much of the batch.
+            minPartitions=spark.sparkContext.defaultParallelism,
+        )
+        return self._as_records(reader.load())
 
     def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self.as_records(spark.read.format("kafka").options(**self.options(topic)).load())
+        reader = spark.read.format(self.data_source).options(**self._subscription(topic))
+        return self._as_records(reader.load())
+
+    def _subscription(self, topic: str) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.names[topic]}
 
     @staticmethod
-    def as_records(messages: DataFrame) -> DataFrame:
+    def _as_records(messages: DataFrame) -> DataFrame:
         return messages.selectExpr(
             "offset AS record_offset",
             "bigint(partition) AS partition_id",

@@ -32,9 +32,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def broadcast_if_small(frame: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow frame of at most ``row_count`` rows for broadcast; larger ones are shuffled."""
-    return F.broadcast(frame) if row_count <= BROADCAST_ROW_LIMIT else frame
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROW_LIMIT
+
+
+def broadcast_if_small(frame: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark a narrow frame for broadcast if it has few rows; a larger one is left to be shuffled.
+
+    The rows are counted, unless the known bound ``at_most`` already shows that they are few.
+    """
+    known_small = at_most is not None and fits_broadcast(at_most)
+    return F.broadcast(frame) if known_small or fits_broadcast(frame.count()) else frame
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
@@ -43,8 +51,7 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     It is counted, and broadcast if it is small. Otherwise the checkpoint lets adaptive execution
     split the hot key, which it cannot do when a side comes straight out of an aggregation.
     """
-    stored = checkpoint(frame)
-    return broadcast_if_small(stored, stored.count())
+    return broadcast_if_small(checkpoint(frame))
 
 
 @contextmanager

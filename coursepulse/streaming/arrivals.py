@@ -1,12 +1,11 @@
 """A job's notes on which arrival times its batches have covered.
 
 The jobs drop nothing as late, so they cannot rely on a watermark to limit their work. These notes
-do that instead: they tell which earlier batches can hold rows from a given arrival time on, which
+do that instead: they tell which earlier batches can hold rows from a given stretch of time, which
 for punctual records is only the last few.
 """
 
 import json
-from bisect import bisect_left
 from typing import NamedTuple
 
 from coursepulse.storage import Folder
@@ -23,25 +22,39 @@ class Span(NamedTuple):
             return self
         return Span(min(self.earliest, other.earliest), max(self.latest, other.latest))
 
+    def widened(self, margin: int) -> "Span":
+        return Span(self.earliest - margin, self.latest + margin)
+
+    def overlaps(self, other: "Span | None") -> bool:
+        return bool(other) and other.earliest <= self.latest and self.earliest <= other.latest
+
 
 class ArrivalLog:
-    """One small file per batch, with the span of all records up to and including that batch."""
+    """One small file per batch, with the span of its own records and that of all so far."""
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
-    def note(self, batch_id: int, so_far: Span | None) -> None:
-        self._folder.write_text(str(batch_id), json.dumps(so_far))
-
-    def up_to(self, batch_id: int) -> Span | None:
-        bounds = json.loads(self._folder.read_text(str(batch_id))) if batch_id >= 0 else None
-        return Span(*bounds) if bounds else None
-
-    def first_batch_reaching(self, arrival: int, current_batch: int) -> int:
-        """The first batch that can hold a record that arrived at or after ``arrival``."""
-
-        def reached(batch_id: int) -> bool:
-            so_far = self.up_to(batch_id)
-            return so_far is not None and so_far.latest >= arrival
-
-        return bisect_left(range(current_batch), True, key=reached)
+    def note(self, batch_id: int, own: Span | None) -> None:
+        earlier = self.before(batch_id)
+        so_far = own.including(earlier) if own else earlier
+        self._folder.write_text(str(batch_id), json.dumps([own, so_far]))
+
+    def before(self, batch_id: int) -> Span | None:
+        """The span of all records of the earlier batches, if they had any."""
+        return self._read(batch_id - 1)[1] if batch_id else None
+
+    def batches_overlapping(self, span: Span, before: int) -> list[int]:
+        """The batches before ``before`` that can hold a record from ``span``, latest first."""
+        found = []
+        for batch_id in reversed(range(before)):
+            own, so_far = self._read(batch_id)
+            if not span.overlaps(so_far):
+                break
+            if span.overlaps(own):
+                found.append(batch_id)
+        return found
+
+    def _read(self, batch_id: int) -> list[Span | None]:
+        spans = json.loads(self._folder.read_text(str(batch_id)))
+        return [Span(*bounds) if bounds else None for bounds in spans]

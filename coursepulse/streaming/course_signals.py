@@ -1,6 +1,6 @@
 """Live series per course: audience changes and estimates, spike alerts and counts by event time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MICROS, MINUTE, period_start
@@ -25,6 +25,7 @@ COURSE_PANE = ("course_id", "pane")
 class CourseSeriesJob(PaneJob):
     """Keeps a table by course and time in which late rows can change or retract earlier rows."""
 
+    reads = LEARNER
     schema: str
     time_column: str = "window_end"
 
@@ -33,11 +34,15 @@ class CourseSeriesJob(PaneJob):
         keys = ["course_id", self.time_column]
         self.table = KeyedTable(spark, self.warehouse.path(self.name), self.schema, keys)
 
-    def revise_since(self, epoch_seconds: int, rows: DataFrame, batch: Batch) -> None:
-        """Make the table equal to ``rows`` from a time on. Unchanged rows are not written again."""
-        recent: Column = F.expr(f"{self.time_column} >= timestamp_seconds({epoch_seconds})")
-        old = self.table.read(before=batch.id, select=lambda stored: stored.where(recent))
-        self.table.revise(old, rows.where(recent), batch.id)
+    def revise(self, first_slide: int, last_slide: int, rows: DataFrame, batch: Batch) -> None:
+        """Make the table equal to ``rows`` between two times, which are counted in slides.
+
+        Rows that have not changed are not written again.
+        """
+        bounds = (F.lit(number * self.window.slide) for number in (first_slide, last_slide))
+        inside = F.col(self.time_column).between(*map(F.timestamp_seconds, bounds))
+        old = self.table.read(before=batch.id, select=lambda stored: stored.where(inside))
+        self.table.revise(old, rows.where(inside), batch.id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -50,7 +55,7 @@ class ActiveUserChanges(CourseSeriesJob):
     window = LAST_MINUTE
     schema = "course_id string, window_end timestamp, user_count bigint, previous_count bigint"
 
-    def summarise(self, events: DataFrame) -> DataFrame:
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
         return DISTINCT_USERS.summarise(events, COURSE_PANE)
 
     def compact(self, summaries: DataFrame) -> DataFrame:
@@ -65,10 +70,10 @@ class ActiveUserChanges(CourseSeriesJob):
         )
         changes = (
             sum_ranges(presences, ["course_id"], user_count="1 - delayed", previous_count="delayed")
-            .where(f"user_count != previous_count AND window_no <= {windows[-1]}")
+            .where("user_count != previous_count")
             .select("*", self.window.end())
         )
-        self.revise_since((windows[0] + 1) * self.window.slide, changes, batch)
+        self.revise(windows[0] + 1, windows[-1] + 1, changes, batch)
 
 
 class ApproxActiveUsers(CourseSeriesJob):
@@ -78,7 +83,7 @@ class ApproxActiveUsers(CourseSeriesJob):
     window = LAST_HOUR
     schema = "window_end timestamp, course_id string, approx_users bigint"
 
-    def summarise(self, events: DataFrame) -> DataFrame:
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
         return events.groupBy(*COURSE_PANE).agg(user_sketch().alias("users"))
 
     def compact(self, summaries: DataFrame) -> DataFrame:
@@ -109,7 +114,7 @@ class SpikeAlerts(CourseSeriesJob):
         self.floor = floor
         self.factor = factor
 
-    def summarise(self, events: DataFrame) -> DataFrame:
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
         return EVENT_COUNT.summarise(events, COURSE_PANE)
 
     def compact(self, summaries: DataFrame) -> DataFrame:
@@ -130,7 +135,7 @@ class SpikeAlerts(CourseSeriesJob):
             .where(F.col("event_count") >= self.floor)
             .where(F.col("event_count") * self.window.panes > F.col("hour_count") * self.factor)
         )
-        self.revise_since(windows[0] * self.window.slide, alerts, batch)
+        self.revise(windows[0], windows[-1], alerts, batch)
 
 
 class EventTimeCounts(EventJob):

@@ -22,6 +22,7 @@ class VideoDeliveryMatch(EventJob):
     """
 
     name = "video_delivery_match"
+    reads = ("course_id", "event_type")
 
     def __init__(self, spark: SparkSession, settings: Settings, tolerance_seconds: int = MINUTE):
         super().__init__(spark, settings)
@@ -56,17 +57,16 @@ class VideoDeliveryMatch(EventJob):
         )
         self._sightings.append(fresh, batch.id)
 
-        # The batch can change outcomes up to one tolerance back, which depend on one more before.
-        changed_since = batch.arrivals.earliest - self._tolerance
-        first = self.first_batch_reaching(changed_since - self._tolerance, batch)
-        earlier = self._sightings.read_batches(range(first, batch.id))
-        current = self._sightings.read_batches([batch.id])
-        nearby = current.unionByName(batch.touching(earlier, current.select("key")))
+        # The batch can change outcomes up to one tolerance away, which depend on one more beyond.
+        changed = batch.arrivals.widened(self._tolerance)
+        nearby = self._sightings.read_batches([batch.id])
+        if earlier_ids := self.earlier_batches(changed.widened(self._tolerance), batch):
+            earlier = self._sightings.read_batches(earlier_ids)
+            nearby = nearby.unionByName(batch.touching(earlier, nearby.select("key")))
         # The extra shuffle lets adaptive execution split the join for a payload with many copies.
         matches = count_nearby(nearby, self._tolerance).hint("rebalance")
-        outcomes = nearby.where(f"expected AND time >= {changed_since}").join(
-            matches, ["key", "time"]
-        )
+        affected = nearby.where(F.col("expected") & F.col("time").between(*changed))
+        outcomes = affected.join(matches, ["key", "time"])
         self.table.upsert(
             outcomes.selectExpr("*", "timestamp_micros(first_match) AS first_match_time"), batch.id
         )

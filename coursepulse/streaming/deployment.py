@@ -3,7 +3,8 @@
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.metrics import METRICS
-from coursepulse.schema import TOPICS
-from coursepulse.sinks.warehouse import Warehouse
-from coursepulse.sources.replay import TopicReplay
+from coursepulse.sources.tables import read_topics
+from coursepulse.sources.topics import PausedTopicFolder
 from coursepulse.streaming.archiver import RawArchiver
 from coursepulse.streaming.job import EventJob, StreamJob, replay_settings
 from coursepulse.streaming.loader import EventLoader
@@ -23,7 +23,9 @@ from coursepulse.streaming.wall_clock import WallClockMetricJob
 
 JobFactory = Callable[[SparkSession, Settings], StreamJob]
 
-POLL_SECONDS = 0.05
+POLL_SECONDS = 0.02
+
+_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 def core_jobs(wall_clock: bool = False) -> dict[str, JobFactory]:
@@ -44,13 +46,15 @@ class Deployment:
 
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
-        """Start all jobs, and stop those that still run when the block ends."""
-        with ExitStack() as cleanup:
-            queries = []
+        """Start all jobs. When the block ends, each finishes its current batch and stops."""
+        queries: list[StreamingQuery] = []
+        try:
             for job in self.jobs:
                 queries.append(job.start())
-                cleanup.callback(queries[-1].stop)
             yield queries
+        finally:
+            with ThreadPoolExecutor(len(self.jobs)) as threads:
+                list(threads.map(stop_between_batches, queries))
 
     def run(self) -> None:
         """Run until all jobs have ended. The first failure stops the others and is raised."""
@@ -59,10 +63,20 @@ class Deployment:
 
     def report(self) -> DataFrame:
         """Per job: the rows of its output, the sum of its metric, and its quarantined records."""
-        return (
-            reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self._tallies())
-            .groupBy("job_name")
-            .agg(*(F.sum(name).alias(name) for name in ("row_count", "total", "rejected")))
+        sums = (F.sum(name).alias(name) for name in ("row_count", "total", "rejected"))
+        return _stack(self._tallies()).groupBy("job_name").agg(*sums)
+
+    def serving_rows(self) -> DataFrame:
+        """All serving tables as one, in which a key that a ``metric`` does not have is null."""
+        return _stack(
+            job.result().select(
+                F.lit(job.name).alias("metric"),
+                "window_end",
+                F.col(job.metric.measure.column).alias("value"),
+                *job.metric.keys,
+            )
+            for job in self.jobs
+            if isinstance(job, MetricJob)
         )
 
     def _tallies(self) -> Iterator[DataFrame]:
@@ -77,6 +91,19 @@ class Deployment:
                 yield job.rejected().selectExpr(name, "1L AS rejected")
 
 
+def stop_between_batches(query: StreamingQuery) -> None:
+    """Stop a query once its running batch is done, which a restart would otherwise repeat."""
+
+    def finished_batch() -> int | None:
+        progress = query.lastProgress
+        return progress.batchId if progress else None
+
+    finished = finished_batch()
+    while query.isActive and query.status["isTriggerActive"] and finished_batch() == finished:
+        time.sleep(POLL_SECONDS)
+    query.stop()
+
+
 def wait_until(queries: Sequence[StreamingQuery], condition: Callable[[], bool]) -> None:
     """Block until ``condition`` holds, raising the error of any query that fails meanwhile."""
     while True:
@@ -97,12 +124,16 @@ def stream_all_jobs(
     The deployment is stopped when the share ``stop_at`` of the topics' time span has arrived. New
     jobs, which know only what the first ones saved, then finish the rest.
     """
-    warehouse = Warehouse(spark, output_dir)
-    replay = TopicReplay(spark, data_dir, warehouse.path("replayed_topics"))
-    settings = replay_settings(spark, replay.folder, warehouse.root)
-    for stage in replay.stages([stop_at]):
-        with ThreadPoolExecutor() as threads:
-            list(threads.map(partial(replay.publish, stage), TOPICS))
-        deployment = Deployment([job(spark, settings) for job in core_jobs().values()])
+    begin, end = (
+        read_topics(spark, data_dir)
+        .selectExpr("unix_micros(arrival_time) AS arrival")
+        .selectExpr("coalesce(min(arrival), 0)", "coalesce(max(arrival), 0)")
+        .first()
+    )
+    paused = PausedTopicFolder(data_dir, pause_micros=begin + int(stop_at * (end - begin)))
+    settings = replay_settings(spark, data_dir, output_dir)
+    for source in (paused, replace(paused, resumed=True)):
+        jobs = [job(spark, replace(settings, source=source)) for job in core_jobs().values()]
+        deployment = Deployment(jobs)
         deployment.run()
     return deployment.report()

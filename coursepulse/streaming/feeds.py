@@ -20,31 +20,22 @@ from coursepulse.streaming.settings import Settings
 
 
 class DistinctEventFeed(StateStoreJob):
-    """Appends each event to the table ``distinct_events`` the first time that any record carries it.
+    """Appends each event to ``distinct_events`` the first time that any record carries it.
 
     Copies may come any time later, so the state store keeps a 32-byte digest of every event.
     """
 
     name = "distinct_events"
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        super().__init__(spark, settings)
-        schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
-        self.table = AppendTable(spark, self.warehouse.path(self.name), schema)
+    schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
 
     def stream(self) -> DataFrame:
-        events = accepted_events(self.records(self.topic), zone=self.settings.source_zone)
         digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS), {"timeZone": "UTC"}), 256))
-        return events.select(*EVENT_FIELDS, *RECORD_ID, digest.alias("digest")).dropDuplicates(
-            ["digest"]
+        return (
+            accepted_events(self.records(self.topic), zone=self.settings.source_zone)
+            .select(*EVENT_FIELDS, *RECORD_ID, digest.alias("digest"))
+            .dropDuplicates(["digest"])
         )
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
 
 class TopicRouter(EventJob):
     """Re-keys the user topic by user and course, into a feed of all events and one of video events.
@@ -55,6 +46,7 @@ class TopicRouter(EventJob):
     name = "topic_router"
     topic = USER_TOPIC
     fields = ("course_id", "user_id", "event_type")
+    reads = (*fields, "record_value")
 
     def __init__(self, spark: SparkSession, settings: Settings, partitions: int = 8):
         super().__init__(spark, settings)
@@ -65,16 +57,13 @@ class TopicRouter(EventJob):
             for target in (COURSE_TOPIC, VIDEO_TOPIC)
         }
 
-    def prepare(self, decoded: DataFrame) -> DataFrame:
-        return decoded.withColumn("forwarded_value", F.col("record_value"))
-
     def apply(self, batch: Batch) -> None:
         everything, videos = self.feeds[COURSE_TOPIC], self.feeds[VIDEO_TOPIC]
         routed = batch.events.select(
             *RECORD_ID,
             "arrival_time",
             F.expr("concat(user_id, ':', course_id) AS record_key"),
-            F.expr("forwarded_value AS record_value"),
+            "record_value",
             is_video().alias("is_video"),
         ).selectExpr("*", f"pmod(hash(record_key), {self.partitions:d}) AS target_partition")
         everything.append(self.without_redeliveries(routed, batch, everything), batch.id)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -85,7 +86,7 @@ class StreamJob(ABC):
         starts = self.first_positions(topic).select("partition_id", "start_offset")
         return (
             source.stream(self.spark, topic)
-            .join(broadcast_if_small(starts, starts.count()), "partition_id", "left")
+            .join(broadcast_if_small(starts), "partition_id", "left")
             .where("start_offset IS NULL OR record_offset >= start_offset")
             .drop("start_offset")
         )
@@ -110,19 +111,38 @@ class StreamJob(ABC):
 
 
 class StateStoreJob(StreamJob):
-    """A job with state in Spark's state store, kept on disk unless the session chooses a store."""
+    """Appends the output of Spark's own stateful operators to the table with the job's name.
 
-    _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-    _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    Their state is kept on disk and checkpointed as a log of changes, unless the session says
+    otherwise. A query takes these settings from the session at the moment it starts.
+    """
+
+    schema: str
+
+    _STORE_DEFAULTS = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        super().__init__(spark, settings)
+        self.table = AppendTable(spark, self.warehouse.path(self.name), self.schema)
 
     def start(self) -> StreamingQuery:
-        if self.spark.conf.get(self._PROVIDER, None):
-            return super().start()
-        self.spark.conf.set(self._PROVIDER, self._ROCKSDB)
-        try:
+        with ExitStack() as restore:
+            for key, value in self._STORE_DEFAULTS.items():
+                if self.spark.conf.get(key, None) is None:
+                    self.spark.conf.set(key, value)
+                    restore.callback(self.spark.conf.unset, key)
             return super().start()
-        finally:
-            self.spark.conf.unset(self._PROVIDER)
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.append(rows, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 @dataclass(frozen=True)
@@ -146,74 +166,78 @@ class Batch:
     def touching(self, state: DataFrame, touched: DataFrame) -> DataFrame:
         """The rows of ``state`` that agree with a row of ``touched``, which comes from the events.
 
-        Keys are compared by their hashes, so the batch's row count bounds the size of a broadcast.
+        Keys are compared by their hashes, so that counting them bounds the size of a broadcast.
         A collision only adds all rows of another key.
         """
         key_hash = F.xxhash64(*touched.columns)
         hashes = touched.select(key_hash.alias("_key_hash")).distinct()
-        return state.join(
-            broadcast_if_small(hashes, self.row_count), key_hash == F.col("_key_hash"), "left_semi"
-        )
+        lookup = broadcast_if_small(hashes, at_most=self.row_count)
+        return state.join(lookup, key_hash == F.col("_key_hash"), "left_semi")
 
 
 class EventJob(StreamJob):
     """A job on the records that are valid in its ``fields``; the others are quarantined."""
 
     fields: Sequence[str] = EVENT_FIELDS
+    # The key, value and fields that ``apply`` reads. A batch is cached without the others.
+    reads: Sequence[str] = EVENT_FIELDS
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
         """Bring the job's tables up to date with one batch."""
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
-        """Derive whatever ``apply`` needs from the raw text, which accepted rows then shed."""
+        """Add columns for ``apply`` that are derived from those that it does not read."""
         return decoded
 
     def stream(self) -> DataFrame:
         decoded = decode(self.records(self.topic), self.fields, self.settings.source_zone)
-        return (
-            self.prepare(decoded)
-            .withColumn("accepted", has_fields(self.fields))
-            .withColumn("record_key", F.expr("if(accepted, null, record_key)"))
-            .withColumn("record_value", F.expr("if(accepted, null, record_value)"))
-        )
+        only_for_quarantine = {
+            name: F.expr(f"if(accepted, null, {name})")
+            for name in ("record_key", "record_value", *self.fields)
+            if name not in self.reads
+        }
+        marked = self.prepare(decoded).withColumn("accepted", has_fields(self.fields))
+        return marked.withColumns(only_for_quarantine)
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        so_far = self._arrival_log.up_to(batch_id - 1)
         with cached(rows):
-            row_count, rejected, *span = rows.selectExpr(
+            row_count, rejected, *bounds = rows.selectExpr(
                 "count(*)",
                 "count_if(NOT accepted)",
                 "unix_micros(min(arrival_time))",
                 "unix_micros(max(arrival_time))",
             ).first()
+            arrivals = Span(*bounds) if row_count else None
             if rejected:
                 self._refuse(explain_rejections(rows.where("NOT accepted"), self.fields), batch_id)
-            if row_count:
-                batch = Batch(batch_id, rows, row_count, Span(*span), so_far)
-                self.apply(batch)
-                so_far = batch.all_arrivals
-        self._arrival_log.note(batch_id, so_far)
+            if arrivals:
+                earlier = self._arrival_log.before(batch_id)
+                self.apply(Batch(batch_id, rows, row_count, arrivals, earlier))
+        self._arrival_log.note(batch_id, arrivals)
 
     def rejected(self) -> DataFrame:
         """The records that the job has quarantined, each once."""
         return self._quarantine.read().distinct()
 
-    def first_batch_reaching(self, arrival: int, batch: Batch) -> int:
-        """The first batch that can hold a record that arrived at or after ``arrival``."""
-        return self._arrival_log.first_batch_reaching(arrival, batch.id)
+    def earlier_batches(self, span: Span, batch: Batch) -> list[int]:
+        """The batches before ``batch`` that can hold a record that arrived during ``span``."""
+        return self._arrival_log.batches_overlapping(span, before=batch.id)
 
     def without_redeliveries(
-        self, rows: DataFrame, batch: Batch, table: AppendTable, record_id: Sequence[str] = RECORD_ID
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        table: AppendTable,
+        record_id: Sequence[str] = RECORD_ID,
     ) -> DataFrame:
         """Each record of ``rows`` once, unless an earlier batch has put it into ``table``.
 
-        A copy has the arrival time of its original, so only batches that reach this far are read.
+        A copy has the arrival time of its original, so only batches from that time are read.
         """
         if not self.settings.source.redelivers:
             return rows
-        first = self.first_batch_reaching(batch.arrivals.earliest, batch)
-        earlier = table.read_batches(range(first, batch.id))
+        earlier = table.read_batches(self.earlier_batches(batch.arrivals, batch))
         return rows.distinct().join(earlier, list(record_id), "left_anti")
 
     def _refuse(self, rejections: DataFrame, batch_id: int) -> None:

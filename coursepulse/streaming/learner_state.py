@@ -40,6 +40,7 @@ class LearnerStateMerge(EventJob):
     """Keeps each learner's event count and first and latest event, begun from ``history``."""
 
     name = "learner_state"
+    reads = (*LEARNER, "event_type", "event_time")
 
     def __init__(self, spark: SparkSession, settings: Settings, history: DataFrame | None = None):
         super().__init__(spark, settings)
@@ -148,6 +149,7 @@ class UserVisits(EventJob):
 
     name = "user_visits"
     topic = USER_TOPIC
+    reads = (*LEARNER, "event_time")
 
     def __init__(self, spark: SparkSession, settings: Settings, gap_seconds: int = 30 * MINUTE):
         super().__init__(spark, settings)

@@ -33,11 +33,12 @@ class EventLoader(EventJob):
         )
 
     def apply(self, batch: Batch) -> None:
-        # With the arrival time in it, an id stays unique if a topic is recreated and offsets repeat.
+        # The arrival time keeps an id unique if a topic is recreated and its offsets repeat.
         identity = [*RECORD_ID, "arrival_time"]
         events = batch.events.select(*identity, *EVENT_FIELDS)
         fresh = self.without_redeliveries(events, batch, self.table)
-        self.table.append(fresh.withColumn("uuid", stable_uuid(*identity)), batch.id)
+        row_id = F.expr("uuid()") if self.settings.random_ids else stable_uuid(*identity)
+        self.table.append(fresh.withColumn("uuid", row_id), batch.id)
         if self.settings.cassandra:
             appended = self.table.read_batches([batch.id]).drop(*RECORD_ID)
             self.settings.cassandra.upsert(EVENT_TABLE, appended)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame
 from coursepulse.functions.clock import MICROS
 from coursepulse.operators.windows import SlidingWindow
 from coursepulse.sinks.tables import MergeTable
+from coursepulse.streaming.arrivals import Span
 from coursepulse.streaming.job import Batch, EventJob
 
 
 class PaneJob(EventJob):
     """Keeps summaries per ``pane``, and after each batch refreshes the windows that it changed.
 
-    Those are the windows that the batch has newly reached, and older ones if it brought late rows.
-    Punctual records therefore cost one window's summaries per refresh, however long the job has run.
+    Punctual records cost one window's summaries per refresh, however long the job has run.
     """
 
     window: SlidingWindow
@@ -25,8 +25,8 @@ class PaneJob(EventJob):
         return self.window.slide
 
     @abstractmethod
-    def summarise(self, events: DataFrame) -> DataFrame:
-        """Reduce events, which have their ``pane``, to the summaries that the job keeps."""
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
+        """Reduce a batch's events, which have their ``pane``, to the summaries that are kept."""
 
     @abstractmethod
     def compact(self, summaries: DataFrame) -> DataFrame:
@@ -36,17 +36,27 @@ class PaneJob(EventJob):
     def refresh(self, summaries: DataFrame, windows: range, batch: Batch) -> None:
         """Write the results of ``windows``; ``summaries`` also cover the window before them."""
 
+    def changed_windows(self, batch: Batch) -> range:
+        """The windows that the batch has newly reached, and those that its late rows affect."""
+        pane_at, earlier = self.window.pane_at, batch.earlier_arrivals or batch.arrivals
+        first = min(pane_at(batch.arrivals.earliest), pane_at(earlier.latest) + 1)
+        last = pane_at(max(batch.arrivals.latest, earlier.earliest)) + self.window.panes
+        return range(first, min(last, self.current_window(batch)) + 1)
+
+    def current_window(self, batch: Batch) -> int:
+        """The first window that ends after all records so far, rejected ones included."""
+        return self.window.pane_at(batch.all_arrivals.latest)
+
     def apply(self, batch: Batch) -> None:
-        summaries = self.summarise(self.window.with_pane(batch.events))
+        summaries = self.summarise(self.window.with_pane(batch.events), batch)
         if self._panes is None:
             path = self.state_path("panes")
             self._panes = MergeTable(self.spark, path, summaries.schema, self.compact)
         self._panes.write(summaries, batch.id)
 
-        first_window = self.window.pane_at(batch.arrivals.earliest)
-        if batch.earlier_arrivals:
-            first_window = min(first_window, self.window.pane_at(batch.earlier_arrivals.latest) + 1)
-        windows = range(first_window, self.window.pane_at(batch.all_arrivals.latest) + 1)
-        first_pane = first_window - self.window.panes
-        first_batch = self.first_batch_reaching(first_pane * self.window.slide * MICROS, batch)
-        self.refresh(self._panes.changes(first_batch).where(f"pane >= {first_pane}"), windows, batch)
+        windows = self.changed_windows(batch)
+        panes = range(windows.start - self.window.panes, windows.stop)
+        slide = self.window.slide * MICROS
+        holders = self.earlier_batches(Span(panes.start * slide, panes.stop * slide), batch)
+        needed = self._panes.changes(since=min(holders, default=batch.id))
+        self.refresh(needed.where(f"pane BETWEEN {panes[0]} AND {panes[-1]}"), windows, batch)

@@ -29,6 +29,7 @@ class MetricJob(PaneJob):
         self.metric = metric
         self.name, self.topic, self.window = metric.name, metric.topic, metric.window
         self.fields = REQUIRED_FIELDS[metric.topic]
+        self.reads = (*metric.keys, *metric.measure.reads)
         # A table with only a row per partition gets a constant key, under which all are fetched.
         keys = ("tof", *metric.keys) if set(metric.keys) <= {"partition_id"} else metric.keys
         key_schema = ", ".join(f"{key} {_KEY_TYPES.get(key, 'string')}" for key in keys)
@@ -40,11 +41,26 @@ class MetricJob(PaneJob):
             version="window_end",
         )
 
-    def summarise(self, events: DataFrame) -> DataFrame:
-        return self.metric.measure.summarise(events, [*self.metric.keys, "pane"])
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
+        """Of a backlog, keep only what can still be served, and so shuffle little of it.
+
+        That is the current window, and the last pane of each key that fell silent before it.
+        """
+        keys = self.metric.keys
+        expired = self.current_window(batch) - self.window.panes
+        if self.window.pane_at(batch.arrivals.earliest) < expired:
+            last_panes = events.groupBy(*keys).agg(F.max("pane").alias("pane"))
+            is_expired = F.col("pane") <= expired
+            farewells = batch.touching(events.where(is_expired), last_panes.where(is_expired))
+            events = events.where(~is_expired).unionByName(farewells)
+        return self.metric.measure.summarise(events, [*keys, "pane"])
+
+    def changed_windows(self, batch: Batch) -> range:
+        """A key's row comes from its last window, which may lie anywhere up to the present."""
+        return range(super().changed_windows(batch).start, self.current_window(batch) + 1)
 
     def compact(self, summaries: DataFrame) -> DataFrame:
-        """Forget the panes that lie a whole window before their key's last; none can count again."""
+        """Forget the panes that lie a whole window before their key's last; none counts again."""
         pane_key = [*self.metric.keys, "pane"]
         last_pane = F.max("pane").over(Window.partitionBy(*self.metric.keys))
         needed = (

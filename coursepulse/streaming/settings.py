@@ -23,6 +23,8 @@ class Settings:
         refresh_seconds: Overrides each job's own schedule.
         strict: Fail the batch on a record that is not valid, instead of quarantining the record.
         source_zone: The time zone of the clients' clocks.
+        random_ids: Give loaded events random row ids instead of ones derived from their records.
+            A batch that is repeated after a failure then leaves second copies in Cassandra.
         archive_dir: Folder of the text archive, if not ``archive`` in the output folder.
         cassandra: A keyspace to which the serving tables and the event table are also published.
     """
@@ -35,6 +37,7 @@ class Settings:
     refresh_seconds: int | None = None
     strict: bool = False
     source_zone: str = "UTC"
+    random_ids: bool = False
     archive_dir: str | None = None
     cassandra: CassandraKeyspace | None = None
 
