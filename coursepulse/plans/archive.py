@@ -60,6 +60,30 @@ def archive_backfill_events(
     return recovered
 
 
+def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of the archive's time span, the events that it and the event table hold or lack.
+
+    Each is the other's backup, so this shows which hours one of them lost and can be repaired.
+    """
+    lines = read_table(spark, data_dir, "archive_lines")
+    bounds = lines.agg(F.min("batch_ms"), F.max("batch_ms")).first()
+    archived = archived_events(lines).selectExpr(*EVENT_FIELDS, "true AS archived")
+    stored = read_stored_events(spark, data_dir).selectExpr(*EVENT_FIELDS, "false AS archived")
+    span = (F.timestamp_millis(F.lit(bound).cast("bigint")) for bound in bounds)
+    return (
+        archived.unionByName(stored)
+        .where(F.col("event_time").between(*span))
+        .groupBy(*EVENT_FIELDS)
+        .agg(F.expr("bool_or(archived) AS in_archive"), F.expr("bool_or(NOT archived) AS in_table"))
+        .groupBy(period_start("event_time", HOUR).alias("hour_start"))
+        .agg(
+            F.expr("count_if(in_archive AND in_table) AS in_both"),
+            F.expr("count_if(NOT in_table) AS only_in_archive"),
+            F.expr("count_if(NOT in_archive) AS only_in_table"),
+        )
+    )
+
+
 def archive_replay_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, users and play time per course and archive hour, for days the topics have dropped.
 

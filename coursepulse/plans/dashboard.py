@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import as_utc
+from coursepulse.functions.clock import MICROS, as_utc
 from coursepulse.operators.metrics import ACTIVE_USERS_IN_COURSE, PLAY_TIME
 from coursepulse.operators.ordering import top_places
 from coursepulse.operators.windows import LAST_HOUR, LAST_MINUTE, SlidingWindow
@@ -45,6 +45,29 @@ def course_dashboard_snapshot(
     )
 
 
+def serving_staleness(
+    spark: SparkSession, data_dir: str, as_of: datetime | str = "2024-10-27T02:00:00Z"
+) -> DataFrame:
+    """How much of each course's served active-user count is out of date at ``as_of``.
+
+    A partition in which a course has fallen silent keeps its last row. ``served_users`` is what a
+    reader gets by adding up all rows, and ``current_users`` by adding those of the last refresh.
+    """
+    metric, moment = ACTIVE_USERS_IN_COURSE, as_utc(as_of)
+    last_closed = metric.window.pane_at(int(moment.timestamp()) * MICROS) - 1
+    refreshed_at = F.timestamp_seconds(F.lit((last_closed + 1) * metric.window.slide))
+    events = read_topic_events(spark, data_dir, metric.topic)
+    arrived = events.where(F.col("arrival_time") < refreshed_at)
+    served = metric.latest(metric.panes(arrived), last_closed)
+    is_stale = F.col("window_end") < refreshed_at
+    return served.groupBy("course_id").agg(
+        F.sum("user_count").alias("served_users"),
+        F.sum(F.when(is_stale, 0).otherwise(F.col("user_count"))).alias("current_users"),
+        F.count_if(is_stale).alias("stale_rows"),
+        F.min("window_end").alias("oldest_window_end"),
+    )
+
+
 def top_courses_by_window(
     spark: SparkSession, data_dir: str, places: int = 10, window: SlidingWindow = LAST_HOUR
 ) -> DataFrame:

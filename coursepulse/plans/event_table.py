@@ -1,5 +1,6 @@
 """Cleaning the event table, and the course metrics that are derived from it."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
@@ -32,6 +33,30 @@ def event_table_dedup(
     return Warehouse(spark, output_dir).replace("clean_events", events)
 
 
+def event_table_clustering(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_file: int = 4_000_000,
+) -> DataFrame:
+    """Write ``clustered_events``, the event table in the order of its key, and list its files.
+
+    Looking up one learner then reads a few row groups instead of the whole table. Files are cut by
+    size and not by user, so an account with very many events fills several.
+    """
+    events = read_stored_events(spark, data_dir)
+    key = [*LEARNER, "event_time", "uuid"]
+    files = max(math.ceil(events.count() / rows_per_file), spark.sparkContext.defaultParallelism)
+    clustered = Warehouse(spark, output_dir).replace(
+        "clustered_events", events.repartitionByRange(files, *key).sortWithinPartitions(*key)
+    )
+    return clustered.groupBy(F.expr("_metadata.file_name AS file_name")).agg(
+        F.min("user_id").alias("first_user_id"),
+        F.max("user_id").alias("last_user_id"),
+        F.count("*").alias("event_count"),
+    )
+
+
 def daily_course_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -13,6 +13,7 @@ from coursepulse.operators.decode import (
     has_fields,
     with_field_text,
 )
+from coursepulse.operators.repair import repaired_events
 from coursepulse.schema import (
     COURSE_TOPIC,
     EVENT_FIELDS,
@@ -59,6 +60,18 @@ def rejected_records(
     return Warehouse(spark, output_dir).replace("rejected_records", rejected)
 
 
+def quarantine_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the table ``repaired_events``: refused course records whose meaning is still clear.
+
+    A client release that drops the session id or sends a numeric user id then costs no events.
+    """
+    events = repaired_events(decode(read_table(spark, data_dir, COURSE_TOPIC)))
+    once = events.select(*RECORD_ID, *EVENT_FIELDS, "repaired_fields").distinct()
+    return Warehouse(spark, output_dir).replace("repaired_events", once)
+
+
 def normalize_event_time(
     spark: SparkSession, data_dir: str, source_zone: str = "Europe/Paris"
 ) -> DataFrame:

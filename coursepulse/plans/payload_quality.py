@@ -1,9 +1,9 @@
-"""Checks on what the topics carry: payload fields, lateness and agreement between topics."""
+"""Checks on what the topics carry: payload fields, lateness, clocks and agreement between topics."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import HOUR, MINUTE, period_start
+from coursepulse.functions.clock import DAY, HOUR, MINUTE, period_start
 from coursepulse.functions.fields import is_video
 from coursepulse.operators.decode import accepted_events, computed_once, with_payload
 from coursepulse.operators.ordering import Ordering
@@ -66,6 +66,37 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lags.join(disorder, "hour_start", "full")
 
 
+def client_clock_skew(
+    spark: SparkSession, data_dir: str, tolerance_seconds: int = 5 * MINUTE
+) -> DataFrame:
+    """The sessions whose event times are all off, which puts them into the wrong hours and days.
+
+    ``skew_ms`` is event time minus arrival time for the session's promptest record, the best guess
+    at its clock's error. If the other records' delays vary widely, in ``jitter_ms``, the client has
+    more likely ``buffered`` its events. Otherwise the clock is ``ahead``, ``behind`` or ``reset``.
+    """
+    tolerance_ms = tolerance_seconds * 1000
+    lead_ms = F.expr("unix_millis(event_time) - unix_millis(arrival_time)")
+    verdict = (
+        F.when(F.col("skew_ms") > 0, "ahead")
+        .when(F.col("skew_ms") < -365 * DAY * 1000, "reset")
+        .when(F.col("jitter_ms") > tolerance_ms, "buffered")
+        .otherwise("behind")
+    )
+    return (
+        read_topic_events(spark, data_dir, COURSE_TOPIC)
+        .where("session_id != ''")
+        .groupBy("user_id", "session_id")
+        .agg(
+            F.count("*").alias("event_count"),
+            F.max(lead_ms).alias("skew_ms"),
+            (F.max(lead_ms) - F.min(lead_ms)).alias("jitter_ms"),
+        )
+        .where(F.abs("skew_ms") > tolerance_ms)
+        .withColumn("verdict", verdict)
+    )
+
+
 def topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that a topic lacks or should not hold, with their records in each topic.
 

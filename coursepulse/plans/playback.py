@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import floor_div
 from coursepulse.operators import playback
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.playback import RECORD_ORDER, VIEWER
@@ -11,11 +10,8 @@ from coursepulse.operators.windows import LAST_HOUR, SlidingWindow, each_window,
 from coursepulse.schema import LEARNER, RECORD_ID, VIDEO_TOPIC
 from coursepulse.sources.tables import read_topic_events
 
-
-def _learner_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each learner's ticks over all partitions, with ``next_event_second``."""
-    ticks = playback.to_ticks(read_topic_events(spark, data_dir, VIDEO_TOPIC), LEARNER, RECORD_ID)
-    return Ordering(LEARNER, ["event_second"]).with_next(playback.with_block(ticks), "event_second")
+# A learner's ticks over all partitions.
+TICK_ORDER = Ordering(LEARNER, ("event_second",))
 
 
 def viewer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +89,30 @@ def played_time_by_event_time(
     Late arrivals and partition changes no longer split a timeline. Since window and order now use
     the same clock, each gap is found once and counts in the windows that hold both of its ends.
     """
-    ticks = _learner_ticks(spark, data_dir).withColumns(
-        {
-            "pane": floor_div("event_second", window.slide),
-            "next_pane": floor_div("next_event_second", window.slide),
-        }
+    events = window.with_pane(read_topic_events(spark, data_dir, VIDEO_TOPIC), "event_time")
+    # Seconds are cut toward zero, so up to the epoch one can lie in two panes. One window then
+    # holds only its later part, which may end in another state than the whole.
+    ticks = (
+        playback.with_play_state(window.with_range(events))
+        .groupBy(*LEARNER, "event_second")
+        .agg(
+            F.min("first_window").alias("enters"),
+            F.min("last_window").alias("whole_until"),
+            F.max(F.struct(*RECORD_ID, "playing"))["playing"].alias("playing"),
+            F.max(F.struct("last_window", *RECORD_ID, "playing")).alias("later"),
+        )
     )
     # Until the next tick enters the window, this one is its viewer's last and counts the viewer.
     ranges = (
-        window.with_range(ticks)
+        TICK_ORDER.with_next(playback.with_block(ticks), "event_second", "enters")
+        .selectExpr("*", "next_event_second - event_second AS gap")
         .selectExpr(
             "course_id",
-            """stack(2, first_window, least(last_window, next_pane - 1), 1, 0L,
-                        next_pane, last_window, 0, if(playing, next_event_second - event_second, 0))
+            """stack(3,
+                     enters, least(later.last_window, next_enters - 1), 1, 0L,
+                     next_enters, whole_until, 0, if(playing, gap, 0),
+                     greatest(next_enters, whole_until + 1), later.last_window, 0,
+                     if(later.playing, gap, 0))
                AS (first_window, last_window, viewers, seconds)""",
         )
         .where("first_window <= last_window AND viewers + seconds > 0")
@@ -119,8 +126,9 @@ def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``peak_second`` is when that first happens, and ``busy_seconds`` how long anyone plays.
     """
+    ticks = playback.to_ticks(read_topic_events(spark, data_dir, VIDEO_TOPIC), LEARNER, RECORD_ID)
     changes = (
-        _learner_ticks(spark, data_dir)
+        TICK_ORDER.with_next(playback.with_block(ticks), "event_second")
         .selectExpr("*", "int(playing AND next_event_second IS NOT NULL) AS plays")
         .selectExpr(
             "course_id",

@@ -1,46 +1,38 @@
-"""Checks on how the topics are partitioned and read: load, skew, losses and backlog."""
+"""Checks on how the topics are filled and partitioned: losses, outages, load and skew."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import MINUTE, period_number
+from coursepulse.functions.clock import DAY, MINUTE, period_number
 from coursepulse.operators.ordering import Ordering
-from coursepulse.operators.positions import READERS, start_positions
 from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow, each_window, presence_ranges
-from coursepulse.schema import COURSE_TOPIC, LEARNER
-from coursepulse.sources.tables import read_table, read_topic_events, read_topics
-from coursepulse.storage import lookup_side
+from coursepulse.schema import COURSE_TOPIC, LEARNER, PARTITION
+from coursepulse.sources.tables import read_topic_events, read_topics
 
-PARTITION = ("topic", "partition_id")
-
-
-def _arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position and arrival time of each record of all topics, once."""
-    records = read_topics(spark, data_dir)
-    return records.select(*PARTITION, "record_offset", "arrival_time").distinct()
 
+def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of offsets that never reached the readers, with the arrivals on either side.
 
-def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each of the seven jobs restarts in each partition, and the backlog that awaits it."""
-    commits = read_table(spark, data_dir, "offset_commits")
-    starts = lookup_side(start_positions(read_topics(spark, data_dir), READERS, commits))
-    position = ["job_name", "partition_id", "start_offset", "origin"]
-    return (
-        _arrivals(spark, data_dir)
-        .join(starts, list(PARTITION))
-        .selectExpr(*position, "if(record_offset >= start_offset, arrival_time, null) AS pending")
-        .groupBy(*position)
-        .agg(F.count("pending").alias("pending_records"), F.min("pending").alias("oldest_pending"))
+    Records meet in pages of at most 1,024 offsets, and only those that lack a neighbour there go on.
+    """
+    loose_ends = (
+        read_topics(spark, data_dir)
+        .groupBy(*PARTITION, F.shiftright("record_offset", 10))
+        .agg(F.expr("sort_array(collect_set(struct(record_offset, arrival_time))) AS page"))
+        .selectExpr(*PARTITION, "page", "posexplode(page) AS (place, record)")
+        .selectExpr(
+            *PARTITION,
+            "record.*",
+            "get(page, place - 1).record_offset + 1 <=> record.record_offset AS is_preceded",
+            "get(page, place + 1).record_offset - 1 <=> record.record_offset AS is_followed",
+            "shiftright(record.record_offset, 20) AS block",
+        )
+        .where("NOT (is_preceded AND is_followed)")
     )
-
-
-def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of offsets that never reached the readers, with the arrivals on either side."""
-    records = _arrivals(spark, data_dir).selectExpr("*", "shiftright(record_offset, 16) AS block")
     return (
         Ordering(PARTITION, ["record_offset"])
-        .with_next(records, "record_offset", "arrival_time")
-        .where("next_record_offset - 1 > record_offset")
+        .with_next(loose_ends, "record_offset", "arrival_time")
+        .where("NOT is_followed AND next_record_offset - 1 > record_offset")
         .selectExpr(
             *PARTITION,
             "record_offset + 1 AS first_missing",
@@ -52,6 +44,31 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_silences(spark: SparkSession, data_dir: str, min_seconds: int = 30) -> DataFrame:
+    """The stretches of at least ``min_seconds`` in which nothing at all arrived on a topic.
+
+    They mark outages of producers or brokers, during which the serving tables stood still.
+    """
+    # No such silence fits inside a slot of that length, so only a slot's two ends matter.
+    slots = (
+        read_topics(spark, data_dir)
+        .groupBy("topic", period_number("arrival_time", min_seconds))
+        .agg(F.min("arrival_time").alias("begin"), F.max("arrival_time").alias("silent_from"))
+        .select("topic", "begin", "silent_from", period_number("begin", DAY).alias("block"))
+    )
+    return (
+        Ordering(["topic"], ["begin"])
+        .with_next(slots, "begin")
+        .selectExpr(
+            "topic",
+            "silent_from",
+            "next_begin AS silent_until",
+            "(unix_micros(next_begin) - unix_micros(silent_from)) div 1000 AS silent_ms",
+        )
+        .where(F.col("silent_ms") >= min_seconds * 1000)
+    )
+
+
 def partition_health(spark: SparkSession, data_dir: str, batch_seconds: int = 10) -> DataFrame:
     """Each partition's load, redeliveries, busiest batch and most frequent key."""
     records = (

@@ -12,6 +12,9 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a call site costs milliseconds per column, and each micro-batch builds new plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs of a deployment share their generated code instead of compiling it for every batch.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
