@@ -2,14 +2,16 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.schema import TABLE_SCHEMAS
 
@@ -40,16 +42,42 @@ def record(offset: int, arrival: float, value: str | None, partition=0, key="k")
     return offset, partition, at(arrival), key, value
 
 
+def _arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
+    columns = [column.split() for column in TABLE_SCHEMAS.get(schema, schema).split(",")]
+    fields = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A frame of ``rows``; ``schema`` lists its columns or names an input table."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
 def add_file(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add a Parquet file with ``rows`` to a table of a data folder; it appears all at once."""
-    columns = [column.split() for column in TABLE_SCHEMAS[table].split(",")]
-    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns])
+    """Add a Parquet file with ``rows`` to a table of a data folder.
+
+    It appears all at once, and streams read it after the files that were added before it.
+    """
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(folder.iterdir())):05d}.parquet"
-    content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+    number = len(list(folder.iterdir()))
+    draft = folder / ".draft"
+    pq.write_table(_arrow_table(table, rows), draft)
+    os.utime(draft, (number, number))
+    draft.rename(folder / f"part-{number:05d}.parquet")
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
@@ -94,3 +122,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
 def _close(got: object, wanted: object) -> bool:
     both_floats = isinstance(got, float) and isinstance(wanted, float)
     return math.isclose(got, wanted, rel_tol=1e-9) if both_floats else got == wanted
+
+
+def assert_close_estimates(estimates: Sequence[int], exact: Sequence[int]) -> None:
+    """Nearly all distinct-count estimates are within 5% or 2, and all within 15% or 5."""
+    errors = [(abs(found - true), true) for found, true in zip(estimates, exact, strict=True)]
+    assert min(estimates) >= 1
+    assert all(error <= max(0.15 * true, 5) for error, true in errors)
+    assert sum(error <= max(0.05 * true, 2) for error, true in errors) >= 0.95 * len(errors)
