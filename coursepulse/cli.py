@@ -16,6 +16,7 @@ from coursepulse.session import build_session
 from coursepulse.sinks.cassandra import CassandraKeyspace
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.topics import KafkaTopics, TopicFolder
+from coursepulse.streaming.capture import CAPTURED_TABLES, capture
 from coursepulse.streaming.deployment import Deployment, core_jobs
 from coursepulse.streaming.settings import Settings
 
@@ -53,6 +54,11 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     _add_stream_options(show)
 
+    copy = add_command("capture", capture_tables)
+    copy.add_argument("target", help="the data folder to fill")
+    copy.add_argument("--tables", nargs="+", choices=CAPTURED_TABLES, default=CAPTURED_TABLES)
+    _add_stream_options(copy)
+
     run = add_command("run", run_job)
     run.add_argument("job")
     run.add_argument("parameters", nargs="*", metavar="name=value", help="JSON or plain text")
@@ -86,6 +92,11 @@ def show_table(options: argparse.Namespace) -> None:
     job.result().show(options.rows, truncate=False)
 
 
+def capture_tables(options: argparse.Namespace) -> None:
+    """Copy a deployment's topics, event table and archive into a data folder."""
+    capture(build_session(), stream_settings(options), options.target, options.tables)
+
+
 def run_job(options: argparse.Namespace) -> None:
     """Run a job once over a data folder, write its result and print the first rows."""
     job = _find(options.job, folder_jobs())

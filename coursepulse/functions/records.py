@@ -1,13 +1,35 @@
-"""Expressions that identify and print records."""
+"""Expressions that identify, count and print records."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def digest(text: Column | str) -> Column:
+    """Sixteen bytes that stand in for a text of any length when texts are compared."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
+def as_text(*columns: Column | str) -> Column:
+    """Several values as one text that differs whenever one of them does."""
+    return F.to_json(F.struct(*columns), {"timeZone": "UTC"})
+
+
 def stable_uuid(*identity: Column | str) -> Column:
     """A row id in UUID form that depends only on ``identity``, so a retry gives the same one."""
-    digest = F.md5(F.to_json(F.struct(*identity), {"timeZone": "UTC"}))
-    return F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    return F.regexp_replace(F.md5(as_text(*identity)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
+def offset_word() -> Column:
+    """The run of 64 offsets that a record lies in; group by it to use ``distinct_offsets``."""
+    return F.shiftright("record_offset", 6).alias("offset_word")
+
+
+def distinct_offsets() -> Column:
+    """The aggregate that counts the records of one partition and ``offset_word``, each once.
+
+    It keeps one bit per offset, so unlike a distinct count it needs no shuffle of its own.
+    """
+    return F.expr("bit_count(bit_or(shiftleft(1L, int(record_offset & 63))))")
 
 
 def archive_line() -> Column:

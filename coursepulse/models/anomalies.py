@@ -20,7 +20,7 @@ SESSION = ("user_id", "session_id")
 # Conditions on a step, named by what a session full of them most likely is.
 SIGNALS = {
     "rapid_fire": "seconds <= 1",
-    "fixed_interval": "seconds > 1 AND seconds = next_seconds",
+    "fixed_interval": "seconds > 1 AND seconds = previous_seconds",
     "stuck_player": "is_video AND event_type = next_event_type",
     "endless_play": f"playing AND seconds > {HOUR}",
 }
@@ -35,21 +35,19 @@ def session_signals(events: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("block", period_number("event_time", 10 * MINUTE))
     )
-    steps = in_session.with_next(distinct_events, "event_time", "event_type").withColumns(
+    linked = in_session.with_neighbours(distinct_events, ["event_time"], in_session.order)
+    steps = linked.withColumns(
         {
+            "previous_seconds": epoch_second("event_time") - epoch_second("previous_event_time"),
             "seconds": epoch_second("next_event_time") - epoch_second("event_time"),
             "playing": is_play(),
             "is_video": is_video(),
         }
     )
-    return (
-        in_session.with_next(steps, "seconds")
-        .groupBy(*SESSION)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.expr("sum(if(playing, coalesce(seconds, 0), 0)) AS play_time"),
-            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in SIGNALS.items()),
-        )
+    return steps.groupBy(*SESSION).agg(
+        F.count("*").alias("event_count"),
+        F.expr("sum(if(playing, coalesce(seconds, 0), 0)) AS play_time"),
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in SIGNALS.items()),
     )
 
 

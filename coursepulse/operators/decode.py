@@ -63,10 +63,10 @@ def with_field_text(records: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def computed_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep later filters on ``columns`` from being pushed into the expressions behind them.
+    """Keep later steps on ``columns`` from being merged into the steps that compute them.
 
-    Catalyst would otherwise copy the parsing into each predicate. A one-row generator stops that,
-    while filters on the other columns still reach the scan.
+    Catalyst would otherwise copy the parsing into each predicate, or into each branch of a plan. A
+    one-row generator stops that, while filters on the other columns still reach the scan.
     """
     others = [name for name in frame.columns if name not in columns]
     return frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")

@@ -26,11 +26,35 @@ class Ordering:
 
     def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``next_<column>`` from the following row; null in a group's last row."""
-        return self._with_neighbour(rows, columns, "next", F.asc)
+        return self.with_neighbours(rows, before=(), after=columns)
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous_<column>`` from the preceding row; null in a group's first row."""
-        return self._with_neighbour(rows, columns, "previous", F.desc)
+        return self.with_neighbours(rows, before=columns, after=())
+
+    def with_neighbours(
+        self, rows: DataFrame, before: Sequence[str], after: Sequence[str]
+    ) -> DataFrame:
+        """Add the columns ``before`` of the preceding row and ``after`` of the following one.
+
+        Rows inside a block find their neighbours there. Only its two ends are shuffled again.
+        """
+        shifts = {f"previous_{name}": F.lag(F.struct(name)) for name in before}
+        shifts |= {f"next_{name}": F.lead(F.struct(name)) for name in after}
+        in_block = Window.partitionBy(*self.keys, self.block).orderBy(*self.order)
+        in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
+        is_inside = F.lag(F.lit(True)).over(in_block) & F.lead(F.lit(True)).over(in_block)
+        local = rows.select(
+            "*",
+            is_inside.alias("_inside"),
+            *(shift.over(in_block).alias(name) for name, shift in shifts.items()),
+        )
+        ends = local.where("_inside IS NULL").withColumns(
+            {name: F.coalesce(name, shift.over(in_group)) for name, shift in shifts.items()}
+        )
+        # The structs told a missing neighbour from one whose value is null.
+        values = (f"{name}.{source} AS {name}" for name, source in zip(shifts, [*before, *after]))
+        return local.where("_inside").unionByName(ends).selectExpr(*rows.columns, *values)
 
     def with_running(
         self,
@@ -76,27 +100,6 @@ class Ordering:
             .drop("_carry", "_total")
         )
 
-    def _with_neighbour(
-        self,
-        rows: DataFrame,
-        columns: Sequence[str],
-        prefix: str,
-        direction: Callable[[str], Column],
-    ) -> DataFrame:
-        order = [direction(name) for name in self.order]
-        following = F.lead(F.struct(*columns))
-        in_block = Window.partitionBy(*self.keys, self.block).orderBy(*order)
-        # The first and last rows of all blocks share the null lane, where they find each other.
-        in_lane = Window.partitionBy(*self.keys, "_lane").orderBy(*order)
-        return (
-            rows.withColumns(
-                {"_near": following.over(in_block), "_place": F.row_number().over(in_block)}
-            )
-            .selectExpr("*", f"if(_place = 1 OR _near IS NULL, null, {self.block}) AS _lane")
-            .withColumn("_near", F.coalesce("_near", following.over(in_lane)))
-            .selectExpr(*rows.columns, *(f"_near.{name} AS {prefix}_{name}" for name in columns))
-        )
-
 
 def top_places(rows: DataFrame, keys: Sequence[str], order: Sequence, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``place``.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import HOUR, floor_div, period_number, period_start
+from coursepulse.functions.records import distinct_offsets, offset_word
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.positions import READERS, start_positions
 from coursepulse.schema import PARTITION
@@ -12,10 +13,7 @@ from coursepulse.storage import lookup_side
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each of the seven jobs restarts in each partition, and the backlog that awaits it.
-
-    Pending offsets are counted as bits, 64 to a row, which removes redeliveries before the shuffle.
-    """
+    """Where each of the seven jobs restarts in each partition, and the backlog that awaits it."""
     records = read_topics(spark, data_dir)
     commits = read_table(spark, data_dir, "offset_commits")
     starts = lookup_side(start_positions(records, READERS, commits))
@@ -23,13 +21,10 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     backlog = (
         records.join(starts, list(PARTITION))
         .where("record_offset >= start_offset")
-        .groupBy(*reader, F.shiftright("record_offset", 6))
-        .agg(
-            F.expr("bit_or(shiftleft(1L, int(record_offset & 63))) AS offsets"),
-            F.min("arrival_time").alias("oldest"),
-        )
+        .groupBy(*reader, offset_word())
+        .agg(distinct_offsets().alias("records"), F.min("arrival_time").alias("oldest"))
         .groupBy(*reader)
-        .agg(F.sum(F.bit_count("offsets")).alias("records"), F.min("oldest").alias("oldest"))
+        .agg(F.sum("records").alias("records"), F.min("oldest").alias("oldest"))
     )
     return backlog.join(starts, reader, "right").selectExpr(
         *reader,

@@ -3,17 +3,41 @@
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MICROS, as_utc
-from coursepulse.operators.metrics import ACTIVE_USERS_IN_COURSE, PLAY_TIME
+from coursepulse.operators import playback
+from coursepulse.operators.decode import computed_once
+from coursepulse.operators.metrics import ACTIVE_USERS_IN_COURSE
 from coursepulse.operators.ordering import top_places
 from coursepulse.operators.windows import LAST_HOUR, LAST_MINUTE, SlidingWindow
 from coursepulse.schema import COURSE_TOPIC, VIDEO_TOPIC
 from coursepulse.sources.tables import read_topic_events
 
 
+def _viewing(videos: DataFrame, counts: Column) -> DataFrame:
+    """Rows with each course's latest ``arrival_time``, and the ``play_time`` that ``counts``.
+
+    Both come from one pass, in which a course's other events shrink to a tick without a second.
+    """
+    timeline = ("user_id", "partition_id", "event_second")
+    ticks = computed_once(
+        playback.with_play_state(videos)
+        .withColumns({name: F.when(counts, F.col(name)) for name in timeline})
+        .groupBy("course_id", *timeline)
+        .agg(
+            F.max_by("playing", "record_offset").alias("playing"),
+            F.max("arrival_time").alias("arrival_time"),
+        ),
+        ["event_second", "playing", "arrival_time"],
+    )
+    played = playback.play_totals(ticks.where("event_second IS NOT NULL"), playback.VIEWER)
+    return played.select("course_id", "play_time").unionByName(
+        ticks.select("course_id", "arrival_time"), allowMissingColumns=True
+    )
+
+
 def course_dashboard_snapshot(
     spark: SparkSession, data_dir: str, as_of: datetime | str = "2024-10-27T02:00:00Z"
 ) -> DataFrame:
@@ -35,8 +59,7 @@ def course_dashboard_snapshot(
     )
     counters = ("user_count", "event_count", "play_time")
     return (
-        activity.unionByName(videos.select("course_id", arrival), allowMissingColumns=True)
-        .unionByName(PLAY_TIME.of(videos.where(in_hour), ["course_id"]), allowMissingColumns=True)
+        activity.unionByName(_viewing(videos, in_hour), allowMissingColumns=True)
         .groupBy("course_id")
         .agg(
             F.max(arrival).alias("last_arrival"),

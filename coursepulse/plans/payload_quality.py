@@ -27,11 +27,12 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A record is out of order if its viewer has a later event at a lower offset. The percentiles are
     exact: they are read off the running total of a histogram, so no task holds an hour's lags.
     """
-    records = (
+    records = computed_once(
         read_topic_events(spark, data_dir, COURSE_TOPIC)
         .select(*VIEWER, "record_offset", "arrival_time", "event_time")
         .distinct()
-        .withColumn("hour_start", period_start("arrival_time", HOUR))
+        .withColumn("hour_start", period_start("arrival_time", HOUR)),
+        ["event_time", "hour_start"],
     )
     histogram = (
         records.groupBy(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, MINUTE, period_number
+from coursepulse.functions.records import distinct_offsets, offset_word
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow, each_window, presence_ranges
 from coursepulse.schema import COURSE_TOPIC, LEARNER, PARTITION
@@ -124,12 +125,12 @@ def split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = (
         read_topics(spark, data_dir)
         .where("record_key IS NOT NULL")
-        .groupBy(*key, "arrival_time", "partition_id")
-        .agg(F.count_distinct("record_offset").alias("records"))
+        .groupBy(*key, "arrival_time", "partition_id", offset_word())
+        .agg(distinct_offsets().alias("records"))
         .withColumn("block", period_number("arrival_time", MINUTE))
     )
     stays = (
-        Ordering(key, ["arrival_time", "partition_id"])
+        Ordering(key, ["arrival_time", "partition_id", "offset_word"])
         .with_previous(arrivals, "partition_id")
         .selectExpr("*", "if(partition_id != previous_partition_id, arrival_time, null) AS moved")
         .groupBy(*key, "partition_id")

@@ -2,12 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from coursepulse.schema import EVENT_TABLE, STORED_EVENT_SCHEMA
 
 
 @dataclass(frozen=True)
 class CassandraKeyspace:
-    """A keyspace whose tables exist. Every insert overwrites its key, so retries are harmless."""
+    """A keyspace with the tables of ``cassandra.cql``.
+
+    Every insert overwrites its key, so retries are harmless.
+    """
 
     host: str
     name: str
@@ -15,11 +21,13 @@ class CassandraKeyspace:
 
     def upsert(self, table: str, rows: DataFrame) -> None:
         """Write ``rows``; the Cassandra tables call the topic partition ``partition``."""
-        (
-            rows.withColumnRenamed("partition_id", "partition")
-            .write.format(self.data_source)
-            .option("spark.cassandra.connection.host", self.host)
-            .options(keyspace=self.name, table=table)
-            .mode("append")
-            .save()
-        )
+        writer = rows.withColumnRenamed("partition_id", "partition").write.mode("append")
+        writer.format(self.data_source).options(**self._address(table)).save()
+
+    def read_events(self, spark: SparkSession) -> DataFrame:
+        """The whole event table, with the columns of ``stored_events``."""
+        reader = spark.read.format(self.data_source).options(**self._address(EVENT_TABLE))
+        return reader.load().to(StructType.fromDDL(STORED_EVENT_SCHEMA))
+
+    def _address(self, table: str) -> dict[str, str]:
+        return {"spark.cassandra.connection.host": self.host, "keyspace": self.name, "table": table}

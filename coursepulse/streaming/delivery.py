@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MICROS, MINUTE
 from coursepulse.functions.fields import is_video
+from coursepulse.functions.records import digest
 from coursepulse.operators.matching import count_nearby
 from coursepulse.schema import RECORD_ID, VIDEO_TOPIC
 from coursepulse.sinks.tables import AppendTable, KeyedTable
 from coursepulse.streaming.job import Batch, EventJob, drain
 from coursepulse.streaming.settings import Settings
 
-_PAYLOAD_DIGEST = "unhex(sha2(record_value, 256)) AS key"
-
 
 class VideoDeliveryMatch(EventJob):
     """For each video event of the course topic, counts the video records with the same text nearby.
@@ -41,11 +40,11 @@ class VideoDeliveryMatch(EventJob):
         )
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
-        return decoded.selectExpr("*", "true AS expected", _PAYLOAD_DIGEST)
+        return decoded.withColumns({"expected": F.lit(True), "key": digest("record_value")})
 
     def stream(self) -> DataFrame:
-        deliveries = self.records(VIDEO_TOPIC).selectExpr(
-            *RECORD_ID, "arrival_time", "true AS accepted", "false AS expected", _PAYLOAD_DIGEST
+        deliveries = self.prepare(self.records(VIDEO_TOPIC)).selectExpr(
+            *RECORD_ID, "arrival_time", "key", "true AS accepted", "false AS expected"
         )
         return super().stream().unionByName(deliveries, allowMissingColumns=True)
 

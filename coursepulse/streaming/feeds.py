@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import is_video
+from coursepulse.functions.records import as_text, digest
 from coursepulse.operators.decode import accepted_events
 from coursepulse.schema import (
     COURSE_TOPIC,
@@ -22,17 +23,16 @@ from coursepulse.streaming.settings import Settings
 class DistinctEventFeed(StateStoreJob):
     """Appends each event to ``distinct_events`` the first time that any record carries it.
 
-    Copies may come any time later, so the state store keeps a 32-byte digest of every event.
+    Copies may come any time later, so the state store keeps a digest of every event.
     """
 
     name = "distinct_events"
     schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
 
     def stream(self) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENT_FIELDS), {"timeZone": "UTC"}), 256))
         return (
             accepted_events(self.records(self.topic), zone=self.settings.source_zone)
-            .select(*EVENT_FIELDS, *RECORD_ID, digest.alias("digest"))
+            .select(*EVENT_FIELDS, *RECORD_ID, digest(as_text(*EVENT_FIELDS)).alias("digest"))
             .dropDuplicates(["digest"])
         )
 

@@ -3,10 +3,13 @@
 import pytest
 
 from coursepulse import cli
+from coursepulse.plans.archive import archive_backfill_events, archive_restore
+from coursepulse.schema import COURSE_TOPIC
 from coursepulse.sinks.cassandra import CassandraKeyspace
+from coursepulse.sources.tables import read_table
 from coursepulse.sources.topics import KafkaTopics
 from coursepulse.streaming.settings import Settings
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -44,6 +47,17 @@ def test_stream_starts_only_the_named_job_and_show_prints_its_table(odd_dir, tmp
     assert f"|1  |{2**32}" in capsys.readouterr().out
 
 
+def test_batch_jobs_run_on_a_capture_of_the_live_outputs(spark, odd_dir, tmp_path):
+    folders = ["--data-dir", odd_dir, "--output-dir", str(tmp_path / "live")]
+    captured = str(tmp_path / "captured")
+    cli.main(["stream", "event_table", "raw_archive", "--once", *folders])
+    cli.main(["capture", captured, *folders])
+    records = read_table(spark, captured, COURSE_TOPIC)
+    assert_same_rows(records, read_table(spark, odd_dir, COURSE_TOPIC))
+    assert archive_restore(spark, captured).where("intact").count() == records.count()
+    assert rows_of(archive_backfill_events(spark, captured)) == []
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, odd_dir, tmp_path):
     folders = ["--data-dir", odd_dir, "--output-dir", str(tmp_path)]
     cli.main(["run", "top_courses_by_window", "places=1", "window=[86400,86400]", *folders])
