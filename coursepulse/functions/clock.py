@@ -3,7 +3,8 @@
 Arguments are column names or SQL expressions.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,3 +44,20 @@ def as_utc(moment: datetime | str) -> datetime:
     """A job's time parameter as an instant; one without a zone is in UTC."""
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
     return parsed.astimezone(UTC) if parsed.tzinfo else parsed.replace(tzinfo=UTC)
+
+
+def on_days(
+    time: str,
+    days: Iterable[date | str] | None,
+    from_millis: Callable[[Column], Column] = F.timestamp_millis,
+) -> Column:
+    """Whether ``time`` lies on one of the UTC ``days``, if any are given.
+
+    It compares the column itself with each day's bounds, so that a scan can skip the other days.
+    """
+    wanted = F.lit(days is None)
+    for day in days or ():
+        midnight = int(as_utc(str(day)).timestamp())
+        begin, end = (from_millis(F.lit(1000 * second)) for second in (midnight, midnight + DAY))
+        wanted |= (F.col(time) >= begin) & (F.col(time) < end)
+    return wanted

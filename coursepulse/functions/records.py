@@ -19,6 +19,11 @@ def stable_uuid(*identity: Column | str) -> Column:
     return F.regexp_replace(F.md5(as_text(*identity)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
+def offset_page() -> Column:
+    """The run of 1,024 offsets that a record lies in; a page's records are few enough to list."""
+    return F.shiftright("record_offset", 10).alias("offset_page")
+
+
 def offset_word() -> Column:
     """The run of 64 offsets that a record lies in; group by it to use ``distinct_offsets``."""
     return F.shiftright("record_offset", 6).alias("offset_word")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from coursepulse.functions.clock import HOUR, MINUTE, epoch_second, period_number
 from coursepulse.functions.fields import is_play, is_video
 from coursepulse.operators.ordering import Ordering
+from coursepulse.operators.reuse import checkpoint
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_timed_events
-from coursepulse.storage import checkpoint
 
 SESSION = ("user_id", "session_id")
 
@@ -75,7 +75,7 @@ def _surprise(signal: str, rate: float) -> Column:
 
 
 def score_sessions(sessions: DataFrame, rates: dict[str, float], threshold: float) -> DataFrame:
-    """Score each session by its most surprising signal, which is the ``reason`` if it is flagged."""
+    """Score each session by its most surprising signal, the ``reason`` if it is flagged."""
     strongest = F.greatest(
         *(
             F.struct(_surprise(name, rates[name]).alias("score"), F.lit(name).alias("signal"))

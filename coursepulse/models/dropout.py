@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, MICROS, as_utc, floor_div
 from coursepulse.functions.fields import PLAY_EVENT
+from coursepulse.operators.reuse import checkpoint
 from coursepulse.schema import LEARNER
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_timed_events
-from coursepulse.storage import checkpoint
 
-_COUNTED_TYPES = {
+_COUNTED = {
     "plays": PLAY_EVENT,
     "answers": "submit_answer",
     "unenrolls": "unenroll",
@@ -43,7 +43,7 @@ def daily_activity(events: DataFrame, cutoff: datetime) -> DataFrame:
     since_cutoff = f"unix_micros(event_time) - unix_micros(TIMESTAMP '{cutoff.isoformat()}')"
     return events.groupBy(*LEARNER, floor_div(since_cutoff, DAY * MICROS).alias("day")).agg(
         F.count("*").alias("events"),
-        *(F.expr(f"count_if(event_type = '{kind}') {name}") for name, kind in _COUNTED_TYPES.items()),
+        *(F.count_if(F.col("event_type") == kind).alias(name) for name, kind in _COUNTED.items()),
     )
 
 

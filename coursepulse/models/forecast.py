@@ -7,12 +7,12 @@ learned from the platform's daily totals, and each course contributes its recent
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import utc_day
+from coursepulse.operators.reuse import checkpoint
 from coursepulse.sources.tables import read_timed_events
-from coursepulse.storage import checkpoint
 
 # Pulls the trend and the weekday effects toward zero, so that a short history cannot inflate them.
 RIDGE = 0.5
@@ -58,17 +58,18 @@ def course_activity_forecast(
     totals = dict(daily.where("day < 0").groupBy("day").agg(F.sum("users")).collect())
 
     # Recent days count more toward a course's share. Whole numbers keep the sums reproducible.
-    def weight(day):
+    def weight(day: int | Column) -> int | Column:
         return (day + history_days + 1) * (day + history_days + 1)
 
     all_weight = sum(weight(day) * users for day, users in totals.items()) or 1
     own_weight = F.sum(F.when(F.col("day") < 0, weight(F.col("day")) * F.col("users")))
+    coming_totals = F.lit(forecast_totals(totals, horizon_days))
     actual = (F.expr(f"sum(if(day = {day}, users, 0))") for day in range(horizon_days))
     return (
         daily.groupBy("course_id")
         .agg((own_weight / all_weight).alias("share"), F.array(*actual).alias("actual"))
         .where("share IS NOT NULL")
-        .select("*", F.posexplode(F.lit(forecast_totals(totals, horizon_days))).alias("day", "total"))
+        .select("*", F.posexplode(coming_totals).alias("day", "total"))
         .select(
             "course_id",
             F.date_add(first_day, F.col("day")).alias("forecast_day"),

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from coursepulse.functions.clock import as_utc
 from coursepulse.operators.ordering import Ordering, top_places
 from coursepulse.operators.overlap import similar_courses
+from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import LEARNER
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_stored_events
-from coursepulse.storage import checkpoint, lookup_side
 
 
 def _popular_courses(attended: DataFrame, places: int) -> DataFrame:
@@ -41,7 +41,7 @@ def recommend(events: DataFrame, places: int, neighbours: int) -> DataFrame:
     Votes are added as decimals, whose sum does not depend on the order of the rows.
     """
     attended = checkpoint(events.select(*LEARNER).distinct())
-    similar = similar_courses(attended, neighbours).select("course_id", "other_course_id", "jaccard")
+    similar = similar_courses(attended, neighbours).drop("place", "shared_users")
     votes = attended.join(lookup_side(similar), "course_id").selectExpr(
         "user_id", "other_course_id AS course_id", "jaccard AS score"
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import PLAY_EVENT
+from coursepulse.operators.reuse import checkpoint
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_stored_events
-from coursepulse.storage import checkpoint
 
 SHARES = {"play_share": PLAY_EVENT, "answer_share": "submit_answer", "forum_share": "read_forum"}
 
@@ -45,9 +45,11 @@ def learner_segments(
     shares = (F.expr(f"avg(int(event_type <=> '{kind}')) {name}") for name, kind in SHARES.items())
     points = checkpoint(read_stored_events(spark, data_dir).groupBy("user_id").agg(*shares))
     centres = [[0.0] * len(SHARES)] if points.isEmpty() else fit_centres(points, segments, attempts)
-    table = spark.range(0, 1, numPartitions=1).select(F.posexplode(F.lit(centres)))
+    numbered = spark.range(0, 1, numPartitions=1).select(
+        F.posexplode(F.lit(centres)).alias("segment", "centre")
+    )
+    coordinates = (F.col("centre")[axis].alias(name) for axis, name in enumerate(SHARES))
     Warehouse(spark, output_dir).replace(
-        "segment_centres",
-        table.selectExpr("pos AS segment", *(f"col[{i}] AS {name}" for i, name in enumerate(SHARES))),
+        "segment_centres", numbered.select("segment", *coordinates)
     )
     return points.withColumn("segment", nearest_segment(centres))

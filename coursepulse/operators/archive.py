@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.operators.decode import accepted_events
-from coursepulse.operators.ordering import Ordering
+from coursepulse.operators.ordering import Ordering, block_of
 
 FILE = ("batch_ms", "file_no")
 POSITION = (*FILE, "line_no")
@@ -12,11 +12,8 @@ POSITION = (*FILE, "line_no")
 
 def _continuations(lines: DataFrame) -> DataFrame:
     """The lines that do not start with a bracket, joined per record and keyed by its first line."""
-    marked = lines.selectExpr(
-        *POSITION,
-        "if(startswith(line_text, '('), null, line_text) AS tail",
-        "shiftright(line_no, 16) AS block",
-    )
+    tail = F.when(~F.col("line_text").startswith("("), F.col("line_text"))
+    marked = lines.select(*POSITION, tail.alias("tail"), block_of("line_no"))
     owned = Ordering(FILE, ["line_no"]).with_running(
         marked, "head_line", F.max, F.expr("if(tail IS NULL, line_no, null)")
     )

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import parse_event_time, parse_user_id
+from coursepulse.operators.reuse import computed_once
 from coursepulse.schema import EVENT_FIELDS, RECORD_ID
 
 # Nearly all producers send the five fields first and in order, with no escapes and at most a few
-# simple extras. Cutting such a payload at its quotes gives the same strings as the JSON parser does,
+# simple extras. Cutting such a payload at its quotes gives the same strings as the JSON parser,
 # in a quarter of the time. Every other payload goes to the parser.
 _SPACE = r"[ \t\r\n]*"
 _TEXT = r'"[^"\\\x00-\x1f]*"'
@@ -48,9 +49,8 @@ def with_payload(records: DataFrame, only_if: str = "true") -> DataFrame:
 
 def with_field_text(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add one column per field: its decoded text, or null unless it is a JSON string."""
-    split = records.selectExpr(
-        "*", f"""if(record_value rlike r'{_PLAIN_PAYLOAD}', split(record_value, '"'), null) _parts"""
-    )
+    value = F.col("record_value")
+    split = records.withColumn("_parts", F.when(value.rlike(_PLAIN_PAYLOAD), F.split(value, '"')))
     members = with_payload(split, only_if="_parts IS NULL").selectExpr(
         "*", *(f"try_variant_get(payload, '$.{name}') AS _{name}" for name in fields)
     )
@@ -62,16 +62,6 @@ def with_field_text(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return members.selectExpr(*records.columns, *texts)
 
 
-def computed_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Keep later steps on ``columns`` from being merged into the steps that compute them.
-
-    Catalyst would otherwise copy the parsing into each predicate, or into each branch of a plan. A
-    one-row generator stops that, while filters on the other columns still reach the scan.
-    """
-    others = [name for name in frame.columns if name not in columns]
-    return frame.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
 def decode(
     records: DataFrame, fields: Sequence[str] = EVENT_FIELDS, zone: str = "UTC"
 ) -> DataFrame:

@@ -31,7 +31,7 @@ def steps_reached(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """The number of ``steps`` that each learner passes, each strictly after the one before.
 
     Every hour of a learner is first walked on its own, from each step at which the learner might
-    enter it. Only the few events that such a walk uses can matter, so only they are brought together.
+    enter it. Only the few events that such a walk uses can matter, so only they are gathered.
     """
     if not steps:
         raise ValueError("a funnel needs at least one step")

@@ -7,9 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.storage import checkpoint, fits_broadcast
+from coursepulse.operators.reuse import cached, checkpoint, fits_broadcast
 
 EDGES_IN_MEMORY = 1_000_000
+LINKS_PER_TASK = 100_000
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -81,13 +82,28 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return labels
 
 
+def _pass_on(links: DataFrame, scores: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """One PageRank step; ``before`` is each node's score from the step before."""
+    received = F.expr("coalesce(sum(try_divide(score * weight, outflow)), 0)")
+    return (
+        links.join(scores, "source")
+        .groupBy(F.col("target").alias("source"))
+        .agg(
+            (received * damping + even_share).alias("score"),
+            F.expr("max(if(weight = 0, outflow, null)) AS outflow"),
+            F.expr("max(if(weight = 0, score, null)) AS before"),
+        )
+    )
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
 ) -> DataFrame:
     """The weighted PageRank ``score``, ``inflow`` and ``outflow`` of each ``node``.
 
-    ``edges`` holds ``source``, ``target`` and ``weight``. A node without outflow passes its score
-    to all nodes evenly. The scores sum to 1, and their errors to at most ``tolerance``.
+    ``edges`` holds ``source``, ``target`` and ``weight``, once per pair. A node without outflow
+    passes its score to all nodes evenly. The scores sum to 1, and their errors to at most
+    ``tolerance``. While the scores are few enough to broadcast, a step needs no shuffle.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must lie in [0, 1): {damping}")
@@ -102,27 +118,17 @@ def page_rank(
     node_count = flows.count()
     scores = flows.selectExpr("node AS source", "outflow", "1d AS score")
     even_share, total, error = 1 - damping, 1.0, float("inf")
-    while node_count and error > tolerance:
-        step = (
-            (F.expr("sum(try_divide(score * weight, outflow))") * damping).alias("received"),
-            F.expr("max(if(weight = 0, outflow, null)) AS outflow"),
-            F.expr("max(if(weight = 0, score, null)) AS before"),
-        )
-        score = (F.expr("coalesce(received, 0)") + even_share).alias("score")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = (
-                links.join(F.broadcast(scores) if fits_broadcast(node_count) else scores, "source")
-                .groupBy(F.expr("target AS source"))
-                .agg(*step)
-                .select("source", "outflow", "before", score)
-            )
-        scores = checkpoint(scores)
-        total, stuck, spread = scores.selectExpr(
-            "sum(score)", "sum(if(outflow = 0, score, 0))", "stddev_pop(score - before)"
-        ).first()
-        even_share = ((1 - damping) * total + damping * stuck) / node_count
-        # A change that is the same for all nodes only rescales the scores, so it is no error.
-        error = node_count * spread / ((1 - damping) * total)
-    return flows.join(
-        scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score")), "node"
-    )
+    with cached(links.repartition(links.count() // LINKS_PER_TASK + 1, "target")) as by_target:
+        while node_count and error > tolerance:
+            for _ in range(STEPS_PER_CHECKPOINT):
+                lookup = F.broadcast(scores) if fits_broadcast(node_count) else scores
+                scores = _pass_on(by_target, lookup, damping, even_share)
+            scores = checkpoint(scores)
+            total, stuck, spread = scores.selectExpr(
+                "sum(score)", "sum(if(outflow = 0, score, 0))", "stddev_pop(score - before)"
+            ).first()
+            even_share = ((1 - damping) * total + damping * stuck) / node_count
+            # A change that is the same for all nodes only rescales the scores, so it is no error.
+            error = node_count * spread / ((1 - damping) * total)
+    shares = scores.select(F.col("source").alias("node"), (F.col("score") / total).alias("score"))
+    return flows.join(shares, "node")

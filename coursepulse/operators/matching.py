@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 def count_nearby(rows: DataFrame, tolerance: int) -> DataFrame:
     """For each ``key`` and ``time`` that is ``expected``, the other rows within ``tolerance``.
 
-    Returns their ``match_count`` and earliest time, ``first_match``. A range join would be quadratic
-    for a payload that is sent over and over. Instead, time is cut into tiles as long as the range,
-    so that each range is the end of one tile and the beginning of the next. Both are running totals.
+    Returns their ``match_count`` and earliest time, ``first_match``. A range join would be
+    quadratic for a payload that is sent over and over. Instead, time is cut into tiles as long as
+    the range. Each range is then the end of one tile and the beginning of the next, and both of
+    these are running totals.
     """
     width = 2 * tolerance + 1
     instants = rows.groupBy("key", "time", "expected").agg(F.count("*").alias("records"))

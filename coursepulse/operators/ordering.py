@@ -11,6 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_BITS = 14
+
+
+def block_of(number: str) -> Column:
+    """The ``block`` for rows that are ordered by a whole number: runs of 16,384 of them."""
+    return F.shiftright(number, BLOCK_BITS).alias("block")
+
 
 @dataclass(frozen=True)
 class Ordering:

@@ -8,9 +8,9 @@ nominate just the pairs that could still be among the best, and are then counted
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.ordering import Ordering, top_places
+from coursepulse.operators.ordering import Ordering, block_of, top_places
+from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import LEARNER
-from coursepulse.storage import checkpoint, lookup_side
 
 PAIR = ("course_id", "other_course_id")
 
@@ -32,8 +32,8 @@ def _nominated_pairs(wide_members: DataFrame, sizes: DataFrame, places: int) ->
     users share at least as many with the first course, so the smallest of them rank highest, and
     only they are nominated. For a user who visits every course, that leaves a handful.
     """
-    widest_first = wide_members.selectExpr(
-        "*", "struct(-courses AS width, shiftright(user_id, 16) AS run) AS block"
+    widest_first = wide_members.withColumn(
+        "block", F.struct(-F.col("courses"), block_of("user_id"))
     )
     classes = Ordering(["course_id"], ["block", "user_id"]).with_running(
         widest_first, "wider_users", F.bit_xor, F.xxhash64("user_id")
@@ -81,7 +81,7 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def similar_courses(events: DataFrame, places: int, pair_limit: int = 32) -> DataFrame:
-    """For each course, the ``places`` others with the highest ``jaccard``, lowest id first in a tie.
+    """For each course, the ``places`` others with the highest ``jaccard``, and then lowest id.
 
     ``pair_limit`` only divides the work; the result is exact for any value.
     """

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import HOUR, epoch_second, floor_div
 from coursepulse.functions.fields import PLAY_EVENTS, is_play
-from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.windows import SlidingWindow, align_ranges, cut_into_tiles
 from coursepulse.schema import LEARNER
 
 # The live metric keeps a separate timeline for each partition that a learner's records land in.
 VIEWER = (*LEARNER, "partition_id")
-RECORD_ORDER = Ordering(VIEWER, ("event_second", "record_offset"))
 
 
 def with_play_state(events: DataFrame, play_events: Sequence[str] = PLAY_EVENTS) -> DataFrame:
@@ -107,16 +105,3 @@ def windowed_play_totals(
     in_block = [*VIEWER, "block"]
     blocks = chain(align_ranges(ranges, in_block), [*in_block, *same_windows], ["record_offset"])
     return chain(align_ranges(blocks, VIEWER), [*VIEWER, *same_windows])
-
-
-def viewer_records(events: DataFrame) -> DataFrame:
-    """Each video record once, with its play state and its ``block`` for ``RECORD_ORDER``.
-
-    Blocks also split a single second, which a stuck player can fill with any number of records.
-    """
-    return (
-        with_play_state(events)
-        .select(*VIEWER, "event_second", "record_offset", "event_type", "playing")
-        .distinct()
-        .selectExpr("*", "struct(event_second, shiftright(record_offset, 16) AS run) AS block")
-    )

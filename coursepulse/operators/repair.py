@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import parse_event_time, parse_user_id
-from coursepulse.operators.decode import computed_once, has_fields, with_payload
+from coursepulse.operators.decode import has_fields, with_payload
+from coursepulse.operators.reuse import computed_once
 from coursepulse.schema import EVENT_FIELDS
 
 REPAIRABLE_FIELDS = ("user_id", "session_id", "event_time")

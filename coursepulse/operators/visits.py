@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from coursepulse.functions.clock import floor_div
 from coursepulse.schema import LEARNER
 
-PART_SCHEMA = "user_id bigint, course_id string, first_ms bigint, last_ms bigint, event_count bigint"
+PART_SCHEMA = (
+    "user_id bigint, course_id string, first_ms bigint, last_ms bigint, event_count bigint"
+)
 
 
 def event_parts(events: DataFrame, gap_ms: int) -> DataFrame:

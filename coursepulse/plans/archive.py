@@ -6,17 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import HOUR, period_start, utc_day
+from coursepulse.functions.clock import HOUR, on_days, period_start, utc_day
 from coursepulse.functions.fields import is_video
 from coursepulse.functions.records import stable_uuid
 from coursepulse.operators import playback
 from coursepulse.operators.archive import FILE, POSITION, archived_events, restore_records
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
+from coursepulse.operators.ordering import block_of
+from coursepulse.operators.reuse import cached, checkpoint, lookup_side
 from coursepulse.schema import EVENT_FIELDS, EVENT_TABLE, LEARNER, STORED_EVENT_SCHEMA
 from coursepulse.sinks.tables import AppendTable
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_stored_events, read_table
-from coursepulse.storage import cached, checkpoint, lookup_side
 
 
 def archive_restore(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,12 +49,17 @@ def archive_backfill_events(
         warehouse.replace(
             "archive_quarantine", invalid.unionByName(damaged, allowMissingColumns=True)
         )
+        # Unlike an anti join, this merges the copies on both sides before the shuffle.
         missing = (
             intact.where(has_fields(EVENT_FIELDS))
+            .unionByName(table.read(), allowMissingColumns=True)
             .groupBy(*EVENT_FIELDS)
-            .agg(F.min("batch_ms").alias("first_batch_ms"))
-            .join(table.read().select(*EVENT_FIELDS).distinct(), list(EVENT_FIELDS), "left_anti")
-            .select(stable_uuid(*EVENT_FIELDS).alias("uuid"), "*")
+            .agg(
+                F.min("batch_ms").alias("first_batch_ms"),
+                F.expr("bool_or(batch_ms IS NULL) AS is_stored"),
+            )
+            .where("NOT is_stored")
+            .select(stable_uuid(*EVENT_FIELDS).alias("uuid"), *EVENT_FIELDS, "first_batch_ms")
         )
         recovered = warehouse.replace("recovered_events", missing)
     table.append(recovered, table.next_batch_id())
@@ -121,14 +127,14 @@ def archive_compaction(
 
     With ``days``, only those days are rewritten and all others in the copy stay as they are.
     """
-    lines = read_table(spark, data_dir, "archive_lines").withColumn(
-        "archive_day", utc_day("timestamp_millis(batch_ms)")
+    lines = (
+        read_table(spark, data_dir, "archive_lines")
+        .where(on_days("batch_ms", days, from_millis=F.lit))
+        .withColumn("archive_day", utc_day("timestamp_millis(batch_ms)"))
     )
-    if days is not None:
-        lines = lines.where(F.col("archive_day").isin(list(days)))
     needed = f"least(ceil(count(*) / {lines_per_file:d}), count(DISTINCT batch_ms, file_no))"
     shards = lookup_side(lines.groupBy("archive_day").agg(F.expr(f"{needed} AS shards")))
-    shard = F.expr("pmod(xxhash64(batch_ms, file_no, shiftright(line_no, 16)), shards)")
+    shard = F.pmod(F.xxhash64(*FILE, block_of("line_no")), "shards")
     arranged = (
         lines.join(shards, "archive_day")
         .repartition("archive_day", shard)

@@ -7,9 +7,9 @@ from coursepulse.functions.clock import HOUR, floor_div, period_number, period_s
 from coursepulse.functions.records import distinct_offsets, offset_word
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.positions import READERS, start_positions
+from coursepulse.operators.reuse import lookup_side
 from coursepulse.schema import PARTITION
 from coursepulse.sources.tables import read_table, read_topics
-from coursepulse.storage import lookup_side
 
 
 def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MICROS, as_utc
 from coursepulse.operators import playback
-from coursepulse.operators.decode import computed_once
 from coursepulse.operators.metrics import ACTIVE_USERS_IN_COURSE
 from coursepulse.operators.ordering import top_places
+from coursepulse.operators.reuse import computed_once
 from coursepulse.operators.windows import LAST_HOUR, LAST_MINUTE, SlidingWindow
 from coursepulse.schema import COURSE_TOPIC, VIDEO_TOPIC
 from coursepulse.sources.tables import read_topic_events
@@ -94,7 +94,7 @@ def serving_staleness(
 def top_courses_by_window(
     spark: SparkSession, data_dir: str, places: int = 10, window: SlidingWindow = LAST_HOUR
 ) -> DataFrame:
-    """The courses with the most distinct users in each window, and their places one slide before."""
+    """The courses with the most distinct users in each window, and their places a slide ago."""
     metric = replace(ACTIVE_USERS_IN_COURSE, keys=("course_id",), window=window)
     audiences = metric.series(read_topic_events(spark, data_dir, metric.topic))
     leaders = top_places(audiences, ["window_end"], [F.desc("user_count"), "course_id"], places)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import DAY, period_number, utc_day
+from coursepulse.functions.clock import DAY, on_days, period_number, utc_day
 from coursepulse.operators.playback import session_play_totals
 from coursepulse.operators.sketches import estimate_users, user_sketch
 from coursepulse.operators.windows import SlidingWindow, presence_ranges, sum_ranges
@@ -68,13 +68,11 @@ def daily_course_metrics(
     With ``days``, only those days are recomputed and all others in the table stay as they are.
     """
     day = ["event_day", "course_id"]
-    wanted = F.lit(True) if days is None else F.col("event_day").isin(list(days))
     history = read_timed_events(spark, data_dir).withColumn("event_day", utc_day("event_time"))
     audience = (
         history.groupBy(*LEARNER, "event_day")
         .agg(F.count("*").alias("events"))
         .withColumn("first_day", F.min("event_day").over(Window.partitionBy(*LEARNER)))
-        .where(wanted)
         .groupBy(*day)
         .agg(
             F.sum("events").alias("event_count"),
@@ -83,7 +81,7 @@ def daily_course_metrics(
         )
     )
     sessions = (
-        session_play_totals(history.where(wanted), "event_day")
+        session_play_totals(history.where(on_days("event_time", days)), "event_day")
         .groupBy(*day)
         .agg(
             F.expr("count(DISTINCT nullif(session_id, '')) AS session_count"),
@@ -147,8 +145,8 @@ def approx_course_reach(
 ) -> DataFrame:
     """Estimate each course's users per day, per week and to date, from daily sketches alone.
 
-    The sketches are written as the table ``course_day_sketches``. They can be merged over any run
-    of days without reading the events again.
+    The sketches are written as the table ``course_day_sketches``, from which ``reach_between``
+    answers for any other run of days.
     """
     daily = (
         read_timed_events(spark, data_dir)
@@ -164,3 +162,13 @@ def approx_course_reach(
     }
     estimates = {name: estimate_users(name) for name in ("day_users", *spans)}
     return sketches.withColumns(spans).withColumns(estimates)
+
+
+def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Estimate each course's distinct users over a run of days from ``course_day_sketches``."""
+    return (
+        sketches.where(F.col("event_day").between(first_day, last_day))
+        .groupBy("course_id")
+        .agg(F.hll_union_agg("day_users").alias("users"))
+        .withColumn("users", estimate_users("users"))
+    )

@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from coursepulse.functions.clock import epoch_second, period_start
 from coursepulse.functions.fields import parse_event_time
 from coursepulse.functions.records import stable_uuid
-from coursepulse.operators.decode import (
-    computed_once,
-    decode,
-    explain_rejections,
-    has_fields,
-    with_field_text,
-)
+from coursepulse.operators.decode import decode, explain_rejections, has_fields, with_field_text
 from coursepulse.operators.repair import repaired_events
+from coursepulse.operators.reuse import cached, computed_once
 from coursepulse.schema import (
     COURSE_TOPIC,
     EVENT_FIELDS,
@@ -25,7 +20,6 @@ from coursepulse.schema import (
 )
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.sources.tables import read_table, read_topics
-from coursepulse.storage import cached
 
 
 def decode_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -75,7 +69,7 @@ def quarantine_repair(
 def normalize_event_time(
     spark: SparkSession, data_dir: str, source_zone: str = "Europe/Paris"
 ) -> DataFrame:
-    """Turn each valid time string into an instant, for clients whose clocks show ``source_zone``."""
+    """Turn each valid time string into an instant, for clocks that show ``source_zone``."""
     texts = with_field_text(read_table(spark, data_dir, COURSE_TOPIC), ["event_time"])
     times = texts.select(
         *RECORD_ID,

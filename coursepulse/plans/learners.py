@@ -104,7 +104,7 @@ def course_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_funnel(
     spark: SparkSession, data_dir: str, steps: Sequence[str] = COURSE_STEPS
 ) -> DataFrame:
-    """How many learners of each course pass each of ``steps`` in order, and the conversion rates."""
+    """How many learners of each course pass each of ``steps`` in order, and at what rates."""
     events = read_stored_events(spark, data_dir)
     every_course = events.selectExpr("course_id", "0 AS steps_reached")
     counts = (F.expr(f"count_if(steps_reached > {step})") for step in range(len(steps)))

@@ -7,9 +7,9 @@ from coursepulse.functions.clock import HOUR, period_number
 from coursepulse.operators.graph import connected_components, page_rank
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.overlap import similar_courses
+from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import LEARNER
 from coursepulse.sources.tables import read_stored_events, read_timed_events
-from coursepulse.storage import checkpoint, lookup_side
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,16 @@
-"""Checks on what the topics carry: payload fields, lateness, clocks and agreement between topics."""
+"""Checks on what the topics carry: payload fields, lateness, clocks and mutual agreement."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, HOUR, MINUTE, period_start
 from coursepulse.functions.fields import is_video
-from coursepulse.operators.decode import accepted_events, computed_once, with_payload
-from coursepulse.operators.ordering import Ordering
+from coursepulse.operators.decode import accepted_events, with_payload
+from coursepulse.operators.ordering import Ordering, block_of
 from coursepulse.operators.playback import VIEWER
-from coursepulse.schema import (
-    COURSE_TOPIC,
-    EVENT_FIELDS,
-    RECORD_ID,
-    USER_TOPIC,
-    VIDEO_TOPIC,
-)
+from coursepulse.operators.reuse import checkpoint, computed_once
+from coursepulse.schema import COURSE_TOPIC, EVENT_FIELDS, RECORD_ID, USER_TOPIC, VIDEO_TOPIC
 from coursepulse.sources.tables import read_table, read_topic_events, read_topics
-from coursepulse.storage import checkpoint
 
 LAG_PERCENTILES = (50, 95, 99)
 
@@ -39,7 +33,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             "hour_start", F.expr("unix_millis(arrival_time) - unix_millis(event_time) AS lag_ms")
         )
         .agg(F.count("*").alias("records"))
-        .selectExpr("*", "shiftright(lag_ms, 16) AS block")
+        .select("*", block_of("lag_ms"))
     )
     lags = (
         Ordering(["hour_start"], ["lag_ms"])
@@ -57,7 +51,7 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(lag_ms) AS max_ms"),
         )
     )
-    in_blocks = records.selectExpr("*", "shiftright(record_offset, 16) AS block")
+    in_blocks = records.select("*", block_of("record_offset"))
     disorder = (
         Ordering(VIEWER, ["record_offset"])
         .with_running(in_blocks, "latest_so_far", F.max, F.col("event_time"))

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.operators import playback
+from coursepulse.operators import playback, timelines
 from coursepulse.operators.ordering import Ordering
-from coursepulse.operators.playback import RECORD_ORDER, VIEWER
 from coursepulse.operators.windows import LAST_HOUR, SlidingWindow, each_window, sum_ranges
 from coursepulse.schema import LEARNER, RECORD_ID, VIDEO_TOPIC
 from coursepulse.sources.tables import read_topic_events
@@ -16,9 +15,7 @@ TICK_ORDER = Ordering(LEARNER, ("event_second",))
 
 def viewer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video record with its place in its viewer's timeline and the gap to the next one."""
-    records = playback.viewer_records(read_topic_events(spark, data_dir, VIDEO_TOPIC))
-    numbered = RECORD_ORDER.with_running(records, "event_no", F.sum, F.lit(1))
-    return RECORD_ORDER.with_next(numbered, "event_second").selectExpr(
+    return timelines.numbered_records(read_topic_events(spark, data_dir, VIDEO_TOPIC)).select(
         *RECORD_ID,
         "course_id",
         "user_id",
@@ -26,7 +23,7 @@ def viewer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_type",
         "event_second",
         "playing",
-        "next_event_second - event_second AS seconds_to_next",
+        "seconds_to_next",
     )
 
 
@@ -51,33 +48,15 @@ def playback_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run that nothing ends has a null ``closed_by`` and stops at the viewer's last event.
     """
-    records = playback.viewer_records(read_topic_events(spark, data_dir, VIDEO_TOPIC))
-    # A run and the record that closes it are preceded by the same number of stops.
-    runs = (
-        RECORD_ORDER.with_running(records, "stops", F.sum, F.expr("int(NOT playing)"))
-        .groupBy(*VIEWER, F.expr("stops - int(NOT playing) AS earlier_stops"))
-        .agg(
-            F.min("event_second").alias("start_second"),
-            F.max("event_second").alias("end_second"),
-            F.count_if("playing").alias("play_events"),
-            F.expr("max(if(playing, null, event_type)) AS closed_by"),
-        )
-        .where("play_events > 0")
-        .selectExpr("*", "shiftright(earlier_stops, 16) AS block")
-    )
-    return (
-        Ordering(VIEWER, ["earlier_stops"])
-        .with_running(runs, "interval_no", F.sum, F.lit(1))
-        .select(
-            "course_id",
-            "user_id",
-            "partition_id",
-            "interval_no",
-            "start_second",
-            "end_second",
-            "play_events",
-            "closed_by",
-        )
+    return timelines.play_intervals(read_topic_events(spark, data_dir, VIDEO_TOPIC)).select(
+        "course_id",
+        "user_id",
+        "partition_id",
+        "interval_no",
+        "start_second",
+        "end_second",
+        "play_events",
+        "closed_by",
     )
 
 
@@ -165,15 +144,12 @@ def approx_play_span_quantiles(
 
     The percentiles come from a mergeable summary whose rank error is at most ``1 / accuracy``.
     """
-    records = playback.viewer_records(read_topic_events(spark, data_dir, VIDEO_TOPIC))
-    span = F.expr("next_event_second - event_second")
     return (
-        RECORD_ORDER.with_next(records, "event_second")
-        .where("playing AND next_event_second IS NOT NULL")
+        timelines.play_spans(read_topic_events(spark, data_dir, VIDEO_TOPIC))
         .groupBy("course_id")
         .agg(
             F.count("*").alias("span_count"),
-            F.percentile_approx(span, [0.5, 0.9, 0.99], accuracy).alias("spans"),
+            F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("spans"),
         )
         .selectExpr(
             "course_id",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, MINUTE, period_number
-from coursepulse.functions.records import distinct_offsets, offset_word
-from coursepulse.operators.ordering import Ordering
+from coursepulse.functions.records import distinct_offsets, offset_page, offset_word
+from coursepulse.operators.ordering import Ordering, block_of
 from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow, each_window, presence_ranges
 from coursepulse.schema import COURSE_TOPIC, LEARNER, PARTITION
 from coursepulse.sources.tables import read_topic_events, read_topics
@@ -14,11 +14,11 @@ from coursepulse.sources.tables import read_topic_events, read_topics
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that never reached the readers, with the arrivals on either side.
 
-    Records meet in pages of at most 1,024 offsets, and only those that lack a neighbour there go on.
+    Records meet in pages of nearby offsets, and only those that lack a neighbour there go on.
     """
     loose_ends = (
         read_topics(spark, data_dir)
-        .groupBy(*PARTITION, F.shiftright("record_offset", 10))
+        .groupBy(*PARTITION, offset_page())
         .agg(F.expr("sort_array(collect_set(struct(record_offset, arrival_time))) AS page"))
         .selectExpr(*PARTITION, "page", "posexplode(page) AS (place, record)")
         .selectExpr(
@@ -26,9 +26,9 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
             "record.*",
             "get(page, place - 1).record_offset + 1 <=> record.record_offset AS is_preceded",
             "get(page, place + 1).record_offset - 1 <=> record.record_offset AS is_followed",
-            "shiftright(record.record_offset, 20) AS block",
         )
         .where("NOT (is_preceded AND is_followed)")
+        .select("*", block_of("record_offset"))
     )
     return (
         Ordering(PARTITION, ["record_offset"])

@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, for DuckDB.
 
 They are written for clarity, not for scale: they copy each row into all of its windows and sort
-whole groups. The tests compare the Spark jobs with them. A job's statement is the file with its name
-in the ``sql`` folder of its package. It reads the input tables by name, and may use the common
+whole groups. The tests compare the Spark jobs with them. A job's statement is the file with its
+name in the ``sql`` folder of its package. It reads the input tables by name, and may use the common
 relations below.
 """
 

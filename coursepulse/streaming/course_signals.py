@@ -141,14 +141,16 @@ class SpikeAlerts(CourseSeriesJob):
 class EventTimeCounts(EventJob):
     """Counts each course's events by the minute in which they happened.
 
-    A row is too late if it arrives ``lateness_seconds`` or more after its minute ended. That depends
-    on the row alone, not on a watermark, so the outcome is the same for any batching. Such rows are
-    counted apart and kept in the table ``too_late_events``.
+    A row is too late if it arrives ``lateness_seconds`` or more after its minute ended. That
+    depends on the row alone, not on a watermark, so the outcome is the same for any batching. Such
+    rows are counted apart and kept in the table ``too_late_events``.
     """
 
     name = "event_time_counts"
 
-    def __init__(self, spark: SparkSession, settings: Settings, lateness_seconds: int = 10 * MINUTE):
+    def __init__(
+        self, spark: SparkSession, settings: Settings, lateness_seconds: int = 10 * MINUTE
+    ):
         super().__init__(spark, settings)
         self.lateness_seconds = lateness_seconds
         self.counts = MergeTable(

@@ -23,7 +23,7 @@ from coursepulse.streaming.wall_clock import WallClockMetricJob
 
 JobFactory = Callable[[SparkSession, Settings], StreamJob]
 
-POLL_SECONDS = 0.02
+POLL_SECONDS = 0.1
 
 _stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -100,7 +100,7 @@ def stop_between_batches(query: StreamingQuery) -> None:
 
     finished = finished_batch()
     while query.isActive and query.status["isTriggerActive"] and finished_batch() == finished:
-        time.sleep(POLL_SECONDS)
+        time.sleep(POLL_SECONDS / 10)
     query.stop()
 
 

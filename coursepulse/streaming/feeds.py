@@ -1,5 +1,9 @@
 """Feeds derived from the topics: one without copies, and the topics keyed by user and course."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +27,22 @@ from coursepulse.streaming.settings import Settings
 class DistinctEventFeed(StateStoreJob):
     """Appends each event to ``distinct_events`` the first time that any record carries it.
 
-    Copies may come any time later, so the state store keeps a digest of every event.
+    Copies may come any time later, so the state store keeps a digest of every event. Spark would
+    send all copies of an event to one task, so each task first drops those that it holds itself.
     """
 
     name = "distinct_events"
     schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
 
     def stream(self) -> DataFrame:
-        return (
-            accepted_events(self.records(self.topic), zone=self.settings.source_zone)
-            .select(*EVENT_FIELDS, *RECORD_ID, digest(as_text(*EVENT_FIELDS)).alias("digest"))
-            .dropDuplicates(["digest"])
+        def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks:
+                yield chunk.take(pc.index_in(pc.unique(chunk["digest"]), chunk["digest"]))
+
+        events = accepted_events(self.records(self.topic), zone=self.settings.source_zone).select(
+            *EVENT_FIELDS, *RECORD_ID, digest(as_text(*EVENT_FIELDS)).alias("digest")
         )
+        return events.mapInArrow(thin_out, events.schema).dropDuplicates(["digest"])
 
 
 class TopicRouter(EventJob):

@@ -14,10 +14,10 @@ from coursepulse.streaming.settings import Settings
 class ClosedWindowHistory(StateStoreJob):
     """Appends each course's users and events per window, once, when the window has closed.
 
-    A window closes when a record arrives ``delay_seconds`` after its end. Unlike the serving tables,
-    a written row is never revised, so the topic must be read in arrival order give or take that
-    delay; Spark counts later records as dropped by the watermark. State is one row per open window
-    and learner, so a large course is spread over all tasks.
+    A window closes when a record arrives ``delay_seconds`` after its end. A written row is never
+    revised, so the topic must be read in arrival order, give or take that delay; Spark reports
+    later records as dropped by the watermark. State is one row per open window and learner, so a
+    large course is spread over all tasks.
     """
 
     name = "closed_window_history"
@@ -35,7 +35,7 @@ class ClosedWindowHistory(StateStoreJob):
         self.delay_seconds = delay_seconds
 
     def stream(self) -> DataFrame:
-        length, slide = (f"{seconds} seconds" for seconds in (self.window.length, self.window.slide))
+        length, slide = f"{self.window.length} seconds", f"{self.window.slide} seconds"
         return (
             accepted_events(self.records(self.topic), zone=self.settings.source_zone)
             .withWatermark("arrival_time", f"{self.delay_seconds} seconds")

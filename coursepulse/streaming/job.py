@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
 from coursepulse.operators.positions import EARLIEST, LATEST, Reader, start_positions
+from coursepulse.operators.reuse import broadcast_if_small, cached
 from coursepulse.schema import (
     COMMIT_SCHEMA,
     COURSE_TOPIC,
@@ -22,7 +23,7 @@ from coursepulse.schema import (
 from coursepulse.sinks.tables import AppendTable
 from coursepulse.sinks.warehouse import Warehouse, replacing_writer
 from coursepulse.sources.topics import TopicFolder
-from coursepulse.storage import Folder, broadcast_if_small, cached
+from coursepulse.storage import Folder
 from coursepulse.streaming.arrivals import ArrivalLog, Span
 from coursepulse.streaming.settings import Settings
 
@@ -151,7 +152,7 @@ class Batch:
 
     id: int
     records: DataFrame
-    row_count: int
+    event_count: int
     arrivals: Span
     earlier_arrivals: Span | None
 
@@ -171,8 +172,9 @@ class Batch:
         """
         key_hash = F.xxhash64(*touched.columns)
         hashes = touched.select(key_hash.alias("_key_hash")).distinct()
-        lookup = broadcast_if_small(hashes, at_most=self.row_count)
-        return state.join(lookup, key_hash == F.col("_key_hash"), "left_semi")
+        # Under a semi join, Spark would leave out the distinct step and send all copies.
+        lookup = broadcast_if_small(hashes, at_most=self.event_count)
+        return state.join(lookup, key_hash == F.col("_key_hash")).drop("_key_hash")
 
 
 class EventJob(StreamJob):
@@ -202,18 +204,18 @@ class EventJob(StreamJob):
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            row_count, rejected, *bounds = rows.selectExpr(
-                "count(*)",
+            accepted, rejected, earliest, latest = rows.selectExpr(
+                "count_if(accepted)",
                 "count_if(NOT accepted)",
                 "unix_micros(min(arrival_time))",
                 "unix_micros(max(arrival_time))",
             ).first()
-            arrivals = Span(*bounds) if row_count else None
+            arrivals = None if earliest is None else Span(earliest, latest)
             if rejected:
                 self._refuse(explain_rejections(rows.where("NOT accepted"), self.fields), batch_id)
             if arrivals:
                 earlier = self._arrival_log.before(batch_id)
-                self.apply(Batch(batch_id, rows, row_count, arrivals, earlier))
+                self.apply(Batch(batch_id, rows, accepted, arrivals, earlier))
         self._arrival_log.note(batch_id, arrivals)
 
     def rejected(self) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, MINUTE, period_number
 from coursepulse.operators import playback, visits
+from coursepulse.operators.reuse import cached
 from coursepulse.schema import LEARNER, RECORD_ID, REQUIRED_FIELDS, USER_TOPIC, VIDEO_TOPIC
 from coursepulse.sinks.tables import KeyedTable, MergeTable
 from coursepulse.sources.tables import read_stored_events
-from coursepulse.storage import cached
 from coursepulse.streaming.job import Batch, EventJob, drain
 from coursepulse.streaming.settings import Settings
 
@@ -117,7 +117,9 @@ class ViewerPlayTotals(EventJob):
             f"{viewer}, block bigint, first_second bigint, {state}",
             [*LEARNER, "block"],
         )
-        self.table = KeyedTable(spark, self.warehouse.path(self.name), f"{viewer}, {state}", LEARNER)
+        self.table = KeyedTable(
+            spark, self.warehouse.path(self.name), f"{viewer}, {state}", LEARNER
+        )
 
     def apply(self, batch: Batch) -> None:
         self._ticks.write(playback.to_ticks(batch.events, LEARNER, RECORD_ID), batch.id)

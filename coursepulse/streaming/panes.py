@@ -52,7 +52,8 @@ class PaneJob(EventJob):
         if self._panes is None:
             path = self.state_path("panes")
             self._panes = MergeTable(self.spark, path, summaries.schema, self.compact)
-        self._panes.write(summaries, batch.id)
+        if batch.event_count:
+            self._panes.write(summaries, batch.id)
 
         windows = self.changed_windows(batch)
         panes = range(windows.start - self.window.panes, windows.stop)

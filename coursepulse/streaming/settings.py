@@ -17,8 +17,8 @@ class Settings:
             started again with the same folder goes on where it stopped.
         start: Where the very first run begins, ``earliest`` or ``latest``. By default the rolling
             metrics skip the backlog and all other jobs read it.
-        commit_log: Path of a table of committed offsets. Where it has a usable commit for a job, the
-            first run begins there instead, which takes over from another consumer.
+        commit_log: Path of a table of committed offsets. Where it has a usable commit for a job,
+            the first run begins there instead, which takes over from another consumer.
         live: Keep running and refresh on the job's schedule, instead of stopping once caught up.
         refresh_seconds: Overrides each job's own schedule.
         strict: Fail the batch on a record that is not valid, instead of quarantining the record.

@@ -12,14 +12,34 @@ from coursepulse.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import add_file
 
+# The tests read only the metrics of tasks from the event log; these events are large.
+UNLOGGED_EVENTS = [
+    "SparkListenerJobStart",
+    "SparkListenerStageSubmitted",
+    "SparkListenerStageCompleted",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
+
+@pytest.fixture(scope="session")
+def event_log_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory, event_log_dir: Path) -> Iterator[SparkSession]:
     config = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "1m",
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(event_log_dir),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests use an unusual one.

@@ -17,7 +17,7 @@ EPOCH = datetime(1970, 1, 1)
 TOPICS_BEGIN = datetime(2024, 10, 27, 0, 20)
 
 # They differ in case, spacing or Unicode form; the last two sort differently in UTF-16.
-COURSES = ["c1", "C1", "c1 ", "", "é", "é", 'a,"b"', "\U0001d518", "￮"]
+COURSES = ["c1", "C1", "c1 ", "", "é", "e\u0301", 'a,"b"', "\U0001d518", "\uffee"]
 USERS = [1, 2, 3, 7, 8, 9, -3, 0, 2**31 - 1, -(2**31)]
 SESSIONS = ["s1", "s2", "S1", ""]
 STEPS = ["enroll", "submit_answer", "complete_course", "read_forum"]

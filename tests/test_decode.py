@@ -28,7 +28,7 @@ def without(name):
 
 def test_user_id_is_a_string_of_ascii_digits_within_32_bits(spark):
     valid = {"7": 7, "007": 7, "+7": 7, "-0": 0, "0" * 30 + "7": 7, "-2147483648": -(2**31)}
-    invalid = [7, None, True, "", "+", " 7", "7 ", "7\n", "7.0", "7e0", "2147483648", "٧"]
+    invalid = [7, None, True, "", "+", " 7", "7 ", "7\n", "7.0", "7e0", "2147483648", "\u0667"]
     values = [payload(user=text) for text in [*valid, *invalid]]
     assert decoded(spark, values, "user_id") == [*valid.values(), *[None] * len(invalid)]
 
@@ -85,7 +85,7 @@ def test_payload_must_be_exactly_one_strict_object(spark):
         f"{good}{good}",
         f"{good},1",
         f"{good}]",
-        f"﻿{good}",
+        f"\ufeff{good}",
         good.replace('"', "'"),
         good.replace("s1", "s\t1"),
         *(f'{good[:-1]},"x":{member}}}' for member in ("NaN", "01", "1,", '"\\q"')),

@@ -98,10 +98,12 @@ def test_every_user_gets_five_new_courses_or_all_that_are_left(spark, odd_dir):
 
 
 def test_forecast_beats_repeating_the_week_before(spark, large_sample_dir):
-    user_days = {(course, time.date(), user) for course, user, time in visits(spark, large_sample_dir)}
+    events = visits(spark, large_sample_dir)
+    user_days = {(course, time.date(), user) for course, user, time in events}
     users = Counter(row[:2] for row in user_days)
+    forecast = rows_of(course_activity_forecast(spark, large_sample_dir))
     error = baseline = 0
-    for course, day, predicted, actual in rows_of(course_activity_forecast(spark, large_sample_dir)):
+    for course, day, predicted, actual in forecast:
         assert actual == users[course, day] and 0 <= predicted < math.inf
         error += abs(predicted - actual)
         baseline += abs(users[course, day - timedelta(7)] - actual)

@@ -5,13 +5,14 @@ import re
 
 import pytest
 
-from coursepulse import storage
 from coursepulse.catalog import folder_jobs
+from coursepulse.operators import reuse
 from tests.support import configured
 
 JOBS = folder_jobs()
 # A job that writes a table returns only the scan of that table.
 READ_ONLY = [name for name in JOBS if "output_dir" not in inspect.signature(JOBS[name]).parameters]
+PAYLOAD_SCAN = re.compile(r"(\w+_topic)\.parquet\]\n(?:Push.*\n)?ReadSchema: .*record_value")
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -29,7 +30,7 @@ def plan_of(spark, capsys):
 def test_no_cross_joins_row_udfs_or_second_decoding(spark, empty_dir, plan_of, name):
     plan = plan_of(JOBS[name](spark, empty_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    payload_scans = re.findall(r"(\w+_topic)\.parquet\]\n(?:Push.*\n)?ReadSchema: .*record_value", plan)
+    payload_scans = PAYLOAD_SCAN.findall(plan)
     assert len(payload_scans) == len(set(payload_scans))
 
 
@@ -45,7 +46,7 @@ def test_rankings_are_cut_before_the_shuffle(spark, empty_dir, plan_of):
 
 
 def test_only_counted_small_sides_are_broadcast(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(storage, "BROADCAST_ROW_LIMIT", 10)
+    monkeypatch.setattr(reuse, "BROADCAST_ROW_LIMIT", 10)
     for rows, expected in [(10, True), (11, False)]:
-        joined = spark.range(100).join(storage.lookup_side(spark.range(rows)), "id")
+        joined = spark.range(100).join(reuse.lookup_side(spark.range(rows)), "id")
         assert ("BroadcastExchange" in plan_of(joined)) == expected

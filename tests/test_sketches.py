@@ -1,12 +1,13 @@
 """Estimates stay within their stated errors of the exact answers."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date
 
 import pytest
 
-from coursepulse.plans.event_table import approx_course_reach
+from coursepulse.plans.event_table import approx_course_reach, reach_between
 from coursepulse.plans.playback import approx_play_span_quantiles, viewer_timeline
 from coursepulse.plans.topic_health import approx_heavy_keys
 from coursepulse.schema import TOPICS
@@ -40,14 +41,22 @@ def test_course_reach(spark, request, folder):
 
     reach = rows_of(approx_course_reach(spark, data_dir))
     assert [row[:2] for row in reach] == sorted((one, day) for one in users for day in users[one])
-    for column, span in enumerate([timedelta(1), timedelta(7), timedelta.max], start=2):
+    for column, span in enumerate([1, 7, math.inf], start=2):
         exact = [
-            set().union(*(seen for on, seen in users[course].items() if span > day - on >= 0 * span))
-            for course, day, *_ in reach
+            set().union(*(seen for on, seen in users[one].items() if 0 <= (day - on).days < span))
+            for one, day, *_ in reach
         ]
         assert_close_estimates([row[column] for row in reach], list(map(len, exact)))
 
 
+def test_any_run_of_days_is_answered_from_the_written_sketches(spark, crowded_dir, tmp_path):
+    approx_course_reach(spark, crowded_dir, str(tmp_path))
+    sketches = spark.read.parquet(str(tmp_path / "course_day_sketches"))
+    ((_, estimate),) = rows_of(reach_between(sketches, date(2024, 1, 3), date(2024, 1, 5)))
+    events = rows_of(read_timed_events(spark, crowded_dir), "user_id", "event_time")
+    assert_close_estimates([estimate], [len({user for user, time in events if 3 <= time.day <= 5})])
+
+
 @pytest.mark.parametrize("folder", ["large_sample_dir", "odd_dir", "crowded_dir"])
 def test_heavy_keys(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -59,8 +59,8 @@ def test_a_strict_job_fails_the_batch_and_a_lenient_one_takes_it_over(spark, tmp
 
 
 def test_loader_takes_over_from_committed_offsets_and_saves_its_own(spark, tmp_path, settings):
-    add_file(tmp_path, COURSE_TOPIC, [record(i, i, payload(), p) for i in (5, 6) for p in (0, 1, 2)])
-    commits = [("event_table", COURSE_TOPIC, 0, 6, at(0)), ("event_table", COURSE_TOPIC, 1, 8, at(0))]
+    add_file(tmp_path, COURSE_TOPIC, [record(i, i, payload(), p) for i in (5, 6) for p in range(3)])
+    commits = [("event_table", COURSE_TOPIC, *position, at(0)) for position in [(0, 6), (1, 8)]]
     add_file(tmp_path, "offset_commits", commits)
     settings = replace(settings, commit_log=str(tmp_path / "offset_commits.parquet"))
     existing = frame(spark, "stored_events", [("old", "c1", 1, None, None, None)])
@@ -102,7 +102,7 @@ def test_compacted_state_still_places_a_late_record(spark, tmp_path, settings, m
 
 
 def test_a_late_event_joins_two_visits(spark, tmp_path, settings):
-    add_file(tmp_path, USER_TOPIC, [record(0, 0, payload(time=-1800)), record(1, 1, payload(time=1800))])
+    add_file(tmp_path, USER_TOPIC, [record(i, 0, payload(time=1800 * i)) for i in (-1, 1)])
     assert UserVisits(spark, settings).run().count() == 2
     add_file(tmp_path, USER_TOPIC, [record(2, 2, payload("c2", time=0))])
     assert rows_of(UserVisits(spark, settings).run()) == [(1, at(-1800), at(1800), 3, 2)]
@@ -116,8 +116,8 @@ def test_a_late_first_record_ends_the_warm_up_of_the_alerts(spark, tmp_path, set
 
 
 def test_rows_past_the_allowed_lateness_go_to_the_side_table(spark, tmp_path, settings):
-    arrivals = [-5000, 659.999, 660]
-    add_file(tmp_path, COURSE_TOPIC, [record(*pair, payload(time=59)) for pair in enumerate(arrivals)])
+    arrivals = enumerate([-5000, 659.999, 660])
+    add_file(tmp_path, COURSE_TOPIC, [record(*arrival, payload(time=59)) for arrival in arrivals])
     job = EventTimeCounts(spark, settings)
     assert rows_of(job.run()) == [(at(60), "c1", 2, 1)]
     assert rows_of(job.too_late.read(), "record_offset") == [(2,)]

@@ -3,7 +3,7 @@
 import random
 import re
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -37,6 +37,18 @@ from tests.support import add_file, assert_close_estimates, assert_same_rows, ro
 
 UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
+# Live jobs, with the name under which SQL states their table.
+STATED_TABLES = {
+    **{metric.name: f"stream_{metric.name}" for metric in METRICS},
+    "active_user_changes": "stream_active_user_changes",
+    "course_spike_alerts": "stream_course_spike_alerts",
+    "event_time_counts": "stream_event_time_counts",
+    "learner_state": "stream_learner_state_merge",
+    "user_visits": "stream_user_visits",
+    "video_delivery_match": "stream_video_delivery_match",
+    "viewer_play_totals": "stream_viewer_play_totals",
+}
+
 
 def deliveries(records: list[tuple], topic: str) -> list[list[tuple]]:
     """Five files: three that cut through busy minutes, one of stragglers, and the very beginning.
@@ -89,22 +101,10 @@ def jobs(spark, odd_dir, tmp_path_factory):
     return finishers
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        *(metric.name for metric in METRICS),
-        "active_user_changes",
-        "course_spike_alerts",
-        "event_time_counts",
-        "learner_state",
-        "user_visits",
-        "video_delivery_match",
-        "viewer_play_totals",
-    ],
-)
+@pytest.mark.parametrize("name", STATED_TABLES)
 def test_table_equals_the_statement_over_all_records(jobs, odd_dir, name):
-    (drained,) = (job for key, job in folder_jobs().items() if re.fullmatch(f"stream_{name}(_merge)?", key))
-    assert_same_rows(jobs[name].result(), run_sql(odd_dir, sql_definition(drained)))
+    statement = sql_definition(folder_jobs()[STATED_TABLES[name]])
+    assert_same_rows(jobs[name].result(), run_sql(odd_dir, statement))
 
 
 def test_each_record_is_loaded_or_quarantined_once(spark, jobs, odd_dir):
