@@ -1,5 +1,7 @@
 """An append-only history of each course's activity, for charts and downstream consumers."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from coursepulse.functions.clock import MINUTE
 from coursepulse.operators.decode import accepted_events
 from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow
 from coursepulse.schema import LEARNER
-from coursepulse.streaming.job import StateStoreJob, drain
+from coursepulse.sources.topics import TopicFolder
+from coursepulse.streaming.job import StateStoreJob, replay_settings
 from coursepulse.streaming.settings import Settings
 
 
@@ -54,7 +57,10 @@ def stream_closed_window_history(
     window: SlidingWindow = LAST_MINUTE,
     delay_seconds: int = 2 * MINUTE,
 ) -> DataFrame:
-    """Append every course's users and events to a history as each sliding window closes."""
-    return drain(
-        ClosedWindowHistory, spark, data_dir, output_dir, window=window, delay_seconds=delay_seconds
-    )
+    """Append every course's users and events to a history as each sliding window closes.
+
+    The files of a capture may be in any order, so they are read as one batch and none comes late.
+    """
+    all_at_once = TopicFolder(data_dir, max_files_per_batch=2**31 - 1)
+    settings = replace(replay_settings(spark, data_dir, output_dir), source=all_at_once)
+    return ClosedWindowHistory(spark, settings, window, delay_seconds).run()
