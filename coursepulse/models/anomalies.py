@@ -2,13 +2,16 @@
 
 Each step from one event of a session to the next may show some of the ``SIGNALS``. People show them
 now and then, at rates that are learned from all sessions. A session is scored by how unlikely its
-own count would be at that rate, so a few quick clicks pass while hundreds stand out.
+own count would be at that rate, so a few quick clicks pass while hundreds stand out. Its longest
+play is judged in the same way, against the lengths that plays usually have.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import HOUR, MINUTE, epoch_second, period_number
+from coursepulse.functions.clock import MINUTE, epoch_second, period_number
 from coursepulse.functions.fields import is_play, is_video
 from coursepulse.operators.ordering import Ordering
 from coursepulse.operators.reuse import checkpoint
@@ -22,12 +25,14 @@ SIGNALS = {
     "rapid_fire": "seconds <= 1",
     "fixed_interval": "seconds > 1 AND seconds = previous_seconds",
     "stuck_player": "is_video AND event_type = next_event_type",
-    "endless_play": f"playing AND seconds > {HOUR}",
 }
 
+# Keeps a table in which all plays are alike from making every other length look impossible.
+MIN_LOG_PLAY_SPREAD = 0.5
+
 
 def session_signals(events: DataFrame) -> DataFrame:
-    """Per session: its distinct events, its play time and how many steps show each signal."""
+    """Per session: its distinct events, its plays and how many steps show each signal."""
     in_session = Ordering(SESSION, ["event_time", "event_type"])
     distinct_events = (
         events.where("session_id != ''")
@@ -40,55 +45,68 @@ def session_signals(events: DataFrame) -> DataFrame:
         {
             "previous_seconds": epoch_second("event_time") - epoch_second("previous_event_time"),
             "seconds": epoch_second("next_event_time") - epoch_second("event_time"),
-            "playing": is_play(),
             "is_video": is_video(),
         }
     )
+    played = F.coalesce(F.when(is_play(), F.col("seconds")), F.lit(0))
     return steps.groupBy(*SESSION).agg(
         F.count("*").alias("event_count"),
-        F.expr("sum(if(playing, coalesce(seconds, 0), 0)) AS play_time"),
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in SIGNALS.items()),
+        F.sum(played).alias("play_time"),
+        F.max(played).alias("longest_play"),
+        *(F.count_if(F.expr(condition)).alias(name) for name, condition in SIGNALS.items()),
     )
 
 
-def learn_rates(sessions: DataFrame) -> DataFrame:
-    """One row with each signal's usual share of a session's steps, strictly between 0 and 1.
+def learn_norms(sessions: DataFrame) -> DataFrame:
+    """One row with each signal's usual share of the steps, and a log-normal fit of longest plays.
 
-    Sessions count equally, so that a script cannot make itself normal by sheer length.
+    Sessions count equally, so that a script cannot make itself normal by sheer length. The shares
+    lie strictly between 0 and 1.
     """
+    log_play = "ln(nullif(longest_play, 0))"
     return sessions.where("event_count > 1").selectExpr(
         *(
             f"(coalesce(sum({name} / (event_count - 1)), 0) + 0.5) / (count(*) + 1) AS {name}"
             for name in SIGNALS
-        )
+        ),
+        f"coalesce(avg({log_play}), 0) AS log_play_mean",
+        f"greatest(stddev_pop({log_play}), {MIN_LOG_PLAY_SPREAD}d) AS log_play_spread",
     )
 
 
-def _surprise(signal: str, rate: float) -> Column:
+def _count_surprise(signal: str, rate: float) -> Column:
     """Minus the decimal logarithm of the Chernoff bound on so many signals arising by chance."""
-    steps, others = "(event_count - 1)", f"(event_count - 1 - {signal})"
-    return F.expr(
-        f"if({signal} <= {steps} * {rate!r}d, 0,"
-        f" {signal} * log10({signal} / ({steps} * {rate!r}d))"
-        f" + if({others} = 0, 0, {others} * log10({others} / ({steps} * (1 - {rate!r}d)))))"
-    )
+    shown, steps = F.col(signal), F.col("event_count") - 1
 
+    def evidence(count: Column, share: float) -> Column:
+        return F.when(count > 0, count * F.log10(count / (steps * share))).otherwise(0)
 
-def score_sessions(sessions: DataFrame, rates: dict[str, float], threshold: float) -> DataFrame:
-    """Score each session by its most surprising signal, the ``reason`` if it is flagged."""
-    strongest = F.greatest(
-        *(
-            F.struct(_surprise(name, rates[name]).alias("score"), F.lit(name).alias("signal"))
-            for name in SIGNALS
-        )
+    total = evidence(shown, rate) + evidence(steps - shown, 1 - rate)
+    return F.when(shown > steps * rate, total).otherwise(0)
+
+
+def _length_surprise(norms: Row) -> Column:
+    """The same for a longest play that lasts at least so long."""
+    deviations = (F.ln("longest_play") - norms.log_play_mean) / norms.log_play_spread
+    return F.greatest(deviations, F.lit(0)) ** 2 / (2 * math.log(10))
+
+
+def score_sessions(sessions: DataFrame, norms: Row, threshold: float) -> DataFrame:
+    """Score each session by its most surprising trait, the ``reason`` if it is flagged."""
+    surprises = {name: _count_surprise(name, norms[name]) for name in SIGNALS}
+    surprises["endless_play"] = _length_surprise(norms)
+    traits = (
+        F.struct(score.alias("score"), F.lit(name).alias("name"))
+        for name, score in surprises.items()
     )
-    return sessions.withColumn("strongest", strongest).selectExpr(
+    unusual = F.col("strongest.score") >= threshold
+    return sessions.withColumn("strongest", F.greatest(*traits)).select(
         *SESSION,
         "event_count",
         "play_time",
         "strongest.score",
-        f"strongest.score >= {threshold:f} AS unusual",
-        f"if(strongest.score >= {threshold:f}, strongest.signal, null) AS reason",
+        unusual.alias("unusual"),
+        F.when(unusual, F.col("strongest.name")).alias("reason"),
     )
 
 
@@ -97,9 +115,9 @@ def unusual_sessions(
 ) -> DataFrame:
     """Score every session of the event table, and flag those that distort counts and play time.
 
-    A score of 8 means a chance of at most one in 10^8. The learned rates are saved as the table
-    ``session_signal_rates``.
+    A score of 8 means a chance of at most one in 10^8. What was learned as normal is saved as the
+    table ``session_norms``.
     """
     sessions = checkpoint(session_signals(read_timed_events(spark, data_dir)))
-    rates = Warehouse(spark, output_dir).replace("session_signal_rates", learn_rates(sessions))
-    return score_sessions(sessions, rates.first().asDict(), threshold)
+    norms = Warehouse(spark, output_dir).replace("session_norms", learn_norms(sessions))
+    return score_sessions(sessions, norms.first(), threshold)

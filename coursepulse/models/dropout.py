@@ -19,22 +19,30 @@ from coursepulse.sources.tables import read_timed_events
 _COUNTED = {
     "plays": PLAY_EVENT,
     "answers": "submit_answer",
+    "enrolls": "enroll",
     "unenrolls": "unenroll",
     "completions": "complete_course",
 }
 
-# Aggregates over a learner's active days in the period before a prediction; age 1 is its last day.
-# They look no further back, so they mean the same in training as in scoring.
+# How far before the observed period a learner's earlier visits still count.
+LOOK_BACK_DAYS = 7
+
+# None looks back further than that, so they mean the same in training as in scoring.
 _FEATURES = {
-    "days_silent": "min(age)",
-    "log_days_silent": "ln(min(age))",
-    "days_known": "max(age)",
-    "log_active_days": "ln(count(*))",
-    "log_events": "ln(sum(events))",
-    "play_share": "sum(plays) / sum(events)",
-    "answer_share": "sum(answers) / sum(events)",
-    "unenrolled": "sign(sum(unenrolls))",
-    "completed": "sign(sum(completions))",
+    "days_silent": "newest",
+    "log_days_silent": "ln(newest)",
+    "days_known": "oldest",
+    "log_active_days": "ln(days)",
+    "log_earlier_days": "log1p(earlier_days)",
+    "log_events": "ln(events)",
+    "play_share": "plays / events",
+    "answer_share": "answers / events",
+    "enrolled": "sign(enrolls)",
+    "unenrolled": "sign(unenrolls)",
+    "completed": "sign(completions)",
+    "log_courses": "ln(user_courses)",
+    "log_days_elsewhere": "log1p(user_days - days)",
+    "log_days_silent_anywhere": "ln(user_newest)",
 }
 
 
@@ -52,18 +60,31 @@ def examples(activity: DataFrame, prediction_days: list[int], period: int) -> Da
 
     ``dropped`` tells whether ``activity`` shows none of them in the period after it.
     """
-    return (
+    # Age 1 is the last day before the prediction.
+    observed = f"FILTER (WHERE age BETWEEN 1 AND {period})"
+    learners = checkpoint(
         activity.withColumn("predicted_on", F.explode(F.lit(prediction_days)))
         .selectExpr("*", "predicted_on - day AS age")
-        .where(f"age BETWEEN {1 - period} AND {period}")
-        .groupBy(*LEARNER, "predicted_on", F.expr("age > 0 AS is_past"))
-        .agg(*(F.expr(f"double({value}) AS {name}") for name, value in _FEATURES.items()))
+        .where(F.col("age").between(1 - period, period + LOOK_BACK_DAYS))
         .groupBy(*LEARNER, "predicted_on")
         .agg(
-            *(F.expr(f"max(if(is_past, {name}, null)) AS {name}") for name in _FEATURES),
-            F.bool_and("is_past").alias("dropped"),
+            F.expr(f"min(age) {observed} AS newest"),
+            F.expr(f"max(age) {observed} AS oldest"),
+            F.expr(f"count(*) {observed} AS days"),
+            *(F.expr(f"sum({name}) {observed} AS {name}") for name in ("events", *_COUNTED)),
+            F.expr(f"count_if(age > {period}) AS earlier_days"),
+            F.expr("min(age) > 0 AS dropped"),
         )
-        .where("days_silent IS NOT NULL")
+        .where("days > 0")
+    )
+    users = learners.groupBy("user_id", "predicted_on").agg(
+        F.count("*").alias("user_courses"),
+        F.sum("days").alias("user_days"),
+        F.min("newest").alias("user_newest"),
+    )
+    features = (f"double({value}) AS {name}" for name, value in _FEATURES.items())
+    return learners.join(users, ["user_id", "predicted_on"]).selectExpr(
+        *LEARNER, *features, "dropped"
     )
 
 

@@ -139,16 +139,17 @@ def test_equal_users_share_a_segment(spark, tmp_path):
 
 
 def test_planted_scripts_are_flagged_and_most_sessions_are_not(spark, sample_dir, tmp_path):
-    # These three sessions are made up for the test, each with one kind of machine-like behaviour.
+    # These sessions are made up for the test, each with one kind of machine-like behaviour.
     planted = {
         "rapid_fire": [(f"step{i}", i * 0.4) for i in range(60)],
         "fixed_interval": [(f"step{i}", i * 30) for i in range(60)],
         "stuck_player": [("play_video", i * i) for i in range(2, 62)],
+        "endless_play": [("play_video", 0), ("pause_video", 500_000)],
     }
     add_file(tmp_path, "stored_events", rows_of(read_stored_events(spark, sample_dir)))
     for name, steps in planted.items():
         rows = [(f"{name}{time}", "c1", -1, name, kind, at(time)) for kind, time in steps]
         add_file(tmp_path, "stored_events", rows)
     sessions = rows_of(unusual_sessions(spark, str(tmp_path)), "user_id", "session_id", "reason")
-    assert sessions[:3] == [(-1, name, name) for name in sorted(planted)]
+    assert sessions[: len(planted)] == [(-1, name, name) for name in sorted(planted)]
     assert mean(reason is not None for *_, reason in sessions) < 0.03
