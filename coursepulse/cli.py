@@ -7,7 +7,8 @@ import argparse
 import inspect
 import json
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, TypeVar
 
 from coursepulse.catalog import folder_jobs, live_jobs
 from coursepulse.operators.positions import EARLIEST, LATEST
@@ -20,6 +21,8 @@ from coursepulse.streaming.capture import CAPTURED_TABLES, capture
 from coursepulse.streaming.deployment import Deployment, core_jobs
 from coursepulse.streaming.settings import Settings
 
+Item = TypeVar("Item")
+
 
 class UsageError(ValueError):
     """The arguments name a job or a parameter that does not exist."""
@@ -38,7 +41,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="coursepulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(name: str, action) -> argparse.ArgumentParser:
+    def add_command(name: str, action: Callable[..., None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(command=action)
         return command
@@ -118,7 +121,7 @@ def stream_settings(options: argparse.Namespace) -> Settings:
     if options.data_dir:
         source = TopicFolder(options.data_dir, options.batch_limit)
     else:
-        source = KafkaTopics(options.kafka, options.batch_limit)
+        source = KafkaTopics(options.kafka, options.batch_limit, options=options.kafka_options)
     host = options.cassandra_host
     return Settings(
         source,
@@ -138,6 +141,7 @@ def stream_settings(options: argparse.Namespace) -> Settings:
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_option(parser, "output-dir", "shared folder for tables and positions", required=True)
     _add_option(parser, "kafka", "brokers", "KAFKA_BOOTSTRAP_SERVERS", default="localhost:9092")
+    _add_option(parser, "kafka-options", "connector options as JSON", type=json.loads, default={})
     _add_option(parser, "data-dir", "read the topics from this folder instead of from Kafka")
     _add_option(parser, "batch-limit", "most Kafka records or files per batch", type=int)
     _add_option(parser, "start", "position of a first run", choices=(EARLIEST, LATEST))
@@ -149,7 +153,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_option(parser, "keyspace", "Cassandra keyspace", default="coursepulse")
     _add_switch(parser, "once", "stop when the backlog has been read")
     _add_switch(parser, "strict", "fail on an invalid record instead of quarantining it")
-    _add_switch(parser, "wall-clock", "slide the metrics' windows on the job's own clock")
+    _add_switch(parser, "wall-clock", "keep refreshing on the job's own clock while topics idle")
     _add_switch(parser, "random-ids", "give loaded events random row ids")
 
 
@@ -158,7 +162,7 @@ def _variable(option: str) -> str:
 
 
 def _add_option(
-    parser: argparse.ArgumentParser, name: str, purpose: str, variable: str = "", **details
+    parser: argparse.ArgumentParser, name: str, purpose: str, variable: str = "", **details: Any
 ) -> None:
     variable = variable or _variable(name)
     if os.environ.get(variable):
@@ -175,7 +179,7 @@ def _add_switch(parser: argparse.ArgumentParser, name: str, purpose: str) -> Non
     )
 
 
-def _find(name: str, known: dict):
+def _find(name: str, known: Mapping[str, Item]) -> Item:
     if name not in known:
         raise UsageError(f"unknown name {name!r}; choose from: {', '.join(known) or 'none'}")
     return known[name]

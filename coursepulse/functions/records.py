@@ -3,20 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coursepulse.schema import EVENT_FIELDS, RECORD_ID
+
 
 def digest(text: Column | str) -> Column:
     """Sixteen bytes that stand in for a text of any length when texts are compared."""
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
-def as_text(*columns: Column | str) -> Column:
-    """Several values as one text that differs whenever one of them does."""
-    return F.to_json(F.struct(*columns), {"timeZone": "UTC"})
+def event_identity() -> Column:
+    """A text that two rows share only if they hold the same event."""
+    return F.to_json(F.struct(*EVENT_FIELDS), {"timeZone": "UTC"})
+
+
+def record_identity() -> Column:
+    """A text that only copies of a record share, even if a recreated topic repeats its offsets."""
+    return F.concat_ws(":", *RECORD_ID, F.unix_micros("arrival_time"))
 
 
-def stable_uuid(*identity: Column | str) -> Column:
+def stable_uuid(identity: Column) -> Column:
     """A row id in UUID form that depends only on ``identity``, so a retry gives the same one."""
-    return F.regexp_replace(F.md5(as_text(*identity)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    row_id = F.md5(identity)
+    for position in (9, 14, 19, 24):
+        row_id = F.overlay(row_id, F.lit("-"), position, 0)
+    return row_id.alias("uuid")
 
 
 def offset_page() -> Column:

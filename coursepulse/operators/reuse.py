@@ -42,13 +42,9 @@ def fits_broadcast(row_count: int) -> bool:
     return row_count <= BROADCAST_ROW_LIMIT
 
 
-def broadcast_if_small(frame: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mark a narrow frame for broadcast if it has few rows; a larger one is left to be shuffled.
-
-    The rows are counted, unless the known bound ``at_most`` already shows that they are few.
-    """
-    known_small = at_most is not None and fits_broadcast(at_most)
-    return F.broadcast(frame) if known_small or fits_broadcast(frame.count()) else frame
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Count a narrow frame and mark it for broadcast if it is small; else it is shuffled."""
+    return F.broadcast(frame) if fits_broadcast(frame.count()) else frame
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import HOUR, on_days, period_start, utc_day
 from coursepulse.functions.fields import is_video
-from coursepulse.functions.records import stable_uuid
+from coursepulse.functions.records import event_identity, stable_uuid
 from coursepulse.operators import playback
 from coursepulse.operators.archive import FILE, POSITION, archived_events, restore_records
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
@@ -59,7 +59,7 @@ def archive_backfill_events(
                 F.expr("bool_or(batch_ms IS NULL) AS is_stored"),
             )
             .where("NOT is_stored")
-            .select(stable_uuid(*EVENT_FIELDS).alias("uuid"), *EVENT_FIELDS, "first_batch_ms")
+            .select(stable_uuid(event_identity()), *EVENT_FIELDS, "first_batch_ms")
         )
         recovered = warehouse.replace("recovered_events", missing)
     table.append(recovered, table.next_batch_id())

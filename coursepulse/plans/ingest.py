@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import epoch_second, period_start
 from coursepulse.functions.fields import parse_event_time
-from coursepulse.functions.records import stable_uuid
+from coursepulse.functions.records import record_identity, stable_uuid
 from coursepulse.operators.decode import decode, explain_rejections, has_fields, with_field_text
 from coursepulse.operators.repair import repaired_events
 from coursepulse.operators.reuse import cached, computed_once
@@ -97,8 +97,9 @@ def strict_batch_load(
     batch_end = period_start(f"arrival_time + INTERVAL {batch_seconds:d} SECONDS", batch_seconds)
     distinct_records = (
         decode(read_table(spark, data_dir, COURSE_TOPIC))
-        .select(*RECORD_ID, batch_end.alias("batch_end"), *EVENT_FIELDS)
+        .select(*RECORD_ID, "arrival_time", *EVENT_FIELDS)
         .distinct()
+        .withColumn("batch_end", batch_end)
         .withColumn("invalid_offset", F.when(~has_fields(EVENT_FIELDS), F.col("record_offset")))
     )
     with cached(distinct_records) as records:
@@ -112,7 +113,7 @@ def strict_batch_load(
         batches = warehouse.replace("load_batches", outcomes)
         failed = warehouse.replace("failed_batches", batches.where("invalid_count > 0"))
         clean = records.join(failed, batch, "left_anti").select(
-            stable_uuid(*RECORD_ID).alias("uuid"), *EVENT_FIELDS, *RECORD_ID, "batch_end"
+            stable_uuid(record_identity()), *EVENT_FIELDS, *RECORD_ID, "batch_end"
         )
         events = warehouse.replace(EVENT_TABLE, clean)
     loaded = events.groupBy(*batch).agg(F.count("*").alias("loaded_count"))

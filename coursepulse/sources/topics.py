@@ -24,6 +24,7 @@ KAFKA_TOPIC_NAMES = {
 
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 BATCH_RECORDS_PER_CORE = 2_000_000
+KAFKA_RECORDS_PER_TASK = 200_000
 # An application that has only just started does not have all of its executors yet.
 MIN_ASSUMED_CORES = 64
 
@@ -93,34 +94,41 @@ class PausedTopicFolder(TopicFolder):
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path."""
+    """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path.
+
+    ``options`` go to that connector as they are, for instance to secure the connection.
+    """
 
     bootstrap_servers: str
     max_records_per_batch: int | None = None
     names: Mapping[str, str] = field(default_factory=KAFKA_TOPIC_NAMES.copy)
+    options: Mapping[str, str] = field(default_factory=dict)
     data_source: str = "kafka"
 
     redelivers: ClassVar[bool] = False
     can_skip_backlog: ClassVar[bool] = True
 
     def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
-        reader = spark.readStream.format(self.data_source).options(
-            **self._subscription(topic),
-            startingOffsets="latest" if skip_backlog else "earliest",
-            maxOffsetsPerTrigger=(
-                self.max_records_per_batch or BATCH_RECORDS_PER_CORE * _cores(spark)
-            ),
-            # Lets several tasks share a partition that holds much of the batch.
-            minPartitions=spark.sparkContext.defaultParallelism,
+        batch_limit = self.max_records_per_batch or BATCH_RECORDS_PER_CORE * _cores(spark)
+        return self._as_records(
+            spark.readStream.format(self.data_source)
+            .option("startingOffsets", "latest" if skip_backlog else "earliest")
+            .option("maxOffsetsPerTrigger", batch_limit)
+            .load(**self._subscription(topic))
         )
-        return self._as_records(reader.load())
 
     def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.read.format(self.data_source).options(**self._subscription(topic))
-        return self._as_records(reader.load())
+        reader = spark.read.format(self.data_source)
+        return self._as_records(reader.load(**self._subscription(topic)))
 
     def _subscription(self, topic: str) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.names[topic]}
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": self.names[topic],
+            # Lets several tasks share a partition that holds many of the records.
+            "maxRecordsPerPartition": str(KAFKA_RECORDS_PER_TASK),
+            **self.options,
+        }
 
     @staticmethod
     def _as_records(messages: DataFrame) -> DataFrame:

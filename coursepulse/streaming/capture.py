@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.schema import EVENT_FIELDS, TOPICS
 from coursepulse.sources.archive import read_archive_lines
@@ -24,7 +24,7 @@ def capture(
     what earlier loaders wrote. A table that ``data_dir`` already has is an error, not replaced.
     """
 
-    def stored_events():
+    def stored_events() -> DataFrame:
         if settings.cassandra:
             return settings.cassandra.read_events(spark)
         return EventLoader(spark, settings).result().select("uuid", *EVENT_FIELDS)

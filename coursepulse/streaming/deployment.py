@@ -19,7 +19,7 @@ from coursepulse.streaming.job import EventJob, StreamJob, replay_settings
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
-from coursepulse.streaming.wall_clock import WallClockMetricJob
+from coursepulse.streaming.wall_clock import WallClockArchiver, WallClockMetricJob
 
 JobFactory = Callable[[SparkSession, Settings], StreamJob]
 
@@ -34,7 +34,7 @@ def core_jobs(wall_clock: bool = False) -> dict[str, JobFactory]:
     return {
         **{metric.name: partial(metric_job, metric=metric) for metric in METRICS},
         EventLoader.name: EventLoader,
-        RawArchiver.name: RawArchiver,
+        RawArchiver.name: WallClockArchiver if wall_clock else RawArchiver,
     }
 
 

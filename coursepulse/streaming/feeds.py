@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import is_video
-from coursepulse.functions.records import as_text, digest
+from coursepulse.functions.records import digest, event_identity
 from coursepulse.operators.decode import accepted_events
 from coursepulse.schema import (
     COURSE_TOPIC,
@@ -40,7 +40,7 @@ class DistinctEventFeed(StateStoreJob):
                 yield chunk.take(pc.index_in(pc.unique(chunk["digest"]), chunk["digest"]))
 
         events = accepted_events(self.records(self.topic), zone=self.settings.source_zone).select(
-            *EVENT_FIELDS, *RECORD_ID, digest(as_text(*EVENT_FIELDS)).alias("digest")
+            *EVENT_FIELDS, *RECORD_ID, digest(event_identity()).alias("digest")
         )
         return events.mapInArrow(thin_out, events.schema).dropDuplicates(["digest"])
 

@@ -1,8 +1,7 @@
 """What all streaming jobs share: start positions, scheduling, validation and quarantine."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
 from coursepulse.operators.positions import EARLIEST, LATEST, Reader, start_positions
-from coursepulse.operators.reuse import broadcast_if_small, cached
+from coursepulse.operators.reuse import broadcast_if_small, cached, fits_broadcast, lookup_side
 from coursepulse.schema import (
     COMMIT_SCHEMA,
     COURSE_TOPIC,
@@ -20,6 +19,7 @@ from coursepulse.schema import (
     QUARANTINE_SCHEMA,
     RECORD_ID,
 )
+from coursepulse.session import with_defaults
 from coursepulse.sinks.tables import AppendTable
 from coursepulse.sinks.warehouse import Warehouse, replacing_writer
 from coursepulse.sources.topics import TopicFolder
@@ -39,6 +39,8 @@ class StreamJob(ABC):
     topic: str = COURSE_TOPIC
     default_start: str = EARLIEST
     refresh_seconds: int = 10
+    # Spark settings for the job's query; what the session sets itself takes precedence.
+    query_defaults: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
@@ -65,10 +67,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.state_path("checkpoint"))
             .foreachBatch(self.process)
         )
-        if not self.settings.live:
-            return writer.trigger(availableNow=True).start()
         seconds = self.settings.refresh_seconds or self.refresh_seconds
-        return writer.trigger(processingTime=f"{seconds} seconds").start()
+        if self.settings.live:
+            writer = writer.trigger(processingTime=f"{seconds} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        # A query copies the session's settings at the moment it starts.
+        with with_defaults(self.spark, self.query_defaults):
+            return writer.start()
 
     def run(self) -> DataFrame:
         """Run until the job ends, and return its output."""
@@ -114,13 +120,11 @@ class StreamJob(ABC):
 class StateStoreJob(StreamJob):
     """Appends the output of Spark's own stateful operators to the table with the job's name.
 
-    Their state is kept on disk and checkpointed as a log of changes, unless the session says
-    otherwise. A query takes these settings from the session at the moment it starts.
+    Their state is kept on disk and checkpointed as a log of changes.
     """
 
     schema: str
-
-    _STORE_DEFAULTS = {
+    query_defaults = {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -131,14 +135,6 @@ class StateStoreJob(StreamJob):
         super().__init__(spark, settings)
         self.table = AppendTable(spark, self.warehouse.path(self.name), self.schema)
 
-    def start(self) -> StreamingQuery:
-        with ExitStack() as restore:
-            for key, value in self._STORE_DEFAULTS.items():
-                if self.spark.conf.get(key, None) is None:
-                    self.spark.conf.set(key, value)
-                    restore.callback(self.spark.conf.unset, key)
-            return super().start()
-
     def process(self, rows: DataFrame, batch_id: int) -> None:
         self.table.append(rows, batch_id)
 
@@ -173,7 +169,7 @@ class Batch:
         key_hash = F.xxhash64(*touched.columns)
         hashes = touched.select(key_hash.alias("_key_hash")).distinct()
         # Under a semi join, Spark would leave out the distinct step and send all copies.
-        lookup = broadcast_if_small(hashes, at_most=self.event_count)
+        lookup = F.broadcast(hashes) if fits_broadcast(self.event_count) else lookup_side(hashes)
         return state.join(lookup, key_hash == F.col("_key_hash")).drop("_key_hash")
 
 
@@ -183,6 +179,8 @@ class EventJob(StreamJob):
     fields: Sequence[str] = EVENT_FIELDS
     # The key, value and fields that ``apply`` reads. A batch is cached without the others.
     reads: Sequence[str] = EVENT_FIELDS
+    # Compressing that short-lived cache would take half as long again as decoding the batch.
+    query_defaults = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.records import stable_uuid
+from coursepulse.functions.records import record_identity, stable_uuid
 from coursepulse.schema import (
     COMMIT_SCHEMA,
     EVENT_FIELDS,
@@ -33,11 +33,9 @@ class EventLoader(EventJob):
         )
 
     def apply(self, batch: Batch) -> None:
-        # The arrival time keeps an id unique if a topic is recreated and its offsets repeat.
-        identity = [*RECORD_ID, "arrival_time"]
-        events = batch.events.select(*identity, *EVENT_FIELDS)
+        events = batch.events.select(*RECORD_ID, "arrival_time", *EVENT_FIELDS)
         fresh = self.without_redeliveries(events, batch, self.table)
-        row_id = F.expr("uuid()") if self.settings.random_ids else stable_uuid(*identity)
+        row_id = F.expr("uuid()") if self.settings.random_ids else stable_uuid(record_identity())
         self.table.append(fresh.withColumn("uuid", row_id), batch.id)
         if self.settings.cassandra:
             appended = self.table.read_batches([batch.id]).drop(*RECORD_ID)

@@ -1,25 +1,39 @@
-"""The rolling metrics on the job's own clock instead of the brokers' arrival times."""
+"""Jobs that keep time by their own clock, and so go on while their topic is idle.
+
+Spark starts a batch only when there is input, so these jobs add a heartbeat row to every batch. It
+is a second source in their checkpoints, which therefore cannot be shared with the plain jobs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursepulse.streaming.archiver import RawArchiver
 from coursepulse.streaming.serving import MetricJob
 
 
+def with_heartbeat(records: DataFrame) -> DataFrame:
+    """Add a row to each batch that is null in all columns but the new ``heartbeat``."""
+    reader = records.sparkSession.readStream.format("rate-micro-batch")
+    beats = reader.options(rowsPerBatch=1, numPartitions=1).load()
+    return records.unionByName(beats.selectExpr("true AS heartbeat"), allowMissingColumns=True)
+
+
 class WallClockMetricJob(MetricJob):
     """Counts each record at the time of the batch that reads it, so no record is ever late.
 
-    Spark starts a batch only when there is input. A heartbeat row in each batch, which is neither
-    accepted nor rejected, keeps the windows sliding while the topic is idle. The batch time is part
+    The heartbeat is neither accepted nor rejected, but moves the windows on. The batch time is part
     of the checkpoint, so a repeated batch counts its records in the same windows.
     """
 
     def stream(self) -> DataFrame:
-        heartbeat = (
-            self.spark.readStream.format("rate-micro-batch")
-            .options(rowsPerBatch=1, numPartitions=1)
-            .load()
-            .selectExpr("boolean(null) AS accepted")
-        )
-        records = super().stream().unionByName(heartbeat, allowMissingColumns=True)
-        return records.withColumn("arrival_time", F.current_timestamp())
+        return with_heartbeat(super().stream()).withColumn("arrival_time", F.current_timestamp())
+
+
+class WallClockArchiver(RawArchiver):
+    """Writes a folder on every refresh, even an empty one, so a gap means that it was down."""
+
+    def stream(self) -> DataFrame:
+        return with_heartbeat(super().stream())
+
+    def process(self, rows: DataFrame, batch_id: int) -> None:
+        super().process(rows.where("heartbeat IS NULL"), batch_id)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceReader,
     DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
@@ -16,7 +17,9 @@ from pyspark.sql.datasource import (
 from coursepulse.operators.metrics import ACTIVE_USERS
 from coursepulse.schema import EVENT_FIELDS, EVENT_TABLE
 from coursepulse.sinks.cassandra import CassandraKeyspace
+from coursepulse.sources.tables import read_stored_events
 from coursepulse.sources.topics import KafkaTopics
+from coursepulse.streaming.capture import capture
 from coursepulse.streaming.deployment import Deployment
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
@@ -47,8 +50,20 @@ def deployment(spark, tmp_path_factory):
             records = [(None, value, 3, 0, sent_at), (echo, None, 3, 1, sent_at)]
             return iter([] if start["sent"] else records), {"sent": True}
 
-    class Keyspace(DataSource, DataSourceWriter):
-        """Writes rows as JSON below the folder that is given as the host."""
+    class Keyspace(DataSource, DataSourceReader, DataSourceWriter):
+        """Holds one old event, and writes rows as JSON below the folder given as the host."""
+
+        def schema(self):
+            return (
+                "user_id int, course_id string, uuid string, event_time timestamp,"
+                " event_type string, session_id string"
+            )
+
+        def reader(self, schema):
+            return self
+
+        def read(self, partition):
+            yield 7, "c1", "old", sent_at, self.options["table"], None
 
         def writer(self, schema, overwrite):
             assert not overwrite
@@ -65,7 +80,7 @@ def deployment(spark, tmp_path_factory):
     spark.dataSource.register(Brokers)
     spark.dataSource.register(Keyspace)
     settings = Settings(
-        KafkaTopics("broker:9092", max_records_per_batch=500, data_source="Brokers"),
+        KafkaTopics("broker:9092", 500, options={"failOnDataLoss": "false"}, data_source="Brokers"),
         str(folder / "output"),
         cassandra=CassandraKeyspace(str(folder), "metrics", data_source="Keyspace"),
     )
@@ -83,6 +98,7 @@ def test_each_job_subscribes_to_its_topic_at_its_own_start(deployment):
         "subscribe": "events_by_user_id_course_id",
         "startingoffsets": "earliest",
         "maxoffsetspertrigger": "500",
+        "failondataloss": "false",
     }
 
 
@@ -94,3 +110,10 @@ def test_rows_are_published_under_the_keyspaces_column_names(deployment):
     )
     assert served == {"tof": 1, "partition": 3, "user_count": 1}
     assert list(event) == ["uuid", *EVENT_FIELDS] and event["course_id"] == "é"
+
+
+def test_a_capture_takes_the_event_table_from_the_keyspace(spark, deployment, tmp_path):
+    _, (job, _) = deployment
+    capture(spark, job.settings, str(tmp_path), ["stored_events"])
+    events = read_stored_events(spark, str(tmp_path))
+    assert rows_of(events) == [("old", "c1", 7, None, EVENT_TABLE, at(5))]

@@ -20,7 +20,7 @@ from coursepulse.streaming.learner_state import UserVisits
 from coursepulse.streaming.loader import EventLoader, ResumingLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
-from coursepulse.streaming.wall_clock import WallClockMetricJob
+from coursepulse.streaming.wall_clock import WallClockArchiver, WallClockMetricJob
 from tests.support import add_file, at, frame, payload, record, rows_of
 
 
@@ -149,3 +149,11 @@ def test_wall_clock_windows_slide_while_the_topic_is_idle(spark, tmp_path, setti
         wait_until(queries, has_slid)
     assert all(end > started and users == 2 for end, users in seen)
     assert not spark.streams.active
+
+
+def test_wall_clock_archiver_marks_idle_refreshes_with_empty_folders(spark, tmp_path, settings):
+    add_file(tmp_path, COURSE_TOPIC, [record(0, 0, None, key=None)])
+    job = WallClockArchiver(spark, replace(settings, live=True, refresh_seconds=1))
+    with Deployment([job]).running() as queries:
+        wait_until(queries, lambda: len(job.archive.names()) >= 3)
+    assert rows_of(job.result(), "line_text") == [("(null,null)",)]
