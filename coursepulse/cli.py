@@ -7,7 +7,10 @@ import argparse
 import inspect
 import json
 import os
-from collections.abc import Callable, Mapping, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from coursepulse.catalog import folder_jobs, live_jobs
@@ -86,7 +89,8 @@ def start_streams(options: argparse.Namespace) -> None:
     known = live_jobs(options.wall_clock)
     factories = [_find(name, known) for name in dict.fromkeys(options.jobs or core_jobs())]
     spark, settings = build_session(), stream_settings(options)
-    Deployment([factory(spark, settings) for factory in factories]).run()
+    with _stop_request() as request:
+        Deployment([factory(spark, settings) for factory in factories]).run(request.is_set)
 
 
 def show_table(options: argparse.Namespace) -> None:
@@ -138,6 +142,17 @@ def stream_settings(options: argparse.Namespace) -> Settings:
     )
 
 
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """Turn an interrupt or a termination signal into an event, so that batches can finish."""
+    request = threading.Event()
+    with ExitStack() as restore:
+        for number in (signal.SIGINT, signal.SIGTERM):
+            former = signal.signal(number, lambda *_: request.set())
+            restore.callback(signal.signal, number, former)
+        yield request
+
+
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_option(parser, "output-dir", "shared folder for tables and positions", required=True)
     _add_option(parser, "kafka", "brokers", "KAFKA_BOOTSTRAP_SERVERS", default="localhost:9092")

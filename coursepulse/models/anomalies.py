@@ -3,7 +3,7 @@
 Each step from one event of a session to the next may show some of the ``SIGNALS``. People show them
 now and then, at rates that are learned from all sessions. A session is scored by how unlikely its
 own count would be at that rate, so a few quick clicks pass while hundreds stand out. Its longest
-play is judged in the same way, against the lengths that plays usually have.
+play is scored in the same way, against the lengths that plays usually have.
 """
 
 import math

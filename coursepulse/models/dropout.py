@@ -122,7 +122,7 @@ def dropout_risk(
 ) -> DataFrame:
     """For each learner active in the period before ``cutoff``, the risk of missing the next one.
 
-    Model and features use only earlier events; later ones just fill ``dropped``, for judging the
+    Model and features use only earlier events; later ones just fill ``dropped``, for checking the
     model. It is saved as ``dropout_model``, to be loaded with ``PipelineModel.load`` for ``score``.
     """
     activity = checkpoint(daily_activity(read_timed_events(spark, data_dir), as_utc(cutoff)))

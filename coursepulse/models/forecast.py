@@ -45,7 +45,7 @@ def course_activity_forecast(
 ) -> DataFrame:
     """Forecast the distinct users of each recently active course, day by day from ``cutoff``.
 
-    Predictions use only earlier events; later ones just fill ``actual_users``, for judging them.
+    Predictions use only earlier events; later ones just fill ``actual_users``, for checking them.
     """
     first_day = F.lit(cutoff).cast("date")
     daily = checkpoint(

@@ -19,10 +19,11 @@ def _popular_courses(attended: DataFrame, places: int) -> DataFrame:
 
     Their small scores only fill empty places and break ties between similar courses.
     """
+    # The hash splits the many courses of equal size over several blocks.
     sizes = (
         attended.groupBy("course_id")
         .agg(F.count("*").alias("users"))
-        .selectExpr("course_id", "struct(-users, pmod(xxhash64(course_id), 1024)) AS block")
+        .selectExpr("course_id", "struct(-users, pmod(xxhash64(course_id), 64)) AS block")
     )
     ranking = Ordering([], ["block", "course_id"]).with_running(sizes, "rank", F.sum, F.lit(1))
     return (

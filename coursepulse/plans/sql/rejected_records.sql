@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH classified AS (
     SELECT 'user_topic' AS topic, *, CASE WHEN user_id IS NULL THEN 'user_id' END AS invalid
     FROM user_decoded
     UNION ALL
@@ -22,5 +22,5 @@ SELECT DISTINCT topic, partition_id, record_offset,
             ELSE 'bad_format' END AS reason,
        CASE WHEN payload IS NOT NULL THEN invalid END AS field_name,
        record_key, record_value
-FROM judged
+FROM classified
 WHERE invalid IS NOT NULL

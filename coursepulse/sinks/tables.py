@@ -100,9 +100,12 @@ class MergeTable(_BatchTable):
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table the rows that it holds before its first batch, unless it has any."""
-        if not self._current():
+        if not self.has_batches():
             self.write(rows, self._SEED)
 
+    def has_batches(self, before: int | None = None) -> bool:
+        return bool(self._current(before))
+
     def write(self, changes: DataFrame, batch_id: int) -> None:
         self._compact(self._current(before=batch_id))
         self._write_batches(changes, _Batches(batch_id, batch_id))
@@ -195,6 +198,9 @@ class KeyedTable:
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Put ``new`` in the place of the table's rows ``old``, writing only what differs."""
+        if not self._table.has_batches(before=batch_id):
+            self.upsert(new, batch_id)
+            return
         row = f"struct({', '.join(self._values)})"
         pairs = (
             new.selectExpr(*self._keys, f"{row} AS new")

@@ -20,7 +20,8 @@ def read_archive_text(spark: SparkSession, archive_dir: str) -> DataFrame:
 def read_archive_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive as the table ``archive_lines``, from which the archive jobs work.
 
-    A large file is read in several splits; each split's lines are numbered after those before it.
+    ``file_no`` is the number in a file's name, that of the task which wrote it. A large file is
+    read in several splits; each split's lines are numbered after those before it.
     """
     lines = _text(spark, archive_dir).selectExpr(
         _BATCH_MS,

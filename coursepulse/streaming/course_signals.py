@@ -31,8 +31,13 @@ class CourseSeriesJob(PaneJob):
 
     def __init__(self, spark: SparkSession, settings: Settings):
         super().__init__(spark, settings)
-        keys = ["course_id", self.time_column]
-        self.table = KeyedTable(spark, self.warehouse.path(self.name), self.schema, keys)
+        self.table = KeyedTable(
+            spark,
+            self.warehouse.path(self.name),
+            self.schema,
+            keys=["course_id", self.time_column],
+            sort_by=self.time_column,
+        )
 
     def revise(self, first_slide: int, last_slide: int, rows: DataFrame, batch: Batch) -> None:
         """Make the table equal to ``rows`` between two times, which are counted in slides.

@@ -56,10 +56,13 @@ class Deployment:
             with ThreadPoolExecutor(len(self.jobs)) as threads:
                 list(threads.map(stop_between_batches, queries))
 
-    def run(self) -> None:
-        """Run until all jobs have ended. The first failure stops the others and is raised."""
+    def run(self, should_stop: Callable[[], bool] = lambda: False) -> None:
+        """Run until all jobs have ended or ``should_stop`` says so.
+
+        The first failure stops the other jobs and is raised, for a supervisor to restart them all.
+        """
         with self.running() as queries:
-            wait_until(queries, lambda: not any(query.isActive for query in queries))
+            wait_until(queries, lambda: should_stop() or not any(q.isActive for q in queries))
 
     def report(self) -> DataFrame:
         """Per job: the rows of its output, the sum of its metric, and its quarantined records."""

@@ -50,8 +50,9 @@ class PaneJob(EventJob):
     def apply(self, batch: Batch) -> None:
         summaries = self.summarise(self.window.with_pane(batch.events), batch)
         if self._panes is None:
-            path = self.state_path("panes")
-            self._panes = MergeTable(self.spark, path, summaries.schema, self.compact)
+            self._panes = MergeTable(
+                self.spark, self.state_path("panes"), summaries.schema, self.compact, sort_by="pane"
+            )
         if batch.event_count:
             self._panes.write(summaries, batch.id)
 

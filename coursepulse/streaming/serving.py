@@ -51,8 +51,8 @@ class MetricJob(PaneJob):
         if self.window.pane_at(batch.arrivals.earliest) < expired:
             last_panes = events.groupBy(*keys).agg(F.max("pane").alias("pane"))
             is_expired = F.col("pane") <= expired
-            farewells = batch.touching(events.where(is_expired), last_panes.where(is_expired))
-            events = events.where(~is_expired).unionByName(farewells)
+            of_silent_keys = batch.touching(events.where(is_expired), last_panes.where(is_expired))
+            events = events.where(~is_expired).unionByName(of_silent_keys)
         return self.metric.measure.summarise(events, [*keys, "pane"])
 
     def changed_windows(self, batch: Batch) -> range:

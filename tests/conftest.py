@@ -58,7 +58,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    """Enough learners and courses for estimates and models to be judged."""
+    """Enough learners and courses for estimates and models to be scored."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

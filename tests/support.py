@@ -102,17 +102,21 @@ def _sort_key(row: tuple) -> list:
     return [(value is None, value) for value in row if not isinstance(value, float)]
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The sorted rows of a result, with instants as UTC clock readings."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_table(result)
     values = (table[name].to_pylist() for name in columns or table.column_names)
     return sorted((tuple(map(_plain, row)) for row in zip(*values)), key=_sort_key)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns and the same rows in any order; floats may differ in their last digits."""
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+    actual, expected = _as_table(actual), _as_table(expected)
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual_rows, expected_rows):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"

@@ -1,13 +1,18 @@
 """The command line."""
 
+import signal
+from pathlib import Path
+
 import pytest
 
 from coursepulse import cli
+from coursepulse.catalog import folder_jobs, live_jobs
 from coursepulse.plans.archive import archive_backfill_events, archive_restore
 from coursepulse.schema import COURSE_TOPIC
 from coursepulse.sinks.cassandra import CassandraKeyspace
 from coursepulse.sources.tables import read_table
 from coursepulse.sources.topics import KafkaTopics
+from coursepulse.streaming.archiver import RawArchiver
 from coursepulse.streaming.settings import Settings
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +52,19 @@ def test_stream_starts_only_the_named_job_and_show_prints_its_table(odd_dir, tmp
     assert f"|1  |{2**32}" in capsys.readouterr().out
 
 
+def test_a_termination_signal_lets_the_running_batch_finish(spark, odd_dir, tmp_path, monkeypatch):
+    write = RawArchiver.process
+
+    def signal_and_write(job, rows, batch_id):
+        signal.raise_signal(signal.SIGTERM)
+        write(job, rows, batch_id)
+
+    monkeypatch.setattr(RawArchiver, "process", signal_and_write)
+    cli.main(["stream", "raw_archive", "--data-dir", odd_dir, "--output-dir", str(tmp_path)])
+    assert (tmp_path / "state/raw_archive/checkpoint/commits/0").exists()
+    assert not spark.streams.active
+
+
 def test_batch_jobs_run_on_a_capture_of_the_live_outputs(spark, odd_dir, tmp_path):
     folders = ["--data-dir", odd_dir, "--output-dir", str(tmp_path / "live")]
     captured = str(tmp_path / "captured")
@@ -65,6 +83,12 @@ def test_run_passes_parameters_and_writes_the_result(spark, odd_dir, tmp_path):
     assert rows_of(written, "place") == [(1,)]
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*live_jobs(), *(name for name in folder_jobs() if not name.startswith("stream_"))]
+    assert [name for name in names if f"| `{name}` |" not in readme] == []
+
+
 def test_list_describes_the_jobs(capsys):
     cli.main(["list"])
     assert "  offset_gaps: The runs of offsets" in capsys.readouterr().out

@@ -1,24 +1,47 @@
 """Every job whose result SQL can state returns exactly that."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coursepulse.catalog import folder_jobs
 from coursepulse.sql_definitions import sql_definition
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 JOBS = folder_jobs()
 STATED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The outputs for all selected cases. Small jobs leave most cores idle, so several run."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in selected]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (name, folder): threads.submit(run, name, request.getfixturevalue(folder))
+        for name, folder in cases
+    }
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_equals_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    expected = run_sql(data_dir, sql_definition(JOBS[name]))
-    assert expected.num_rows or folder == "sample_dir"
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_equals_its_statement(request, results, name, folder):
+    expected = run_sql(request.getfixturevalue(folder), sql_definition(JOBS[name]))
+    assert expected.num_rows
+    assert_same_rows(results[name, folder].result(), expected)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name != "stream_all_jobs"])
-def test_job_gives_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", JOBS)
+def test_job_finds_nothing_in_empty_tables(results, name, folder):
+    result = results[name, folder].result()
+    if name == "stream_all_jobs":
+        assert rows_of(result.drop_columns("job_name")) == [(0, 0, 0)] * 5 + [(0, None, 0)] * 2
+    else:
+        assert result.num_rows == 0
