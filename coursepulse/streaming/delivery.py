@@ -21,7 +21,7 @@ class VideoDeliveryMatch(EventJob):
     """
 
     name = "video_delivery_match"
-    reads = ("course_id", "event_type")
+    reads = ("course_id",)
 
     def __init__(self, spark: SparkSession, settings: Settings, tolerance_seconds: int = MINUTE):
         super().__init__(spark, settings)
@@ -40,16 +40,19 @@ class VideoDeliveryMatch(EventJob):
         )
 
     def prepare(self, decoded: DataFrame) -> DataFrame:
-        return decoded.withColumns({"expected": F.lit(True), "key": digest("record_value")})
+        key = F.when(is_video(), digest("record_value"))
+        return decoded.withColumns({"expected": F.lit(True), "key": key})
 
     def stream(self) -> DataFrame:
-        deliveries = self.prepare(self.records(VIDEO_TOPIC)).selectExpr(
-            *RECORD_ID, "arrival_time", "key", "true AS accepted", "false AS expected"
+        deliveries = (
+            self.records(VIDEO_TOPIC)
+            .select(*RECORD_ID, "arrival_time", digest("record_value").alias("key"))
+            .withColumns({"accepted": F.lit(True), "expected": F.lit(False)})
         )
         return super().stream().unionByName(deliveries, allowMissingColumns=True)
 
     def apply(self, batch: Batch) -> None:
-        sightings = batch.events.where(is_video() | F.expr("NOT expected AND key IS NOT NULL"))
+        sightings = batch.events.where("key IS NOT NULL")
         columns = [*RECORD_ID, "course_id", "expected", "key", "unix_micros(arrival_time) AS time"]
         fresh = self.without_redeliveries(
             sightings.selectExpr(*columns), batch, self._sightings, [*RECORD_ID, "expected"]
