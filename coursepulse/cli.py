@@ -6,6 +6,7 @@ An option that is not given is taken from the environment variable that its help
 import argparse
 import inspect
 import json
+import logging
 import os
 import signal
 import threading
@@ -32,8 +33,11 @@ class UsageError(ValueError):
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default the one on the command line."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("coursepulse").setLevel(logging.INFO)
     try:
         options.command(options)
     except UsageError as error:
@@ -41,6 +45,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands, with defaults from the environment as it is now."""
     parser = argparse.ArgumentParser(prog="coursepulse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -56,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_stream_options(stream)
 
     show = add_command("show", show_table)
-    show.add_argument("job")
+    show.add_argument("job", nargs="?", help="default: an overview of the seven core jobs")
     show.add_argument("--rows", type=int, default=20, help="how many rows to print")
     _add_stream_options(show)
 
@@ -95,8 +100,14 @@ def start_streams(options: argparse.Namespace) -> None:
 
 def show_table(options: argparse.Namespace) -> None:
     """Print what a live job has written so far."""
-    job = _find(options.job, live_jobs())(build_session(), stream_settings(options))
-    job.result().show(options.rows, truncate=False)
+    spark, settings = build_session(), stream_settings(options)
+    if options.job:
+        rows = _find(options.job, live_jobs())(spark, settings).result()
+    else:
+        deployment = Deployment([job(spark, settings) for job in core_jobs().values()])
+        deployment.report().show(truncate=False)
+        rows = deployment.serving_rows().orderBy("window_end", "value", ascending=False)
+    rows.show(options.rows, truncate=False)
 
 
 def capture_tables(options: argparse.Namespace) -> None:
@@ -122,6 +133,7 @@ def run_job(options: argparse.Namespace) -> None:
 
 
 def stream_settings(options: argparse.Namespace) -> Settings:
+    """The settings of the live jobs that the parsed options describe."""
     if options.data_dir:
         source = TopicFolder(options.data_dir, options.batch_limit)
     else:

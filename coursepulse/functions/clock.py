@@ -37,6 +37,7 @@ def epoch_second(timestamp: str) -> Column:
 
 
 def utc_day(timestamp: str) -> Column:
+    """The date of ``timestamp`` in UTC."""
     return F.date_from_unix_date(period_number(timestamp, DAY).cast("int"))
 
 

@@ -24,6 +24,7 @@ def fit_centres(points: DataFrame, segments: int, attempts: int) -> list[Centre]
 
 
 def nearest_segment(centres: list[Centre]) -> Column:
+    """The number of the centre that is nearest to a row's shares, the lowest in a tie."""
     distances = ", ".join(
         " + ".join(f"pow({share} - {value!r}d, 2)" for share, value in zip(SHARES, centre))
         for centre in centres

@@ -43,6 +43,8 @@ class Measure(ABC):
 
 
 class DistinctUsers(Measure):
+    """The exact number of different users."""
+
     column = "user_count"
     reads = ("user_id",)
 
@@ -57,6 +59,8 @@ class DistinctUsers(Measure):
 
 
 class EventCount(Measure):
+    """The number of events; one that is delivered twice counts twice."""
+
     column = "event_count"
 
     def summarise(self, events: DataFrame, keys: Sequence[str]) -> DataFrame:

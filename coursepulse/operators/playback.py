@@ -21,6 +21,7 @@ VIEWER = (*LEARNER, "partition_id")
 
 
 def with_play_state(events: DataFrame, play_events: Sequence[str] = PLAY_EVENTS) -> DataFrame:
+    """Add each event's ``event_second``, and whether video is ``playing`` after it."""
     state = {"event_second": epoch_second("event_time"), "playing": is_play(play_events)}
     return events.withColumns(state)
 
@@ -47,6 +48,7 @@ def to_ticks(
 
 
 def with_block(ticks: DataFrame) -> DataFrame:
+    """Add the ``block`` by which timelines are spread over tasks: the hour of event time."""
     return ticks.withColumn("block", floor_div("event_second", HOUR))
 
 

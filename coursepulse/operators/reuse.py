@@ -39,6 +39,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(row_count: int) -> bool:
+    """Whether so many narrow rows may be sent to every executor."""
     return row_count <= BROADCAST_ROW_LIMIT
 
 

@@ -60,6 +60,7 @@ def merge_parts(parts: DataFrame, gap_ms: int) -> DataFrame:
 
 
 def whole_visits(merged_parts: DataFrame) -> DataFrame:
+    """One row per visit, with its events and the number of courses that it touched."""
     return merged_parts.groupBy(
         "user_id",
         F.timestamp_millis("first_ms").alias("visit_start"),

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job that catches up on a backlog must not hold up the refreshes of the others.
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join even when the aggregation after it then needs a shuffle of its own.
@@ -39,3 +41,15 @@ def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[
                 spark.conf.set(key, value)
                 restore.callback(spark.conf.unset, key)
         yield
+
+
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give the work that is started in the block its own share of a fairly scheduled cluster."""
+    context, key = spark.sparkContext, "spark.scheduler.pool"
+    former = context.getLocalProperty(key)
+    context.setLocalProperty(key, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(key, former)

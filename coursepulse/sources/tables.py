@@ -11,10 +11,12 @@ from coursepulse.schema import REQUIRED_FIELDS, TABLE_SCHEMAS, TOPICS
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with its declared schema, so that no file is opened to infer one."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -37,6 +39,7 @@ def read_topic_events(spark: SparkSession, data_dir: str, topic: str) -> DataFra
 
 
 def read_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed event table."""
     return read_table(spark, data_dir, "stored_events")
 
 

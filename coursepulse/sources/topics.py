@@ -34,6 +34,8 @@ def _cores(spark: SparkSession) -> int:
 
 
 class TopicSource(Protocol):
+    """What the live jobs need from a place that holds the topics."""
+
     # Whether a stream can hold the same offset twice.
     redelivers: ClassVar[bool]
     # Whether ``stream`` can itself begin after the records that are already there.

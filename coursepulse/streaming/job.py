@@ -1,5 +1,6 @@
 """What all streaming jobs share: start positions, scheduling, validation and quarantine."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from coursepulse.schema import (
     QUARANTINE_SCHEMA,
     RECORD_ID,
 )
-from coursepulse.session import with_defaults
+from coursepulse.session import scheduler_pool, with_defaults
 from coursepulse.sinks.tables import AppendTable
 from coursepulse.sinks.warehouse import Warehouse, replacing_writer
 from coursepulse.sources.topics import TopicFolder
@@ -27,6 +28,8 @@ from coursepulse.storage import Folder
 from coursepulse.streaming.arrivals import ArrivalLog, Span
 from coursepulse.streaming.settings import Settings
 
+log = logging.getLogger(__name__)
+
 
 class InvalidRecordError(ValueError):
     """A strict job met a record that it cannot accept."""
@@ -72,8 +75,8 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        # A query copies the session's settings at the moment it starts.
-        with with_defaults(self.spark, self.query_defaults):
+        # A query keeps the settings and the pool that are in force at the moment it starts.
+        with with_defaults(self.spark, self.query_defaults), scheduler_pool(self.spark, self.name):
             return writer.start()
 
     def run(self) -> DataFrame:
@@ -102,11 +105,11 @@ class StreamJob(ABC):
         """Each partition's ``start_offset``, worked out on the first run and saved for restarts."""
         saved = Folder(self.spark, self.state_path("first_positions"))
         if not saved.has_table(topic):
-            log = self.settings.commit_log
+            commits = self.settings.commit_log
             positions = start_positions(
                 self.settings.source.snapshot(self.spark, topic).withColumn("topic", F.lit(topic)),
                 [Reader(self.name, topic, self._start)],
-                self.spark.read.schema(COMMIT_SCHEMA).parquet(log) if log else None,
+                self.spark.read.schema(COMMIT_SCHEMA).parquet(commits) if commits else None,
             )
             replacing_writer(positions).parquet(saved.child(topic))
         reader = self.spark.read.schema("partition_id bigint, start_offset bigint")
@@ -215,6 +218,7 @@ class EventJob(StreamJob):
                 earlier = self._arrival_log.before(batch_id)
                 self.apply(Batch(batch_id, rows, accepted, arrivals, earlier))
         self._arrival_log.note(batch_id, arrivals)
+        log.info("%s, batch %d: %d accepted, %d rejected", self.name, batch_id, accepted, rejected)
 
     def rejected(self) -> DataFrame:
         """The records that the job has quarantined, each once."""

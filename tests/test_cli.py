@@ -50,6 +50,10 @@ def test_stream_starts_only_the_named_job_and_show_prints_its_table(odd_dir, tmp
     assert {path.name for path in tmp_path.iterdir()} == {"active_users", "quarantine", "state"}
     cli.main(["show", "active_users", *folders])
     assert f"|1  |{2**32}" in capsys.readouterr().out
+    cli.main(["show", *folders])
+    overview = capsys.readouterr().out.replace(" ", "")
+    assert "|active_users|4|" in overview and "|raw_archive|0|NULL|0|" in overview
+    assert overview.count("|active_users|2024-10-27") == 4
 
 
 def test_a_termination_signal_lets_the_running_batch_finish(spark, odd_dir, tmp_path, monkeypatch):

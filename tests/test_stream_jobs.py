@@ -2,6 +2,7 @@
 
 import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -34,6 +35,17 @@ def test_jobs_refresh_on_their_own_schedules(spark, settings):
     assert schedules == [10, 10, 60, 60, 60, 10, 10]
 
 
+def test_batches_run_in_the_jobs_own_pool_and_are_logged(spark, tmp_path, settings, caplog):
+    add_file(tmp_path, COURSE_TOPIC, [record(0, 1, payload()), record(1, 2, None)])
+    job, pools = EventLoader(spark, settings), []
+    current_pool = partial(spark.sparkContext.getLocalProperty, "spark.scheduler.pool")
+    job.apply = lambda batch: pools.append(current_pool())
+    with caplog.at_level("INFO", logger="coursepulse"):
+        job.run()
+    assert pools == ["event_table"] and current_pool() is None
+    assert "event_table, batch 0: 1 accepted, 1 rejected" in caplog.messages
+
+
 def test_a_metric_skips_the_backlog_only_on_its_first_start(spark, tmp_path, settings):
     settings = replace(settings, start=None)
     add_file(tmp_path, USER_TOPIC, [record(0, 1, payload(user="1"))])
