@@ -80,10 +80,11 @@ def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     return pairs.join(sizes, "course_id").join(others, "other_course_id")
 
 
-def similar_courses(events: DataFrame, places: int, pair_limit: int = 32) -> DataFrame:
+def similar_courses(events: DataFrame, places: int, pair_limit: int = 128) -> DataFrame:
     """For each course, the ``places`` others with the highest ``jaccard``, and then lowest id.
 
-    ``pair_limit`` only divides the work; the result is exact for any value.
+    ``pair_limit`` only divides the work; the result is exact for any value. It should exceed the
+    number of courses that a keen person takes, because each wide user costs more than pairing does.
     """
     members = checkpoint(events.select(*LEARNER).distinct())
     sizes = lookup_side(members.groupBy("course_id").agg(F.count("*").alias("users")))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.ordering import Ordering
 
-_BATCH_MS = r"bigint(regexp_extract(_metadata.file_path, r'(\d+)\.txt/[^/]+$')) AS batch_ms"
+_FOLDER_AND_FILE = "substring_index(_metadata.file_path, '/', -2)"
+_BATCH_MS = f"bigint(substring_index({_FOLDER_AND_FILE}, '.txt/', 1)) AS batch_ms"
 
 
 def _text(spark: SparkSession, archive_dir: str) -> DataFrame:
