@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.reuse import cached, checkpoint, fits_broadcast
+from coursepulse.operators.reuse import cached, checkpoint, fits_broadcast, size_in_bytes
 
 EDGES_IN_MEMORY = 1_000_000
 LINKS_PER_TASK = 100_000
@@ -58,9 +58,11 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     """
     remaining = checkpoint(edges.where("a != b").distinct())
     merges: list[DataFrame] = []
-    while not remaining.isEmpty():
+    while edge_count := remaining.count():
         seed = len(merges)
-        stars = checkpoint(_local_stars(remaining, seed, edges_in_memory))
+        # The more edges a task sees together, the more of them it can contract.
+        packed = remaining.coalesce(edge_count // edges_in_memory + 1)
+        stars = checkpoint(_local_stars(packed, seed, edges_in_memory))
         merged = checkpoint(
             stars.selectExpr("stack(2, a, b, b, b) AS (node, neighbour)")
             .groupBy("node")
@@ -115,13 +117,13 @@ def page_rank(
         .groupBy("node")
         .agg(F.sum("came").alias("inflow"), F.sum("left").alias("outflow"))
     )
-    node_count = flows.count()
+    node_count, is_small = flows.count(), fits_broadcast(size_in_bytes(flows))
     scores = flows.selectExpr("node AS source", "outflow", "1d AS score")
     even_share, total, error = 1 - damping, 1.0, float("inf")
     with cached(links.repartition(links.count() // LINKS_PER_TASK + 1, "target")) as by_target:
         while node_count and error > tolerance:
             for _ in range(STEPS_PER_CHECKPOINT):
-                lookup = F.broadcast(scores) if fits_broadcast(node_count) else scores
+                lookup = F.broadcast(scores) if is_small else scores
                 scores = _pass_on(by_target, lookup, damping, even_share)
             scores = checkpoint(scores)
             total, stuck, spread = scores.selectExpr(

@@ -5,10 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from coursepulse.storage import shared_folder
 
-BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 32 * 2**20
+# What a row takes in a hash table besides its texts: the entry itself, and a word per column.
+ROW_BYTES, COLUMN_BYTES = 32, 8
 
 
 def computed_once(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,20 +41,29 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def fits_broadcast(row_count: int) -> bool:
-    """Whether so many narrow rows may be sent to every executor."""
-    return row_count <= BROADCAST_ROW_LIMIT
+def size_in_bytes(frame: DataFrame) -> int:
+    """Measure about how much memory ``frame`` takes as the hash table of a join."""
+    size = F.lit(ROW_BYTES + COLUMN_BYTES * len(frame.columns))
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType | ArrayType | MapType | StructType):
+            size += F.coalesce(F.octet_length(frame[field.name].cast("string")), F.lit(0))
+    return frame.agg(F.sum(size)).first()[0] or 0
+
+
+def fits_broadcast(byte_count: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return byte_count <= BROADCAST_BYTE_LIMIT
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Count a narrow frame and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(frame) if fits_broadcast(frame.count()) else frame
+    """Measure a frame and mark it for broadcast if it is small; else it is shuffled."""
+    return F.broadcast(frame) if fits_broadcast(size_in_bytes(frame)) else frame
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
     """Prepare a narrow aggregate for a join with rows that may have a hot key.
 
-    It is counted, and broadcast if it is small. Otherwise the checkpoint lets adaptive execution
+    It is measured, and broadcast if it is small. Otherwise the checkpoint lets adaptive execution
     split the hot key, which it cannot do when a side comes straight out of an aggregation.
     """
     return broadcast_if_small(checkpoint(frame))

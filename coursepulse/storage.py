@@ -31,6 +31,11 @@ class Folder:
             spark._jsparkSession.sessionState().newHadoopConf()
         )
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers and writers other than Spark's."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 

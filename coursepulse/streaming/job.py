@@ -12,7 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
 from coursepulse.operators.positions import EARLIEST, LATEST, Reader, start_positions
-from coursepulse.operators.reuse import broadcast_if_small, cached, fits_broadcast, lookup_side
+from coursepulse.operators.reuse import (
+    COLUMN_BYTES,
+    ROW_BYTES,
+    broadcast_if_small,
+    cached,
+    fits_broadcast,
+    lookup_side,
+)
 from coursepulse.schema import (
     COMMIT_SCHEMA,
     COURSE_TOPIC,
@@ -172,7 +179,8 @@ class Batch:
         key_hash = F.xxhash64(*touched.columns)
         hashes = touched.select(key_hash.alias("_key_hash")).distinct()
         # Under a semi join, Spark would leave out the distinct step and send all copies.
-        lookup = F.broadcast(hashes) if fits_broadcast(self.event_count) else lookup_side(hashes)
+        is_small = fits_broadcast(self.event_count * (ROW_BYTES + COLUMN_BYTES))
+        lookup = F.broadcast(hashes) if is_small else lookup_side(hashes)
         return state.join(lookup, key_hash == F.col("_key_hash")).drop("_key_hash")
 
 

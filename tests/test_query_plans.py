@@ -45,8 +45,13 @@ def test_rankings_are_cut_before_the_shuffle(spark, empty_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_viewers_in_course"](spark, empty_dir))
 
 
-def test_only_counted_small_sides_are_broadcast(spark, plan_of, monkeypatch):
-    monkeypatch.setattr(reuse, "BROADCAST_ROW_LIMIT", 10)
-    for rows, expected in [(10, True), (11, False)]:
-        joined = spark.range(100).join(reuse.lookup_side(spark.range(rows)), "id")
-        assert ("BroadcastExchange" in plan_of(joined)) == expected
+@pytest.mark.parametrize(
+    ("rows", "text_length", "expected"), [(10, 1, True), (30, 1, False), (10, 300, False)]
+)
+def test_only_sides_of_few_bytes_are_broadcast(
+    spark, plan_of, monkeypatch, rows, text_length, expected
+):
+    monkeypatch.setattr(reuse, "BROADCAST_BYTE_LIMIT", 1000)
+    side = spark.range(rows).selectExpr("id", f"repeat('x', {text_length}) AS session_id")
+    joined = spark.range(100).join(reuse.lookup_side(side), "id")
+    assert ("BroadcastExchange" in plan_of(joined)) == expected
