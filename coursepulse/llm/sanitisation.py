@@ -187,4 +187,4 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         n_chars = F.when(F.size("spans") > 0, length).otherwise(F.col("document.n_chars"))
         document = document.withField("n_chars", n_chars)
-    return _sanitised(documents, policy).select(F.inline(F.array(document)))
+    return _sanitised(documents, policy).select(document.alias("row")).select("row.*")
