@@ -20,22 +20,24 @@ from coursepulse.llm.factorization import FactorizationMachine, SparseRows, Trai
 from coursepulse.llm.spans import let
 from coursepulse.operators.reuse import cached, lookup_side
 
-STEM_LENGTH = 5
+STEM_LENGTHS = (4, 6)
 # The G statistic that a term which is independent of the label exceeds once in a thousand times.
 SIGNIFICANCE = 10.8
 # In texts of more terms than this, each occurrence counts for less.
-TYPICAL_TERMS = 400
+TYPICAL_TERMS = 600
 
 
 def hashed_terms(text: Column) -> Column:
-    """A 32-bit hash of each word and of its first letters, which its inflections share."""
-    return let(
-        terms(whole_text(text)),
-        lambda words: F.concat(
-            F.transform(words, lambda word: F.hash(word)),
-            F.transform(words, lambda word: F.hash(F.substring(word, 1, STEM_LENGTH), F.lit(1))),
-        ),
-    )
+    """A 32-bit hash of each word and of its beginnings, which its inflections share."""
+
+    def stems(words: Column, length: int) -> Column:
+        return F.transform(words, lambda word: F.hash(F.substring(word, 1, length), F.lit(length)))
+
+    def hashes(words: Column) -> Column:
+        whole = F.transform(words, lambda word: F.hash(word))
+        return F.concat(whole, *(stems(words, length) for length in STEM_LENGTHS))
+
+    return let(terms(whole_text(text)), hashes)
 
 
 def _features(hashes: pa.ListArray, vocabulary: np.ndarray) -> SparseRows:
