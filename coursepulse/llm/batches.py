@@ -21,7 +21,7 @@ def use_small_batches(spark: SparkSession) -> None:
 def map_batches(
     start_task: Callable[[], Callable[..., Iterable]], returns: str, *columns: Column
 ) -> Column:
-    """Apply a function from one list of values per column to as many results of type ``returns``.
+    """Apply a function from one Arrow array per column to as many results of type ``returns``.
 
     Each task gets its function from ``start_task``, so the function may keep indexes and caches.
     """
@@ -34,8 +34,7 @@ def map_batches(
         function = None
         for batch in batches:
             function = function or start_task()
-            results = function(*(column.to_pylist() for column in batch.flatten()))
-            yield pa.array(results, arrow_type)
+            yield pa.array(function(*batch.flatten()), arrow_type)
 
     return in_python(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(columns))))
 
@@ -45,6 +44,6 @@ def map_rows(start_task: Callable[[], Callable], returns: str, *columns: Column)
 
     def start_batches() -> Callable[..., Iterable]:
         function = start_task()
-        return lambda *values: map(function, *values)
+        return lambda *arrays: map(function, *(array.to_pylist() for array in arrays))
 
     return map_batches(start_batches, returns, *columns)

@@ -8,6 +8,7 @@ work between words, and lets a text be appended to or edited without encoding al
 Ids are held as binary values of little-endian unsigned 32-bit integers.
 """
 
+import math
 import struct
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -15,14 +16,13 @@ from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.batches import map_rows
+from coursepulse.llm.batches import map_batches, map_rows
 from coursepulse.llm.corpus import whole_text
+from coursepulse.llm.pre_tokens import batch_encoder
 from coursepulse.llm.prefixes import MAX_NODES, Memo, PrefixTrie, suffix_table
-from coursepulse.llm.vocabularies import SPLIT_PATTERN, word_by_word
 from coursepulse.operators.reuse import computed_once
 
 ID = np.dtype("<u4")
@@ -30,22 +30,45 @@ ID = np.dtype("<u4")
 Ranks = Mapping[bytes, int]
 
 
-def _stay_apart(ranks: Ranks, pair: tuple[bytes, bytes]) -> bool:
-    """Whether merging the bytes of two tokens by rank yields them; the first may be empty."""
-    data = b"".join(pair)
-    parts = [data[i : i + 1] for i in range(len(data))]
-    while merges := [
-        (ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
-    ]:
-        i = min(merges)[1]
+def _merge_history(ranks: Ranks, token: bytes) -> list[tuple[bytes, bytes, float]]:
+    """The first part, the last part and the next rank at each step of merging a token's bytes."""
+    parts, history = [token[i : i + 1] for i in range(len(token))], []
+    while True:
+        merges = ((ranks.get(a + b, math.inf), i) for i, (a, b) in enumerate(pairwise(parts)))
+        rank, i = min(merges, default=(math.inf, 0))
+        history.append((parts[0], parts[-1], rank))
+        if rank == math.inf:
+            return history
         parts[i] += parts.pop(i + 1)
-    return parts == [token for token in pair if token]
+
+
+def _stay_apart(ranks: Ranks, histories: Mapping, pair: tuple[bytes, bytes]) -> bool:
+    """Whether merging the bytes of two tokens by rank yields them; the first may be empty.
+
+    Their merges are replayed side by side, until one across their border would come first.
+    """
+    before, token = pair
+    right, i, j = histories[token], 0, 0
+    if not before:
+        return right[-1][0] == token
+    left = histories[before]
+    while True:
+        (_, last, left_rank), (first, _, right_rank) = left[i], right[j]
+        across = ranks.get(last + first, math.inf)
+        if across < left_rank and across <= right_rank:
+            return False
+        if right_rank < left_rank:
+            j += 1
+        elif left_rank < math.inf:
+            i += 1
+        else:
+            return first == token
 
 
 def _last_tokens(ranks: Ranks) -> Callable[[bytes, list[bytes]], bytes]:
     """The recurrence: a prefix's valid last token from those of the shorter prefixes."""
     suffixes = suffix_table({token: token for token in ranks})
-    are_compatible = Memo(partial(_stay_apart, ranks))
+    are_compatible = Memo(partial(_stay_apart, ranks, Memo(partial(_merge_history, ranks))))
 
     def last_token(data: bytes, path: list[bytes]) -> bytes:
         end, candidates = len(path), []
@@ -63,24 +86,20 @@ def _last_tokens(ranks: Ranks) -> Callable[[bytes, list[bytes]], bytes]:
     return last_token
 
 
-def prefix_encoder(ranks: Ranks, max_nodes: int = MAX_NODES) -> Callable[[str], bytes]:
-    """One task's function from a text to its ids, with a trie of the last tokens met so far."""
+def prefix_encoder(ranks: Ranks, max_nodes: int = MAX_NODES) -> Callable[[pa.Array], pa.Array]:
+    """One task's function from texts to their ids, with a trie of the last tokens met so far."""
     trie = PrefixTrie(b"", _last_tokens(ranks), max_nodes)
-    pre_tokens = regex.compile(SPLIT_PATTERN).findall
-
-    def encode(text: str) -> bytes:
-        backwards = []
-        for pre_token in reversed(pre_tokens(text)):
-            if (data := pre_token.encode()) in ranks:
-                backwards.append(ranks[data])
-                continue
-            last_tokens, end = trie.insert(data), len(data)
-            while end:
-                backwards.append(ranks[last_tokens[end]])
-                end -= len(last_tokens[end])
+
+    def encode(pre_token: bytes) -> bytes:
+        if pre_token in ranks:
+            return struct.pack("<I", ranks[pre_token])
+        last_tokens, end, backwards = trie.insert(pre_token), len(pre_token), []
+        while end:
+            backwards.append(ranks[last_tokens[end]])
+            end -= len(last_tokens[end])
         return struct.pack(f"<{len(backwards)}I", *reversed(backwards))
 
-    return word_by_word(encode)
+    return batch_encoder(encode)
 
 
 def splicer(ranks: Ranks) -> Callable[[bytes, int, int, str], bytes]:
@@ -101,7 +120,8 @@ def splicer(ranks: Ranks) -> Callable[[bytes, int, int, str], bytes]:
         left = max((i for i in borders if offsets[i] < first), default=0)
         right = min((i for i in borders if offsets[i] > last), default=len(tokens))
         middle = data[offsets[left] : first] + replacement.encode() + data[last : offsets[right]]
-        return ids[: left * ID.itemsize] + encode(middle.decode()) + ids[right * ID.itemsize :]
+        (new_ids,) = encode(pa.array([middle])).to_pylist()
+        return ids[: left * ID.itemsize] + new_ids + ids[right * ID.itemsize :]
 
     return splice
 
@@ -126,16 +146,16 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks: Ranks):
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
 
-    def _apply(self, start_task: Callable[[Ranks], Callable], *columns: Column) -> Column:
-        return map_rows(lambda: start_task(self._ranks.value), "binary", *columns)
+    def _starting(self, function: Callable[[Ranks], Callable]) -> Callable[[], Callable]:
+        return lambda: function(self._ranks.value)
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, without special tokens; none for a null or empty one."""
-        return self._apply(prefix_encoder, whole_text(text))
+        return map_batches(self._starting(prefix_encoder), "binary", whole_text(text))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; none for null."""
-        return self._apply(decoder, F.coalesce(ids, F.lit(b"")))
+        return map_rows(self._starting(decoder), "binary", F.coalesce(ids, F.lit(b"")))
 
     def splice(self, ids: Column, start: Column, end: Column, replacement: Column) -> Column:
         """The ids of an encoded text after its characters ``[start, end)`` are replaced.
@@ -144,7 +164,8 @@ class ByteBpe:
         its nearest end, and a null position is the end of the text.
         """
         bounds = (F.coalesce(position, F.lit(2**31 - 1)) for position in (start, end))
-        return self._apply(splicer, F.coalesce(ids, F.lit(b"")), *bounds, whole_text(replacement))
+        arguments = F.coalesce(ids, F.lit(b"")), *bounds, whole_text(replacement)
+        return map_rows(self._starting(splicer), "binary", *arguments)
 
     def append(self, ids: Column, text: Column) -> Column:
         """The ids of an encoded text that goes on with ``text``."""

@@ -9,12 +9,13 @@ The items are broadcast in blocks of bounded size, and the documents are not shu
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -171,9 +172,12 @@ def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iter
 
 def _search_block(documents: DataFrame, items: list[Item], error_rate: float) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(items)
-    matches = map_batches(
-        lambda: ItemIndex(shared.value, error_rate).search, f"array<{MATCH}>", whole_text()
-    )
+
+    def start_task() -> Callable[[pa.Array], list]:
+        index = ItemIndex(shared.value, error_rate)
+        return lambda texts: index.search(texts.to_pylist())
+
+    matches = map_batches(start_task, f"array<{MATCH}>", whole_text())
     found = documents.select("doc_id", "text", matches.alias("matches"))
     leaking = computed_once(found, ["matches"]).where("size(matches) > 0")
     return leaking.withColumn("text_key", text_key(whole_text())).select(

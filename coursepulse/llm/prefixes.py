@@ -3,11 +3,9 @@
 from collections.abc import Callable, Mapping
 from typing import Any
 
-MAX_ENTRIES = 400_000
+MAX_ENTRIES = 500_000
 MAX_KEY_LENGTH = 64
-MAX_NODES = 500_000
-# More than there are code points; an odd number spreads the trie's edges over its hash table.
-SYMBOLS = 1_299_709
+MAX_NODES = 1_000_000
 
 
 class Memo(dict):
@@ -33,20 +31,21 @@ class PrefixTrie:
     prefixes, and runs only when that prefix is new. A full trie starts afresh with the next word.
     """
 
-    def __init__(self, empty: Any, extend: Callable[[Any, list], Any], max_nodes: int = MAX_NODES):
+    def __init__(self, empty: Any, extend: Callable, max_nodes: int = MAX_NODES):
         self._extend, self._max_nodes = extend, max_nodes
         self._values = [empty]
         self._children: dict[int, int] = {}
 
-    def insert(self, word: str | bytes) -> list:
+    def insert(self, word: bytes) -> list:
         """The values of all prefixes of ``word``, from the empty one to the whole."""
         children, values = self._children, self._values
         if len(values) >= self._max_nodes:
             children.clear()
             del values[1:]
         node, path = 0, values[:1]
-        for symbol in map(ord, word) if isinstance(word, str) else word:
-            edge = node * SYMBOLS + symbol
+        for byte in word:
+            # An odd factor spreads the edges evenly over the hash table.
+            edge = node * 257 + byte
             if node := children.get(edge):
                 path.append(values[node])
                 continue

@@ -5,42 +5,45 @@ its distinct pre-tokens into a trie, computes the forward score once per node, a
 count at the terminal. Documents are not shuffled, and no token sequence is built.
 """
 
-import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from coursepulse.llm.batches import map_rows
+from coursepulse.llm.batches import map_batches
 from coursepulse.llm.corpus import whole_text
+from coursepulse.llm.pre_tokens import look_up, spaced_words
 from coursepulse.llm.prefixes import MAX_NODES, Memo, PrefixTrie, suffix_table
 
-PRE_TOKEN = re.compile(" +[^ ]*")
 # A byte of a character that has no piece is so much less likely than the rarest piece.
 FALLBACK_PENALTY = 10.0
 # A forward score is one integer: the cost in these units, followed by the number of tokens. Sums
 # are thus exact, and of two equally likely segmentations the one with fewer tokens is the smaller.
 UNITS_PER_NAT = 2**20
 COUNT_BITS = 32
+TERMINAL = pa.struct({"cost": pa.int64(), "tokens": pa.int64()})
 
 
 def _step(log_probability: float) -> int:
     return round(-log_probability * UNITS_PER_NAT) << COUNT_BITS | 1
 
 
-def _forward_scores(scores: Mapping[str, float]) -> Callable[[str, list[int]], int]:
+def _forward_scores(scores: Mapping[str, float]) -> Callable[[bytes, list[int]], int]:
     """The Viterbi recurrence: a prefix's best score from those of the shorter prefixes."""
-    steps = suffix_table({piece: _step(score) for piece, score in scores.items()})
-    byte_step = _step(min(scores.values(), default=0.0) - FALLBACK_PENALTY)
+    fallback = _step(min(scores.values(), default=0.0) - FALLBACK_PENALTY)
+    pieces = {piece.encode(): _step(score) for piece, score in scores.items()}
+    steps = suffix_table({bytes([byte]): fallback for byte in range(256)} | pieces)
 
-    def forward(word: str, path: list[int]) -> int:
+    def forward(word: bytes, path: list[int]) -> int:
         end = len(path)
-        last = word[end - 1]
-        best = path[-1] + (steps.get(last) or byte_step * len(last.encode()))
+        best = path[-1] + steps[word[end - 1 : end]]
         for start in range(end - 2, -1, -1):
             if (piece := word[start:end]) not in steps:
                 break
-            if (step := steps[piece]) and path[start] + step < best:
-                best = path[start] + step
+            if (step := steps[piece]) and (score := path[start] + step) < best:
+                best = score
         return best
 
     return forward
@@ -48,15 +51,18 @@ def _forward_scores(scores: Mapping[str, float]) -> Callable[[str, list[int]], i
 
 def unigram_counter(
     scores: Mapping[str, float], max_nodes: int = MAX_NODES
-) -> Callable[[str], tuple[int, int, float]]:
-    """One task's function from a text to its pre-tokens, tokens and best log-probability."""
+) -> Callable[[pa.Array], Iterator[tuple[int, int, float]]]:
+    """One task's function from texts to their pre-tokens, tokens and best log-probabilities."""
     trie = PrefixTrie(0, _forward_scores(scores), max_nodes)
-    terminals = Memo(lambda pre_token: trie.insert(pre_token)[-1])
+    terminals = Memo(lambda pre_token: divmod(trie.insert(pre_token)[-1], 1 << COUNT_BITS))
 
-    def count(text: str) -> tuple[int, int, float]:
-        pre_tokens = PRE_TOKEN.findall(f" {text}".replace("▁", " ")) if text else []
-        cost, tokens = divmod(sum(map(terminals.__getitem__, pre_tokens)), 1 << COUNT_BITS)
-        return len(pre_tokens), tokens, -cost / UNITS_PER_NAT
+    def count(texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+        found = look_up(spaced_words(texts), terminals, TERMINAL)
+        bounds = found.offsets.to_numpy()
+        costs, tokens = (
+            np.diff(np.append(0, field).cumsum()[bounds]) for field in found.values.flatten()
+        )
+        return zip(np.diff(bounds), tokens, -costs / UNITS_PER_NAT)
 
     return count
 
@@ -70,9 +76,10 @@ def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame
     fewer tokens, and a null or empty text gives zeros.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(scores))
-    counts = map_rows(
+    text = F.replace(whole_text(), F.lit("▁"), F.lit(" "))
+    counts = map_batches(
         lambda: unigram_counter(shared.value),
         "n_pre_tokens bigint, n_tokens bigint, log_probability double",
-        whole_text(),
+        F.concat(F.when(F.col("text") != "", " ").otherwise(""), text),
     )
     return documents.select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
