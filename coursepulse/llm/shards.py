@@ -16,6 +16,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import zstandard
 from pyarrow.fs import FileSystem
@@ -24,10 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coursepulse.llm.batches import map_rows
+from coursepulse.llm.batches import map_batches
 from coursepulse.llm.corpus import one_row_each, row_key, whole_text
 from coursepulse.llm.feistel import permute
-from coursepulse.llm.vocabularies import SPLIT_PATTERN, word_by_word
+from coursepulse.llm.pre_tokens import SPLIT_PATTERN, batch_encoder
 from coursepulse.operators.reuse import checkpoint
 from coursepulse.storage import Folder
 
@@ -39,7 +40,7 @@ INDEX_ROW = (
     " doc_ids array<bigint>, doc_starts array<int>, crc32 bigint"
 )
 
-Encoder = Callable[[str], bytes]
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -79,8 +80,8 @@ def _document_encoder(ranks: dict[bytes, int], separator_id: int, id_bytes: int)
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{code}", *ids)
 
-    encode = word_by_word(lambda text: packed(bpe.encode_ordinary(text)))
-    return lambda text: encode(text) + packed([separator_id])
+    encode = batch_encoder(lambda pre_token: packed(bpe.encode_ordinary(pre_token.decode())))
+    return lambda texts: pc.binary_join_element_wise(encode(texts), packed([separator_id]), b"")
 
 
 def _stream_offsets(
@@ -91,11 +92,11 @@ def _stream_offsets(
     Offsets are summed inside each of a fixed number of blocks; only the blocks' totals are fetched.
     """
 
-    def start_counting() -> Callable[[str], int]:
+    def start_counting() -> Callable[[pa.Array], pa.Array]:
         encode = start_encoder()
-        return lambda text: len(encode(text)) // id_bytes
+        return lambda texts: pc.divide(pc.binary_length(encode(texts)), id_bytes)
 
-    n_tokens = map_rows(start_counting, "bigint", whole_text())
+    n_tokens = map_batches(start_counting, "bigint", whole_text())
     lengths = checkpoint(
         documents.select(row_key().alias("row_key"), n_tokens.alias("n_tokens"))
         .groupBy("row_key", "n_tokens")
@@ -118,9 +119,9 @@ def _pieces(placed: DataFrame, start_encoder: Callable[[], Encoder], layout: Lay
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, compress = start_encoder(), zstandard.ZstdCompressor(level=1).compress
         for batch in batches:
-            rows = []
-            for doc_id, text, offset in zip(*batch.to_pydict().values()):
-                rest = memoryview(encode(text))
+            rows, columns = [], (batch["doc_id"], encode(batch["text"]), batch["offset"])
+            for doc_id, ids, offset in zip(*(column.to_pylist() for column in columns)):
+                rest = memoryview(ids)
                 sequence_no, position = divmod(offset, layout.sequence_length)
                 while rest:
                     room = layout.stride - position * layout.id_bytes

@@ -3,19 +3,10 @@
 import base64
 import math
 import os
-import re
-from collections.abc import Callable
 from pathlib import Path
 
 import sentencepiece
 
-from coursepulse.llm.prefixes import Memo
-
-# How byte-level BPE cuts a text into the pre-tokens that it encodes separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# No pre-token reaches from anything but white space across to a following space.
-WORD_BORDER = re.compile(r" (?<=\S )")
-
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 
@@ -50,14 +41,3 @@ def read_piece_scores(path: str) -> dict[str, float]:
         total = sum(1 / (i + 1) for i in ids)
         scores = [-math.log((i + 1) * total) for i in ids]
     return {model.id_to_piece(i).replace("▁", " "): score for i, score in zip(ids, scores)}
-
-
-def word_by_word(encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
-    """Make an encoder for ``SPLIT_PATTERN`` remember its words; the result stays the same."""
-    after_space = Memo(lambda word: encode(f" {word}"))
-
-    def encode_text(text: str) -> bytes:
-        first, *others = WORD_BORDER.split(text)
-        return encode(first) + b"".join(map(after_space.__getitem__, others))
-
-    return encode_text
