@@ -19,7 +19,9 @@ from coursepulse.operators.positions import EARLIEST, LATEST
 from coursepulse.operators.windows import SlidingWindow
 from coursepulse.session import build_session
 from coursepulse.sinks.cassandra import CassandraKeyspace
+from coursepulse.sinks.tables import superseded_folders
 from coursepulse.sinks.warehouse import Warehouse
+from coursepulse.sources.commits import read_group_offsets
 from coursepulse.sources.topics import KafkaTopics, TopicFolder
 from coursepulse.streaming.capture import CAPTURED_TABLES, capture
 from coursepulse.streaming.deployment import Deployment, core_jobs
@@ -70,6 +72,14 @@ def build_parser() -> argparse.ArgumentParser:
     copy.add_argument("--tables", nargs="+", choices=CAPTURED_TABLES, default=CAPTURED_TABLES)
     _add_stream_options(copy)
 
+    adopt = add_command("import-offsets", import_offsets)
+    adopt.add_argument("job", help="the live job that takes over from the group")
+    adopt.add_argument("export", help="the group's lines of topic,partition,offset")
+    _add_option(adopt, "commit-log", "table to which the offsets are added", required=True)
+
+    leftovers = add_command("leftovers", list_leftovers)
+    _add_option(leftovers, "output-dir", "the live jobs' output folder", required=True)
+
     run = add_command("run", run_job)
     run.add_argument("job")
     run.add_argument("parameters", nargs="*", metavar="name=value", help="JSON or plain text")
@@ -111,10 +121,23 @@ def show_table(options: argparse.Namespace) -> None:
 
 
 def capture_tables(options: argparse.Namespace) -> None:
-    """Copy a deployment's topics, event table and archive into a data folder."""
+    """Copy a deployment's topics, event table, archive and positions into a data folder."""
     capture(build_session(), stream_settings(options), options.target, options.tables)
 
 
+def import_offsets(options: argparse.Namespace) -> None:
+    """Add a Kafka consumer group's exported offsets to a commit log, for a job to start from."""
+    _find(options.job, live_jobs())
+    commits = read_group_offsets(build_session(), options.export, options.job)
+    commits.write.mode("append").parquet(options.commit_log)
+
+
+def list_leftovers(options: argparse.Namespace) -> None:
+    """Print the folders that earlier runs left and compaction has replaced; they may be deleted."""
+    for path in superseded_folders(build_session(), options.output_dir):
+        print(path)
+
+
 def run_job(options: argparse.Namespace) -> None:
     """Run a job once over a data folder, write its result and print the first rows."""
     job = _find(options.job, folder_jobs())
@@ -144,6 +167,7 @@ def stream_settings(options: argparse.Namespace) -> Settings:
         options.output_dir,
         start=options.start,
         commit_log=options.commit_log,
+        export_positions=options.export_positions,
         live=not options.once,
         refresh_seconds=options.refresh_seconds,
         strict=options.strict,
@@ -178,6 +202,7 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     _add_option(parser, "archive-dir", "folder of the text archive")
     _add_option(parser, "cassandra-host", "also publish the tables there", "CASSANDRA_HOST")
     _add_option(parser, "keyspace", "Cassandra keyspace", default="coursepulse")
+    _add_switch(parser, "export-positions", "keep a commit log for the next takeover", default=True)
     _add_switch(parser, "once", "stop when the backlog has been read")
     _add_switch(parser, "strict", "fail on an invalid record instead of quarantining it")
     _add_switch(parser, "wall-clock", "keep refreshing on the job's own clock while topics idle")
@@ -197,11 +222,13 @@ def _add_option(
     parser.add_argument(f"--{name}", help=f"{purpose} [{variable}]", **details)
 
 
-def _add_switch(parser: argparse.ArgumentParser, name: str, purpose: str) -> None:
+def _add_switch(
+    parser: argparse.ArgumentParser, name: str, purpose: str, default: bool = False
+) -> None:
     parser.add_argument(
         f"--{name}",
         action=argparse.BooleanOptionalAction,
-        default=os.environ.get(_variable(name), "").lower() in ("1", "true", "yes"),
+        default=os.environ.get(_variable(name), str(default)).lower() in ("1", "true", "yes"),
         help=f"{purpose} [{_variable(name)}]",
     )
 

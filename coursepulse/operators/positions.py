@@ -11,6 +11,7 @@ from coursepulse.schema import COURSE_TOPIC
 
 EARLIEST = "earliest"
 LATEST = "latest"
+POSITION_KEY = ["job_name", "topic", "partition_id"]
 
 
 class Reader(NamedTuple):
@@ -29,6 +30,13 @@ READERS = (
 )
 
 
+def latest_commits(commits: DataFrame) -> DataFrame:
+    """The last commit of each reader and partition; of simultaneous ones, the highest."""
+    latest = F.expr("max(struct(commit_time, next_offset)) AS latest")
+    by_position = commits.groupBy(*POSITION_KEY).agg(latest)
+    return by_position.select(*POSITION_KEY, "latest.next_offset", "latest.commit_time")
+
+
 def start_positions(
     records: DataFrame, readers: Iterable[Reader], commits: DataFrame | None = None
 ) -> DataFrame:
@@ -37,7 +45,6 @@ def start_positions(
     The latest commit counts if it points at an offset that the partition holds, or just after the
     last. ``records`` needs a ``topic`` column.
     """
-    key = ["job_name", "topic", "partition_id"]
     choices = F.array(*(F.struct(*map(F.lit, reader)) for reader in readers))
     partitions = (
         records.groupBy("topic", "partition_id")
@@ -48,12 +55,11 @@ def start_positions(
     if commits is None:
         committed = partitions.selectExpr("*", "bigint(null) AS next_offset")
     else:
-        latest = F.expr("max(struct(commit_time, next_offset)).next_offset AS next_offset")
-        committed = partitions.join(commits.groupBy(*key).agg(latest), key, "left")
+        committed = partitions.join(latest_commits(commits), POSITION_KEY, "left")
     return committed.selectExpr(
         "*", "if(next_offset BETWEEN lowest AND beyond, 'committed', fallback) AS origin"
     ).selectExpr(
-        *key,
+        *POSITION_KEY,
         f"CASE origin WHEN '{EARLIEST}' THEN lowest WHEN '{LATEST}' THEN beyond"
         " ELSE next_offset END AS start_offset",
         "origin",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coursepulse.functions.clock import floor_div
 from coursepulse.schema import LEARNER
 
+SALTS = 64
 PART_SCHEMA = (
     "user_id bigint, course_id string, first_ms bigint, last_ms bigint, event_count bigint"
 )
@@ -32,16 +33,22 @@ def event_parts(events: DataFrame, gap_ms: int) -> DataFrame:
 def merge_parts(parts: DataFrame, gap_ms: int) -> DataFrame:
     """Merge parts into one per visit and course, each with the bounds of its whole visit.
 
-    Only one row per slot is sorted by user, however many events and courses the user has.
+    Only one row per slot is sorted by user, however many events and courses the user has. The
+    courses of a slot are salted, so that those of a guest account do not all meet in one task.
     """
-    slotted = parts.withColumn("slot", floor_div("first_ms", gap_ms))
+    salt = F.pmod(F.hash("course_id"), F.lit(SALTS))
+    slotted = parts.withColumns({"slot": floor_div("first_ms", gap_ms), "salt": salt})
     by_slot = Window.partitionBy("user_id").orderBy("slot")
     from_end = Window.partitionBy("user_id").orderBy(F.desc("slot"))
     opens = F.coalesce(F.col("opens_ms") > F.lag("reach_ms").over(by_slot) + gap_ms, F.lit(True))
     closes = F.coalesce(F.lead("opens_ms").over(by_slot) > F.col("reach_ms") + gap_ms, F.lit(True))
     visit_of_slot = (
         slotted.groupBy("user_id", "slot")
-        .agg(F.min("first_ms").alias("opens_ms"), F.max("last_ms").alias("reach_ms"))
+        .agg(
+            F.min("first_ms").alias("opens_ms"),
+            F.max("last_ms").alias("reach_ms"),
+            F.collect_set("salt").alias("salts"),
+        )
         .withColumn("reach_ms", F.max("reach_ms").over(by_slot))
         .withColumns({"opens": opens, "closes": closes})
         .select(
@@ -49,11 +56,13 @@ def merge_parts(parts: DataFrame, gap_ms: int) -> DataFrame:
             "slot",
             F.expr("max(if(opens, opens_ms, null))").over(by_slot).alias("first_ms"),
             F.expr("min(if(closes, reach_ms, null))").over(from_end).alias("last_ms"),
+            "salts",
         )
+        .withColumn("salt", F.explode("salts"))
     )
     return (
         slotted.drop("first_ms", "last_ms")
-        .join(visit_of_slot, ["user_id", "slot"])
+        .join(visit_of_slot, ["user_id", "slot", "salt"])
         .groupBy(*LEARNER, "first_ms", "last_ms")
         .agg(F.sum("event_count").alias("event_count"))
     )

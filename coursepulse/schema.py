@@ -7,6 +7,8 @@ TOPICS = (USER_TOPIC, COURSE_TOPIC, VIDEO_TOPIC)
 
 # The name under which jobs write the typed event table.
 EVENT_TABLE = "events_by_user_course"
+# The folder in which jobs export their positions, each into a subfolder with its name.
+COMMIT_LOG = "offset_commits"
 
 # The payload's fields, in the order in which they are validated.
 EVENT_FIELDS = ("course_id", "user_id", "session_id", "event_type", "event_time")

@@ -1,12 +1,27 @@
-"""The text archive: one folder ``<epoch milliseconds>.txt`` of ``(key,value)`` lines per batch."""
+"""The text archive: one folder ``<epoch milliseconds>.txt`` of ``(key,value)`` lines per batch.
+
+Inside it, each topic partition has a folder ``partition_id=<n>``. Its files, by the numbers in
+their names, hold the partition's records in the order of their offsets.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursepulse.functions.records import archive_line
+from coursepulse.schema import RECORD_ID
 from coursepulse.sinks.warehouse import replacing_writer
 
 
-def write_archive_batch(records: DataFrame, archive_dir: str, batch_ms: int) -> None:
-    """Archive records as they are, with no parsing, escaping or shuffle."""
-    writer = replacing_writer(records.select(archive_line())).option("lineSep", "\n")
+def write_archive_batch(
+    records: DataFrame, archive_dir: str, batch_ms: int, in_offset_order: bool = False
+) -> None:
+    """Archive records as they are, with no parsing or escaping; a hot partition gets many files.
+
+    Records whose tasks hold them ``in_offset_order`` already, as Kafka's do, are not shuffled.
+    """
+    if not in_offset_order:
+        numbered = records.withColumn("copy", F.monotonically_increasing_id())
+        records = numbered.repartitionByRange(*RECORD_ID, "copy")
+    lines = records.sortWithinPartitions(*RECORD_ID).select("partition_id", archive_line())
+    writer = replacing_writer(lines).partitionBy("partition_id").option("lineSep", "\n")
     writer.text(f"{archive_dir}/{batch_ms}.txt")

@@ -5,10 +5,10 @@ its own folder, so nothing is ever applied twice, and a write costs only as much
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,8 +16,13 @@ from coursepulse.sinks.warehouse import replacing_writer
 from coursepulse.storage import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
+SortKeys = Sequence[Column | str]
 
 MAX_FOLDERS = 16
+# A day's batches at one per ten seconds; file systems limit the entries of a folder.
+BATCHES_PER_GROUP = 8640
+# A filter skips whole pages of a sorted file, so small pages let it read little beside its rows.
+SORTED_PAGE_ROWS = 1024
 
 
 class _BatchTable:
@@ -26,8 +31,12 @@ class _BatchTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        replacing_writer(rows.select(*self.schema.names)).parquet(self.folder.child(name))
+    def _write(self, rows: DataFrame, name: str, sort_by: SortKeys = ()) -> None:
+        rows = rows.select(*self.schema.names)
+        writer = replacing_writer(rows.sortWithinPartitions(*sort_by) if sort_by else rows)
+        if sort_by:
+            writer = writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
+        writer.parquet(self.folder.child(name))
 
     def _read(self, names: Iterable[str]) -> DataFrame:
         paths = [self.folder.child(name) for name in names]
@@ -38,7 +47,7 @@ class _BatchTable:
 
 
 class AppendTable(_BatchTable):
-    """A table that only grows. Any Parquet reader sees it as partitioned by ``batch_id``."""
+    """A table that only grows, partitioned by ``batch_group`` and ``batch_id`` for any reader."""
 
     _SEED = -1
 
@@ -48,21 +57,31 @@ class AppendTable(_BatchTable):
             self.append(rows.to(self.schema), self._SEED)
 
     def has_batch(self, batch_id: int) -> bool:
-        return self.folder.has_table(f"batch_id={batch_id}")
+        return self.folder.has_table(self._name(batch_id))
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, f"batch_id={batch_id}")
+        self._write(rows, self._name(batch_id))
 
     def next_batch_id(self) -> int:
-        names = (name for name in self.folder.names() if name.startswith("batch_id="))
-        return max((int(name.removeprefix("batch_id=")) for name in names), default=-1) + 1
+        group = self._highest(self.folder, "batch_group=")
+        batches = Folder(self.spark, self.folder.child(f"batch_group={group}"))
+        return max(self._highest(batches, "batch_id=") + 1, group * BATCHES_PER_GROUP)
 
     def read_batches(self, batch_ids: Iterable[int]) -> DataFrame:
-        return self._read(f"batch_id={batch_id}" for batch_id in filter(self.has_batch, batch_ids))
+        return self._read(map(self._name, filter(self.has_batch, batch_ids)))
 
     def read(self) -> DataFrame:
         return self._read([""] if self.folder.has("") else []).select(*self.schema.names)
 
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return f"batch_group={batch_id // BATCHES_PER_GROUP}/batch_id={batch_id}"
+
+    @staticmethod
+    def _highest(folder: Folder, prefix: str) -> int:
+        names = (name for name in folder.names() if name.startswith(prefix))
+        return max((int(name.removeprefix(prefix)) for name in names), default=-1)
+
 
 class _Batches(NamedTuple):
     """The folder that holds the changes of the batches ``first`` to ``last``."""
@@ -75,12 +94,43 @@ class _Batches(NamedTuple):
         return f"batches_{self.first}_{self.last}"
 
 
+def _batch_folders(folder: Folder) -> list[_Batches]:
+    matches = (re.fullmatch(r"batches_(-?\d+)_(-?\d+)", name) for name in folder.names())
+    return [_Batches(int(match[1]), int(match[2])) for match in matches if match]
+
+
+def _uncovered(folder: Folder, before: int | None = None) -> list[_Batches]:
+    """The finished folders that no compacted one covers, oldest first."""
+    current: list[_Batches] = []
+    for batches in sorted(_batch_folders(folder), key=lambda found: (found.first, -found.last)):
+        covered = bool(current) and batches.last <= current[-1].last
+        wanted = before is None or batches.last < before
+        if wanted and not covered and folder.has_table(batches.name):
+            current.append(batches)
+    return current
+
+
+def superseded_folders(spark: SparkSession, path: str, depth: int = 3) -> Iterator[str]:
+    """The folders of all ``MergeTable``s up to ``depth`` below ``path`` that compaction replaced.
+
+    A job removes only what it wrote itself, so each restart leaves a few of them behind.
+    """
+    folder = Folder(spark, path)
+    current = _uncovered(folder)
+    for old in sorted(set(_batch_folders(folder)).difference(current)):
+        if any(batches.first <= old.first and old.last <= batches.last for batches in current):
+            yield folder.child(old.name)
+    if depth and not current:
+        for name in filter(str.isidentifier, folder.subfolders()):
+            yield from superseded_folders(spark, folder.child(name), depth - 1)
+
+
 class MergeTable(_BatchTable):
     """A table whose batches hold changes that ``merge`` combines into one row per key.
 
     ``merge`` must keep the schema and accept its own output as input, and each batch must be
     written in merged form. It is applied on reading, and to compact the folders when there are
-    ``MAX_FOLDERS``. Compacted files are ordered by ``sort_by``, so filters on it can skip rows.
+    ``MAX_FOLDERS``. Files are ordered by ``sort_by``, so that filters on it can skip rows.
     """
 
     _SEED = -1
@@ -91,7 +141,7 @@ class MergeTable(_BatchTable):
         path: str,
         schema: StructType | str,
         merge: Transform,
-        sort_by: str | None = None,
+        sort_by: SortKeys = (),
     ):
         super().__init__(spark, path, schema)
         self._merge = merge
@@ -113,9 +163,9 @@ class MergeTable(_BatchTable):
     def next_batch_id(self) -> int:
         return max((batches.last for batches in self._current()), default=-1) + 1
 
-    def changes(self, since: int) -> DataFrame:
+    def changes(self, since: int, before: int | None = None) -> DataFrame:
         """The changes of at least the batches from ``since`` on, not merged with each other."""
-        return self._read(batches.name for batches in self._current() if batches.last >= since)
+        return self._read(found.name for found in self._current(before) if found.last >= since)
 
     def read(self, before: int | None = None, select: Transform | None = None) -> DataFrame:
         """The table as it is, or as it was before batch ``before``.
@@ -129,19 +179,10 @@ class MergeTable(_BatchTable):
         return self._merge(rows).select(*self.schema.names) if len(folders) > 1 else rows
 
     def _current(self, before: int | None = None) -> list[_Batches]:
-        """The finished folders that no compacted one covers, oldest first."""
-        matches = (re.fullmatch(r"batches_(-?\d+)_(-?\d+)", name) for name in self.folder.names())
-        found = [_Batches(int(match[1]), int(match[2])) for match in matches if match]
-        current: list[_Batches] = []
-        for batches in sorted(found, key=lambda batches: (batches.first, -batches.last)):
-            covered = bool(current) and batches.last <= current[-1].last
-            wanted = before is None or batches.last < before
-            if wanted and not covered and self.folder.has_table(batches.name):
-                current.append(batches)
-        return current
+        return _uncovered(self.folder, before)
 
     def _write_batches(self, rows: DataFrame, batches: _Batches) -> None:
-        self._write(rows, batches.name)
+        self._write(rows, batches.name, self._sort_by)
         self._made.add(batches)
 
     def _compact(self, folders: list[_Batches]) -> None:
@@ -159,8 +200,6 @@ class MergeTable(_BatchTable):
         for place, oldest in enumerate(folders):
             if oldest.last - oldest.first < newest - oldest.last:
                 merged = self._merge(self._read(batches.name for batches in folders[place:]))
-                if self._sort_by:
-                    merged = merged.sortWithinPartitions(self._sort_by)
                 self._write_batches(merged, _Batches(oldest.first, newest))
                 return
 
@@ -179,7 +218,7 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         version: str | None = None,
-        sort_by: str | None = None,
+        sort_by: SortKeys = (),
     ):
         stored = f"{schema}, batch_id bigint, deleted boolean"
         self._table = MergeTable(spark, path, stored, self._latest, sort_by)

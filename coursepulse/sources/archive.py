@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.ordering import Ordering
 
-_FOLDER_AND_FILE = "substring_index(_metadata.file_path, '/', -2)"
-_BATCH_MS = f"bigint(substring_index({_FOLDER_AND_FILE}, '.txt/', 1)) AS batch_ms"
+_PATH = "_metadata.file_path"
+_INSIDE_BATCH = f"substring_index({_PATH}, '.txt/', -1)"
+_UP_TO_STAMP = f"substring_index(substring_index({_PATH}, '.txt/', -2), '.txt/', 1)"
+_BATCH_MS = f"bigint(substring_index({_UP_TO_STAMP}, '/', -1)) AS batch_ms"
+_PARTITION = rf"bigint(regexp_extract({_INSIDE_BATCH}, r'^(?:partition_id=|part-)(-?\d+)'))"
 
 
 def _text(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -14,20 +17,23 @@ def _text(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def read_archive_text(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """Every line of the archive with its folder's stamp. LF, CR and CRLF all end a line."""
-    return _text(spark, archive_dir).selectExpr(_BATCH_MS, "value AS line_text")
+    """Every line of the archive with its stamp and partition. LF, CR and CRLF all end a line."""
+    columns = _BATCH_MS, f"{_PARTITION} AS partition_id", "value AS line_text"
+    return _text(spark, archive_dir).selectExpr(*columns)
 
 
 def read_archive_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The archive as the table ``archive_lines``, from which the archive jobs work.
 
-    ``file_no`` is the number in a file's name, that of the task which wrote it. A large file is
-    read in several splits; each split's lines are numbered after those before it.
+    ``file_no`` is the topic partition, whose files in a batch count as one. In an archive without
+    a folder per partition, it is the number in a file's name. A large file is read in several
+    splits; each split's lines are numbered after those before it.
     """
     lines = _text(spark, archive_dir).selectExpr(
         _BATCH_MS,
-        r"bigint(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS file_no",
-        "_metadata.file_block_start AS block",
+        f"{_PARTITION} AS file_no",
+        r"""struct(int(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS task,
+                   _metadata.file_name, _metadata.file_block_start) AS block""",
         "monotonically_increasing_id() AS read_order",
         "value AS line_text",
     )

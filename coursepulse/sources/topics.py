@@ -4,6 +4,7 @@ All sources give the columns of ``RECORD_SCHEMA``. They hand out a backlog in ba
 follows the cluster's, so a failure costs one batch and not the whole catch-up.
 """
 
+import json
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,6 +13,14 @@ from typing import ClassVar, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursepulse.functions.pruning import from_offsets
+from coursepulse.operators.positions import (
+    EARLIEST,
+    LATEST,
+    Reader,
+    latest_commits,
+    start_positions,
+)
 from coursepulse.schema import COURSE_TOPIC, RECORD_SCHEMA, USER_TOPIC, VIDEO_TOPIC
 from coursepulse.sources.tables import read_table
 
@@ -27,6 +36,14 @@ BATCH_RECORDS_PER_CORE = 2_000_000
 KAFKA_RECORDS_PER_TASK = 200_000
 # An application that has only just started does not have all of its executors yet.
 MIN_ASSUMED_CORES = 64
+# By default Spark ignores files a week older than the newest, such as those restored from a backup.
+ANY_FILE_AGE = "1000000d"
+# Kafka's codes for the two ends of a partition, and for a timestamp that the broker has set.
+KAFKA_ENDS = {EARLIEST: -2, LATEST: -1}
+LOG_APPEND_TIME = 1
+
+# Where a stream begins: at one end of the topic, or at an offset per partition.
+Start = str | Mapping[int, int]
 
 
 def _cores(spark: SparkSession) -> int:
@@ -38,11 +55,14 @@ class TopicSource(Protocol):
 
     # Whether a stream can hold the same offset twice.
     redelivers: ClassVar[bool]
-    # Whether ``stream`` can itself begin after the records that are already there.
-    can_skip_backlog: ClassVar[bool]
+    # Whether the tasks of a batch hold each partition's records in the order of their offsets.
+    in_offset_order: ClassVar[bool]
+
+    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
+        """Where a reader begins that has only the commit ``log``, if any, to go by."""
 
-    def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
-        """The topic as a streaming frame."""
+    def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
+        """The topic as a streaming frame, from a position that ``first_position`` gave."""
 
     def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
         """The records that the topic holds now."""
@@ -56,16 +76,27 @@ class TopicFolder:
     max_files_per_batch: int | None = None
 
     redelivers: ClassVar[bool] = True
-    can_skip_backlog: ClassVar[bool] = False
+    in_offset_order: ClassVar[bool] = False
 
-    def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
-        return self._files(spark, topic)
+    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
+        if log is None and reader.fallback == EARLIEST:
+            return EARLIEST
+        records = self.snapshot(spark, reader.topic).withColumn("topic", F.lit(reader.topic))
+        positions = start_positions(records, [reader], log)
+        return dict(positions.select("partition_id", "start_offset").collect())
+
+    def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
+        records = self._all_records(spark, topic)
+        return records if start == EARLIEST else records.where(from_offsets(start))
 
     def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
         return read_table(spark, self.data_dir, topic)
 
+    def _all_records(self, spark: SparkSession, topic: str) -> DataFrame:
+        return self._files(spark, topic)
+
     def _files(self, spark: SparkSession, topic: str, names: str = "*") -> DataFrame:
-        options = {"recursiveFileLookup": True, "pathGlobFilter": names}
+        options = {"recursiveFileLookup": True, "pathGlobFilter": names, "maxFileAge": ANY_FILE_AGE}
         if self.max_files_per_batch:
             options["maxFilesPerTrigger"] = self.max_files_per_batch
         else:
@@ -87,7 +118,7 @@ class PausedTopicFolder(TopicFolder):
     pause_micros: int
     resumed: bool = False
 
-    def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
+    def _all_records(self, spark: SparkSession, topic: str) -> DataFrame:
         early = F.col("arrival_time") < F.timestamp_micros(F.lit(self.pause_micros))
         # No data file has a name that begins with an underscore.
         second_half = self._files(spark, topic, names="*" if self.resumed else "_*")
@@ -99,6 +130,9 @@ class KafkaTopics:
     """Topics on Kafka brokers. Needs the ``spark-sql-kafka`` package on the class path.
 
     ``options`` go to that connector as they are, for instance to secure the connection.
+
+    A record arrives at its timestamp if the broker set that. A producer's clock cannot be trusted
+    to move the windows, so a record with such a timestamp arrives with the batch that reads it.
     """
 
     bootstrap_servers: str
@@ -108,20 +142,34 @@ class KafkaTopics:
     data_source: str = "kafka"
 
     redelivers: ClassVar[bool] = False
-    can_skip_backlog: ClassVar[bool] = True
-
-    def stream(self, spark: SparkSession, topic: str, skip_backlog: bool = False) -> DataFrame:
+    in_offset_order: ClassVar[bool] = True
+
+    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
+        """The reader's commits, without a look at the topic; Kafka refuses offsets that it lacks.
+
+        The connector needs an offset for every partition, so the last one must have a commit.
+        """
+        if log is None:
+            return reader.fallback
+        own = log.where((F.col("job_name") == reader.job_name) & (F.col("topic") == reader.topic))
+        offsets = dict(latest_commits(own).select("partition_id", "next_offset").collect())
+        uncommitted = dict.fromkeys(range(max(offsets, default=0)), KAFKA_ENDS[reader.fallback])
+        return (uncommitted | offsets) or reader.fallback
+
+    def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
+        offsets = start if isinstance(start, str) else json.dumps({self.names[topic]: start})
         batch_limit = self.max_records_per_batch or BATCH_RECORDS_PER_CORE * _cores(spark)
-        return self._as_records(
+        messages = (
             spark.readStream.format(self.data_source)
-            .option("startingOffsets", "latest" if skip_backlog else "earliest")
-            .option("maxOffsetsPerTrigger", batch_limit)
+            .options(startingOffsets=offsets, maxOffsetsPerTrigger=batch_limit)
             .load(**self._subscription(topic))
         )
+        return self._as_records(messages, "current_timestamp()")
 
     def snapshot(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.read.format(self.data_source)
-        return self._as_records(reader.load(**self._subscription(topic)))
+        """Here a producer's timestamp is the best there is, unless it lies in the future."""
+        messages = spark.read.format(self.data_source).load(**self._subscription(topic))
+        return self._as_records(messages, "least(timestamp, current_timestamp())")
 
     def _subscription(self, topic: str) -> dict[str, str]:
         return {
@@ -133,11 +181,11 @@ class KafkaTopics:
         }
 
     @staticmethod
-    def _as_records(messages: DataFrame) -> DataFrame:
+    def _as_records(messages: DataFrame, assumed_arrival: str) -> DataFrame:
         return messages.selectExpr(
             "offset AS record_offset",
             "bigint(partition) AS partition_id",
-            "timestamp AS arrival_time",
+            f"if(timestampType = {LOG_APPEND_TIME}, timestamp, {assumed_arrival}) AS arrival_time",
             "string(key) AS record_key",
             "string(value) AS record_value",
         )

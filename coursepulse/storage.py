@@ -51,10 +51,10 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist yet."""
-        if not self.has(""):
-            return []
-        entries = self._files.listStatus(self._hadoop_path(self.path))
-        return [entry.getPath().getName() for entry in entries]
+        return [entry.getPath().getName() for entry in self._entries()]
+
+    def subfolders(self) -> list[str]:
+        return [entry.getPath().getName() for entry in self._entries() if entry.isDirectory()]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self.child(name)))
@@ -72,3 +72,6 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._files.delete(self._hadoop_path(self.child(name)), True)
+
+    def _entries(self) -> list:
+        return list(self._files.listStatus(self._hadoop_path(self.path))) if self.has("") else []

@@ -1,11 +1,18 @@
 """Archiving the course topic as text."""
 
 import time
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursepulse.functions.fields import is_video
+from coursepulse.operators import playback
+from coursepulse.operators.archive import archived_events
+from coursepulse.operators.decode import accepted_events
+from coursepulse.operators.reuse import cached, checkpoint
 from coursepulse.sinks.archive import write_archive_batch
-from coursepulse.sources.archive import read_archive_text
+from coursepulse.sources.archive import read_archive_lines, read_archive_text
 from coursepulse.storage import Folder
 from coursepulse.streaming.job import StreamJob, drain
 from coursepulse.streaming.settings import Settings
@@ -23,26 +30,61 @@ class RawArchiver(StreamJob):
         self._stamps = Folder(spark, self.state_path("stamps"))
 
     def stream(self) -> DataFrame:
-        return self.records(self.topic).select("record_key", "record_value")
+        return self.records(self.topic).drop("arrival_time")
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        write_archive_batch(rows, self.archive.path, self._stamp(batch_id))
+        in_order = self.settings.source.in_offset_order
+        with cached(rows) if self.settings.export_positions else nullcontext():
+            write_archive_batch(rows, self.archive.path, self._stamp(batch_id), in_order)
+            self.export_positions(rows, batch_id)
 
     def result(self) -> DataFrame:
-        return read_archive_text(self.spark, self.archive.path)
+        return read_archive_text(self.spark, self.archive.path).drop("partition_id")
 
     def _stamp(self, batch_id: int) -> int:
         """A free folder stamp, noted before the write so that a retry fills the same folder."""
-        note = str(batch_id)
-        if self._stamps.has(note) and (noted := self._stamps.read_text(note)):
-            return int(noted)
+        note = self._stamps.read_text("latest").split() if self._stamps.has("latest") else []
+        if note[:1] == [str(batch_id)]:
+            return int(note[1])
         stamp = time.time_ns() // 1_000_000
         while self.archive.has(f"{stamp}.txt"):
             stamp += 1
-        self._stamps.write_text(note, str(stamp))
+        self._stamps.write_text("latest", f"{batch_id} {stamp}")
         return stamp
 
 
+def _course_tallies(events: DataFrame, order: list[str], side: str) -> DataFrame:
+    """Rows that add up to a side's events and play time in each partition and course."""
+    events = checkpoint(events.select(*playback.VIEWER, *order, "event_type", "event_time"))
+    ticks = playback.to_ticks(events.where(is_video()), playback.VIEWER, order)
+    key = ["partition_id", "course_id", f"'{side}' AS side"]
+    played = playback.play_totals(ticks, playback.VIEWER).selectExpr(*key, "0L events", "play_time")
+    return events.selectExpr(*key, "1L AS events", "0L AS play_time").unionByName(played)
+
+
+def archive_round_trip(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Archive the topic, then compare each course's events and play time with a replay of the files.
+
+    If the source delivers each partition in order, the sides differ only where the text format
+    garbles a record.
+    """
+    job = RawArchiver(spark, settings)
+    job.run()
+    sent = accepted_events(settings.source.snapshot(spark, job.topic))
+    replayed = archived_events(read_archive_lines(spark, job.archive.path))
+    tallies = _course_tallies(sent, ["record_offset"], "topic").unionByName(
+        _course_tallies(
+            replayed.withColumnRenamed("file_no", "partition_id"), ["batch_ms", "line_no"], "archive"
+        )
+    )
+    totals = (
+        F.expr(f"sum(if(side = '{side}', {measure}, 0)) AS {side}_{measure}")
+        for measure in ("events", "play_time")
+        for side in ("topic", "archive")
+    )
+    return tallies.groupBy("partition_id", "course_id").agg(*totals)
+
+
 def stream_raw_archive(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

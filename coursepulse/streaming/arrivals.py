@@ -6,10 +6,15 @@ for punctual records is only the last few.
 """
 
 import json
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 from coursepulse.storage import Folder
 
+# How many runs of one length are kept before the oldest two of them become one.
+RUNS_PER_LENGTH = 8
+
 
 class Span(NamedTuple):
     """The earliest and latest arrival time of some records, in epoch microseconds."""
@@ -29,32 +34,52 @@ class Span(NamedTuple):
         return bool(other) and other.earliest <= self.latest and self.earliest <= other.latest
 
 
+class _Run(NamedTuple):
+    """``length`` batches from ``first`` on, and the span of their records if they had any."""
+
+    first: int
+    length: int
+    span: Span | None
+
+
+def _span_of(runs: Iterable[_Run]) -> Span | None:
+    spans = [run.span for run in runs if run.span]
+    return reduce(Span.including, spans) if spans else None
+
+
 class ArrivalLog:
-    """One small file per batch, with the span of its own records and that of all so far."""
+    """The spans of all batches so far: of recent ones singly, of older ones in ever longer runs.
+
+    The whole log is one small note that grows with the logarithm of the number of batches. Two
+    files take turns, so that a repeated batch still finds the note of the batch before it.
+    """
 
     def __init__(self, folder: Folder):
         self._folder = folder
 
     def note(self, batch_id: int, own: Span | None) -> None:
-        earlier = self.before(batch_id)
-        so_far = own.including(earlier) if own else earlier
-        self._folder.write_text(str(batch_id), json.dumps([own, so_far]))
+        runs = [*self._runs_before(batch_id), _Run(batch_id, 1, own)]
+        newest = len(runs) - 1
+        while (old := newest - RUNS_PER_LENGTH) >= 0 and runs[old].length == runs[newest].length:
+            pair = runs[old : old + 2]
+            runs[old : old + 2] = [_Run(pair[0].first, 2 * pair[0].length, _span_of(pair))]
+            newest = old
+        self._folder.write_text(self._name(batch_id), json.dumps(runs))
 
     def before(self, batch_id: int) -> Span | None:
         """The span of all records of the earlier batches, if they had any."""
-        return self._read(batch_id - 1)[1] if batch_id else None
-
-    def batches_overlapping(self, span: Span, before: int) -> list[int]:
-        """The batches before ``before`` that can hold a record from ``span``, latest first."""
-        found = []
-        for batch_id in reversed(range(before)):
-            own, so_far = self._read(batch_id)
-            if not span.overlaps(so_far):
-                break
-            if span.overlaps(own):
-                found.append(batch_id)
-        return found
-
-    def _read(self, batch_id: int) -> list[Span | None]:
-        spans = json.loads(self._folder.read_text(str(batch_id)))
-        return [Span(*bounds) if bounds else None for bounds in spans]
+        return _span_of(self._runs_before(batch_id))
+
+    def batches_overlapping(self, span: Span, before: int) -> Iterator[int]:
+        """The batches before ``before`` that can hold a record from ``span``, oldest first."""
+        for run in self._runs_before(before):
+            if span.overlaps(run.span):
+                yield from range(run.first, run.first + run.length)
+
+    @staticmethod
+    def _name(batch_id: int) -> str:
+        return "odd" if batch_id % 2 else "even"
+
+    def _runs_before(self, batch_id: int) -> list[_Run]:
+        noted = json.loads(self._folder.read_text(self._name(batch_id - 1))) if batch_id else []
+        return [_Run(first, length, span and Span(*span)) for first, length, span in noted]

@@ -1,24 +1,25 @@
 """Capturing a live deployment as a data folder, which is what the batch jobs read."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursepulse.schema import EVENT_FIELDS, TOPICS
+from coursepulse.schema import COMMIT_LOG, EVENT_FIELDS, TOPICS
 from coursepulse.sources.archive import read_archive_lines
 from coursepulse.sources.tables import table_path
 from coursepulse.streaming.archiver import RawArchiver
+from coursepulse.streaming.deployment import core_jobs
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.settings import Settings
 
-CAPTURED_TABLES = (*TOPICS, "stored_events", "archive_lines")
+CAPTURED_TABLES = (*TOPICS, "stored_events", "archive_lines", COMMIT_LOG)
 
 
 def capture(
     spark: SparkSession, settings: Settings, data_dir: str, tables: Iterable[str] = CAPTURED_TABLES
 ) -> None:
-    """Copy the topics, the event table and the text archive as they are now into ``data_dir``.
+    """Copy the topics, the event table, the archive and the jobs' positions into ``data_dir``.
 
     The event table is taken from Cassandra if the deployment publishes there, since it may hold
     what earlier loaders wrote. A table that ``data_dir`` already has is an error, not replaced.
@@ -29,7 +30,12 @@ def capture(
             return settings.cassandra.read_events(spark)
         return EventLoader(spark, settings).result().select("uuid", *EVENT_FIELDS)
 
+    def positions() -> DataFrame:
+        logs = (job(spark, settings).commits.read() for job in core_jobs().values())
+        return reduce(DataFrame.unionByName, logs)
+
     readers = {
+        COMMIT_LOG: positions,
         **{topic: partial(settings.source.snapshot, spark, topic) for topic in TOPICS},
         "stored_events": stored_events,
         "archive_lines": partial(

@@ -14,7 +14,7 @@ from coursepulse.operators.windows import (
     sum_ranges,
 )
 from coursepulse.schema import EVENT_SCHEMA, LEARNER
-from coursepulse.sinks.tables import AppendTable, KeyedTable, MergeTable
+from coursepulse.sinks.tables import AppendTable, KeyedTable, MergeTable, Transform
 from coursepulse.streaming.job import Batch, EventJob, drain
 from coursepulse.streaming.panes import PaneJob
 from coursepulse.streaming.settings import Settings
@@ -33,21 +33,25 @@ class CourseSeriesJob(PaneJob):
         super().__init__(spark, settings)
         self.table = KeyedTable(
             spark,
-            self.warehouse.path(self.name),
+            self.table_path(),
             self.schema,
             keys=["course_id", self.time_column],
-            sort_by=self.time_column,
+            sort_by=[self.time_column],
         )
 
-    def revise(self, first_slide: int, last_slide: int, rows: DataFrame, batch: Batch) -> None:
-        """Make the table equal to ``rows`` between two times, which are counted in slides.
+    def table_path(self) -> str:
+        return self.warehouse.path(self.name)
 
-        Rows that have not changed are not written again.
-        """
+    def between(self, first_slide: int, last_slide: int) -> Transform:
+        """A filter for the rows between two times, which are counted in slides."""
         bounds = (F.lit(number * self.window.slide) for number in (first_slide, last_slide))
-        inside = F.col(self.time_column).between(*map(F.timestamp_seconds, bounds))
-        old = self.table.read(before=batch.id, select=lambda stored: stored.where(inside))
-        self.table.revise(old, rows.where(inside), batch.id)
+        is_inside = F.col(self.time_column).between(*map(F.timestamp_seconds, bounds))
+        return lambda rows: rows.where(is_inside)
+
+    def revise(self, first_slide: int, last_slide: int, rows: DataFrame, batch: Batch) -> None:
+        """Make the table equal to ``rows`` between two times, writing only what has changed."""
+        inside = self.between(first_slide, last_slide)
+        self.table.revise(self.table.read(before=batch.id, select=inside), inside(rows), batch.id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -106,7 +110,9 @@ class ApproxActiveUsers(CourseSeriesJob):
 class SpikeAlerts(CourseSeriesJob):
     """Alerts on minutes with at least ``floor`` events and over ``factor`` times the hour's rate.
 
-    No alert is raised until the job has seen a whole hour to compare with.
+    No alert is raised until the job has seen a whole hour to compare with. Each one is appended to
+    ``alerts`` once: when its minute is over, or when late rows raise it afterwards. ``result`` has
+    the alerts as they stand now, with the open minute and all corrections.
     """
 
     name = "course_spike_alerts"
@@ -118,6 +124,13 @@ class SpikeAlerts(CourseSeriesJob):
         super().__init__(spark, settings)
         self.floor = floor
         self.factor = factor
+        self.alerts = AppendTable(spark, self.warehouse.path(self.name), self.schema)
+        self._raised = MergeTable(
+            spark, self.state_path("raised"), self.schema, lambda rows: rows, [self.time_column]
+        )
+
+    def table_path(self) -> str:
+        return self.state_path("standing")
 
     def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
         return EVENT_COUNT.summarise(events, COURSE_PANE)
@@ -141,6 +154,12 @@ class SpikeAlerts(CourseSeriesJob):
             .where(F.col("event_count") * self.window.panes > F.col("hour_count") * self.factor)
         )
         self.revise(windows[0], windows[-1], alerts, batch)
+        # The minute before the changed ones may be the one that was open until this batch.
+        closed = self.between(windows[0] - 1, self.current_window(batch) - 1)
+        raised = self._raised.read(before=batch.id, select=closed)
+        fresh = self.table.read(select=closed).join(raised, ["course_id", "minute_start"], "anti")
+        self.alerts.append(fresh, batch.id)
+        self._raised.write(self.alerts.read_batches([batch.id]), batch.id)
 
 
 class EventTimeCounts(EventJob):

@@ -1,6 +1,6 @@
 """Watching that the video topic receives what the course topic does."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MICROS, MINUTE
@@ -43,6 +43,9 @@ class VideoDeliveryMatch(EventJob):
         key = F.when(is_video(), digest("record_value"))
         return decoded.withColumns({"expected": F.lit(True), "key": key})
 
+    def topic_of_row(self) -> Column:
+        return F.when(F.col("expected"), self.topic).otherwise(VIDEO_TOPIC)
+
     def stream(self) -> DataFrame:
         deliveries = (
             self.records(VIDEO_TOPIC)
@@ -62,7 +65,7 @@ class VideoDeliveryMatch(EventJob):
         # The batch can change outcomes up to one tolerance away, which depend on one more beyond.
         changed = batch.arrivals.widened(self._tolerance)
         nearby = self._sightings.read_batches([batch.id])
-        if earlier_ids := self.earlier_batches(changed.widened(self._tolerance), batch):
+        if earlier_ids := list(self.earlier_batches(changed.widened(self._tolerance), batch)):
             earlier = self._sightings.read_batches(earlier_ids)
             nearby = nearby.unionByName(batch.touching(earlier, nearby.select("key")))
         # The extra shuffle lets adaptive execution split the join for a payload with many copies.

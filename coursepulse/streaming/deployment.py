@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.metrics import METRICS
+from coursepulse.sources.archive import read_archive_text
 from coursepulse.sources.tables import read_topics
 from coursepulse.sources.topics import PausedTopicFolder
 from coursepulse.streaming.archiver import RawArchiver
-from coursepulse.streaming.job import EventJob, StreamJob, replay_settings
+from coursepulse.streaming.job import EventJob, StreamJob, replay_settings, takeover_settings
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
@@ -69,6 +70,19 @@ class Deployment:
         sums = (F.sum(name).alias(name) for name in ("row_count", "total", "rejected"))
         return _stack(self._tallies()).groupBy("job_name").agg(*sums)
 
+    def progress(self) -> DataFrame:
+        """Per job and partition: where it began, its exported position, and its share of the report.
+
+        For the event table and the archive, ``total`` counts rows and lines.
+        """
+        rows = _stack([*self._tallies(), *self._positions()]).where("partition_id IS NOT NULL")
+        return rows.groupBy("job_name", "partition_id").agg(
+            F.max("start_offset").alias("start_offset"),
+            F.max("next_offset").alias("next_offset"),
+            F.expr("sum(coalesce(rejected, 0)) AS rejected"),
+            F.expr("sum(coalesce(total, row_count, 0)) AS total"),
+        )
+
     def serving_rows(self) -> DataFrame:
         """All serving tables as one, in which a key that a ``metric`` does not have is null."""
         return _stack(
@@ -89,9 +103,17 @@ class Deployment:
             zero = "0L" if is_metric else "bigint(null)"
             value = job.metric.measure.column if is_metric else zero
             yield job.spark.sql(f"SELECT {name}, 0L AS row_count, {zero} AS total, 0L AS rejected")
-            yield job.result().selectExpr(name, "1L AS row_count", f"{value} AS total")
+            output = job.result()
+            if isinstance(job, RawArchiver):
+                output = read_archive_text(job.spark, job.archive.path)
+            yield output.selectExpr(name, "partition_id", "1L AS row_count", f"{value} AS total")
             if isinstance(job, EventJob):
-                yield job.rejected().selectExpr(name, "1L AS rejected")
+                yield job.rejected().selectExpr(name, "partition_id", "1L AS rejected")
+
+    def _positions(self) -> Iterator[DataFrame]:
+        for job in self.jobs:
+            yield job.commits.read()
+            yield job.first_commits().withColumnRenamed("next_offset", "start_offset")
 
 
 def stop_between_batches(query: StreamingQuery) -> None:
@@ -140,3 +162,17 @@ def stream_all_jobs(
         deployment = Deployment(jobs)
         deployment.run()
     return deployment.report()
+
+
+def stream_deployment_takeover(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Take over the seven jobs from their committed offsets, and work off the backlog.
+
+    Returns each job's progress per partition. A further takeover can begin from the positions in
+    the output folder's ``offset_commits``.
+    """
+    settings = takeover_settings(spark, data_dir, output_dir)
+    deployment = Deployment([job(spark, settings) for job in core_jobs().values()])
+    deployment.run()
+    return deployment.progress()

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.fields import is_video
-from coursepulse.functions.records import digest, event_identity
-from coursepulse.operators.decode import accepted_events
+from coursepulse.functions.records import digest, event_identity, record_identity
 from coursepulse.schema import (
     COURSE_TOPIC,
     EVENT_FIELDS,
@@ -20,29 +19,46 @@ from coursepulse.schema import (
     VIDEO_TOPIC,
 )
 from coursepulse.sinks.tables import AppendTable
-from coursepulse.streaming.job import Batch, EventJob, StateStoreJob, drain
+from coursepulse.streaming.job import Batch, EventJob, drain
 from coursepulse.streaming.settings import Settings
 
 
-class DistinctEventFeed(StateStoreJob):
+class DistinctEventFeed(EventJob):
     """Appends each event to ``distinct_events`` the first time that any record carries it.
 
-    Copies may come any time later, so the state store keeps a digest of every event. Spark would
-    send all copies of an event to one task, so each task first drops those that it holds itself.
+    Copies may come any time later, so the state store keeps a digest of every event, on disk. Spark
+    would send all copies of an event to one task, so each task first drops those that it holds.
     """
 
     name = "distinct_events"
-    schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
+    query_defaults = {
+        **EventJob.query_defaults,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+    def __init__(self, spark: SparkSession, settings: Settings):
+        super().__init__(spark, settings)
+        schema = f"{EVENT_SCHEMA}, partition_id bigint, record_offset bigint"
+        self.table = AppendTable(spark, self.warehouse.path(self.name), schema)
 
     def stream(self) -> DataFrame:
         def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in chunks:
                 yield chunk.take(pc.index_in(pc.unique(chunk["digest"]), chunk["digest"]))
 
-        events = accepted_events(self.records(self.topic), zone=self.settings.source_zone).select(
-            *EVENT_FIELDS, *RECORD_ID, digest(event_identity()).alias("digest")
-        )
-        return events.mapInArrow(thin_out, events.schema).dropDuplicates(["digest"])
+        # A refused record stands only for itself, so that each one reaches the quarantine.
+        identity = F.when(F.col("accepted"), event_identity()).otherwise(record_identity())
+        records = super().stream().withColumn("digest", digest(identity))
+        return records.mapInArrow(thin_out, records.schema).dropDuplicates(["digest"])
+
+    def apply(self, batch: Batch) -> None:
+        self.table.append(batch.events, batch.id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
 
 
 class TopicRouter(EventJob):

@@ -1,26 +1,27 @@
 """An append-only history of each course's activity, for charts and downstream consumers."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import MINUTE
-from coursepulse.operators.decode import accepted_events
-from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow
+from coursepulse.functions.clock import MICROS, MINUTE
+from coursepulse.operators.metrics import EVENT_COUNT
+from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow, presence_ranges, sum_ranges
 from coursepulse.schema import LEARNER
-from coursepulse.sources.topics import TopicFolder
-from coursepulse.streaming.job import StateStoreJob, replay_settings
+from coursepulse.sinks.tables import AppendTable
+from coursepulse.streaming.arrivals import Span
+from coursepulse.streaming.course_signals import CourseSeriesJob
+from coursepulse.streaming.job import Batch, drain
 from coursepulse.streaming.settings import Settings
 
+LEARNER_PANE = (*LEARNER, "pane")
+
 
-class ClosedWindowHistory(StateStoreJob):
-    """Appends each course's users and events per window, once, when the window has closed.
+class ClosedWindowHistory(CourseSeriesJob):
+    """Appends each course's users and events per window to ``history`` once the window has closed.
 
-    A window closes when a record arrives ``delay_seconds`` after its end. A written row is never
-    revised, so the topic must be read in arrival order, give or take that delay; Spark reports
-    later records as dropped by the watermark. State is one row per open window and learner, so a
-    large course is spread over all tasks.
+    A window closes with the batch in which a record arrives ``delay_seconds`` after its end. An
+    event that comes later still goes to the table ``late``, once for each closed window that it
+    missed. ``result`` is the history with those events counted in, whatever the batches were.
     """
 
     name = "closed_window_history"
@@ -36,18 +37,54 @@ class ClosedWindowHistory(StateStoreJob):
         super().__init__(spark, settings)
         self.window = window
         self.delay_seconds = delay_seconds
+        self.history = AppendTable(spark, self.warehouse.path(self.name), self.schema)
+        self.late = AppendTable(
+            spark,
+            self.warehouse.path("late_for_history"),
+            "window_end timestamp, course_id string, user_id bigint, partition_id bigint,"
+            " record_offset bigint, arrival_time timestamp",
+        )
+
+    def table_path(self) -> str:
+        return self.state_path("corrected")
+
+    def summarise(self, events: DataFrame, batch: Batch) -> DataFrame:
+        return EVENT_COUNT.summarise(events, LEARNER_PANE)
+
+    def compact(self, summaries: DataFrame) -> DataFrame:
+        return EVENT_COUNT.total(summaries, LEARNER_PANE)
 
-    def stream(self) -> DataFrame:
-        length, slide = f"{self.window.length} seconds", f"{self.window.slide} seconds"
-        return (
-            accepted_events(self.records(self.topic), zone=self.settings.source_zone)
-            .withWatermark("arrival_time", f"{self.delay_seconds} seconds")
-            .groupBy(F.window("arrival_time", length, slide), *LEARNER)
-            .agg(F.count("*").alias("events"))
-            .groupBy("window", "course_id")
-            .agg(F.count("*").alias("user_count"), F.sum("events").alias("event_count"))
-            .withColumn("window_end", F.col("window.end"))
+    def changed_windows(self, batch: Batch) -> range:
+        """The windows that the batch closes, and the closed ones from its earliest record on."""
+        first = self.window.pane_at(batch.arrivals.earliest)
+        return range(min(first, self._open_before(batch)), self._first_open(batch.all_arrivals))
+
+    def refresh(self, summaries: DataFrame, windows: range, batch: Batch) -> None:
+        ranges = ["course_id", "first_window", "last_window"]
+        users = presence_ranges(summaries, LEARNER, self.window)
+        both = users.selectExpr(*ranges, "1L AS users", "0L AS events").unionByName(
+            self.window.with_range(summaries).selectExpr(*ranges, "0L users", "event_count events")
         )
+        counts = sum_ranges(both, ["course_id"], user_count="users", event_count="events")
+        self.revise(windows[0] + 1, windows[-1] + 1, counts.select("*", self.window.end()), batch)
+
+        was_open = self._open_before(batch)
+        newly_closed = self.between(was_open + 1, windows[-1] + 1)
+        self.history.append(newly_closed(self.table.written_in(batch.id)), batch.id)
+        if windows[0] < was_open:
+            missed = F.expr(f"sequence(pane, least(pane + {self.window.panes}, {was_open}) - 1)")
+            late = self.window.with_pane(batch.events).where(F.col("pane") < was_open)
+            by_window = late.withColumn("window_no", F.explode(missed))
+            self.late.append(by_window.select("*", self.window.end()), batch.id)
+
+    def _first_open(self, arrivals: Span) -> int:
+        return self.window.pane_at(arrivals.latest - self.delay_seconds * MICROS)
+
+    def _open_before(self, batch: Batch) -> int:
+        """The first window that was open when the batch began."""
+        if batch.earlier_arrivals:
+            return self._first_open(batch.earlier_arrivals)
+        return self.window.pane_at(batch.arrivals.earliest)
 
 
 def stream_closed_window_history(
@@ -57,10 +94,7 @@ def stream_closed_window_history(
     window: SlidingWindow = LAST_MINUTE,
     delay_seconds: int = 2 * MINUTE,
 ) -> DataFrame:
-    """Append every course's users and events to a history as each sliding window closes.
-
-    The files of a capture may be in any order, so they are read as one batch and none comes late.
-    """
-    all_at_once = TopicFolder(data_dir, max_files_per_batch=2**31 - 1)
-    settings = replace(replay_settings(spark, data_dir, output_dir), source=all_at_once)
-    return ClosedWindowHistory(spark, settings, window, delay_seconds).run()
+    """Append every course's users and events to a history as each sliding window closes."""
+    return drain(
+        ClosedWindowHistory, spark, data_dir, output_dir, window=window, delay_seconds=delay_seconds
+    )

@@ -1,26 +1,21 @@
 """What all streaming jobs share: start positions, scheduling, validation and quarantine."""
 
+import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
-from coursepulse.operators.positions import EARLIEST, LATEST, Reader, start_positions
-from coursepulse.operators.reuse import (
-    COLUMN_BYTES,
-    ROW_BYTES,
-    broadcast_if_small,
-    cached,
-    fits_broadcast,
-    lookup_side,
-)
+from coursepulse.operators.positions import EARLIEST, POSITION_KEY, Reader
+from coursepulse.operators.reuse import COLUMN_BYTES, ROW_BYTES, cached, fits_broadcast, lookup_side
 from coursepulse.schema import (
+    COMMIT_LOG,
     COMMIT_SCHEMA,
     COURSE_TOPIC,
     EVENT_FIELDS,
@@ -28,9 +23,11 @@ from coursepulse.schema import (
     RECORD_ID,
 )
 from coursepulse.session import scheduler_pool, with_defaults
-from coursepulse.sinks.tables import AppendTable
-from coursepulse.sinks.warehouse import Warehouse, replacing_writer
-from coursepulse.sources.topics import TopicFolder
+from coursepulse.sinks.tables import AppendTable, MergeTable
+from coursepulse.sinks.warehouse import Warehouse
+from coursepulse.sources.commits import read_commit_log
+from coursepulse.sources.tables import table_path
+from coursepulse.sources.topics import Start, TopicFolder
 from coursepulse.storage import Folder
 from coursepulse.streaming.arrivals import ArrivalLog, Span
 from coursepulse.streaming.settings import Settings
@@ -38,6 +35,12 @@ from coursepulse.streaming.settings import Settings
 log = logging.getLogger(__name__)
 
 
+def _furthest(commits: DataFrame) -> DataFrame:
+    return commits.groupBy(*POSITION_KEY).agg(
+        F.max("next_offset").alias("next_offset"), F.max("commit_time").alias("commit_time")
+    )
+
+
 class InvalidRecordError(ValueError):
     """A strict job met a record that it cannot accept."""
 
@@ -96,60 +99,57 @@ class StreamJob(ABC):
 
     def records(self, topic: str) -> DataFrame:
         """A topic as a stream, from the position at which the settings let the job begin."""
-        source = self.settings.source
-        skip_backlog = self._start == LATEST
-        if not self.settings.commit_log and (source.can_skip_backlog or not skip_backlog):
-            return source.stream(self.spark, topic, skip_backlog)
-        starts = self.first_positions(topic).select("partition_id", "start_offset")
-        return (
-            source.stream(self.spark, topic)
-            .join(broadcast_if_small(starts), "partition_id", "left")
-            .where("start_offset IS NULL OR record_offset >= start_offset")
-            .drop("start_offset")
-        )
+        if self.settings.export_positions:
+            self.commits.seed(self.first_commits())
+        return self.settings.source.stream(self.spark, topic, self.first_position(topic))
 
-    def first_positions(self, topic: str) -> DataFrame:
-        """Each partition's ``start_offset``, worked out on the first run and saved for restarts."""
+    def first_position(self, topic: str) -> Start:
+        """Where the job began to read a topic; worked out on the first run and saved."""
         saved = Folder(self.spark, self.state_path("first_positions"))
-        if not saved.has_table(topic):
-            commits = self.settings.commit_log
-            positions = start_positions(
-                self.settings.source.snapshot(self.spark, topic).withColumn("topic", F.lit(topic)),
-                [Reader(self.name, topic, self._start)],
-                self.spark.read.schema(COMMIT_SCHEMA).parquet(commits) if commits else None,
-            )
-            replacing_writer(positions).parquet(saved.child(topic))
-        reader = self.spark.read.schema("partition_id bigint, start_offset bigint")
-        return reader.parquet(saved.child(topic))
-
-    @property
-    def _start(self) -> str:
-        return self.settings.start or self.default_start
-
-
-class StateStoreJob(StreamJob):
-    """Appends the output of Spark's own stateful operators to the table with the job's name.
-
-    Their state is kept on disk and checkpointed as a log of changes.
-    """
-
-    schema: str
-    query_defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
-    def __init__(self, spark: SparkSession, settings: Settings):
-        super().__init__(spark, settings)
-        self.table = AppendTable(spark, self.warehouse.path(self.name), self.schema)
+        if not (saved.has(topic) and (note := saved.read_text(topic))):
+            reader = Reader(self.name, topic, self.settings.start or self.default_start)
+            path = self.settings.commit_log
+            commits = read_commit_log(self.spark, path) if path else None
+            note = json.dumps(self.settings.source.first_position(self.spark, reader, commits))
+            saved.write_text(topic, note)
+        return json.loads(note, object_hook=lambda found: {int(p): at for p, at in found.items()})
+
+    def first_commits(self) -> DataFrame:
+        """The offsets of the job's first position as commits; none if it began at an end."""
+        start = self.first_position(self.topic)
+        offsets = json.dumps([] if isinstance(start, str) else list(start.items()))
+        pairs = self.spark.range(1).select(
+            F.explode(F.from_json(F.lit(offsets), "array<array<bigint>>")).alias("pair")
+        )
+        positions = pairs.selectExpr("pair[0] AS partition_id", "pair[1] AS next_offset")
+        known = positions.where("next_offset >= 0").withColumn("topic", F.lit(self.topic))
+        return self._as_commits(known)
 
-    def process(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.append(rows, batch_id)
+    @cached_property
+    def commits(self) -> MergeTable:
+        """How far the job has read each partition, if the settings let it export that."""
+        path = self.warehouse.path(f"{COMMIT_LOG}/{self.name}")
+        return MergeTable(self.spark, path, COMMIT_SCHEMA, _furthest)
+
+    def topic_of_row(self) -> Column:
+        """The topic from which a row of the job's stream came."""
+        return F.lit(self.topic)
+
+    def export_positions(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit all partitions after a batch was written. A position never moves back."""
+        if self.settings.export_positions:
+            reached = rows.where("record_offset IS NOT NULL").select(
+                self.topic_of_row().alias("topic"),
+                "partition_id",
+                F.expr("record_offset + 1 AS next_offset"),
+            )
+            earlier = self.commits.changes(since=batch_id - 1, before=batch_id)
+            positions = reached.unionByName(earlier.select(*reached.columns))
+            self.commits.write(self._as_commits(positions), batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def _as_commits(self, positions: DataFrame) -> DataFrame:
+        labels = {"job_name": F.lit(self.name), "commit_time": F.now()}
+        return _furthest(positions.withColumns(labels))
 
 
 @dataclass(frozen=True)
@@ -225,6 +225,7 @@ class EventJob(StreamJob):
             if arrivals:
                 earlier = self._arrival_log.before(batch_id)
                 self.apply(Batch(batch_id, rows, accepted, arrivals, earlier))
+            self.export_positions(rows, batch_id)
         self._arrival_log.note(batch_id, arrivals)
         log.info("%s, batch %d: %d accepted, %d rejected", self.name, batch_id, accepted, rejected)
 
@@ -232,8 +233,8 @@ class EventJob(StreamJob):
         """The records that the job has quarantined, each once."""
         return self._quarantine.read().distinct()
 
-    def earlier_batches(self, span: Span, batch: Batch) -> list[int]:
-        """The batches before ``batch`` that can hold a record that arrived during ``span``."""
+    def earlier_batches(self, span: Span, batch: Batch) -> Iterator[int]:
+        """The batches before ``batch`` that can hold an arrival during ``span``, oldest first."""
         return self._arrival_log.batches_overlapping(span, before=batch.id)
 
     def without_redeliveries(
@@ -273,6 +274,16 @@ def replay_settings(spark: SparkSession, data_dir: str, output_dir: str | None)
     return Settings(TopicFolder(data_dir), Warehouse(spark, output_dir).root, start=EARLIEST)
 
 
+def takeover_settings(spark: SparkSession, data_dir: str, output_dir: str | None) -> Settings:
+    """Settings that read captured topics from their committed offsets and export the new ones."""
+    return Settings(
+        TopicFolder(data_dir),
+        Warehouse(spark, output_dir).root,
+        commit_log=table_path(data_dir, "offset_commits"),
+        export_positions=True,
+    )
+
+
 def drain(
     job: Callable[..., StreamJob],
     spark: SparkSession,

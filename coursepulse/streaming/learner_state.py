@@ -1,39 +1,33 @@
 """Live state per learner: latest events, running play time and visits.
 
 An event takes its place in these tables however late it arrives. A batch rewrites only the rows of
-the learners that it touches.
+the learners that it touches. State is stored in the order of event hour and user, and a batch reads
+only the pages near its own hours and users.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import DAY, MINUTE, period_number
+from coursepulse.functions.clock import HOUR, MICROS, MINUTE, floor_div, period_number
+from coursepulse.functions.pruning import covering_ranges, overlapping
 from coursepulse.operators import playback, visits
 from coursepulse.operators.reuse import cached
 from coursepulse.schema import LEARNER, RECORD_ID, REQUIRED_FIELDS, USER_TOPIC, VIDEO_TOPIC
-from coursepulse.sinks.tables import KeyedTable, MergeTable
+from coursepulse.sinks.tables import KeyedTable, MergeTable, Transform
 from coursepulse.sources.tables import read_stored_events
 from coursepulse.streaming.job import Batch, EventJob, drain
 from coursepulse.streaming.settings import Settings
 
-MAX_LISTED_DAYS = 32
 
+def _near_users(rows: DataFrame) -> Column:
+    """A filter for state that keeps at least the users of ``rows``."""
+    return overlapping("user_id", "user_id", covering_ranges(rows, F.col("user_id")))
 
-def _near_event_days(batch: Batch, first: str, last: str, per_day: int, margin: int) -> Column:
-    """A filter for state from ``first`` to ``last`` that is near a day of the batch's events.
 
-    It reaches the Parquet scan, which can then skip the state of all other days. A batch with very
-    many days gets a filter that keeps everything.
-    """
-    event_days = batch.events.select(period_number("event_time", DAY)).distinct()
-    days = [day for (day,) in event_days.take(MAX_LISTED_DAYS + 1)]
-    if len(days) > MAX_LISTED_DAYS:
-        return F.lit(True)
-    near = (
-        f"({last} >= {day * per_day - margin} AND {first} <= {(day + 1) * per_day + margin})"
-        for day in days
-    )
-    return F.expr(" OR ".join(near) or "false")
+def _hour_spans(rows: DataFrame, hour: Column, batch: Batch) -> list[tuple[int, int]]:
+    """Spans of seconds that cover each row's ``hour``, most closely around the batch's arrival."""
+    hours = covering_ranges(rows, hour, origin=batch.arrivals.latest // (HOUR * MICROS))
+    return [(first * HOUR, (last + 1) * HOUR) for first, last in hours]
 
 
 class LearnerStateMerge(EventJob):
@@ -91,8 +85,9 @@ class LearnerStateMerge(EventJob):
 class ViewerPlayTotals(EventJob):
     """Keeps each viewer's total play time and playing state across batches.
 
-    Ticks are kept so that a late event can split an old gap. A batch recomputes only the blocks of
-    event time that it touches, and then chains each touched viewer's one stretch per block.
+    Punctual events just extend their viewer's total. Ticks are kept so that a late event can split
+    an old gap: a batch recomputes the blocks of event time that it touches, and for a viewer with a
+    late event it chains that viewer's one stretch per block.
     """
 
     name = "viewer_play_totals"
@@ -109,37 +104,60 @@ class ViewerPlayTotals(EventJob):
             f"{viewer}, event_second bigint, partition_id bigint, record_offset bigint,"
             " playing boolean",
             lambda ticks: playback.last_per_second(ticks, LEARNER, RECORD_ID),
-            sort_by="event_second",
+            sort_by=[floor_div("event_second", HOUR), "user_id"],
         )
         self._stretches = KeyedTable(
             spark,
             self.state_path("stretches"),
             f"{viewer}, block bigint, first_second bigint, {state}",
             [*LEARNER, "block"],
+            sort_by=["user_id"],
         )
-        self.table = KeyedTable(
-            spark, self.warehouse.path(self.name), f"{viewer}, {state}", LEARNER
-        )
+        path = self.warehouse.path(self.name)
+        self.table = KeyedTable(spark, path, f"{viewer}, {state}", LEARNER, sort_by=["user_id"])
 
     def apply(self, batch: Batch) -> None:
         self._ticks.write(playback.to_ticks(batch.events, LEARNER, RECORD_ID), batch.id)
-        touched = playback.with_block(self._ticks.changes(since=batch.id)).select(*LEARNER, "block")
+        new_ticks = playback.with_block(self._ticks.changes(since=batch.id))
+        if batch.earlier_arrivals is None:
+            self._stretches.upsert(playback.block_stretches(new_ticks, LEARNER), batch.id)
+            self.table.upsert(playback.chain(self._stretches.read(), LEARNER), batch.id)
+        else:
+            near_users = _near_users(new_ticks)
+            self._redo_blocks(new_ticks, near_users, batch)
+            self._extend_totals(new_ticks, near_users, batch)
 
-        def in_touched_blocks(ticks: DataFrame) -> DataFrame:
-            near = _near_event_days(batch, "event_second", "event_second", DAY, margin=DAY // 24)
-            return batch.touching(playback.with_block(ticks.where(near)), touched)
+    def result(self) -> DataFrame:
+        return self.table.read()
 
-        def of_touched_viewers(stretches: DataFrame) -> DataFrame:
-            return batch.touching(stretches, touched.drop("block"))
+    def _redo_blocks(self, new_ticks: DataFrame, near_users: Column, batch: Batch) -> None:
+        hours = _hour_spans(new_ticks, F.col("block"), batch)
 
-        has_past = batch.earlier_arrivals is not None
-        ticks = self._ticks.read(select=in_touched_blocks if has_past else None)
+        def in_touched_blocks(ticks: DataFrame) -> DataFrame:
+            near = ticks.where(near_users & overlapping("event_second", "event_second", hours))
+            return batch.touching(playback.with_block(near), new_ticks.select(*LEARNER, "block"))
+
+        ticks = self._ticks.read(select=in_touched_blocks)
         self._stretches.upsert(playback.block_stretches(ticks, LEARNER), batch.id)
-        stretches = self._stretches.read(select=of_touched_viewers if has_past else None)
-        self.table.upsert(playback.chain(stretches, LEARNER), batch.id)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def _extend_totals(self, new_ticks: DataFrame, near_users: Column, batch: Batch) -> None:
+        def of_viewers(rows: DataFrame, near: Column) -> Transform:
+            return lambda state: batch.touching(state.where(near), rows.select(*LEARNER))
+
+        old = self.table.read(before=batch.id, select=of_viewers(new_ticks, near_users))
+        pieces = playback.play_totals(new_ticks, LEARNER).unionByName(
+            old.selectExpr("*", "last_second AS first_second", "last_second AS old_end"),
+            allowMissingColumns=True,
+        )
+        viewer = f"OVER (PARTITION BY {', '.join(LEARNER)})"
+        is_late = f"min(if(old_end IS NULL, first_second, null)) {viewer} <= max(old_end) {viewer}"
+        with cached(pieces.selectExpr("*", f"coalesce({is_late}, false) AS is_late")) as marked:
+            late = marked.where("is_late").select(*LEARNER)
+            stretches = self._stretches.read(select=of_viewers(late, _near_users(late)))
+            timelines = marked.where("NOT is_late").unionByName(
+                stretches.join(late, list(LEARNER), "left_semi"), allowMissingColumns=True
+            )
+            self.table.upsert(playback.chain(timelines, LEARNER), batch.id)
 
 
 class UserVisits(EventJob):
@@ -161,7 +179,7 @@ class UserVisits(EventJob):
             self.state_path("parts"),
             visits.PART_SCHEMA,
             [*LEARNER, "first_ms"],
-            sort_by="last_ms",
+            sort_by=[floor_div("last_ms", HOUR * 1000), "user_id"],
         )
         self.table = KeyedTable(
             spark,
@@ -173,7 +191,9 @@ class UserVisits(EventJob):
 
     def apply(self, batch: Batch) -> None:
         def within_reach(parts: DataFrame) -> DataFrame:
-            near = _near_event_days(batch, "first_ms", "last_ms", DAY * 1000, margin=self._gap_ms)
+            hours = _hour_spans(batch.events, period_number("event_time", HOUR), batch)
+            reach = [(begin * 1000 - self._gap_ms, end * 1000 + self._gap_ms) for begin, end in hours]
+            near = _near_users(batch.events) & overlapping("first_ms", "last_ms", reach)
             return batch.touching(parts.where(near), batch.events.select("user_id"))
 
         with cached(self._parts.read(before=batch.id, select=within_reach)) as old:

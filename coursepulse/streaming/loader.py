@@ -1,21 +1,13 @@
 """Loading the course topic into the typed event table."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.functions.records import record_identity, stable_uuid
-from coursepulse.schema import (
-    COMMIT_SCHEMA,
-    EVENT_FIELDS,
-    EVENT_TABLE,
-    RECORD_ID,
-    STORED_EVENT_SCHEMA,
-)
-from coursepulse.sinks.tables import AppendTable, MergeTable
-from coursepulse.sources.tables import read_stored_events, table_path
-from coursepulse.streaming.job import Batch, EventJob, drain, replay_settings
+from coursepulse.schema import EVENT_FIELDS, EVENT_TABLE, RECORD_ID, STORED_EVENT_SCHEMA
+from coursepulse.sinks.tables import AppendTable
+from coursepulse.sources.tables import read_stored_events
+from coursepulse.streaming.job import Batch, EventJob, drain, takeover_settings
 from coursepulse.streaming.settings import Settings
 
 
@@ -45,40 +37,6 @@ class EventLoader(EventJob):
         return self.table.read()
 
 
-class ResumingLoader(EventLoader):
-    """A loader that continues an existing event table and keeps a commit log of its own.
-
-    The table ``offset_commits`` tells how far it has read, so the next consumer can take over too.
-    """
-
-    def __init__(self, spark: SparkSession, settings: Settings, existing_events: DataFrame):
-        super().__init__(spark, settings)
-        self._existing_events = existing_events
-        path = self.warehouse.path("offset_commits")
-        self.commits = MergeTable(spark, path, COMMIT_SCHEMA, self._furthest)
-
-    def stream(self) -> DataFrame:
-        self.table.seed(self._existing_events)
-        first = self.first_positions(self.topic).withColumnRenamed("start_offset", "next_offset")
-        self.commits.seed(self._as_commits(first))
-        return super().stream()
-
-    def apply(self, batch: Batch) -> None:
-        super().apply(batch)
-        read = batch.records.selectExpr("partition_id", "record_offset + 1 AS next_offset")
-        self.commits.write(self._as_commits(read), batch.id)
-
-    def _as_commits(self, positions: DataFrame) -> DataFrame:
-        labels = {"job_name": F.lit(self.name), "topic": F.lit(self.topic), "commit_time": F.now()}
-        return self._furthest(positions.withColumns(labels))
-
-    @staticmethod
-    def _furthest(commits: DataFrame) -> DataFrame:
-        return commits.groupBy("job_name", "topic", "partition_id").agg(
-            F.max("next_offset").alias("next_offset"), F.max("commit_time").alias("commit_time")
-        )
-
-
 def stream_event_table_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -93,11 +51,9 @@ def stream_event_load_resume(
 
     Returns each course's old and new rows, users and latest event in the resulting table.
     """
-    settings = replace(
-        replay_settings(spark, data_dir, output_dir),
-        commit_log=table_path(data_dir, "offset_commits"),
-    )
-    events = ResumingLoader(spark, settings, read_stored_events(spark, data_dir)).run()
+    loader = EventLoader(spark, takeover_settings(spark, data_dir, output_dir))
+    loader.table.seed(read_stored_events(spark, data_dir))
+    events = loader.run()
     return events.groupBy("course_id").agg(
         F.expr("count_if(record_offset IS NULL) AS old_rows"),
         F.count("record_offset").alias("new_rows"),

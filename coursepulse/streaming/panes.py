@@ -50,15 +50,15 @@ class PaneJob(EventJob):
     def apply(self, batch: Batch) -> None:
         summaries = self.summarise(self.window.with_pane(batch.events), batch)
         if self._panes is None:
-            self._panes = MergeTable(
-                self.spark, self.state_path("panes"), summaries.schema, self.compact, sort_by="pane"
-            )
+            path = self.state_path("panes")
+            self._panes = MergeTable(self.spark, path, summaries.schema, self.compact, ["pane"])
         if batch.event_count:
             self._panes.write(summaries, batch.id)
 
-        windows = self.changed_windows(batch)
+        if not (windows := self.changed_windows(batch)):
+            return
         panes = range(windows.start - self.window.panes, windows.stop)
         slide = self.window.slide * MICROS
         holders = self.earlier_batches(Span(panes.start * slide, panes.stop * slide), batch)
-        needed = self._panes.changes(since=min(holders, default=batch.id))
+        needed = self._panes.changes(since=next(holders, batch.id))
         self.refresh(needed.where(f"pane BETWEEN {panes[0]} AND {panes[-1]}"), windows, batch)

@@ -19,6 +19,7 @@ class Settings:
             metrics skip the backlog and all other jobs read it.
         commit_log: Path of a table of committed offsets. Where it has a usable commit for a job,
             the first run begins there instead, which takes over from another consumer.
+        export_positions: Keep such a table, ``offset_commits`` in the output folder, for the jobs.
         live: Keep running and refresh on the job's schedule, instead of stopping once caught up.
         refresh_seconds: Overrides each job's own schedule.
         strict: Fail the batch on a record that is not valid, instead of quarantining the record.
@@ -33,6 +34,7 @@ class Settings:
     output_dir: str
     start: str | None = None
     commit_log: str | None = None
+    export_positions: bool = False
     live: bool = False
     refresh_seconds: int | None = None
     strict: bool = False

@@ -5,5 +5,5 @@ WITH windowed AS (
 SELECT epoch_ms(end_ms) AS window_end, course_id,
        count(DISTINCT user_id) AS user_count, count(*) AS event_count
 FROM windowed
-WHERE end_ms <= (SELECT epoch_us(max(arrival_time)) // 1000 - 120000 FROM course_accepted)
+WHERE end_ms <= (SELECT epoch_us(max(arrival_time)) // 1000 - 120000 FROM course_topic)
 GROUP BY end_ms, course_id

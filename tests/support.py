@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.schema import TABLE_SCHEMAS
 
 START = datetime(2024, 1, 1)
+EPOCH = int(START.replace(tzinfo=UTC).timestamp())
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
 
@@ -53,7 +55,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(_arrow_table(schema, rows))
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
+def add_file(data_dir: Path, table: str, rows: Iterable[Sequence], age_days: int = 0) -> None:
     """Add a Parquet file with ``rows`` to a table of a data folder.
 
     It appears all at once, and streams read it after the files that were added before it.
@@ -63,10 +65,41 @@ def add_file(data_dir: Path, table: str, rows: Iterable[Sequence]) -> None:
     number = len(list(folder.iterdir()))
     draft = folder / ".draft"
     pq.write_table(_arrow_table(table, rows), draft)
-    os.utime(draft, (number, number))
+    modified = EPOCH + number - age_days * 86_400
+    os.utime(draft, (modified, modified))
     draft.rename(folder / f"part-{number:05d}.parquet")
 
 
+def add_tables(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+    """Add a file to every table of a data folder; those that are not named get an empty one."""
+    for table in TABLE_SCHEMAS:
+        add_file(data_dir, table, tables.get(table, []))
+    return str(data_dir)
+
+
+class TaskLoad(NamedTuple):
+    """The rows that a task read from files or caches, and from a shuffle."""
+
+    scanned: int
+    shuffled: int
+
+
+@contextmanager
+def task_loads(spark: SparkSession, event_log_dir: Path) -> Iterator[list[TaskLoad]]:
+    """A list that, once the block has ended, holds the load of each task that ran in it."""
+    (log,) = event_log_dir.glob("local-*")
+    listeners, loads = spark.sparkContext._jsc.sc().listenerBus(), []
+    listeners.waitUntilEmpty()
+    with log.open("rb") as lines:
+        lines.seek(log.stat().st_size)
+        yield loads
+        listeners.waitUntilEmpty()
+        tasks = [json.loads(line) for line in lines if b'"SparkListenerTaskEnd"' in line]
+    for metrics in filter(None, (task.get("Task Metrics") for task in tasks)):
+        scanned = metrics["Input Metrics"]["Records Read"]
+        loads.append(TaskLoad(scanned, metrics["Shuffle Read Metrics"]["Total Records Read"]))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change some of the session's settings for the length of a block."""
@@ -77,7 +110,10 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:

@@ -8,6 +8,7 @@ import pytest
 from coursepulse import cli
 from coursepulse.catalog import folder_jobs, live_jobs
 from coursepulse.plans.archive import archive_backfill_events, archive_restore
+from coursepulse.plans.consumers import resume_positions
 from coursepulse.schema import COURSE_TOPIC
 from coursepulse.sinks.cassandra import CassandraKeyspace
 from coursepulse.sources.tables import read_table
@@ -35,6 +36,7 @@ def test_arguments_win_over_the_environment_and_that_over_the_defaults(monkeypat
     assert settings_from() == Settings(
         KafkaTopics("broker:9092"),
         "from-environment",
+        export_positions=True,
         live=True,
         refresh_seconds=5,
         strict=True,
@@ -47,7 +49,8 @@ def test_arguments_win_over_the_environment_and_that_over_the_defaults(monkeypat
 def test_stream_starts_only_the_named_job_and_show_prints_its_table(odd_dir, tmp_path, capsys):
     folders = ["--data-dir", odd_dir, "--output-dir", str(tmp_path)]
     cli.main(["stream", "active_users", "--once", "--start", "earliest", *folders])
-    assert {path.name for path in tmp_path.iterdir()} == {"active_users", "quarantine", "state"}
+    written = {path.name for path in tmp_path.iterdir()}
+    assert written == {"active_users", "offset_commits", "quarantine", "state"}
     cli.main(["show", "active_users", *folders])
     assert f"|1  |{2**32}" in capsys.readouterr().out
     cli.main(["show", *folders])
@@ -78,6 +81,8 @@ def test_batch_jobs_run_on_a_capture_of_the_live_outputs(spark, odd_dir, tmp_pat
     assert_same_rows(records, read_table(spark, odd_dir, COURSE_TOPIC))
     assert archive_restore(spark, captured).where("intact").count() == records.count()
     assert rows_of(archive_backfill_events(spark, captured)) == []
+    started = resume_positions(spark, captured).where("job_name IN ('event_table', 'raw_archive')")
+    assert set(rows_of(started, "origin", "pending_records")) == {("committed", 0)}
 
 
 def test_run_passes_parameters_and_writes_the_result(spark, odd_dir, tmp_path):

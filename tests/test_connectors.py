@@ -2,7 +2,8 @@
 
 import json
 import uuid
-from datetime import UTC
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from coursepulse import cli
 from coursepulse.operators.metrics import ACTIVE_USERS
 from coursepulse.schema import EVENT_FIELDS, EVENT_TABLE
 from coursepulse.sinks.cassandra import CassandraKeyspace
@@ -26,18 +28,25 @@ from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
 from tests.support import at, payload, rows_of
 
+MESSAGE = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, timestampType int"
+)
+BY_PRODUCER, BY_BROKER = 0, 1
+
 
 @pytest.fixture(scope="module")
-def deployment(spark, tmp_path_factory):
-    """A metric and the loader, run between the stand-ins; these are nested so Spark ships them."""
-    folder = tmp_path_factory.mktemp("connectors")
+def brokers(spark):
+    """A Kafka source on a stand-in. The stand-ins are nested so that Spark ships them."""
     value, sent_at = payload("é").encode(), at(5).replace(tzinfo=UTC)
 
     class Brokers(DataSource, SimpleDataSourceStreamReader):
-        """Sends one event, and one record without a value whose key echoes the options."""
+        """Sends one event, and one record without a value whose key echoes the options.
+
+        With the option ``producer``, that has stamped them: the first now, the second a day ahead.
+        """
 
         def schema(self):
-            return "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+            return MESSAGE
 
         def simpleStreamReader(self, schema):
             return self
@@ -46,10 +55,26 @@ def deployment(spark, tmp_path_factory):
             return {"sent": False}
 
         def read(self, start):
-            echo = json.dumps(dict(self.options)).encode()
-            records = [(None, value, 3, 0, sent_at), (echo, None, 3, 1, sent_at)]
+            echo, stamps = json.dumps(dict(self.options)).encode(), [(sent_at, BY_BROKER)] * 2
+            if "producer" in self.options:
+                stamps = [(datetime.now(UTC) + timedelta(days), BY_PRODUCER) for days in (0, 1)]
+            records = [(None, value, 3, 0, *stamps[0]), (echo, None, 3, 1, *stamps[1])]
             return iter([] if start["sent"] else records), {"sent": True}
 
+    spark.dataSource.register(Brokers)
+    options = {"failOnDataLoss": "false"}
+    return KafkaTopics("broker:9092", 500, options=options, data_source="Brokers")
+
+
+def options_of(job):
+    return json.loads(rows_of(job.rejected(), "record_key")[0][0])
+
+
+@pytest.fixture(scope="module")
+def deployment(spark, brokers, tmp_path_factory):
+    """A metric and the loader, run between the stand-ins."""
+    folder, sent_at = tmp_path_factory.mktemp("connectors"), at(5).replace(tzinfo=UTC)
+
     class Keyspace(DataSource, DataSourceReader, DataSourceWriter):
         """Holds one old event, and writes rows as JSON below the folder given as the host."""
 
@@ -77,10 +102,9 @@ def deployment(spark, tmp_path_factory):
                 (table / uuid.uuid4().hex).write_text(json.dumps(row.asDict(), default=str))
             return WriterCommitMessage()
 
-    spark.dataSource.register(Brokers)
     spark.dataSource.register(Keyspace)
     settings = Settings(
-        KafkaTopics("broker:9092", 500, options={"failOnDataLoss": "false"}, data_source="Brokers"),
+        brokers,
         str(folder / "output"),
         cassandra=CassandraKeyspace(str(folder), "metrics", data_source="Keyspace"),
     )
@@ -91,7 +115,7 @@ def deployment(spark, tmp_path_factory):
 
 def test_each_job_subscribes_to_its_topic_at_its_own_start(deployment):
     _, jobs = deployment
-    metric, loader = (json.loads(rows_of(job.rejected(), "record_key")[0][0]) for job in jobs)
+    metric, loader = map(options_of, jobs)
     assert (metric["subscribe"], metric["startingoffsets"]) == ("events_by_user_id", "latest")
     assert loader == metric | {
         "kafka.bootstrap.servers": "broker:9092",
@@ -102,6 +126,30 @@ def test_each_job_subscribes_to_its_topic_at_its_own_start(deployment):
     }
 
 
+def test_a_producers_clock_does_not_move_the_windows(spark, brokers, tmp_path):
+    settings = Settings(replace(brokers, options={"producer": "true"}), str(tmp_path))
+    served = MetricJob(spark, settings, ACTIVE_USERS).run()
+    (row,) = served.selectExpr("window_end - now() AS ahead", "user_count").collect()
+    assert timedelta(minutes=-10) < row.ahead <= timedelta(seconds=10) and row.user_count == 1
+
+
+def test_a_consumer_groups_offsets_go_to_the_connector(spark, brokers, tmp_path, monkeypatch):
+    export, log = tmp_path / "group.csv", str(tmp_path / "log")
+    topic = "events_by_user_id_course_id"
+    export.write_text(f"\n{topic},3,0\n{topic},0,5000000000\n{topic},2,7\nanother_topic,9,1\n")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["import-offsets", "event_table", str(export), "--commit-log", log])
+    settings = Settings(brokers, str(tmp_path / "output"), commit_log=log, export_positions=True)
+    loader = EventLoader(spark, settings)
+    loader.run()
+    assert json.loads(options_of(loader)["startingoffsets"]) == {
+        topic: {"0": 5_000_000_000, "1": -2, "2": 7, "3": 0}
+    }
+    saved = rows_of(loader.commits.read(), "partition_id", "next_offset")
+    assert saved == [(0, 5_000_000_000), (2, 7), (3, 2)]
+    assert MetricJob(spark, settings, ACTIVE_USERS).first_position("user_topic") == "latest"
+
+
 def test_rows_are_published_under_the_keyspaces_column_names(deployment):
     keyspace, _ = deployment
     (served,), (event,) = (

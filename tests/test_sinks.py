@@ -1,6 +1,7 @@
 """Tables that are written batch by batch, and jobs that are run again on their own output."""
 
 import random
+import shutil
 from datetime import date
 
 import pytest
@@ -14,7 +15,7 @@ from coursepulse.plans.event_table import (
 from coursepulse.plans.ingest import strict_batch_load
 from coursepulse.schema import COURSE_TOPIC, EVENT_TABLE, USER_TOPIC
 from coursepulse.sinks import tables
-from coursepulse.sinks.tables import AppendTable, KeyedTable
+from coursepulse.sinks.tables import AppendTable, KeyedTable, superseded_folders
 from coursepulse.sources.tables import read_stored_events
 from tests.support import add_file, assert_same_rows, at, frame, payload, record, rows_of
 
@@ -44,6 +45,31 @@ def test_upserts_survive_retries_restarts_and_compaction(spark, tmp_path, monkey
     assert len(list(tmp_path.iterdir())) < 16
 
 
+def test_after_many_restarts_all_but_a_few_folders_are_listed_as_leftovers(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    folder = tmp_path / "state" / "job" / "table"
+    for batch_id in range(12):
+        table = KeyedTable(spark, str(folder), SCHEMA, ["key"])
+        table.upsert(frame(spark, SCHEMA, [(str(batch_id % 10), batch_id)]), batch_id)
+    before = rows_of(table.read())
+    for path in list(superseded_folders(spark, str(tmp_path))):
+        shutil.rmtree(path)
+    assert rows_of(table.read()) == before and len(before) == 10
+    assert len(list(folder.iterdir())) <= 5
+
+
+def test_appended_batches_are_grouped(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_GROUP", 2)
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    table.seed(frame(spark, SCHEMA, [("seed", -1)]))
+    for number in range(3):
+        table.append(frame(spark, SCHEMA, [("row", number)]), table.next_batch_id())
+    written = rows_of(spark.read.parquet(str(tmp_path)), "value", "batch_id", "batch_group")
+    assert written == [(-1, -1, -1), (0, 0, 0), (1, 1, 0), (2, 2, 1)]
+
+
 def test_revising_writes_only_what_differs(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.upsert(frame(spark, SCHEMA, [("same", 1), ("changed", 1), ("gone", 1)]), 0)

@@ -9,6 +9,7 @@ from coursepulse.operators.reuse import checkpoint
 from coursepulse.session import with_defaults
 from coursepulse.sinks.warehouse import Warehouse
 from coursepulse.storage import shared_folder
+from coursepulse.streaming.arrivals import ArrivalLog, Span
 
 
 def test_checkpoints_and_unnamed_outputs_go_to_the_shared_folder(spark):
@@ -34,3 +35,18 @@ def test_defaults_give_way_to_the_session_and_are_taken_back(spark):
     with with_defaults(spark, {chosen: "Europe/Paris", unset: "false"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("Asia/Kathmandu", "false")
     assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("Asia/Kathmandu", "true")
+
+
+def test_arrival_notes_stay_small_through_retries_and_restarts():
+    notes = {}
+    folder = Mock(read_text=notes.__getitem__, write_text=notes.__setitem__)
+    for batch_id in range(3000):
+        arrivals = Span(10 * batch_id, 10 * batch_id + 9) if batch_id % 7 else None
+        for _ in range(2):
+            ArrivalLog(folder).note(batch_id, arrivals)
+    log = ArrivalLog(folder)
+    assert len(notes) == 2 and max(map(len, notes.values())) < 2500
+    assert log.before(3000) == (10, 29_999) and log.before(2999) == (10, 29_989)
+    for batch_id in (1, 1500, 2900, 2999):
+        found = list(log.batches_overlapping(Span(10 * batch_id, 10 * batch_id), before=3000))
+        assert batch_id in found and len(found) <= 1 + (3000 - batch_id) / 4

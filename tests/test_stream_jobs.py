@@ -7,10 +7,11 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from coursepulse.catalog import live_jobs
 from coursepulse.operators.metrics import ACTIVE_USERS, EVENT_TYPES_COUNT
 from coursepulse.operators.positions import EARLIEST
 from coursepulse.operators.windows import SlidingWindow
-from coursepulse.schema import COURSE_TOPIC, USER_TOPIC
+from coursepulse.schema import COURSE_TOPIC, TOPICS, USER_TOPIC
 from coursepulse.sinks import tables
 from coursepulse.sources.topics import PausedTopicFolder, TopicFolder
 from coursepulse.streaming.archiver import RawArchiver
@@ -18,7 +19,7 @@ from coursepulse.streaming.course_signals import EventTimeCounts, SpikeAlerts
 from coursepulse.streaming.deployment import Deployment, core_jobs, wait_until
 from coursepulse.streaming.history import ClosedWindowHistory
 from coursepulse.streaming.learner_state import UserVisits
-from coursepulse.streaming.loader import EventLoader, ResumingLoader
+from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
 from coursepulse.streaming.wall_clock import WallClockArchiver, WallClockMetricJob
@@ -70,15 +71,33 @@ def test_a_strict_job_fails_the_batch_and_a_lenient_one_takes_it_over(spark, tmp
     assert rows_of(lenient.rejected()) == [(0, 2, "not_string", "user_id", "k", payload(user=7))]
 
 
+def test_every_job_that_decodes_honours_strictness(spark, tmp_path, settings):
+    for topic in TOPICS:
+        add_file(tmp_path, topic, [record(0, 1, payload()), record(1, 2, payload(user=7))])
+    factories = [job for job in live_jobs().values() if job is not RawArchiver]
+    for query in [job(spark, replace(settings, strict=True)).start() for job in factories]:
+        with pytest.raises(StreamingQueryException, match="'reason': 'not_string'"):
+            query.awaitTermination()
+
+
+def test_a_file_restored_with_its_old_date_is_loaded_and_archived(spark, tmp_path, settings):
+    for offset, age_days in enumerate([0, 30, 15_000]):
+        add_file(tmp_path, COURSE_TOPIC, [record(offset, 0, payload())], age_days)
+        for job in (EventLoader, RawArchiver):
+            assert job(spark, settings).run().count() == offset + 1
+
+
 def test_loader_takes_over_from_committed_offsets_and_saves_its_own(spark, tmp_path, settings):
     add_file(tmp_path, COURSE_TOPIC, [record(i, i, payload(), p) for i in (5, 6) for p in range(3)])
     commits = [("event_table", COURSE_TOPIC, *position, at(0)) for position in [(0, 6), (1, 8)]]
     add_file(tmp_path, "offset_commits", commits)
-    settings = replace(settings, commit_log=str(tmp_path / "offset_commits.parquet"))
+    log = str(tmp_path / "offset_commits.parquet")
+    settings = replace(settings, commit_log=log, export_positions=True)
     existing = frame(spark, "stored_events", [("old", "c1", 1, None, None, None)])
 
     for _ in range(2):
-        loader = ResumingLoader(spark, settings, existing)
+        loader = EventLoader(spark, settings)
+        loader.table.seed(existing)
         loaded = rows_of(loader.run(), "partition_id", "record_offset")
         assert loaded == [(0, 6), (1, 5), (1, 6), (2, 5), (2, 6), (None, None)]
     assert rows_of(loader.commits.read(), "partition_id", "next_offset") == [(0, 7), (1, 7), (2, 7)]
@@ -127,6 +146,20 @@ def test_a_late_first_record_ends_the_warm_up_of_the_alerts(spark, tmp_path, set
     assert rows_of(SpikeAlerts(spark, settings).run()) == [("c1", at(90_000), 10, 0)]
 
 
+def test_each_alert_is_appended_once_although_its_minute_spans_batches(spark, tmp_path, settings):
+    batches = [[0, *[3600] * 10], [3659] * 10, [3660] * 9, [3720, 3600], [3660], [3660]]
+    for number, seconds in enumerate(batches):
+        records = [record(100 * number + i, second, payload()) for i, second in enumerate(seconds)]
+        add_file(tmp_path, COURSE_TOPIC, records)
+    job = SpikeAlerts(spark, settings)
+    assert rows_of(job.run()) == [("c1", at(3600), 21, 1), ("c1", at(3660), 11, 21)]
+    appended = spark.read.parquet(job.warehouse.path("course_spike_alerts"))
+    assert rows_of(appended, "batch_id", "minute_start", "event_count") == [
+        (2, at(3600), 20),
+        (4, at(3660), 10),
+    ]
+
+
 def test_rows_past_the_allowed_lateness_go_to_the_side_table(spark, tmp_path, settings):
     arrivals = enumerate([-5000, 659.999, 660])
     add_file(tmp_path, COURSE_TOPIC, [record(*arrival, payload(time=59)) for arrival in arrivals])
@@ -138,11 +171,13 @@ def test_rows_past_the_allowed_lateness_go_to_the_side_table(spark, tmp_path, se
 def test_history_waits_for_its_delay_and_never_revises_a_window(spark, tmp_path, settings):
     for seconds in ([1, 5, 50], [25, 200], [2, 210]):
         add_file(tmp_path, COURSE_TOPIC, [record(s, s, payload(user=str(s % 2))) for s in seconds])
-        history = ClosedWindowHistory(spark, settings, delay_seconds=30).run()
+        job = ClosedWindowHistory(spark, settings, delay_seconds=30)
+        job.run()
     users, events = [1, 1, 1, 1, 1, 2, 2, 2, 1, 1, 1], [2, 2, 3, 3, 3, 4, 2, 2, 1, 1, 1]
-    assert rows_of(history) == [
+    assert rows_of(job.history.read()) == [
         (at(end), "c1", *counts) for end, *counts in zip(range(10, 120, 10), users, events)
     ]
+    assert rows_of(job.late.read()) == [(at(end), "c1", 0, 0, 2, at(2)) for end in range(10, 70, 10)]
 
 
 def test_wall_clock_windows_slide_while_the_topic_is_idle(spark, tmp_path, settings):

@@ -15,6 +15,7 @@ from coursepulse.operators.decode import accepted_events
 from coursepulse.operators.metrics import ACTIVE_USERS_IN_COURSE, METRICS
 from coursepulse.operators.positions import EARLIEST
 from coursepulse.operators.windows import LAST_HOUR
+from coursepulse.plans.consumers import resume_positions
 from coursepulse.plans.ingest import rejected_records
 from coursepulse.schema import (
     COURSE_TOPIC,
@@ -27,9 +28,13 @@ from coursepulse.schema import (
 from coursepulse.sources.tables import read_stored_events, read_table, read_topic_events
 from coursepulse.sources.topics import TopicFolder
 from coursepulse.sql_definitions import sql_definition
-from coursepulse.streaming.deployment import Deployment, stream_all_jobs
+from coursepulse.streaming.deployment import (
+    Deployment,
+    core_jobs,
+    stream_all_jobs,
+    stream_deployment_takeover,
+)
 from coursepulse.streaming.feeds import TopicRouter
-from coursepulse.streaming.history import ClosedWindowHistory
 from coursepulse.streaming.learner_state import LearnerStateMerge
 from coursepulse.streaming.settings import Settings
 from tests.odd_tables import TOPICS_BEGIN
@@ -41,6 +46,7 @@ UUID = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 STATED_TABLES = {
     **{metric.name: f"stream_{metric.name}" for metric in METRICS},
     "active_user_changes": "stream_active_user_changes",
+    "closed_window_history": "stream_closed_window_history",
     "course_spike_alerts": "stream_course_spike_alerts",
     "event_time_counts": "stream_event_time_counts",
     "learner_state": "stream_learner_state_merge",
@@ -77,10 +83,11 @@ def crash_before_commit(job):
 
 @pytest.fixture(scope="module")
 def jobs(spark, odd_dir, tmp_path_factory):
-    """All jobs that drop nothing as late, after a troubled run over the odd topics."""
+    """All live jobs after a troubled run over the odd topics."""
     live_dir = tmp_path_factory.mktemp("live")
     output_dir = str(tmp_path_factory.mktemp("output"))
-    settings = Settings(TopicFolder(str(live_dir), max_files_per_batch=1), output_dir, EARLIEST)
+    source = TopicFolder(str(live_dir), max_files_per_batch=1)
+    settings = Settings(source, output_dir, EARLIEST, export_positions=True)
     files = {name: deliveries(rows_of(read_table(spark, odd_dir, name)), name) for name in TOPICS}
 
     def restart_after(*numbers):
@@ -88,7 +95,6 @@ def jobs(spark, odd_dir, tmp_path_factory):
             for number in numbers:
                 add_file(live_dir, topic, files[topic][number])
         made = {name: job(spark, settings) for name, job in live_jobs().items()}
-        del made[ClosedWindowHistory.name]
         history = read_stored_events(spark, odd_dir)
         return made | {LearnerStateMerge.name: LearnerStateMerge(spark, settings, history)}
 
@@ -107,6 +113,57 @@ def test_table_equals_the_statement_over_all_records(jobs, odd_dir, name):
     assert_same_rows(jobs[name].result(), run_sql(odd_dir, statement))
 
 
+def test_history_and_late_table_account_for_every_event(jobs):
+    job, counts = jobs["closed_window_history"], ("window_end", "course_id", "event_count")
+    late = Counter(rows_of(job.late.read(), *counts[:2]))
+    appended = rows_of(job.history.read(), *counts)
+    on_time = Counter({row[:2]: row[2] for row in appended})
+    assert late and len(on_time) == len(appended)
+    assert on_time + late == {row[:2]: row[2] for row in rows_of(job.result(), *counts)}
+
+
+def test_every_alert_of_a_closed_minute_was_appended_once(jobs, odd_dir):
+    job, key = jobs["course_spike_alerts"], ("course_id", "minute_start")
+    last_minute = f"SELECT date_trunc('minute', max(arrival_time)) FROM {COURSE_TOPIC}"
+    ((open_minute,),) = rows_of(run_sql(odd_dir, last_minute))
+    appended, standing = Counter(rows_of(job.alerts.read(), *key)), rows_of(job.result(), *key)
+    assert set(appended.values()) == {1}
+    assert all((alert in appended) == (alert[1] < open_minute) for alert in standing)
+
+
+@pytest.mark.parametrize("name", ["closed_window_history", "distinct_events"])
+def test_optional_jobs_quarantine_what_the_loader_does(jobs, name):
+    assert_same_rows(jobs[name].rejected(), jobs["event_table"].rejected())
+
+
+@pytest.mark.parametrize("name", ["active_users", "raw_archive", "video_delivery_match"])
+def test_exported_positions_reach_the_ends_of_the_topics(jobs, odd_dir, name):
+    topics = {jobs[name].topic, *([VIDEO_TOPIC] if name == "video_delivery_match" else [])}
+    ends = " UNION ".join(
+        f"SELECT '{topic}' AS topic, partition_id, max(record_offset) + 1 FROM {topic} GROUP BY ALL"
+        for topic in topics
+    )
+    positions = rows_of(jobs[name].commits.read(), "topic", "partition_id", "next_offset")
+    assert positions == rows_of(run_sql(odd_dir, ends))
+
+
+def test_a_takeover_works_off_the_backlog_and_leaves_none(spark, sample_dir, tmp_path):
+    progress = stream_deployment_takeover(spark, sample_dir, str(tmp_path / "first")).toArrow()
+    plan = resume_positions(spark, sample_dir).toArrow()
+    starts = ("job_name", "partition_id", "start_offset")
+    assert rows_of(progress, *starts) == rows_of(plan, *starts)
+    for (name, *_, rejected, total), (*_, pending, _) in zip(rows_of(progress), rows_of(plan)):
+        assert total + rejected == pending if name == "event_table" else rejected <= pending
+        assert total >= pending or name != "raw_archive"
+
+    exported = str(tmp_path / "first" / "offset_commits")
+    settings = Settings(TopicFolder(sample_dir), str(tmp_path / "second"), EARLIEST, exported, True)
+    second = Deployment([job(spark, settings) for job in core_jobs().values()])
+    second.run()
+    ends = rows_of(progress, "job_name", "partition_id", "next_offset", "next_offset")
+    assert rows_of(second.progress()) == [(*row, 0, 0) for row in ends]
+
+
 def test_each_record_is_loaded_or_quarantined_once(spark, jobs, odd_dir):
     loader, columns = jobs["event_table"], [*RECORD_ID, *EVENT_FIELDS]
     valid = set(rows_of(read_topic_events(spark, odd_dir, COURSE_TOPIC), *columns))
