@@ -67,21 +67,29 @@ def archive_backfill_events(
 
 
 def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hour of the archive's time span, the events that it and the event table hold or lack.
+    """Per hour of event time, the events that the archive and the event table hold or lack.
 
     Each is the other's backup, so this shows which hours one of them lost and can be repaired.
+    Every archived event counts, whatever its client's clock read. One that is only in the table
+    counts if its time lies in the span of the archive's batches.
     """
     lines = read_table(spark, data_dir, "archive_lines")
     bounds = lines.agg(F.min("batch_ms"), F.max("batch_ms")).first()
-    archived = archived_events(lines).selectExpr(*EVENT_FIELDS, "true AS archived")
-    stored = read_stored_events(spark, data_dir).selectExpr(*EVENT_FIELDS, "false AS archived")
     span = (F.timestamp_millis(F.lit(bound).cast("bigint")) for bound in bounds)
+    in_span, hour = F.col("event_time").between(*span), period_start("event_time", HOUR)
+    archived = checkpoint(archived_events(lines).selectExpr(*EVENT_FIELDS, "true AS archived"))
+    stored = read_stored_events(spark, data_dir).selectExpr(*EVENT_FIELDS, "false AS archived")
+    # Outside the span, the table is needed only in the hours to which an archived event strayed.
+    stray_hours = lookup_side(archived.where(~in_span).select(hour.alias("stray_hour")).distinct())
     return (
-        archived.unionByName(stored)
-        .where(F.col("event_time").between(*span))
+        stored.join(stray_hours, hour == F.col("stray_hour"), "left")
+        .where(in_span | F.isnotnull("stray_hour"))
+        .drop("stray_hour")
+        .unionByName(archived)
         .groupBy(*EVENT_FIELDS)
         .agg(F.expr("bool_or(archived) AS in_archive"), F.expr("bool_or(NOT archived) AS in_table"))
-        .groupBy(period_start("event_time", HOUR).alias("hour_start"))
+        .where(in_span | F.col("in_archive"))
+        .groupBy(hour.alias("hour_start"))
         .agg(
             F.expr("count_if(in_archive AND in_table) AS in_both"),
             F.expr("count_if(NOT in_table) AS only_in_archive"),

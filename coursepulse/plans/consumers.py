@@ -1,13 +1,13 @@
 """How far the readers of the topics have got: restart positions, backlog, lag and rewinds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import HOUR, floor_div, period_number, period_start
+from coursepulse.functions.clock import HOUR, floor_div, period_number
 from coursepulse.functions.records import distinct_offsets, offset_word
 from coursepulse.operators.ordering import Ordering
-from coursepulse.operators.positions import READERS, start_positions
-from coursepulse.operators.reuse import lookup_side
+from coursepulse.operators.positions import POSITION_KEY, READERS, start_positions
+from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import PARTITION
 from coursepulse.sources.tables import read_table, read_topics
 
@@ -35,36 +35,60 @@ def resume_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _hour_end_positions(commits: DataFrame, last_hour: int | None) -> DataFrame:
+    """Each reader's position at the end of every hour from its first commit to ``last_hour``."""
+    following = F.lead("hour").over(Window.partitionBy(*POSITION_KEY).orderBy("hour"))
+    return (
+        commits.groupBy(*POSITION_KEY, "hour")
+        .agg(F.max_by("next_offset", "commit_time").alias("next_offset"))
+        .withColumn("until", F.coalesce(following - 1, F.lit(last_hour)))
+        .selectExpr(*POSITION_KEY, "next_offset", "explode(sequence(hour, until)) AS hour")
+        .withColumn("second", (F.col("hour") + 1) * HOUR)
+    )
+
+
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each reader fell behind its topic in each hour, and how often it was set back.
 
-    A commit's lag is the distance in offsets to the end of its partition when that second began. A
-    rewind is a commit below the one before it; the records in between get processed twice.
+    Lag is the distance in offsets from a position to the end of its partition, and null until the
+    partition has a record. It is taken as each commit's second begins and as each hour ends, up to
+    the last hour of the data, so a reader that has stopped falls ever further behind. ``max_lag``
+    is the highest in any partition, and ``end_lag`` the sum over them at the hour's end. A rewind
+    is a commit below the one before it; the records in between get processed twice.
     """
-    reader = ["job_name", *PARTITION]
-    commits = (
+    hour = floor_div("second", HOUR)
+    commits = checkpoint(
         read_table(spark, data_dir, "offset_commits")
-        .groupBy(*reader, "commit_time")
+        .groupBy(*POSITION_KEY, "commit_time")
         .agg(F.max("next_offset").alias("next_offset"))
         .withColumn("second", period_number("commit_time", 1))
-        .withColumn("block", floor_div("second", HOUR))
+        .withColumn("hour", hour)
     )
-    partition_ends = (
+    partition_ends = checkpoint(
         read_topics(spark, data_dir)
-        .groupBy(*PARTITION, (period_number("arrival_time", 1) + 1).alias("second"))
+        .groupBy(*PARTITION, period_number("arrival_time", 1).alias("second"))
         .agg(F.expr("max(record_offset) + 1 AS end_offset"))
-        .withColumn("block", floor_div("second", HOUR))
     )
-    moves = Ordering(reader, ["commit_time"]).with_previous(commits, "next_offset")
-    timeline = moves.unionByName(partition_ends, allowMissingColumns=True)
+    seconds = commits.select("second").union(partition_ends.select("second"))
+    hour_ends = _hour_end_positions(commits, last_hour=seconds.agg(F.max(hour)).first()[0])
+    known_ends = partition_ends.withColumn("second", F.col("second") + 1)
+    timeline = (
+        Ordering(POSITION_KEY, ["commit_time"], block="hour")
+        .with_previous(commits, "next_offset")
+        .unionByName(hour_ends, allowMissingColumns=True)
+        .unionByName(known_ends, allowMissingColumns=True)
+        .withColumn("block", hour)
+    )
     return (
         Ordering(PARTITION, ["second", "job_name", "commit_time"])
         .with_running(timeline, "known_end", F.max, F.col("end_offset"))
         .where("job_name IS NOT NULL")
-        .groupBy("job_name", "topic", period_start("commit_time", HOUR).alias("hour_start"))
+        .withColumn("behind", F.expr("known_end - least(next_offset, known_end)"))
+        .groupBy("job_name", "topic", F.timestamp_seconds(F.col("hour") * HOUR).alias("hour_start"))
         .agg(
-            F.count("*").alias("commit_count"),
-            F.expr("max(greatest(known_end - next_offset, 0)) AS max_lag"),
+            F.count("commit_time").alias("commit_count"),
+            F.max("behind").alias("max_lag"),
+            F.expr("sum(behind) FILTER (WHERE commit_time IS NULL) AS end_lag"),
             F.expr("count_if(next_offset < previous_next_offset) AS rewinds"),
             F.expr("sum(greatest(previous_next_offset - next_offset, 0)) AS rewound_offsets"),
         )

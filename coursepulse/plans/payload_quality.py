@@ -64,17 +64,19 @@ def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_clock_skew(
     spark: SparkSession, data_dir: str, tolerance_seconds: int = 5 * MINUTE
 ) -> DataFrame:
-    """The sessions whose event times are all off, which puts them into the wrong hours and days.
+    """The sessions with an event whose time is off, which puts it into the wrong hour or day.
 
-    ``skew_ms`` is event time minus arrival time for the session's promptest record, the best guess
-    at its clock's error. If the other records' delays vary widely, in ``jitter_ms``, the client has
-    more likely ``buffered`` its events. Otherwise the clock is ``ahead``, ``behind`` or ``reset``.
+    An event's lead is its time minus its arrival, and ``off_events`` counts those beyond the
+    tolerance either way. ``skew_ms`` is the highest lead, the best guess at the clock's error, and
+    ``jitter_ms`` its distance to the lowest. A clock that ever read over a year early was ``reset``.
+    Otherwise it is ``ahead``; or, if the delays vary widely, the client ``buffered`` its events;
+    or it is ``behind``.
     """
     tolerance_ms = tolerance_seconds * 1000
     lead_ms = F.expr("unix_millis(event_time) - unix_millis(arrival_time)")
     verdict = (
-        F.when(F.col("skew_ms") > 0, "ahead")
-        .when(F.col("skew_ms") < -365 * DAY * 1000, "reset")
+        F.when(F.col("skew_ms") - F.col("jitter_ms") < -365 * DAY * 1000, "reset")
+        .when(F.col("skew_ms") > tolerance_ms, "ahead")
         .when(F.col("jitter_ms") > tolerance_ms, "buffered")
         .otherwise("behind")
     )
@@ -84,10 +86,11 @@ def client_clock_skew(
         .groupBy("user_id", "session_id")
         .agg(
             F.count("*").alias("event_count"),
+            F.count_if(F.abs(lead_ms) > tolerance_ms).alias("off_events"),
             F.max(lead_ms).alias("skew_ms"),
             (F.max(lead_ms) - F.min(lead_ms)).alias("jitter_ms"),
         )
-        .where(F.abs("skew_ms") > tolerance_ms)
+        .where("off_events > 0")
         .withColumn("verdict", verdict)
     )
 
