@@ -1,6 +1,6 @@
 """The risk that an active learner stops coming to a course."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import DAY, MICROS, as_utc, floor_div
 from coursepulse.functions.fields import PLAY_EVENT
-from coursepulse.operators.reuse import checkpoint
+from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import LEARNER
 from coursepulse.sinks.warehouse import Warehouse
-from coursepulse.sources.tables import read_timed_events
+from coursepulse.sources.tables import read_events_between
 
 _COUNTED = {
     "plays": PLAY_EVENT,
@@ -83,14 +83,18 @@ def examples(activity: DataFrame, prediction_days: list[int], period: int) -> Da
         F.min("newest").alias("user_newest"),
     )
     features = (f"double({value}) AS {name}" for name, value in _FEATURES.items())
-    return learners.join(users, ["user_id", "predicted_on"]).selectExpr(
+    return learners.join(lookup_side(users), ["user_id", "predicted_on"]).selectExpr(
         *LEARNER, *features, "dropped"
     )
 
 
+def _training_days(period: int) -> list[int]:
+    return [-period, -period - period // 2]
+
+
 def train(activity: DataFrame, period: int) -> PipelineModel:
     """Fit on predictions made one period and more before the cutoff, whose outcomes are known."""
-    known = examples(activity.where("day < 0"), [-period, -period - period // 2], period)
+    known = examples(activity.where("day < 0"), _training_days(period), period)
     # One neutral example of each outcome keeps the fit defined when there is no history.
     prior = activity.sparkSession.range(0, 2, numPartitions=1).selectExpr(
         "double(id) AS label", *(f"0d AS {name}" for name in _FEATURES)
@@ -125,7 +129,10 @@ def dropout_risk(
     Model and features use only earlier events; later ones just fill ``dropped``, for checking the
     model. It is saved as ``dropout_model``, to be loaded with ``PipelineModel.load`` for ``score``.
     """
-    activity = checkpoint(daily_activity(read_timed_events(spark, data_dir), as_utc(cutoff)))
+    cutoff = as_utc(cutoff)
+    begin = cutoff + timedelta(min(_training_days(period_days)) - period_days - LOOK_BACK_DAYS)
+    events = read_events_between(spark, data_dir, begin, cutoff + timedelta(period_days))
+    activity = checkpoint(daily_activity(events, cutoff))
     model = train(activity, period_days)
     model.write().overwrite().save(Warehouse(spark, output_dir).path("dropout_model"))
     return score(model, activity, period_days)

@@ -4,15 +4,15 @@ Most courses are too small to show a trend or a weekly rhythm of their own. Both
 learned from the platform's daily totals, and each course contributes its recent share of them.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.functions.clock import utc_day
+from coursepulse.functions.clock import as_utc, utc_day
 from coursepulse.operators.reuse import checkpoint
-from coursepulse.sources.tables import read_timed_events
+from coursepulse.sources.tables import read_events_between
 
 # Pulls the trend and the weekday effects toward zero, so that a short history cannot inflate them.
 RIDGE = 0.5
@@ -47,11 +47,12 @@ def course_activity_forecast(
 
     Predictions use only earlier events; later ones just fill ``actual_users``, for checking them.
     """
-    first_day = F.lit(cutoff).cast("date")
+    midnight = as_utc(str(cutoff)[:10])
+    begin, end = midnight - timedelta(history_days), midnight + timedelta(horizon_days)
+    first_day = F.lit(midnight.date())
     daily = checkpoint(
-        read_timed_events(spark, data_dir)
+        read_events_between(spark, data_dir, begin, end)
         .withColumn("day", F.datediff(utc_day("event_time"), first_day))
-        .where(F.col("day").between(-history_days, horizon_days - 1))
         .groupBy("course_id", "day")
         .agg(F.count_distinct("user_id").alias("users"))
     )

@@ -7,7 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.operators.reuse import cached, checkpoint, fits_broadcast, size_in_bytes
+from coursepulse.operators.reuse import (
+    broadcast_if_small,
+    cached,
+    checkpoint,
+    fits_broadcast,
+    lookup_side,
+    size_in_bytes,
+)
 
 EDGES_IN_MEMORY = 1_000_000
 LINKS_PER_TASK = 100_000
@@ -69,16 +76,18 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
             .agg(F.expr(f"min_by(neighbour, {_rank('neighbour', seed)}) AS component"))
         )
         merges.append(merged)
+        new_names = broadcast_if_small(merged)
         remaining = checkpoint(
-            stars.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
+            stars.join(new_names.toDF("a", "new_a"), "a")
+            .join(new_names.toDF("b", "new_b"), "b")
             .selectExpr("new_a AS a", "new_b AS b")
             .where("a != b")
             .distinct()
         )
     labels = merges.pop() if merges else remaining.toDF("node", "component")
     for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+        finals = lookup_side(labels.toDF("component", "final"))
+        labels = merged.join(finals, "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels

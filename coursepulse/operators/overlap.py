@@ -2,9 +2,16 @@
 
 Pairing up each user's courses would be quadratic for a guest account or a crawler that visits them
 all. So only users with at most ``pair_limit`` courses are paired up. The others, the *wide* users,
-nominate just the pairs that could still be among the best, and are then counted in every candidate.
+become bits in a bitmap per course, by which they are counted in those pairs. Two courses that share
+only wide users are never a row: packs of bitmaps are compared in memory, and only for the courses
+whose best neighbours so far leave room for such a pair.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +20,8 @@ from coursepulse.operators.reuse import checkpoint, lookup_side
 from coursepulse.schema import LEARNER
 
 PAIR = ("course_id", "other_course_id")
+NEIGHBOUR = "course_id string, other_course_id string, shared_users bigint, jaccard double"
+PACK_COURSES = 1024
 
 
 def _narrow_pairs(members: DataFrame) -> DataFrame:
@@ -20,64 +29,136 @@ def _narrow_pairs(members: DataFrame) -> DataFrame:
         members.groupBy("user_id")
         .agg(F.collect_list("course_id").alias("courses"))
         .selectExpr("courses", "explode(courses) AS course_id")
-        .selectExpr("course_id", "explode(courses) AS other_course_id", "1L AS shared_users")
+        .selectExpr("course_id", "explode(courses) AS other_course_id")
         .where("course_id < other_course_id")
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("shared_users"))
     )
 
 
-def _nominated_pairs(wide_members: DataFrame, sizes: DataFrame, places: int) -> DataFrame:
-    """The pairs that might be among the best although only wide users share them.
-
-    Consider the narrowest user whom two courses share. That user's courses that have the same wider
-    users share at least as many with the first course, so the smallest of them rank highest, and
-    only they are nominated. For a user who visits every course, that leaves a handful.
-    """
-    widest_first = wide_members.withColumn(
-        "block", F.struct(-F.col("courses"), block_of("user_id"))
-    )
-    classes = Ordering(["course_id"], ["block", "user_id"]).with_running(
-        widest_first, "wider_users", F.bit_xor, F.xxhash64("user_id")
-    )
-    smallest = top_places(
-        classes.join(sizes, "course_id"),
-        ["user_id", "wider_users"],
-        ["users", "course_id"],
-        places + 1,
+def _bitmaps(members: DataFrame, wide_users: DataFrame) -> DataFrame:
+    """Each course's wide users as the ``bits`` of the 64-bit words in which it has any."""
+    numbered = Ordering([], ["user_id"]).with_running(
+        wide_users.select("user_id", block_of("user_id")), "number", F.sum, F.lit(1)
     )
-    nominees = lookup_side(smallest.selectExpr("user_id", "course_id AS nominee"))
     return (
-        wide_members.join(nominees, "user_id")
-        .where("course_id != nominee")
-        .selectExpr(
-            "least(course_id, nominee) AS course_id",
-            "greatest(course_id, nominee) AS other_course_id",
-            "0L AS shared_users",
-        )
+        members.join(lookup_side(numbered), "user_id")
+        .groupBy("course_id", F.shiftright("number", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number & 63))) AS bits"))
     )
 
 
-def _shared_wide_users(sized_pairs: DataFrame, wide_members: DataFrame) -> DataFrame:
-    """One row per pair and wide user in both, found from the side of the smaller course."""
+def _with_wide_users(sized_pairs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """Add each pair's wide users to its ``shared_users``, by the words of its smaller course."""
     sides = sized_pairs.selectExpr(
-        *PAIR,
+        "*",
         "if(users <= other_users, course_id, other_course_id) AS smaller",
         "if(users <= other_users, other_course_id, course_id) AS larger",
     )
-    members = wide_members.select(*LEARNER)
+    shared = "max(shared_users) + coalesce(sum(bit_count(bits & other_bits)), 0)"
     return (
-        sides.join(members.toDF("user_id", "smaller"), "smaller")
-        .join(members.toDF("user_id", "larger"), ["user_id", "larger"], "left_semi")
-        .selectExpr(*PAIR, "1L AS shared_users")
+        sides.join(bitmaps.toDF("smaller", "word", "bits"), "smaller", "left")
+        .join(bitmaps.toDF("larger", "word", "other_bits"), ["larger", "word"], "left")
+        .groupBy(*PAIR, "users", "other_users")
+        .agg(F.expr(f"{shared} AS shared_users"))
     )
 
 
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.sum("shared_users").alias("shared_users"))
+def _best(neighbours: DataFrame, places: int) -> DataFrame:
+    return top_places(neighbours, ["course_id"], [F.desc("jaccard"), "other_course_id"], places)
 
 
-def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    others = sizes.toDF("other_course_id", "other_users")
-    return pairs.join(sizes, "course_id").join(others, "other_course_id")
+def _packs(profiles: DataFrame, size: str) -> tuple[DataFrame, DataFrame]:
+    """Pack courses of like ``size``: each pack's ``courses``, and its bounds for each word."""
+    # The hash splits the many courses of equal size over several blocks.
+    block = F.struct(size, F.pmod(F.xxhash64("course_id"), F.lit(64)))
+    ranked = Ordering([], ["block", "course_id"]).with_running(
+        profiles.withColumn("block", block), "rank", F.sum, F.lit(1)
+    )
+    packed = checkpoint(ranked.withColumn("pack", F.expr(f"(rank - 1) div {PACK_COURSES}")))
+    courses = F.expr("sort_array(collect_list(struct(course_id, users, words))) AS courses")
+    bounds = (
+        packed.select("pack", size, F.inline("words"))
+        .groupBy("pack", "word")
+        .agg(F.bit_or("bits"), F.min(size), F.max(size))
+    )
+    return packed.groupBy("pack").agg(courses), bounds
+
+
+def _compare_packs(tiles: DataFrame, places: int) -> DataFrame:
+    """For each of a row's ``seekers``, its best ``offers`` by the wide users that they share."""
+
+    # Nested, so that Spark sends them to the executors instead of importing this package there.
+    def unpack(courses: list[dict]) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+        by_word = defaultdict(list)
+        for place, course in enumerate(courses):
+            for word in course["words"]:
+                by_word[word["word"]].append((place, word["bits"]))
+        ids = np.array([course["course_id"] for course in courses], object)
+        words = {word: np.array(entries).view(np.uint64).T for word, entries in by_word.items()}
+        return ids, np.array([course["users"] for course in courses]), words
+
+    def compare(seekers: list[dict], offers: list[dict]) -> pa.RecordBatch:
+        (ids, users, words), (other_ids, other_users, other_words) = map(unpack, (seekers, offers))
+        shared = np.zeros((len(ids), len(other_ids)), np.int64)
+        for word in words.keys() & other_words.keys():
+            (rows, bits), (columns, other_bits) = words[word], other_words[word]
+            shared[np.ix_(rows, columns)] += np.bitwise_count(bits[:, None] & other_bits)
+        jaccard = shared / (users[:, None] + other_users - shared)
+        # One more than needed, since a course may meet itself. Ties keep the order of the ids.
+        best = np.argsort(-jaccard, kind="stable")[:, : places + 1]
+        cells = np.repeat(np.arange(len(ids)), best.shape[1]), best.ravel()
+        columns = [ids[cells[0]], other_ids[cells[1]], shared[cells], jaccard[cells]]
+        return pa.record_batch(columns, [*PAIR, "shared_users", "jaccard"])
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for seekers, offers in zip(*batch.columns):
+                yield compare(seekers.as_py(), offers.as_py())
+
+    compared = tiles.select("seekers", "offers").mapInArrow(compare_all, NEIGHBOUR)
+    return _best(compared.where("shared_users > 0 AND course_id != other_course_id"), places)
+
+
+def _wide_neighbours(
+    bitmaps: DataFrame, sizes: DataFrame, best_so_far: DataFrame, places: int
+) -> DataFrame:
+    """The neighbours that wide users alone might add to the best.
+
+    A course seeks them only if its wide users could beat its last place, and only among courses
+    small enough for that: up to its ``reach``. Of courses with one bitmap, only the smallest are
+    on offer.
+    """
+    profiles = checkpoint(
+        bitmaps.groupBy("course_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(word, bits))) AS words"),
+            F.expr("sum(bit_count(bits)) AS wide"),
+        )
+        .join(sizes, "course_id")
+    )
+    last_places = best_so_far.where(F.col("place") == places).select("course_id", "jaccard")
+    seeking = (
+        profiles.join(last_places, "course_id", "left")
+        .where("jaccard IS NULL OR wide / users >= jaccard")
+        .withColumn("reach", F.expr(f"coalesce(ceil(wide / jaccard) + wide - users, {2**62})"))
+    )
+    seekers, wanted = _packs(seeking, "reach")
+    offers, offered = _packs(
+        top_places(profiles, ["words"], ["users", "course_id"], places + 1), "users"
+    )
+    tiles = (
+        wanted.toDF("pack", "word", "bits", "least_reach", "reach")
+        .join(lookup_side(offered.toDF("other", "word", "other_bits", "fewest", "most")), "word")
+        .where("bits & other_bits != 0 AND fewest <= reach")
+        .select("pack", "other")
+        .distinct()
+        .join(lookup_side(offers.toDF("other", "offers")), "other")
+        # With all its tiles in one task, a course's best are picked before they are shuffled.
+        .repartition(profiles.count() // PACK_COURSES + 1, "pack")
+        .join(seekers.toDF("pack", "seekers"), "pack")
+    )
+    return _compare_packs(tiles, places)
 
 
 def similar_courses(events: DataFrame, places: int, pair_limit: int = 128) -> DataFrame:
@@ -90,21 +171,25 @@ def similar_courses(events: DataFrame, places: int, pair_limit: int = 128) -> Da
     sizes = lookup_side(members.groupBy("course_id").agg(F.count("*").alias("users")))
     widths = members.groupBy("user_id").agg(F.count("*").alias("courses"))
     wide_users = lookup_side(widths.where(F.col("courses") > pair_limit))
-
-    pairs = _narrow_pairs(members.join(wide_users, "user_id", "left_anti"))
-    if not wide_users.isEmpty():
-        wide_members = checkpoint(members.join(wide_users, "user_id"))
-        nominated = _nominated_pairs(wide_members, sizes, places)
-        candidates = checkpoint(_summed(pairs.unionByName(nominated)))
-        pairs = candidates.unionByName(
-            _shared_wide_users(_with_sizes(candidates, sizes), wide_members)
-        )
-    both_ways = _with_sizes(_summed(pairs), sizes).selectExpr(
+    pairs = (
+        _narrow_pairs(members.join(wide_users, "user_id", "left_anti"))
+        .join(sizes, "course_id")
+        .join(sizes.toDF("other_course_id", "other_users"), "other_course_id")
+    )
+    bitmaps = None if wide_users.isEmpty() else lookup_side(_bitmaps(members, wide_users))
+    both_ways = (pairs if bitmaps is None else _with_wide_users(pairs, bitmaps)).selectExpr(
         "stack(2, course_id, other_course_id, other_course_id, course_id) AS (one, other)",
         "shared_users",
         "shared_users / (users + other_users - shared_users) AS jaccard",
     )
-    ranked = top_places(both_ways, ["one"], [F.desc("jaccard"), "other"], places)
-    return ranked.selectExpr(
-        "one AS course_id", "place", "other AS other_course_id", "shared_users", "jaccard"
-    )
+    best = _best(both_ways.toDF(*PAIR, "shared_users", "jaccard"), places)
+    if bitmaps is not None:
+        best = checkpoint(best)
+        # Where a pair has narrow users as well, the wide ones alone give it the lower figures.
+        merged = (
+            best.unionByName(_wide_neighbours(bitmaps, sizes, best, places))
+            .groupBy(*PAIR)
+            .agg(F.max("shared_users").alias("shared_users"), F.max("jaccard").alias("jaccard"))
+        )
+        best = _best(merged, places)
+    return best.select("course_id", "place", "other_course_id", "shared_users", "jaccard")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from coursepulse.session import set_default
 from coursepulse.storage import shared_folder
 
 BROADCAST_BYTE_LIMIT = 32 * 2**20
@@ -56,8 +57,15 @@ def fits_broadcast(byte_count: int) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure a frame and mark it for broadcast if it is small; else it is shuffled."""
-    return F.broadcast(frame) if fits_broadcast(size_in_bytes(frame)) else frame
+    """Measure a frame and mark it for broadcast if it is small.
+
+    Otherwise it is shuffled. A session that has no say of its own is then told to split skewed
+    joins even where that costs a further shuffle, since the other side may have a hot key.
+    """
+    if fits_broadcast(size_in_bytes(frame)):
+        return F.broadcast(frame)
+    set_default(frame.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    return frame
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:

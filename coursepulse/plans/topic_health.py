@@ -10,6 +10,8 @@ from coursepulse.operators.windows import LAST_MINUTE, SlidingWindow, each_windo
 from coursepulse.schema import COURSE_TOPIC, LEARNER, PARTITION
 from coursepulse.sources.tables import read_topic_events, read_topics
 
+SKETCH_MERGERS = 512
+
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of offsets that never reached the readers, with the arrivals on either side.
@@ -181,15 +183,25 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.002)
     """The keys that flood a topic, found in one pass with a frequent-items sketch per task.
 
     Every key with at least ``share`` of a topic's keyed rows is reported, and none with less than
-    half of that. The sketch is sized so that a count is off by at most a quarter of ``share``.
+    half of that. The sketch is sized so that a count is off by at most a quarter of ``share``. The
+    tasks' sketches are merged in two levels, so that no task receives all of them.
     """
     reported, tracked = int(2 / share) + 1, int(20 / share)
-    sketches = read_topics(
-        spark,
-        data_dir,
-        lambda records, topic: records.where("record_key IS NOT NULL").selectExpr(
-            "count(*) AS keyed_rows", f"approx_top_k(record_key, {reported}, {tracked}) AS top"
-        ),
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    sketches = (
+        read_topics(spark, data_dir)
+        .where("record_key IS NOT NULL")
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("topic", "merger")
+        .agg(
+            F.count("*").alias("keyed_rows"),
+            F.expr(f"approx_top_k_accumulate(record_key, {tracked}) AS sketch"),
+        )
+        .groupBy("topic")
+        .agg(
+            F.sum("keyed_rows").alias("keyed_rows"),
+            F.expr(f"approx_top_k_estimate({merged}, {reported}) AS top"),
+        )
     )
     return (
         sketches.selectExpr("topic", "keyed_rows", "inline(top) AS (record_key, approx_rows)")

@@ -32,6 +32,12 @@ def build_session(
     return builder.getOrCreate()
 
 
+def set_default(spark: SparkSession, key: str, value: str) -> None:
+    """Set ``key`` for good, unless the session has set it itself; lazy plans need it to last."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
+
+
 @contextmanager
 def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of ``defaults`` that the session has not set itself, until the block ends."""

@@ -1,6 +1,7 @@
 """Batch readers for a data folder, in which each table is a file or folder ``<name>.parquet``."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +47,11 @@ def read_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_timed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the event table that have an ``event_time``."""
     return read_stored_events(spark, data_dir).where("event_time IS NOT NULL")
+
+
+def read_events_between(
+    spark: SparkSession, data_dir: str, begin: datetime, end: datetime
+) -> DataFrame:
+    """The rows of the event table from ``begin`` until before ``end``; the scan skips the rest."""
+    event_time = F.col("event_time")
+    return read_stored_events(spark, data_dir).where((event_time >= begin) & (event_time < end))

@@ -72,10 +72,11 @@ def test_course_flow_rank(spark, request, folder):
 
 
 @pytest.mark.parametrize("pair_limit", [0, 3, 100])
-def test_similar_courses_are_exact_however_few_users_are_paired_up(spark, pair_limit):
+def test_similar_courses_are_exact_however_few_users_are_paired_up(spark, monkeypatch, pair_limit):
+    monkeypatch.setattr("coursepulse.operators.overlap.PACK_COURSES", 7)
     rng = random.Random(2)
     courses = [f"c{number}" for number in range(40)]
-    widths = [40, 38, 20, 12, 7, *rng.choices([1, 1, 2, 3, 4], k=30)]
+    widths = [40, 38, 20, 12, 7, *rng.choices([1, 1, 2, 3, 4], k=70)]
     attended = [(user, one) for user, n in enumerate(widths) for one in rng.sample(courses, n)]
     audience = {course: {user for user, one in attended if one == course} for course in courses}
 

@@ -1,17 +1,23 @@
 """Properties of the physical plans on which the jobs' behaviour at scale rests."""
 
-import inspect
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from coursepulse.catalog import folder_jobs
+from coursepulse.catalog import folder_jobs, live_jobs
 from coursepulse.operators import reuse
-from tests.support import configured
+from coursepulse.operators.positions import EARLIEST
+from coursepulse.schema import TOPICS
+from coursepulse.sources.topics import TopicFolder
+from coursepulse.streaming.deployment import Deployment
+from coursepulse.streaming.settings import Settings
+from tests.support import add_file, configured, payload, record
 
 JOBS = folder_jobs()
-# A job that writes a table returns only the scan of that table.
-READ_ONLY = [name for name in JOBS if "output_dir" not in inspect.signature(JOBS[name]).parameters]
+BATCH_JOBS = [name for name in JOBS if not name.startswith("stream_")]
+FORBIDDEN = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 PAYLOAD_SCAN = re.compile(r"(\w+_topic)\.parquet\]\n(?:Push.*\n)?ReadSchema: .*record_value")
 AS_IF_LARGE = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -26,12 +32,48 @@ def plan_of(spark, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_no_cross_joins_row_udfs_or_second_decoding(spark, empty_dir, plan_of, name):
-    plan = plan_of(JOBS[name](spark, empty_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    payload_scans = PAYLOAD_SCAN.findall(plan)
-    assert len(payload_scans) == len(set(payload_scans))
+@pytest.fixture
+def saved_plans(spark, monkeypatch):
+    """The plans of all frames that are written or checkpointed while the test runs."""
+    plans = []
+
+    def noting(save, frame_of):
+        def noted(target, *arguments):
+            execution = frame_of(target)._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return save(target, *arguments)
+
+        return noted
+
+    frames, writers = type(spark.range(0)), DataFrameWriter
+    monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint, lambda rows: rows))
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(writers, name, noting(getattr(writers, name), lambda writer: writer._df))
+    return plans
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_no_cross_joins_row_udfs_or_second_decoding(spark, empty_dir, plan_of, saved_plans, name):
+    for plan in [plan_of(JOBS[name](spark, empty_dir)), *saved_plans]:
+        assert not FORBIDDEN.search(plan)
+        payload_scans = PAYLOAD_SCAN.findall(plan)
+        assert len(payload_scans) == len(set(payload_scans))
+
+
+def test_no_cross_joins_or_row_udfs_in_first_and_later_batches(spark, tmp_path, saved_plans):
+    for topic, second in product(TOPICS, (4000, 0)):
+        add_file(tmp_path, topic, [record(second, second, payload(time=second))])
+    settings = Settings(TopicFolder(str(tmp_path), 1), str(tmp_path / "output"), EARLIEST)
+    Deployment([job(spark, settings) for job in live_jobs().values()]).run()
+    assert len(saved_plans) > 2 * len(live_jobs()) and not any(map(FORBIDDEN.search, saved_plans))
+
+
+@pytest.mark.parametrize("name", ["course_activity_forecast", "dropout_risk"])
+def test_models_scan_only_their_days(spark, empty_dir, saved_plans, name):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        JOBS[name](spark, empty_dir)
+    (pushed,) = re.findall(r"stored_events\.parquet\]\n(.*)", "".join(saved_plans))
+    assert "GreaterThanOrEqual(event_time" in pushed and "LessThan(event_time" in pushed
 
 
 def test_time_filters_and_projections_reach_the_scan(spark, empty_dir, plan_of):
