@@ -8,15 +8,19 @@ from coursepulse.operators.ordering import Ordering, block_of
 
 FILE = ("batch_ms", "file_no")
 POSITION = (*FILE, "line_no")
+STARTS_WITH_BRACKET = "startswith(line_text, '(')"
+
+
+def with_head_line(lines: DataFrame, is_head: str = STARTS_WITH_BRACKET) -> DataFrame:
+    """Add ``head_line``: the last line so far that starts with a bracket, if the file has one."""
+    marked, own = lines.select("*", block_of("line_no")), F.expr(f"if({is_head}, line_no, null)")
+    return Ordering(FILE, ["line_no"]).with_running(marked, "head_line", F.max, own)
 
 
 def _continuations(lines: DataFrame) -> DataFrame:
     """The lines that do not start with a bracket, joined per record and keyed by its first line."""
-    tail = F.when(~F.col("line_text").startswith("("), F.col("line_text"))
-    marked = lines.select(*POSITION, tail.alias("tail"), block_of("line_no"))
-    owned = Ordering(FILE, ["line_no"]).with_running(
-        marked, "head_line", F.max, F.expr("if(tail IS NULL, line_no, null)")
-    )
+    tails = lines.selectExpr(*POSITION, f"if({STARTS_WITH_BRACKET}, null, line_text) AS tail")
+    owned = with_head_line(tails, is_head="tail IS NULL")
     return (
         owned.where("tail IS NOT NULL")
         .groupBy(*FILE, "head_line")
@@ -30,26 +34,30 @@ def _continuations(lines: DataFrame) -> DataFrame:
     )
 
 
-def restore_records(lines: DataFrame) -> DataFrame:
-    """One row per archived record, at the position of its first line.
+def record_texts(lines: DataFrame) -> DataFrame:
+    """The ``text`` and ``line_count`` of each archived record, at the position of its first line.
+
+    A file's first line and each line that starts with ``(`` begin a record.
+    """
+    heads = lines.where(STARTS_WITH_BRACKET).withColumnRenamed("line_text", "head")
+    return heads.join(_continuations(lines), list(POSITION), "full").selectExpr(
+        *POSITION,
+        "bigint(head IS NOT NULL) + coalesce(tail_lines, 0) AS line_count",
+        "concat_ws(char(10), head, tail) AS text",
+    )
 
-    A file's first line and each line that starts with ``(`` begin a record. The archive escapes
-    nothing, so key and value are divided at the first ``,{``, or else at the first comma. A record
-    that lost a bracket or its comma is not ``intact`` and keeps its whole text as the value.
+
+def with_parts(texts: DataFrame) -> DataFrame:
+    """Add ``intact``, ``record_key`` and ``record_value`` to records' texts.
+
+    The archive escapes nothing, so key and value are divided at the first ``,{``, or else at the
+    first comma. A record that lost a bracket or its comma keeps its whole text as the value.
     """
-    heads = lines.where("startswith(line_text, '(')").withColumnRenamed("line_text", "head")
     return (
-        heads.join(_continuations(lines), list(POSITION), "full")
-        .selectExpr(
-            *POSITION,
-            "bigint(head IS NOT NULL) + coalesce(tail_lines, 0) AS line_count",
-            "concat_ws(char(10), head, tail) AS text",
-        )
-        .selectExpr("*", "coalesce(nullif(instr(text, ',{'), 0), instr(text, ',')) AS comma")
+        texts.selectExpr("*", "coalesce(nullif(instr(text, ',{'), 0), instr(text, ',')) AS comma")
         .selectExpr("*", "startswith(text, '(') AND endswith(text, ')') AND comma > 0 AS intact")
         .selectExpr(
-            *POSITION,
-            "line_count",
+            *texts.columns,
             "intact",
             "if(intact, nullif(substr(text, 2, comma - 2), 'null'), null) AS record_key",
             "if(intact, nullif(substr(text, comma + 1, length(text) - comma - 1), 'null'), text)"
@@ -58,6 +66,11 @@ def restore_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def restore_records(lines: DataFrame) -> DataFrame:
+    """One row per archived record, with its key and value if it is ``intact``."""
+    return with_parts(record_texts(lines)).drop("text")
+
+
 def archived_events(lines: DataFrame) -> DataFrame:
     """The intact, valid records of the archive, decoded."""
     return accepted_events(restore_records(lines).where("intact"))

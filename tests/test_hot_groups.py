@@ -1,6 +1,5 @@
 """No task receives a whole hot group: copies of a record, a stuck player or a guest account."""
 
-import json
 from datetime import timedelta
 
 import pytest
@@ -8,7 +7,7 @@ import pytest
 from coursepulse.catalog import folder_jobs
 from coursepulse.schema import TOPICS
 from tests.odd_tables import TOPICS_BEGIN, odd_tables
-from tests.support import add_file, configured, payload
+from tests.support import add_file, configured, payload, task_loads
 
 GROUP_ROWS = 80_000
 
@@ -21,6 +20,8 @@ JOBS = [
     "backfill_course_played_time",
     "course_funnel",
     "daily_course_metrics",
+    "enrollment_history",
+    "erase_withdrawn_learners",
     "event_table_dedup",
     "linked_accounts",
     "offset_gaps",
@@ -29,6 +30,7 @@ JOBS = [
     "split_keys",
     "stream_dedup_events",
     "stream_event_table_load",
+    "stream_raw_archive",
     "stream_user_visits",
     "stream_video_delivery_match",
     "stream_viewer_play_totals",
@@ -54,27 +56,12 @@ def hot_dir(tmp_path_factory):
     return str(folder)
 
 
-def shuffled_rows_per_task(spark, event_log_dir, action) -> list[int]:
-    (log,) = event_log_dir.glob("local-*")
-    listeners = spark.sparkContext._jsc.sc().listenerBus()
-    listeners.waitUntilEmpty()
-    with log.open("rb") as lines:
-        lines.seek(log.stat().st_size)
-        action()
-        listeners.waitUntilEmpty()
-        tasks = [json.loads(line) for line in lines if b'"SparkListenerTaskEnd"' in line]
-    metrics = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
-    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in metrics]
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_no_task_reads_half_of_a_hot_group(spark, event_log_dir, hot_dir, name):
-    def run():
-        folder_jobs()[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
-
     many_tasks = {
         "spark.sql.shuffle.partitions": "23",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    with configured(spark, many_tasks):
-        assert 0 < max(shuffled_rows_per_task(spark, event_log_dir, run)) < GROUP_ROWS / 2
+    with configured(spark, many_tasks), task_loads(spark, event_log_dir) as loads:
+        folder_jobs()[name](spark, hot_dir).write.format("noop").mode("overwrite").save()
+    assert 0 < max(load.shuffled for load in loads) < GROUP_ROWS / 2
