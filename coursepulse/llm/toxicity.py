@@ -21,10 +21,10 @@ from coursepulse.llm.spans import let
 from coursepulse.operators.reuse import cached, lookup_side
 
 STEM_LENGTHS = (4, 6)
-# The G statistic that a term which is independent of the label exceeds once in a thousand times.
-SIGNIFICANCE = 10.8
-# In texts of more terms than this, each occurrence counts for less.
-TYPICAL_TERMS = 600
+# The G statistic that a term which is independent of the label exceeds once in two hundred times.
+SIGNIFICANCE = 7.9
+# Counts become rates per so many terms; the padding keeps those of very short texts moderate.
+TYPICAL_TERMS, PADDING_TERMS = 900, 150
 
 
 def hashed_terms(text: Column) -> Column:
@@ -41,14 +41,14 @@ def hashed_terms(text: Column) -> Column:
 
 
 def _features(hashes: pa.ListArray, vocabulary: np.ndarray) -> SparseRows:
-    """Each text's damped counts of the terms in ``vocabulary``."""
+    """Each text's damped rates of the terms in ``vocabulary``."""
     features = pc.index_in(hashes.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
     lengths = pc.list_value_length(hashes).to_numpy()
     known = np.flatnonzero(features >= 0)
     rows = np.searchsorted(np.cumsum(lengths), known, side="right")
     cells, counts = np.unique(rows << 32 | features[known], return_counts=True)
-    dilution = np.maximum(lengths[cells >> 32] / TYPICAL_TERMS, 1)
-    return SparseRows(len(hashes), cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts / dilution))
+    rates = counts * TYPICAL_TERMS / (lengths[cells >> 32] + PADDING_TERMS)
+    return SparseRows(len(hashes), cells >> 32, cells & 0xFFFFFFFF, np.log1p(rates))
 
 
 @dataclass(frozen=True)
