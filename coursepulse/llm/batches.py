@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+from coursepulse.session import set_default
+
 BATCH_BYTES = 2 * 2**20
 
 
 def use_small_batches(spark: SparkSession) -> None:
     """Lower the session's Arrow batch size unless it was chosen: text swells in Python."""
-    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
-        spark.conf.set(BATCH_SIZE_SETTING, BATCH_BYTES)
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def map_batches(

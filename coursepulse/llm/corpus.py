@@ -61,9 +61,7 @@ def one_row_each(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return single
     copies = keyed.join(broadcast_if_small(repeated), "row_key")
-    # A key of its own keeps the aggregation from stopping Spark's split of a skewed join.
-    once = copies.withColumn("group", F.hex("row_key")).dropDuplicates(["group"]).drop("group")
-    return single.unionByName(once)
+    return single.unionByName(copies.dropDuplicates(["row_key"]))
 
 
 def lowest_draws(frame: DataFrame, size: int) -> DataFrame:

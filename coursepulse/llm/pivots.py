@@ -5,8 +5,9 @@ Oncina and Vidal, 1994). So each gets a row of distances to many reference finge
 discarded if any coordinate differs by more than the radius, and only the survivors are verified.
 
 One table over all fingerprints would still look at every pair. The rows are therefore dealt into
-cells such that each close pair shares one (Manku, Jain and Das Sarma, WWW 2007), a crowded cell is
-cut into tiles of bounded size, and a tile reports a spanning forest instead of all its links.
+cells such that each close pair shares one (Manku, Jain and Das Sarma, WWW 2007). A crowded cell is
+cut into tiles of bounded size, or its rows are dealt again into finer cells if that copies them
+less often. A tile reports a spanning forest instead of all its links.
 """
 
 import math
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursepulse.llm.batches import use_small_batches
-from coursepulse.operators.reuse import lookup_side
+from coursepulse.operators.reuse import checkpoint, lookup_side
 
 PIVOTS = np.random.default_rng(0).integers(0, 2**64, 24, np.uint64)
 CELL_ROWS = 256
@@ -27,14 +28,18 @@ TILE_ROWS = 2048
 STRIP_ROWS = 64
 
 
-def cell_masks(count: int, radius: int, cell_rows: int = CELL_ROWS) -> list[int]:
+def block_count(rows: int, radius: int, cell_rows: int = CELL_ROWS) -> int:
+    """The fewest blocks for ``cell_masks`` that leave ``cell_rows`` random rows in a mean cell."""
+    needed_bits = min(math.log2(max(rows / cell_rows, 1)), 32)
+    return next(n for n in range(radius + 1, 65) if 64 * (n - radius) / n >= needed_bits)
+
+
+def cell_masks(blocks: int, radius: int) -> list[int]:
     """Bit masks such that two fingerprints within ``radius`` agree under at least one.
 
     The 64 bits are cut into blocks, of which ``radius`` may differ. More blocks give more but
-    longer masks; it takes the fewest that leave ``cell_rows`` of ``count`` rows in a mean cell.
+    longer masks.
     """
-    needed_bits = min(math.log2(max(count / cell_rows, 1)), 32)
-    blocks = next(n for n in range(radius + 1, 65) if 64 * (n - radius) / n >= needed_bits)
     bits = [sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)]
     masks = [sum(agreeing) for agreeing in combinations(bits, blocks - radius)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
@@ -74,20 +79,29 @@ def _tile_forest(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray
     return np.array([nodes, nodes[root]])[:, nodes != nodes[root]].view(np.int64)
 
 
-def _tiles(fingerprints: DataFrame, masks: list[int], tile_rows: int) -> DataFrame:
-    """Arrays ``left`` and ``right`` of up to about ``tile_rows``; each close pair meets in one."""
-    cells = fingerprints.select(
-        "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
-    ).selectExpr("fingerprint", "xxhash64(mask, fingerprint & mask) AS cell")
-    crowded = (
+def _cells(fingerprints: DataFrame, blocks: int, radius: int, tile_rows: int) -> DataFrame:
+    """Each ``fingerprint`` in its cells, with the number of ``slices`` that each ``cell`` needs."""
+    masks = F.split(F.lit(",".join(map(str, cell_masks(blocks, radius)))), ",")
+    masked = fingerprints.withColumn("mask", F.explode(masks.cast("array<bigint>")))
+    cells = masked.selectExpr("fingerprint", f"xxhash64({blocks}, mask, fingerprint & mask) cell")
+    crowded = lookup_side(
         cells.groupBy("cell")
         .agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("slices"))
         .where("slices > 1")
     )
+    sliced = cells.join(crowded, "cell", "left").fillna({"slices": 1})
+    # Tiles copy a row once per slice, and finer cells once per mask.
+    is_too_crowded = F.col("slices") > math.comb(blocks + 1, radius)
+    if blocks == 64 or crowded.where(is_too_crowded).isEmpty():
+        return sliced
+    crowd = checkpoint(sliced.where(is_too_crowded).select("fingerprint").distinct())
+    return sliced.where(~is_too_crowded).unionByName(_cells(crowd, blocks + 1, radius, tile_rows))
+
+
+def _tiles(cells: DataFrame) -> DataFrame:
+    """Arrays ``left`` and ``right`` for each two slices of a cell; a slice alone has no right."""
     return (
-        cells.join(lookup_side(crowded), "cell", "left")
-        .fillna({"slices": 1})
-        .withColumn("own", F.expr("pmod(hash(fingerprint), slices)"))
+        cells.withColumn("own", F.expr("pmod(hash(fingerprint), slices)"))
         .withColumn("other", F.expr("explode(sequence(0, slices - 1))"))
         .groupBy(F.expr("struct(cell, least(own, other), greatest(own, other))"))
         .agg(
@@ -116,5 +130,6 @@ def close_links(
             yield pa.record_batch({"a": a, "b": b})
 
     use_small_batches(fingerprints.sparkSession)
-    masks = cell_masks(fingerprints.count(), radius, cell_rows)
-    return _tiles(fingerprints, masks, tile_rows).mapInArrow(forests, "a bigint, b bigint")
+    blocks = block_count(fingerprints.count(), radius, cell_rows)
+    tiles = _tiles(_cells(fingerprints, blocks, radius, tile_rows))
+    return tiles.mapInArrow(forests, "a bigint, b bigint")

@@ -29,7 +29,8 @@ CHATTER = "<p>I have lived there for thirty years and have never seen anything l
 LAYOUTS = {
     "semantic": f"<header><h1>Daily</h1></header><nav>{LINKS}</nav><main><article>{STORY}</article>"
     f"<section id=comments><article>{CHATTER * 5}</article></section></main>"
-    f"<aside>{CHATTER}</aside><form>{CHATTER}<button>Send</button></form><footer>{CHATTER}</footer>",
+    f"<aside>{CHATTER}</aside><form>{CHATTER}<button>Send</button></form>"
+    f"<footer>{CHATTER}</footer>",
     "classes": f'<div class="page has-sidebar"><div id="cookieNotice">{CHATTER}</div>'
     f'<div class="post-content">{STORY}<div class="ad-slot">{CHATTER}</div></div>'
     f'<div class="sidebar">{CHATTER * 3}</div></div>',
@@ -71,7 +72,7 @@ def test_cut_is_the_best_labelling(gains, data):
         ("<p>&lt;p&gt; &amp;amp; &#x41;&#66; &copy &nope; 1 < 2", ["<p> &amp; AB © &nope; 1 < 2"]),
         ('<script>x="</p>"</script><style>p{}</style><title>t</title>a<!-- <p>b -->c', ["ac"]),
         ('<p title="a>b">c</p><p hidden>d</p><p style="display: none">e</p>f', ["c", "f"]),
-        ("<b><p>a</b>b</p></div></i><svg/><svg><text>c</text></svg>d<![if x]><a href=", ["ab", "d"]),
+        ("<b><p>a</b>b</p></div></i><svg/><svg><g>c</g></svg>d<![if x]><a href=", ["ab", "d"]),
         (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;<!-- never closed", ["�A"]),
     ],
     ids=["inline", "references", "raw text", "hidden", "broken", "long numbers"],

@@ -76,7 +76,8 @@ def test_reworded_notices_get_labels_beside_the_base_ones(spark):
         (2, f"Version 3 of the GNU General Public License. {filler} CC BY-NC"),
         (3, f"All {filler} rights {filler} reserved"),
     ]
-    assert bag(scan_licenses(documents(spark, rows)), "doc_id", "base_labels", "labels", "score") == {
+    report = scan_licenses(documents(spark, rows))
+    assert bag(report, "doc_id", "base_labels", "labels", "score") == {
         (1, "", "mit", 22 / 24): 1,
         (2, "cc-by-nc", "cc-by-nc,gpl-3", 1.0): 1,
         (3, "", "", 0.0): 1,

@@ -21,7 +21,7 @@ PRIVATE = (303, "Write to someone@example.org soon.")
 
 def data_folder(spark, folder, rows):
     tables = {
-        "documents": [(doc_id, text, None, "web", text and len(text) or 0) for doc_id, text in rows],
+        "documents": [(doc_id, text, None, "web", len(text or "")) for doc_id, text in rows],
         "labels": [(doc_id, None, int(doc_id >= 200)) for doc_id in range(240) if rows],
         "benchmark": [(1, ITEM)] if rows else [],
     }
@@ -41,15 +41,15 @@ def finished(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect(spark, finished, tiktoken_ids):
     data_dir, output, tokens = finished
-    tables = [spark.read.parquet(f"{data_dir}/documents.parquet")] + [
-        spark.read.parquet(str(output / name / "attempt-1")) for name, _ in corpus_pipeline.STAGES[:4]
-    ]
+    stages = [output / name / "attempt-1" for name, _ in corpus_pipeline.STAGES[:4]]
+    tables = [spark.read.parquet(str(path)) for path in [f"{data_dir}/documents.parquet", *stages]]
     assert all(table.dtypes == tables[0].dtypes for table in tables)
     source, polite, distinct, unseen, masked = (bag(table, "doc_id", "text") for table in tables)
     assert set(source - polite) == set(TOXIC)
     assert set(polite - distinct) == {*COPIES, *(ODD_ROWS[i] for i in (1, 2, 4, 5))}
     assert distinct - unseen == {LEAK: 1}
-    assert (unseen - masked, masked - unseen) == ({PRIVATE: 1}, {(303, "Write to [EMAIL] soon."): 1})
+    assert unseen - masked == {PRIVATE: 1}
+    assert masked - unseen == {(303, "Write to [EMAIL] soon."): 1}
     assert tables[4].where("n_chars != length(text)").count() == 0
     assert bag(tokens, "doc_id", "ids", "is_lossless") == {
         (doc_id, np.array(tiktoken_ids(text or ""), "<u4").tobytes(), True): 1

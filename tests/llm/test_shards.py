@@ -60,7 +60,7 @@ def test_each_distinct_row_is_stored_once(written, ranks, tiktoken_ids):
 def test_the_index_locates_each_sequence(written):
     folder, index = written
     shards, rows = shard_bytes(folder), index.orderBy("sequence_no").collect()
-    assert [row.slot for row in rows] == permute(np.arange(len(rows)), len(rows), "epoch-0").tolist()
+    assert [row.slot for row in rows] == list(permute(np.arange(len(rows)), len(rows), "epoch-0"))
     assert {len(shard) for shard in shards[:-1]} == {100 * 32}
     for row in rows:
         assert (row.shard, row.byte_offset) == (row.slot // 100, row.slot % 100 * 32)
@@ -75,7 +75,7 @@ def test_reading_resumes_at_any_slot(written):
         assert np.array_equal(list(read_sequences(str(written[0]), slot)), everything[slot:])
 
 
-def test_bytes_do_not_depend_on_the_layout_or_the_join(spark, ranks, written, tmp_path, monkeypatch):
+def test_bytes_depend_on_neither_layout_nor_join(spark, ranks, written, tmp_path, monkeypatch):
     monkeypatch.setattr(reuse, "BROADCAST_BYTE_LIMIT", -1)
     write_training_shards(documents(spark, ROWS[::-1], 5), ranks, str(tmp_path), **SHAPE)
     assert shard_bytes(tmp_path) == shard_bytes(written[0])

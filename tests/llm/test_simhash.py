@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from coursepulse.llm.corpus import read_documents
-from coursepulse.llm.pivots import cell_masks, close_links, pivot_table, surviving_pairs
+from coursepulse.llm.pivots import block_count, close_links, pivot_table, surviving_pairs
 from coursepulse.llm.queries import near_duplicate_groups
 from coursepulse.llm.simhash import drop_near_duplicates, near_duplicates
 from coursepulse.operators import reuse
@@ -49,7 +49,9 @@ def plain_groups(rows):
 
 
 @pytest.mark.parametrize(
-    ("radius", "cell_rows", "tile_rows"), [(4, 256, 2048), (4, 256, 20), (3, 0.001, 100)]
+    ("radius", "cell_rows", "tile_rows"),
+    [(4, 256, 2048), (4, 256, 20), (4, 256, 2), (3, 0.001, 100)],
+    ids=["whole cells", "tiles", "finer cells for a crowd", "large corpus"],
 )
 def test_links_connect_what_all_close_pairs_connect(spark, radius, cell_rows, tile_rows):
     rng = random.Random(radius)
@@ -69,7 +71,7 @@ def test_pivots_discard_nearly_all_distant_pairs():
 
 
 def test_cells_stay_small_as_the_corpus_grows():
-    assert [len(cell_masks(count, 4)) for count in (0, 10**6, 10**8, 10**10)] == [5, 5, 15, 35]
+    assert [block_count(rows, 4) for rows in (0, 10**6, 10**8, 10**10)] == [5, 5, 6, 7]
 
 
 def test_odd_rows_equal_the_definition(spark):
