@@ -86,9 +86,9 @@ def lines_without(lines: DataFrame, learners: DataFrame) -> DataFrame:
     )
     keys = lookup_side(learners.selectExpr("concat('(', user_id, ':', course_id, ',') AS key"))
     # A course id may hold commas, so the part before the first one only narrows the search.
-    has_key = "substring_index(text, ',', 1) = substring_index(key, ',', 1) AND startswith(text, key)"
+    begins_alike = F.substring_index("text", ",", 1) == F.substring_index("key", ",", 1)
     erased = owners.join(learners, list(LEARNER), "left_semi").unionByName(
-        owners.join(keys, F.expr(has_key), "left_semi")
+        owners.join(keys, begins_alike & F.startswith("text", "key"), "left_semi")
     )
     heads = lookup_side(erased.selectExpr(*FILE, "line_no AS head_line"))
     return with_head_line(lines).join(heads, heads.columns, "left_anti").select(*lines.columns)

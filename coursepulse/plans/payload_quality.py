@@ -68,9 +68,9 @@ def client_clock_skew(
 
     An event's lead is its time minus its arrival, and ``off_events`` counts those beyond the
     tolerance either way. ``skew_ms`` is the highest lead, the best guess at the clock's error, and
-    ``jitter_ms`` its distance to the lowest. A clock that ever read over a year early was ``reset``.
-    Otherwise it is ``ahead``; or, if the delays vary widely, the client ``buffered`` its events;
-    or it is ``behind``.
+    ``jitter_ms`` its distance to the lowest. A clock that ever read over a year early was
+    ``reset``. Otherwise it is ``ahead``; or, if the delays vary widely, the client ``buffered`` its
+    events; or it is ``behind``.
     """
     tolerance_ms = tolerance_seconds * 1000
     lead_ms = F.expr("unix_millis(event_time) - unix_millis(arrival_time)")

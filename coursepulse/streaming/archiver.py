@@ -63,7 +63,7 @@ def _course_tallies(events: DataFrame, order: list[str], side: str) -> DataFrame
 
 
 def archive_round_trip(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Archive the topic, then compare each course's events and play time with a replay of the files.
+    """Archive the topic, then compare each course's events and play time with their replay.
 
     If the source delivers each partition in order, the sides differ only where the text format
     garbles a record.
@@ -71,11 +71,10 @@ def archive_round_trip(spark: SparkSession, settings: Settings) -> DataFrame:
     job = RawArchiver(spark, settings)
     job.run()
     sent = accepted_events(settings.source.snapshot(spark, job.topic))
-    replayed = archived_events(read_archive_lines(spark, job.archive.path))
+    archived = archived_events(read_archive_lines(spark, job.archive.path))
+    replayed = archived.withColumnRenamed("file_no", "partition_id")
     tallies = _course_tallies(sent, ["record_offset"], "topic").unionByName(
-        _course_tallies(
-            replayed.withColumnRenamed("file_no", "partition_id"), ["batch_ms", "line_no"], "archive"
-        )
+        _course_tallies(replayed, ["batch_ms", "line_no"], "archive")
     )
     totals = (
         F.expr(f"sum(if(side = '{side}', {measure}, 0)) AS {side}_{measure}")

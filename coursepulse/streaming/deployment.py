@@ -71,7 +71,7 @@ class Deployment:
         return _stack(self._tallies()).groupBy("job_name").agg(*sums)
 
     def progress(self) -> DataFrame:
-        """Per job and partition: where it began, its exported position, and its share of the report.
+        """Per job and partition: its first and exported positions, and its share of the report.
 
         For the event table and the archive, ``total`` counts rows and lines.
         """

@@ -192,7 +192,9 @@ class UserVisits(EventJob):
     def apply(self, batch: Batch) -> None:
         def within_reach(parts: DataFrame) -> DataFrame:
             hours = _hour_spans(batch.events, period_number("event_time", HOUR), batch)
-            reach = [(begin * 1000 - self._gap_ms, end * 1000 + self._gap_ms) for begin, end in hours]
+            reach = [
+                (low * 1000 - self._gap_ms, high * 1000 + self._gap_ms) for low, high in hours
+            ]
             near = _near_users(batch.events) & overlapping("first_ms", "last_ms", reach)
             return batch.touching(parts.where(near), batch.events.select("user_id"))
 

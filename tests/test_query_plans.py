@@ -45,10 +45,11 @@ def saved_plans(spark, monkeypatch):
 
         return noted
 
-    frames, writers = type(spark.range(0)), DataFrameWriter
+    frames = type(spark.range(0))
     monkeypatch.setattr(frames, "checkpoint", noting(frames.checkpoint, lambda rows: rows))
     for name in ("parquet", "text"):
-        monkeypatch.setattr(writers, name, noting(getattr(writers, name), lambda writer: writer._df))
+        write = noting(getattr(DataFrameWriter, name), lambda writer: writer._df)
+        monkeypatch.setattr(DataFrameWriter, name, write)
     return plans
 
 

@@ -177,7 +177,8 @@ def test_history_waits_for_its_delay_and_never_revises_a_window(spark, tmp_path,
     assert rows_of(job.history.read()) == [
         (at(end), "c1", *counts) for end, *counts in zip(range(10, 120, 10), users, events)
     ]
-    assert rows_of(job.late.read()) == [(at(end), "c1", 0, 0, 2, at(2)) for end in range(10, 70, 10)]
+    missed = [(at(end), "c1", 0, 0, 2, at(2)) for end in range(10, 70, 10)]
+    assert rows_of(job.late.read()) == missed
 
 
 def test_wall_clock_windows_slide_while_the_topic_is_idle(spark, tmp_path, settings):

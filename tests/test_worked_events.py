@@ -1,6 +1,7 @@
 """Jobs on the event table against results worked out by hand. Day 0 is Monday, 1 January 2024."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -140,8 +141,9 @@ def test_enrolment_periods_merge_repeats_and_rank_simultaneous_changes(run):
 
 
 def test_erasure_removes_whole_and_damaged_records_and_nothing_else(spark, tmp_path):
-    withdrawn = [event(s, kind, course="a,b") for s, kind in [(5, "unenroll"), (5, "x"), (None, "x")]]
-    staying = [event(0, course="a"), event(0, "unenroll", 2, course="a,b"), event(1, "x", 2, "", "a,b")]
+    in_course = partial(event, course="a,b")
+    withdrawn = [in_course(5, "unenroll"), in_course(5), in_course(None)]
+    staying = [event(0, course="a"), in_course(0, "unenroll", user=2), in_course(1, user=2)]
     # The damaged lines are made up. Each line is given with whether it stays.
     texts = [
         ("1:a,b,no bracket)", True),

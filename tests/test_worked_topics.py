@@ -51,7 +51,7 @@ def test_one_punctual_event_hides_neither_buffering_nor_a_reset(run):
         "fine": [-300, 300],
         "": [RESET],
     }
-    values = [payload(time=time, session=name) for name, times in sessions.items() for time in times]
+    values = [payload(time=time, session=name) for name in sessions for time in sessions[name]]
     skews = run("client_clock_skew", course_topic=[record(i, 0, v) for i, v in enumerate(values)])
     assert rows_of(skews, "session_id", "verdict", "off_events", "skew_ms") == [
         ("ahead", "ahead", 2, 302_000),
@@ -67,7 +67,8 @@ def test_coverage_counts_lost_events_whatever_their_clocks_read(run):
     stored = [10, 30, long_ago, long_ago + 3, -1]
     tables = {
         "archive_lines": [
-            (1000 * (EPOCH + 10 * i), 0, 1, f"(k,{payload(time=t)})") for i, t in enumerate(archived)
+            (1000 * (EPOCH + 10 * i), 0, 1, f"(k,{payload(time=t)})")
+            for i, t in enumerate(archived)
         ],
         "stored_events": [(str(t), "c1", 1, "s1", "play_video", at(t)) for t in stored],
     }
@@ -112,7 +113,11 @@ def test_snapshot_windows_hold_their_start_but_not_their_end(run):
 
 
 def test_partition_health_counts_copies_apart_and_breaks_key_ties(run):
-    records = [record(0, 0, "é", key="b"), record(1, 9.999, None, key="B"), record(5, 10, "", key=None)]
+    records = [
+        record(0, 0, "é", key="b"),
+        record(1, 9.999, None, key="B"),
+        record(5, 10, "", key=None),
+    ]
     health = run("partition_health", user_topic=[*records, records[0], record(0, 0, "x", 1, None)])
     assert rows_of(health.drop("topic")) == [
         (0, 3, 1, 0.75, 2, 1, 2, "B", 1),
@@ -130,10 +135,10 @@ def test_a_user_is_overcounted_only_in_windows_that_hold_several_partitions(run)
 
 
 def test_census_takes_last_values_and_counts_empty_objects(run):
-    values = ['{"user_id":7,"user_\\u0069d":"7"}', '{"user_id":null,"a":{"b":1.5}}', "{}", '{"a":[]}']
-    records = [record(i, i, value) for i, value in enumerate([*values, "[]", None, "{} x"])]
+    values = ['{"user_id":7,"user_\\u0069d":"7"}', '{"user_id":null,"a":{"b":1.5}}', '{"a":[]}']
+    records = [record(i, i, value) for i, value in enumerate([*values, "{}", "[]", None, "{} x"])]
     assert rows_of(run("payload_field_census", course_topic=records + records[:1])) == [
-        ("a", "array", 1, 0.25, at(3), at(3), False),
+        ("a", "array", 1, 0.25, at(2), at(2), False),
         ("a", "object", 1, 0.25, at(1), at(1), False),
         ("user_id", "null", 1, 0.25, at(1), at(1), False),
         ("user_id", "string", 1, 0.25, at(0), at(0), True),
