@@ -10,22 +10,23 @@ Ids are held as binary values of little-endian unsigned 32-bit integers.
 
 import math
 import struct
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from functools import cache, lru_cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursepulse.llm.batches import map_batches, map_rows
+from coursepulse.llm.batches import map_batches
 from coursepulse.llm.corpus import whole_text
-from coursepulse.llm.pre_tokens import batch_encoder
-from coursepulse.llm.prefixes import MAX_NODES, Memo, PrefixTrie, suffix_table
-from coursepulse.operators.reuse import computed_once
+from coursepulse.llm.pre_tokens import ArrayFunction, batch_encoder, bytes_and_bounds
+from coursepulse.llm.prefixes import MAX_NODES, PrefixTrie, suffix_table
 
 ID = np.dtype("<u4")
+MAX_PAIRS = 2**18
 
 Ranks = Mapping[bytes, int]
 
@@ -42,16 +43,15 @@ def _merge_history(ranks: Ranks, token: bytes) -> list[tuple[bytes, bytes, float
         parts[i] += parts.pop(i + 1)
 
 
-def _stay_apart(ranks: Ranks, histories: Mapping, pair: tuple[bytes, bytes]) -> bool:
+def _stay_apart(ranks: Ranks, history: Callable, before: bytes, token: bytes) -> bool:
     """Whether merging the bytes of two tokens by rank yields them; the first may be empty.
 
     Their merges are replayed side by side, until one across their border would come first.
     """
-    before, token = pair
-    right, i, j = histories[token], 0, 0
+    right, i, j = history(token), 0, 0
     if not before:
         return right[-1][0] == token
-    left = histories[before]
+    left = history(before)
     while True:
         (_, last, left_rank), (first, _, right_rank) = left[i], right[j]
         across = ranks.get(last + first, math.inf)
@@ -68,7 +68,8 @@ def _stay_apart(ranks: Ranks, histories: Mapping, pair: tuple[bytes, bytes]) ->
 def _last_tokens(ranks: Ranks) -> Callable[[bytes, list[bytes]], bytes]:
     """The recurrence: a prefix's valid last token from those of the shorter prefixes."""
     suffixes = suffix_table({token: token for token in ranks})
-    are_compatible = Memo(partial(_stay_apart, ranks, Memo(partial(_merge_history, ranks))))
+    history = cache(partial(_merge_history, ranks))
+    are_compatible = lru_cache(MAX_PAIRS)(partial(_stay_apart, ranks, history))
 
     def last_token(data: bytes, path: list[bytes]) -> bytes:
         end, candidates = len(path), []
@@ -79,14 +80,14 @@ def _last_tokens(ranks: Ranks) -> Callable[[bytes, list[bytes]], bytes]:
                 candidates.append(token)
         # The longest is the likeliest. One must be valid, so the shortest needs no test.
         for token in candidates[:0:-1]:
-            if are_compatible[path[end - len(token)], token]:
+            if are_compatible(path[end - len(token)], token):
                 return token
         return candidates[0]
 
     return last_token
 
 
-def prefix_encoder(ranks: Ranks, max_nodes: int = MAX_NODES) -> Callable[[pa.Array], pa.Array]:
+def prefix_encoder(ranks: Ranks, max_nodes: int = MAX_NODES) -> ArrayFunction:
     """One task's function from texts to their ids, with a trie of the last tokens met so far."""
     trie = PrefixTrie(b"", _last_tokens(ranks), max_nodes)
 
@@ -99,14 +100,17 @@ def prefix_encoder(ranks: Ranks, max_nodes: int = MAX_NODES) -> Callable[[pa.Arr
             end -= len(last_tokens[end])
         return struct.pack(f"<{len(backwards)}I", *reversed(backwards))
 
-    return batch_encoder(encode)
+    return batch_encoder(lambda new: pa.array(map(encode, new.to_numpy(False)), pa.binary()))
 
 
-def splicer(ranks: Ranks) -> Callable[[bytes, int, int, str], bytes]:
-    """One task's function that replaces characters of an encoded text and encodes their words."""
+def splicer(ranks: Ranks) -> Callable[..., Iterator[bytes]]:
+    """One task's function that replaces characters of encoded texts and encodes their words anew.
+
+    It takes arrays of the ids, of the starts and ends of the edits, and of the replacements.
+    """
     encode, by_id = prefix_encoder(ranks), {rank: token for token, rank in ranks.items()}
 
-    def splice(ids: bytes, start: int, end: int, replacement: str) -> bytes:
+    def around_edit(ids: bytes, start: int, end: int, new: str) -> tuple[bytes, bytes, bytes]:
         tokens = [by_id[rank] for rank in np.frombuffer(ids, ID).tolist()]
         data, offsets = b"".join(tokens), [0, *accumulate(map(len, tokens))]
         text, start = data.decode(), max(start, 0)
@@ -119,27 +123,41 @@ def splicer(ranks: Ranks) -> Callable[[bytes, int, int, str], bytes]:
         ]
         left = max((i for i in borders if offsets[i] < first), default=0)
         right = min((i for i in borders if offsets[i] > last), default=len(tokens))
-        middle = data[offsets[left] : first] + replacement.encode() + data[last : offsets[right]]
-        (new_ids,) = encode(pa.array([middle])).to_pylist()
-        return ids[: left * ID.itemsize] + new_ids + ids[right * ID.itemsize :]
+        words = data[offsets[left] : first] + new.encode() + data[last : offsets[right]]
+        return ids[: left * ID.itemsize], words, ids[right * ID.itemsize :]
+
+    def splice(*edits: pa.Array) -> Iterator[bytes]:
+        before, words, after = zip(*map(around_edit, *(array.to_pylist() for array in edits)))
+        return map(b"".join, zip(before, encode(pa.array(words)).to_pylist(), after))
 
     return splice
 
 
-def decoder(ranks: Ranks) -> Callable[[bytes], bytes]:
-    """One task's function from ids to bytes. An id that is not in the vocabulary is an error."""
+def decoder(ranks: Ranks) -> ArrayFunction:
+    """One task's function from texts' ids to their bytes. An unknown id is an error."""
     by_id = {rank: token for token, rank in ranks.items()}
     vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    def decode(ids: bytes) -> bytes:
-        tokens = vocabulary.take(np.frombuffer(ids, ID))
+    def decode(ids: pa.Array) -> pa.Array:
+        data, bounds = bytes_and_bounds(ids)
+        tokens = vocabulary.take(data.view(ID))
         if tokens.null_count:
             raise IndexError("an id has no token")
-        return tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds // ID.itemsize, tokens), b"")
 
     return decode
 
 
+def _round_trip(ranks: Ranks) -> ArrayFunction:
+    encode, decode = prefix_encoder(ranks), decoder(ranks)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+    return there_and_back
+
+
 class ByteBpe:
     """Column functions for a vocabulary from ``read_ranks``. They give the ids of tiktoken."""
 
@@ -155,7 +173,12 @@ class ByteBpe:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that ``ids`` stand for; none for null."""
-        return map_rows(self._starting(decoder), "binary", F.coalesce(ids, F.lit(b"")))
+        return map_batches(self._starting(decoder), "binary", F.coalesce(ids, F.lit(b"")))
+
+    def round_trip(self, text: Column) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, in one pass through Python."""
+        fields = "ids binary, decoded binary"
+        return map_batches(self._starting(_round_trip), fields, whole_text(text))
 
     def splice(self, ids: Column, start: Column, end: Column, replacement: Column) -> Column:
         """The ids of an encoded text after its characters ``[start, end)`` are replaced.
@@ -165,7 +188,7 @@ class ByteBpe:
         """
         bounds = (F.coalesce(position, F.lit(2**31 - 1)) for position in (start, end))
         arguments = F.coalesce(ids, F.lit(b"")), *bounds, whole_text(replacement)
-        return map_rows(self._starting(splicer), "binary", *arguments)
+        return map_batches(self._starting(splicer), "binary", *arguments)
 
     def append(self, ids: Column, text: Column) -> Column:
         """The ids of an encoded text that goes on with ``text``."""
@@ -176,16 +199,13 @@ class ByteBpe:
 def encode_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Each row's ``doc_id``, ``ids``, ``n_tokens`` and the bytes ``decoded`` from the ids.
 
-    ``is_lossless`` tells whether those are the text's. Decoding runs only if either is used.
+    ``is_lossless`` tells whether those are the text's. A null or empty text has no ids.
     """
-    codec = ByteBpe(documents.sparkSession, ranks)
-    digest = F.sha2(whole_text(), 256).alias("digest")
-    encoded = documents.select("doc_id", digest, codec.encode(F.col("text")).alias("ids"))
-    decoded = codec.decode(F.col("ids"))
-    return computed_once(encoded, ["ids"]).select(
+    coded = ByteBpe(documents.sparkSession, ranks).round_trip(F.col("text"))
+    return documents.select("doc_id", "text", coded.alias("coded")).select(
         "doc_id",
-        "ids",
-        F.expr(f"length(ids) div {ID.itemsize} AS n_tokens"),
-        decoded.alias("decoded"),
-        (F.sha2(decoded, 256) == F.col("digest")).alias("is_lossless"),
+        "coded.ids",
+        F.expr(f"length(coded.ids) div {ID.itemsize} AS n_tokens"),
+        "coded.decoded",
+        (F.col("coded.decoded") == whole_text().cast("binary")).alias("is_lossless"),
     )

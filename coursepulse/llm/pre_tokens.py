@@ -4,23 +4,24 @@ Both steps work on whole Arrow arrays, so Python only ever handles the distinct
 """
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from coursepulse.llm.prefixes import Memo
-
 # How byte-level BPE cuts a text into the pre-tokens that it encodes separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 UNSEEN, BLANK, LETTER, DIGIT, SIGN = range(5)
 SPACE = ord(" ")
+MAX_KNOWN_BYTES = 8 * 2**20
+
+ArrayFunction = Callable[[pa.Array], pa.Array]
 
 
-def _bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_and_bounds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and where each text begins and the last ends."""
     wide = texts.cast(pa.large_binary())
     _, offsets, data = wide.buffers()
@@ -37,7 +38,7 @@ def _cut(data: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> pa.LargeLi
 
 def spaced_words(texts: pa.Array) -> pa.LargeListArray:
     """Cut each text in front of every run of spaces."""
-    data, bounds = _bytes_and_bounds(texts)
+    data, bounds = bytes_and_bounds(texts)
     is_start = np.append(data == SPACE, False)
     is_start[1:] &= data != SPACE
     is_start[bounds] = True
@@ -68,7 +69,7 @@ class PatternSplitter:
         return classes
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
-        data, bounds = _bytes_and_bounds(texts)
+        data, bounds = bytes_and_bounds(texts)
         codes = np.frombuffer(str(data, "utf-8").encode("utf-32-le"), "<u4")
         positions = np.flatnonzero(data & 0xC0 != 0x80)
         is_border = np.zeros(len(codes) + 1, bool)
@@ -88,14 +89,37 @@ class PatternSplitter:
         return _cut(data, bounds, positions[np.flatnonzero(is_start[:-1])])
 
 
-def look_up(pre_tokens: pa.LargeListArray, table: Mapping, kind: pa.DataType) -> pa.LargeListArray:
-    """Replace each pre-token by its value in ``table``, which is asked once per distinct one."""
-    coded = pre_tokens.values.dictionary_encode()
-    values = pa.array(map(table.__getitem__, coded.dictionary.to_numpy(False)), kind)
-    return pa.LargeListArray.from_arrays(pre_tokens.offsets, values.take(coded.indices))
+class PreTokenTable:
+    """Replaces pre-tokens by their values, which ``compute`` gives for an array of new ones.
 
+    It remembers those seen lately, and starts afresh when they take more than ``max_bytes``.
+    """
 
-def batch_encoder(encode: Callable[[bytes], bytes]) -> Callable[[pa.Array], pa.Array]:
-    """Turn an encoder of single pre-tokens into one of batches of texts that remembers them."""
-    split, memo = PatternSplitter(), Memo(encode)
-    return lambda texts: pc.binary_join(look_up(split(texts), memo, pa.binary()), b"")
+    def __init__(self, compute: ArrayFunction, max_bytes: int = MAX_KNOWN_BYTES):
+        self._compute, self._max_bytes = compute, max_bytes
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.large_binary())
+        self._values = self._compute(self._known)
+
+    def __call__(self, pre_tokens: pa.LargeListArray) -> pa.LargeListArray:
+        if self._known.nbytes > self._max_bytes:
+            self._forget()
+        coded = pre_tokens.values.dictionary_encode()
+        # The many known ones are looked up among the batch's few, whose hash table stays in cache.
+        in_batch = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        recurring, places = np.flatnonzero(in_batch >= 0), np.full(len(coded.dictionary), -1)
+        places[in_batch[recurring]] = recurring
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        found = self._values.take(places).take(coded.indices)
+        return pa.LargeListArray.from_arrays(pre_tokens.offsets, found)
+
+
+def batch_encoder(encode_pre_tokens: ArrayFunction) -> ArrayFunction:
+    """Turn a function from pre-tokens to their packed ids into one from texts to theirs."""
+    split, table = PatternSplitter(), PreTokenTable(encode_pre_tokens)
+    return lambda texts: pc.binary_join(table(split(texts)), b"")

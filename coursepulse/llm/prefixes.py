@@ -1,27 +1,9 @@
-"""Bounded memories that let a task tokenise each distinct word, and each shared prefix, once."""
+"""Dynamic programs over the prefixes of words, computed once for each prefix that words share."""
 
 from collections.abc import Callable, Mapping
 from typing import Any
 
-MAX_ENTRIES = 500_000
-MAX_KEY_LENGTH = 64
-MAX_NODES = 1_000_000
-
-
-class Memo(dict):
-    """The results of ``compute`` for the short keys seen lately; it starts afresh when full."""
-
-    def __init__(self, compute: Callable, max_entries: int = MAX_ENTRIES):
-        super().__init__()
-        self._compute, self._max_entries = compute, max_entries
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) <= MAX_KEY_LENGTH:
-            if len(self) >= self._max_entries:
-                self.clear()
-            self[key] = value
-        return value
+MAX_NODES = 600_000
 
 
 class PrefixTrie:

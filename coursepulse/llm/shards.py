@@ -6,7 +6,6 @@ trainer reads the files from front to back, and resumes at any step with a singl
 """
 
 import json
-import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -28,12 +27,14 @@ from pyspark.sql.types import StructType
 from coursepulse.llm.batches import map_batches
 from coursepulse.llm.corpus import one_row_each, row_key, whole_text
 from coursepulse.llm.feistel import permute
-from coursepulse.llm.pre_tokens import SPLIT_PATTERN, batch_encoder
+from coursepulse.llm.pre_tokens import batch_encoder
 from coursepulse.operators.reuse import checkpoint
 from coursepulse.storage import Folder
 
 MANIFEST, INDEX = "manifest.json", "index.parquet"
 STREAM_BLOCKS = 4096
+# No pre-token mixes signs and letters like this, so many can be encoded in one call around it.
+DIVIDER = "<|x|>"
 PIECE = "sequence_no bigint, position int, doc_id bigint, packed binary, slot bigint"
 INDEX_ROW = (
     "slot bigint, shard bigint, byte_offset bigint, sequence_no bigint, n_tokens int,"
@@ -74,14 +75,19 @@ def shard_name(shard: int) -> str:
 
 
 def _document_encoder(ranks: dict[bytes, int], separator_id: int, id_bytes: int) -> Encoder:
-    bpe = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    code = "H" if id_bytes == 2 else "I"
-
-    def packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{code}", *ids)
-
-    encode = batch_encoder(lambda pre_token: packed(bpe.encode_ordinary(pre_token.decode())))
-    return lambda texts: pc.binary_join_element_wise(encode(texts), packed([separator_id]), b"")
+    specials, separator = {DIVIDER: separator_id}, separator_id.to_bytes(id_bytes, "little")
+    bpe = tiktoken.Encoding("", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens=specials)
+
+    def encode_pre_tokens(pre_tokens: pa.Array) -> pa.Array:
+        joined = DIVIDER.join([*pre_tokens.cast(pa.large_string()).to_numpy(False), ""])
+        ids = bpe.encode_to_numpy(joined, allowed_special={DIVIDER}).astype(f"<u{id_bytes}")
+        dividers = np.flatnonzero(ids == separator_id)
+        offsets = np.append(0, dividers - np.arange(len(dividers))).astype(np.int32) * id_bytes
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.delete(ids, dividers))]
+        return pa.Array.from_buffers(pa.binary(), len(pre_tokens), buffers)
+
+    encode = batch_encoder(encode_pre_tokens)
+    return lambda texts: pc.binary_join_element_wise(encode(texts), separator, b"")
 
 
 def _stream_offsets(

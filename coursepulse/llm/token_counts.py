@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.batches import map_batches
 from coursepulse.llm.corpus import whole_text
-from coursepulse.llm.pre_tokens import look_up, spaced_words
-from coursepulse.llm.prefixes import MAX_NODES, Memo, PrefixTrie, suffix_table
+from coursepulse.llm.pre_tokens import PreTokenTable, spaced_words
+from coursepulse.llm.prefixes import MAX_NODES, PrefixTrie, suffix_table
 
 # A byte of a character that has no piece is so much less likely than the rarest piece.
 FALLBACK_PENALTY = 10.0
@@ -54,10 +54,14 @@ def unigram_counter(
 ) -> Callable[[pa.Array], Iterator[tuple[int, int, float]]]:
     """One task's function from texts to their pre-tokens, tokens and best log-probabilities."""
     trie = PrefixTrie(0, _forward_scores(scores), max_nodes)
-    terminals = Memo(lambda pre_token: divmod(trie.insert(pre_token)[-1], 1 << COUNT_BITS))
+
+    def terminal(pre_token: bytes) -> tuple[int, int]:
+        return divmod(trie.insert(pre_token)[-1], 1 << COUNT_BITS)
+
+    terminals = PreTokenTable(lambda new: pa.array(map(terminal, new.to_numpy(False)), TERMINAL))
 
     def count(texts: pa.Array) -> Iterator[tuple[int, int, float]]:
-        found = look_up(spaced_words(texts), terminals, TERMINAL)
+        found = terminals(spaced_words(texts))
         bounds = found.offsets.to_numpy()
         costs, tokens = (
             np.diff(np.append(0, field).cumsum()[bounds]) for field in found.values.flatten()

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.bpe import ByteBpe, decoder, encode_documents, prefix_encoder, splicer
 from coursepulse.llm.corpus import read_documents
-from coursepulse.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter
+from coursepulse.llm.pre_tokens import SPLIT_PATTERN, PatternSplitter, PreTokenTable
 from coursepulse.llm.queries import bpe_round_trip
 from tests.llm.support import ODD_ROWS, bag, documents, plan
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", "\x1c", "\x85", "'", "s", "ll", "the", "12", "é", "-"]
+FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", "\x1c", "\x85", "'", "s", "ll", "the", "12", "é", "-"]
 TRICKY = st.lists(st.sampled_from([*FRAGMENTS, "🙂", "東"]), max_size=30).map("".join)
 
 
@@ -36,8 +36,19 @@ def library_encoder(tokens):
 
 @pytest.fixture(scope="module")
 def codec(ranks):
-    encode = prefix_encoder(ranks, max_nodes=50)
-    return lambda text: encode(pa.array([text]))[0].as_py(), decoder(ranks), splicer(ranks)
+    def on_one_row(function):
+        return lambda *values: pa.array(function(*(pa.array([v]) for v in values)))[0].as_py()
+
+    functions = prefix_encoder(ranks, max_nodes=50), decoder(ranks), splicer(ranks)
+    return list(map(on_one_row, functions))
+
+
+def test_pre_tokens_are_computed_once_until_the_table_is_full():
+    asked, split = [], PatternSplitter()
+    table = PreTokenTable(lambda new: asked.extend(new.to_pylist()) or new, max_bytes=40)
+    for text in ("a b b", "a b cccccccccccccccccccc", "a"):
+        assert b"".join(table(split(pa.array([text])))[0].as_py()) == text.encode()
+    assert asked == [b"a", b" b", b" cccccccccccccccccccc", b"a"]
 
 
 def test_neighbouring_texts_are_cut_as_the_pattern_cuts_each():
@@ -98,7 +109,7 @@ def test_odd_rows_round_trip_and_can_be_appended_to(spark, ranks, tiktoken_ids):
 
 def test_sample_digests(spark, sample_dir, tiktoken_ids):
     result, expected = bpe_round_trip(spark, sample_dir), Counter()
-    assert "Exchange" not in plan(result) and plan(result).count("in_python(") == 2
+    assert "Exchange" not in plan(result) and plan(result).count("in_python(") == 1
     for row in read_documents(spark, sample_dir).collect():
         ids = tiktoken_ids(row.text)
         digests = (hashlib.sha256(data).hexdigest() for data in (packed(ids), row.text.encode()))
