@@ -43,6 +43,7 @@ BOILERPLATE_WORDS = frozenset(
 )
 BODY_WORDS = frozenset("article articlebody content entry main post story".split())
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 MARKUP = re.compile(
     r"""<!(?=--).*?(?:--!?>|\Z)
     | <(?P<slash>/?)(?P<tag>[a-zA-Z][^\s/>]*+)
@@ -193,7 +194,7 @@ def _without_page_forms(tokens: list[tuple[str, str]]) -> list[tuple[str, str]]:
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced and trimmed."""
     reader = _BlockReader()
-    for tag, content in _without_page_forms(list(_tokens(html.removeprefix("﻿")))):
+    for tag, content in _without_page_forms(list(_tokens(html.removeprefix(BYTE_ORDER_MARK)))):
         if not tag:
             reader.text(_decoded(content))
         elif tag.startswith("/"):

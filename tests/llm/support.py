@@ -25,7 +25,7 @@ ODD_ROWS = [
     (904, "The same row, twice."),
     (904, "The same row, twice."),
     (904, "Another text under that id."),
-    (-905, "İstanbul ẞ ΣΊΣΥΦΟΣ 東京 🙂 a b\x00c\x1fd <|endoftext|> it's  two\n\nlines "),
+    (-905, "İstanbul ẞ ΣΊΣΥΦΟΣ 東京 🙂 a\xa0b\x00c\x1fd <|endoftext|> it's  two\n\nlines "),
 ]
 
 
