@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursepulse.functions.clock import MINUTE, period_number, utc_day
@@ -15,40 +15,39 @@ from coursepulse.sources.tables import read_stored_events, read_timed_events
 COURSE_STEPS = ("enroll", "play_video", "submit_answer", "complete_course")
 
 
+def _longest_streak(days: Column) -> Column:
+    """The most consecutive dates in a sorted array of distinct ones."""
+
+    def extend(longest: Column, place: Column) -> Column:
+        is_longer = F.datediff(F.get(days, place), F.get(days, place - longest)) == longest
+        return F.when(is_longer, longest + 1).otherwise(longest)
+
+    places = F.transform(days, lambda day, place: place)
+    return F.aggregate(places, F.lit(0), extend).cast("bigint")
+
+
 def learner_course_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each learner's events, sessions, favourite event type and active days in each course."""
-    events = read_stored_events(spark, data_dir)
-    sessions = events.groupBy(*LEARNER).agg(
-        F.count("*").alias("event_count"),
-        F.expr("count(DISTINCT nullif(session_id, '')) AS session_count"),
-    )
-    favourites = (
-        events.where("event_type IS NOT NULL")
-        .groupBy(*LEARNER, "event_type")
+    events = read_stored_events(spark, data_dir).withColumn("day", utc_day("event_time"))
+    facets = ["session_id", "event_type", "day"]
+    return (
+        events.groupingSets([[*LEARNER, facet] for facet in facets], *LEARNER, *facets)
         .agg(F.count("*").alias("events"))
-        .groupBy(*LEARNER)
-        .agg(F.expr("min(struct(-events, event_type)).event_type AS top_event_type"))
-    )
-    day_number = F.row_number().over(Window.partitionBy(*LEARNER).orderBy("day"))
-    days = (
-        read_timed_events(spark, data_dir)
-        .select(*LEARNER, utc_day("event_time").alias("day"))
-        .distinct()
-        # Within a streak, the date and the number of active days rise in step.
-        .withColumn("streak", F.unix_date("day") - day_number)
-        .groupBy(*LEARNER, "streak")
-        .agg(F.min("day").alias("begins"), F.max("day").alias("ends"), F.count("*").alias("days"))
-        .groupBy(*LEARNER)
+        .groupBy("course_id", "user_id")
         .agg(
-            F.min("begins").alias("first_day"),
-            F.max("ends").alias("last_day"),
-            F.sum("days").alias("active_days"),
-            F.max("days").alias("longest_streak"),
+            F.expr(f"sum(events) div {len(facets)} AS event_count"),
+            F.expr("count_if(session_id != '') AS session_count"),
+            F.expr(
+                "(min(struct(-events, event_type)) FILTER (WHERE event_type IS NOT NULL))"
+                ".event_type AS top_event_type"
+            ),
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("day").alias("active_days"),
+            F.sort_array(F.collect_list("day")).alias("days"),
         )
-    )
-    summary = sessions.join(favourites, list(LEARNER), "left").join(days, list(LEARNER), "left")
-    return summary.select("course_id", "user_id", *summary.columns[2:]).fillna(
-        {"active_days": 0, "longest_streak": 0}
+        .withColumn("longest_streak", _longest_streak(F.col("days")))
+        .drop("days")
     )
 
 

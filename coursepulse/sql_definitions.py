@@ -40,7 +40,8 @@ def _common_relations() -> dict[str, str]:
 
 def sql_definition(job: Callable) -> str | None:
     """The statement for ``job`` with its default parameters, if SQL can state its result."""
-    statement = _read(job.__module__.rpartition(".")[0], job.__name__)
+    package = job.__module__.rpartition(".")[0]
+    statement = _read(package, job.__name__) if package else None
     if statement is None:
         return None
     needed: list[str] = []

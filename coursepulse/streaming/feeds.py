@@ -11,7 +11,6 @@ from coursepulse.functions.fields import is_video
 from coursepulse.functions.records import digest, event_identity, record_identity
 from coursepulse.schema import (
     COURSE_TOPIC,
-    EVENT_FIELDS,
     EVENT_SCHEMA,
     RECORD_ID,
     RECORD_SCHEMA,
