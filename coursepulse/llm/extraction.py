@@ -10,6 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -33,29 +34,82 @@ from coursepulse.llm.mincut import best_labels
 PRIOR_WEIGHTS = {
     "constant": -4.0,
     "log_length": 0.3,
-    "link_density": -5.0,
+    "link_density": -6.0,
     "ends_sentence": 0.5,
-    "is_heading": 1.5,
-    "siblings_share": 4.0,
+    "is_heading": 1.0,
+    "siblings_share": 1.5,
+    "is_in_main_region": 4.0,
     "has_copyright_sign": -3.0,
 }
 PRIOR_STRENGTH = 0.02
 BLOCKS_PER_SAMPLE_PAGE = 50
 
+# How much of a block's prose counts for its parent, grandparent and great-grandparent, and how much
+# more in the element that holds the headline and the first block of some length after it.
+ANCESTOR_SHARES = (1.0, 0.55, 0.15)
+HEADLINE_BONUS = 4.0
+LEAD_CHARS = 50
+
 # The range of the classifier's log-odds, and what the markup adds to them.
 TEXT_EVIDENCE = (-8.0, 4.0)
-ZONE_EVIDENCE = {UNMARKED: 0.0, BOILERPLATE: -12.0, BODY: 2.0, ARTICLE: 6.0}
+ZONE_EVIDENCE = {UNMARKED: 0.0, BOILERPLATE: -12.0, BODY: 1.0, ARTICLE: 3.0}
 OUTSIDE_ARTICLE = -5.0
 SMOOTHNESS = 2.0
 MAX_TREE_DISTANCE = 8
 CAPACITY_UNITS = 1000
 
 
-def _features(blocks: list[Block]) -> np.ndarray:
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_density)
+
+
+def _ancestors(element: Element) -> Iterator[Element]:
+    while element := element.container:
+        yield element
+
+
+def _opening(blocks: list[Block]) -> tuple[int, Element | None]:
+    """The headline's number, and the element that it shares with the lead paragraph.
+
+    Unlike the name of a site, a headline is no link and is not followed by one.
+    """
+    headline = len(blocks)
+    for i, block in enumerate(blocks):
+        if block.zone == BOILERPLATE:
+            continue
+        if i > headline and _prose(block) >= LEAD_CHARS:
+            holders = (outer for outer in _ancestors(block.element) if headline in outer.blocks)
+            return headline, next(holders, None)
+        if block.element.tag == "h1" and all(near.link_density < 0.5 for near in blocks[i : i + 2]):
+            headline = i
+    return headline, None
+
+
+def _main_region(blocks: list[Block]) -> set[int]:
+    """The blocks of the element in which prose is densest, widened to the headline above it."""
+    open_to = {i: block for i, block in enumerate(blocks) if block.zone != BOILERPLATE}
+    headline, opening = _opening(blocks)
+    scores: Counter[Element] = Counter()
+    for block in open_to.values():
+        for share, element in zip(ANCESTOR_SHARES, _ancestors(block.element)):
+            scores[element] += share * _prose(block) * (HEADLINE_BONUS if element is opening else 1)
+    if not scores:
+        return set(open_to)
+    best = max(scores, key=scores.get)
+    for wider in islice(_ancestors(best), 2):
+        if headline < best.blocks.start and wider.blocks.start == headline > 0:
+            best = wider
+    if 0 in best.blocks and len(blocks) - 1 in best.blocks and best.zone == UNMARKED:
+        # It is the whole page, so only the blocks directly inside it stand out.
+        return {i for i, block in open_to.items() if block.element.container is best}
+    return {i for i in open_to if i in best.blocks or i == headline == best.blocks.start - 1}
+
+
+def _features(blocks: list[Block], region: set[int]) -> np.ndarray:
     """A row per block, in the order of ``PRIOR_WEIGHTS``."""
     prose: Counter[Element | None] = Counter()
     for block in blocks:
-        prose[block.element.container] += len(block.text) * (1 - block.link_density)
+        prose[block.element.container] += _prose(block)
     rivals = (prose[block.element.container] for block in blocks if block.zone != BOILERPLATE)
     most_prose = max(rivals, default=0) or math.inf
     rows = [
@@ -66,19 +120,24 @@ def _features(blocks: list[Block]) -> np.ndarray:
             block.text[-1] in ".!?…。！？",
             block.element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
             min(prose[block.element.container] / most_prose, 1.0),
+            i in region,
             "©" in block.text,
         )
-        for block in blocks
+        for i, block in enumerate(blocks)
     ]
     return np.array(rows, float).reshape(-1, len(PRIOR_WEIGHTS))
 
 
 def _gains(blocks: list[Block], weights: np.ndarray) -> list[int]:
-    zones = np.array([block.zone for block in blocks])
-    log_odds = np.clip(_features(blocks) @ weights, *TEXT_EVIDENCE)
-    log_odds += [ZONE_EVIDENCE[block.zone] for block in blocks]
-    if ARTICLE in zones:
-        log_odds[zones != ARTICLE] += OUTSIDE_ARTICLE
+    """Each block's evidence. Only the main region's outermost articles count as the article."""
+    region = _main_region(blocks)
+    articles = {blocks[i].element.article for i in region} - {None}
+    outermost = min((article.depth for article in articles), default=None)
+    articles = {article for article in articles if article.depth == outermost}
+    log_odds = np.clip(_features(blocks, region) @ weights, *TEXT_EVIDENCE)
+    for i, block in enumerate(blocks):
+        is_outside = block.element.article not in (articles or {None})
+        log_odds[i] += min(ZONE_EVIDENCE[block.zone], OUTSIDE_ARTICLE if is_outside else math.inf)
     return np.rint(log_odds * CAPACITY_UNITS).astype(int).tolist()
 
 
@@ -116,7 +175,7 @@ def _labelled_blocks(html: str) -> list[list[float]]:
     blocks = text_blocks(html)
     rows = [
         [float(block.zone == ARTICLE), *features]
-        for block, features in zip(blocks, _features(blocks).tolist())
+        for block, features in zip(blocks, _features(blocks, _main_region(blocks)).tolist())
         if block.zone in (ARTICLE, BOILERPLATE)
     ]
     has_both = len({row[0] for row in rows}) == 2

@@ -1,6 +1,7 @@
 """Cut a web page into its visible text blocks, in linear time however broken its markup is."""
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -70,6 +71,9 @@ class Element:
     zone: int = UNMARKED
     is_hidden: bool = False
     is_link: bool = False
+    article: "Element | None" = None
+    # The numbers of the blocks inside it; an element that is never ended holds all later ones.
+    blocks: range = range(sys.maxsize)
 
 
 class Block(NamedTuple):
@@ -154,7 +158,9 @@ class _BlockReader:
             _zone(tag, attributes, parent.zone),
             is_hidden=parent.is_hidden or tag in UNSHOWN_TAGS or bool(hides),
             is_link=parent.is_link or (tag == "a" and "href" in attributes),
+            blocks=range(len(self.blocks), sys.maxsize),
         )
+        element.article = element if tag == "article" else parent.article
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -165,9 +171,10 @@ class _BlockReader:
             self.end_block()
         # The end tag of an inline element cannot end the blocks that were opened inside it.
         while tag in BLOCK_TAGS or tag in UNSHOWN_TAGS or self._open[-1].tag not in BLOCK_TAGS:
-            ended = self._open.pop().tag
-            self._open_tags[ended] -= 1
-            if ended == tag:
+            ended = self._open.pop()
+            ended.blocks = range(ended.blocks.start, len(self.blocks))
+            self._open_tags[ended.tag] -= 1
+            if ended.tag == tag:
                 break
 
     def end_block(self) -> None:

@@ -36,6 +36,10 @@ LAYOUTS = {
     f'<div class="sidebar">{CHATTER * 3}</div></div>',
     "bare": f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div><p>© 2024 Daily</div>",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/>Imprint</a></table>",
+    "nameless": f"<div><h1>Daily</h1><ul>{LINKS}</ul></div><div>{CHATTER}</div><div><div>{STORY}"
+    f"</div><div><h3>9 replies</h3>{f'<div><b>Ann</b>{CHATTER}</div>' * 9}</div></div>",
+    "other articles": f"<div><article>{CHATTER}</article></div>"
+    f"<article>{STORY}<div>{f'<article>{CHATTER}</article>' * 3}</div></article>",
     "page form": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
 }
 
@@ -88,6 +92,16 @@ def test_layouts_lose_their_boilerplate(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == expected
 
 
+def test_sections_lists_and_quotes_stay_without_any_marks(weights):
+    page = (
+        f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div><p>{FIRST}<p>{SECOND}<p>{FIRST}</div>"
+        "<div><h2>Closed</h2><ul><li>The bridge<li>Schools</ul><blockquote><p>We will rebuild."
+        f"</blockquote></div></div><div><h3>About us</h3>{CHATTER}</div>"
+    )
+    kept = ["Flood", FIRST, SECOND, FIRST, "Closed", "The bridge", "Schools", "We will rebuild."]
+    assert main_text(page).split("\n") == main_text(page, weights).split("\n") == kept
+
+
 def test_neighbours_keep_a_block_that_the_classifier_would_drop(monkeypatch):
     page = f"<div><p>{FIRST}</p><p>See <a href=/map>the map</a></p><p>{SECOND}</p></div>"
     assert "See the map" in main_text(page)
