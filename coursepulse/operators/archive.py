@@ -1,6 +1,6 @@
 """Turning the lines of the text archive back into records and events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.operators.decode import accepted_events
@@ -8,28 +8,26 @@ from coursepulse.operators.ordering import Ordering, block_of
 
 FILE = ("batch_ms", "file_no")
 POSITION = (*FILE, "line_no")
-STARTS_WITH_BRACKET = "startswith(line_text, '(')"
+_OWN_HEAD = "if(startswith(line_text, '('), line_no, null)"
 
 
-def with_head_line(lines: DataFrame, is_head: str = STARTS_WITH_BRACKET) -> DataFrame:
+def with_head_line(lines: DataFrame) -> DataFrame:
     """Add ``head_line``: the last line so far that starts with a bracket, if the file has one."""
-    marked, own = lines.select("*", block_of("line_no")), F.expr(f"if({is_head}, line_no, null)")
-    return Ordering(FILE, ["line_no"]).with_running(marked, "head_line", F.max, own)
+    blocked = lines.select("*", block_of("line_no"))
+    return Ordering(FILE, ["line_no"]).with_running(blocked, "head_line", F.max, F.expr(_OWN_HEAD))
 
 
-def _continuations(lines: DataFrame) -> DataFrame:
-    """The lines that do not start with a bracket, joined per record and keyed by its first line."""
-    tails = lines.selectExpr(*POSITION, f"if({STARTS_WITH_BRACKET}, null, line_text) AS tail")
-    owned = with_head_line(tails, is_head="tail IS NULL")
+def _joined(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Within each group, join the pieces of text that follow one ``head`` line."""
+    head = F.max("head").over(Window.partitionBy(*keys).orderBy("line_no"))
     return (
-        owned.where("tail IS NOT NULL")
-        .groupBy(*FILE, "head_line")
-        .agg(F.expr("sort_array(collect_list(struct(line_no, tail))) AS lines"))
-        .selectExpr(
-            *FILE,
-            "coalesce(head_line, lines[0].line_no) AS line_no",
-            "size(lines) AS tail_lines",
-            "array_join(lines.tail, char(10)) AS tail",
+        pieces.withColumn("head", head)
+        .groupBy(*keys, "head")
+        .agg(
+            F.min("line_no").alias("line_no"),
+            F.sum("line_count").alias("line_count"),
+            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') text"),
+            F.bool_or("at_border").alias("at_border"),
         )
     )
 
@@ -37,14 +35,18 @@ def _continuations(lines: DataFrame) -> DataFrame:
 def record_texts(lines: DataFrame) -> DataFrame:
     """The ``text`` and ``line_count`` of each archived record, at the position of its first line.
 
-    A file's first line and each line that starts with ``(`` begin a record.
+    A file's first line and each line that starts with ``(`` begin a record. Lines are joined within
+    blocks, and only the pieces at a block's two borders meet those of the rest of the file.
     """
-    heads = lines.where(STARTS_WITH_BRACKET).withColumnRenamed("line_text", "head")
-    return heads.join(_continuations(lines), list(POSITION), "full").selectExpr(
-        *POSITION,
-        "bigint(head IS NOT NULL) + coalesce(tail_lines, 0) AS line_count",
-        "concat_ws(char(10), head, tail) AS text",
+    in_block = Window.partitionBy(*FILE, "block").orderBy("line_no")
+    at_border = F.isnull(F.lag(F.lit(True)).over(in_block) & F.lead(F.lit(True)).over(in_block))
+    single = lines.select("*", block_of("line_no")).selectExpr(
+        *POSITION, "block", "1L AS line_count", "line_text AS text", f"{_OWN_HEAD} AS head"
     )
+    pieces = _joined(single.withColumn("at_border", at_border), *FILE, "block")
+    whole = pieces.where("NOT at_border").drop("block")
+    records = whole.unionByName(_joined(pieces.where("at_border"), *FILE))
+    return records.select(*POSITION, "line_count", "text")
 
 
 def with_parts(texts: DataFrame) -> DataFrame:

@@ -135,18 +135,23 @@ def align_ranges(tiled: DataFrame, keys: Sequence[str]) -> DataFrame:
     first, last = f"int(first_window - tile * {TILE})", f"int(last_window - tile * {TILE})"
     # Bit i of _borders is set if one of the key's ranges begins at position i or ends before it.
     borders = F.expr(f"bit_or(shiftleft(1L, {first}) | shiftleft(2L, {last}))")
+    below = "bit_count(_borders & ~shiftleft(-1L, {}))".format
+    own_borders = f"explode(sequence({below(first)}, {below(f'{last} + 1')} - 1)) AS _nth"
+    bordered = tiled.withColumn("_borders", borders.over(Window.partitionBy(*keys, "tile")))
+    parts = bordered.selectExpr("*", own_borders, "0 AS _at")
+    # A binary search for the position of the n-th border.
+    for step in (32, 16, 8, 4, 2, 1):
+        further = f"_at + {step}"
+        parts = parts.withColumn("_at", F.expr(f"if({below(further)} <= _nth, {further}, _at)"))
     return (
-        tiled.withColumn("_borders", borders.over(Window.partitionBy(*keys, "tile")))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS _at")
-        .where("bit_get(_borders, _at) = 1")
-        .selectExpr("*", "shiftright(_borders, _at + 1) AS _later")
+        parts.selectExpr("*", "shiftright(_borders, _at + 1) AS _later")
         .withColumns(
             {
                 "first_window": F.expr(f"tile * {TILE} + _at"),
                 "last_window": F.expr(f"tile * {TILE} + _at + bit_count((_later & -_later) - 1)"),
             }
         )
-        .drop("_borders", "_at", "_later")
+        .drop("_borders", "_nth", "_at", "_later")
     )
 
 

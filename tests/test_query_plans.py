@@ -8,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from coursepulse.catalog import folder_jobs, live_jobs
 from coursepulse.operators import reuse
+from coursepulse.operators.archive import restore_records
 from coursepulse.operators.positions import EARLIEST
 from coursepulse.schema import TOPICS
+from coursepulse.sources.tables import read_table
 from coursepulse.sources.topics import TopicFolder
 from coursepulse.streaming.deployment import Deployment
 from coursepulse.streaming.settings import Settings
@@ -84,6 +86,11 @@ def test_time_filters_and_projections_reach_the_scan(spark, empty_dir, plan_of):
     assert "record_value" not in plan_of(JOBS["offset_gaps"](spark, empty_dir))
 
 
+def test_the_archive_is_restored_from_one_scan(spark, empty_dir, plan_of):
+    plan = plan_of(restore_records(read_table(spark, empty_dir, "archive_lines")))
+    assert plan.count("archive_lines.parquet]") == 1
+
+
 def test_rankings_are_cut_before_the_shuffle(spark, empty_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(JOBS["top_viewers_in_course"](spark, empty_dir))
 
