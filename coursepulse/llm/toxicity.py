@@ -81,8 +81,8 @@ def _examples(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFr
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The hashes whose presence depends on the label, the most significant first."""
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[int, float]:
+    """The hashes that depend most clearly on the label, with the share of texts that hold each."""
     total, all_toxic = examples.agg(F.count("*"), F.expr("coalesce(sum(toxic), 0)")).first()
     texts, toxic = F.col("texts"), F.col("toxic")
 
@@ -103,7 +103,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         .where(g >= SIGNIFICANCE)
         .orderBy(g.desc(), "term")
     )
-    return np.array([row.term for row in ranked.take(max_terms)], np.int32)
+    return {row.term: row.texts / total for row in ranked.take(max_terms)}
 
 
 def _training_rows(examples: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
@@ -129,18 +129,26 @@ def fit_toxicity(
     labels: DataFrame,
     max_texts: int = 30_000,
     max_terms: int = 4096,
+    max_entries: int = 8_000_000,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The sample holds at most ``max_texts`` distinct texts, chosen by their hashes, and the model at
-    most ``max_terms`` terms. Copies count once, conflicting labels are averaged, and labels that
-    are null or have no document are ignored. Without any label the model rejects nothing.
+    most ``max_terms`` terms. If the texts have more than ``max_entries`` of those terms in all, the
+    machine is fitted on as much of the sample as has that many.
+
+    Copies count once, conflicting labels are averaged, and labels that are null or have no document
+    are ignored. Without any label the model rejects nothing. A term that on its own is independent
+    of the label is left out, and so takes part in no pair.
     """
     use_small_batches(documents.sparkSession)
     with cached(_examples(documents, labels, max_texts)) as examples:
-        vocabulary = _telling_terms(examples, max_terms)
-        rows, targets = _training_rows(examples, vocabulary)
+        shares = _telling_terms(examples, max_terms)
+        vocabulary = np.array(list(shares), np.int32)
+        affordable = int(max_entries / max(sum(shares.values()), 1))
+        sample = examples if affordable >= max_texts else lowest_draws(examples, affordable)
+        rows, targets = _training_rows(sample, vocabulary)
     return ToxicityModel(vocabulary, training.fit(rows, targets, len(vocabulary)))
 
 

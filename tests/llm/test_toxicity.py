@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -73,6 +74,13 @@ def test_a_bounded_sample_gives_the_same_model_in_any_layout(spark):
     assert np.array_equal(one.machine.parameters, other.machine.parameters)
 
 
+def test_the_fetched_sample_shrinks_to_the_allowed_entries(spark):
+    training = Mock()
+    fit_toxicity(*paired_corpus(spark, 1, 1500), max_entries=1000, training=training)
+    rows, labels, _ = training.fit.call_args.args
+    assert 800 < len(rows.value) < 1200 and rows.size == len(labels) < 500
+
+
 def test_held_out_documents_of_the_sample(spark, large_sample_dir):
     labels = read_corpus_table(spark, large_sample_dir, "labels")
     held_out = toxicity_scores(spark, large_sample_dir).where("held_out").join(labels, "doc_id")
