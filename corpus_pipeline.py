@@ -3,6 +3,10 @@
 Each stage takes the documents that the one before it kept. The data folder ``sf_dir`` supplies what
 the stages learn from or compare with: the labelled documents and the benchmark.
 
+In every stage a null text counts as empty, an id may be null or repeated, and an empty table gives
+an empty one. All but the last keep every column, whatever its name. Repeated rows are copies, of
+which the second stage keeps one.
+
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 

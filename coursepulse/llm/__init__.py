@@ -3,6 +3,7 @@
 They take a frame with ``doc_id`` and ``text`` (pages: ``page_id``, ``url`` and ``html``). Unless a
 docstring says otherwise, a null text counts as empty, a null id is carried along, each input row
 gives one output row even if it is repeated, and other columns are ignored whatever their names.
+Texts are read whole however long they are, and an empty table gives an empty result.
 """
 
 import sys

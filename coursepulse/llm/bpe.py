@@ -199,7 +199,9 @@ class ByteBpe:
 def encode_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
     """Each row's ``doc_id``, ``ids``, ``n_tokens`` and the bytes ``decoded`` from the ids.
 
-    ``is_lossless`` tells whether those are the text's. A null or empty text has no ids.
+    ``is_lossless`` tells whether those are the text's. A null or empty text has no ids, and of
+    merges with one rank the leftmost comes first. Rows that are repeated or lack an id are each
+    encoded. Other columns are ignored, and an empty table gives no row.
     """
     coded = ByteBpe(documents.sparkSession, ranks).round_trip(F.col("text"))
     return documents.select("doc_id", "text", coded.alias("coded")).select(

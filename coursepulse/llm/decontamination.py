@@ -199,6 +199,9 @@ def find_leaks(
     ``distance``, and its ``start`` and ``end`` in the original text; of tied ones, the first.
     Repeated items count once. Null items and those shorter than ``min_chars`` match nothing, since
     an answer such as "Yes." is no sign of a leak. The corpus is read once per ``block_chars``.
+
+    Documents that are repeated or lack an id each get their rows, and null or empty ones none.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     if not 0 <= error_rate <= 0.5:
         raise ValueError(f"error_rate must lie in [0, 0.5]: {error_rate}")

@@ -210,7 +210,8 @@ def extract_main_text(pages: DataFrame, weights: Sequence[float] | None = None)
 
     ``weights`` default to a classifier fitted on these pages. The whole page is read, and broken
     markup is tolerated. A page that is null, empty or all boilerplate gives the empty text, and a
-    block with as much evidence for as against it is left out.
+    block with as much evidence for as against it is left out. Rows that are repeated or lack an id
+    each get their text. Other columns are ignored, and an empty table gives no row.
     """
     weights = tuple(fit_block_classifier(pages) if weights is None else weights)
     text = map_rows(lambda: partial(main_text, weights=weights), "string", whole_text("html"))

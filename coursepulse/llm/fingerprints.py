@@ -91,7 +91,10 @@ def compare_revisions(revisions: DataFrame) -> DataFrame:
 
     Sets ``fingerprint``, ``edited_fingerprint``, and the first one's likeness to the edited and to
     the other text, ``near_edited`` and ``near_other``. The edited fingerprint is the first one
-    amended: only the paragraphs that changed are hashed for it. Other columns are kept.
+    amended: only the paragraphs that changed are hashed for it.
+
+    A null text counts as empty. All rows stay, repeated or not, and so do all other columns but
+    those with these four names, which are replaced. An empty table gives no row.
     """
     fields = {
         "fingerprint": "binary",

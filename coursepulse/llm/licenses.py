@@ -147,7 +147,10 @@ def scan_licenses(
     ``labels`` names all of them, sorted and comma-joined, and ``score`` is the best containment.
     ``n_base``, ``first_word``, ``last_word`` and ``base_labels`` describe the places at which one
     of ``phrases`` stands word for word. A text without a match, such as a null or empty one, gets
-    empty labels, zeros and null places.
+    empty labels, zeros and null places. Templates that tie all give their labels.
+
+    Rows that are repeated or lack an id each get their summary. Other columns are ignored, and an
+    empty table gives no row.
     """
     is_base = f"template_id < {len(phrases)} AND size(places) > 0"
     summaries = (

@@ -176,6 +176,9 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataF
     becomes its kind, as in ``[EMAIL]``; overlapping ones each leave theirs. A revealing term is
     ``generalised`` to ``[NAME]``, ``[NUMBER]`` or ``[WORD]``, or ``removed``. A text without spans,
     such as a null or empty one, stays as it is.
+
+    Rows that are repeated or lack an id each get their result, and each counts as a document.
+    Other columns are ignored, and an empty table gives no row.
     """
     return _sanitised(documents, policy).select("document.doc_id", "spans", "text")
 

@@ -66,7 +66,8 @@ def near_duplicates(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and no link is missed.
     ``component_id`` is the smallest id that chains of links reach, null only if all are null.
-    Texts without words have fingerprint 0, which is linked like any other.
+    Null texts and those without words have fingerprint 0, which is linked like any other. Repeated
+    rows each get their result. Other columns are ignored, and an empty table gives no row.
     """
     members = _members(documents, shingle_words, max_distance)
     groups = (

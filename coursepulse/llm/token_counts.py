@@ -77,7 +77,8 @@ def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame
     ``scores`` has the log-probability of each piece, as from ``read_piece_scores``. As in
     SentencePiece, a text gets a leading space, a pre-token is a word with the spaces before it, and
     a character without a piece takes a token per byte. Texts are not normalised. Ties go to the
-    fewer tokens, and a null or empty text gives zeros.
+    fewer tokens, and a null or empty text gives zeros. Rows that are repeated or lack an id each
+    get their counts. Other columns are ignored, and an empty table gives no row.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(scores))
     text = F.replace(whole_text(), F.lit("▁"), F.lit(" "))

@@ -153,7 +153,11 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """Each row's ``doc_id``, ``score`` and ``predicted`` label: 1 from ``threshold`` upwards."""
+    """Each row's ``doc_id``, ``score`` and ``predicted`` label: 1 from ``threshold`` upwards.
+
+    Texts of any length are scored whole, and a null one like an empty one. Rows that are repeated
+    or lack an id each get their score. Other columns are ignored, and an empty table gives no row.
+    """
     scores = documents.select("doc_id", model.score(F.col("text")).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
