@@ -3,6 +3,9 @@
 The documents form one stream of token ids, which is cut into sequences of equal length. A keyed
 permutation gives each sequence its *slot*, and each range of slots is one file of fixed stride. A
 trainer reads the files from front to back, and resumes at any step with a single seek.
+
+The ids are shuffled once and the texts never. A first pass counts each document's tokens and notes
+which task read it. In the second pass each task fetches the offsets of its own documents.
 """
 
 import json
@@ -10,28 +13,31 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache, partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import tiktoken
 import zstandard
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coursepulse.llm.batches import map_batches
-from coursepulse.llm.corpus import one_row_each, row_key, whole_text
+from coursepulse.llm.corpus import row_key, whole_text
 from coursepulse.llm.feistel import permute
 from coursepulse.llm.pre_tokens import batch_encoder
 from coursepulse.operators.reuse import checkpoint
 from coursepulse.storage import Folder
 
-MANIFEST, INDEX = "manifest.json", "index.parquet"
+MANIFEST, INDEX, OFFSETS = "manifest.json", "index.parquet", "offsets.parquet"
+CHANGED = "the documents or their partitioning changed between the passes; store them first"
 STREAM_BLOCKS = 4096
 # No pre-token mixes signs and letters like this, so many can be encoded in one call around it.
 DIVIDER = "<|x|>"
@@ -91,9 +97,9 @@ def _document_encoder(ranks: dict[bytes, int], separator_id: int, id_bytes: int)
 
 
 def _stream_offsets(
-    documents: DataFrame, start_encoder: Callable[[], Encoder], id_bytes: int
+    texts: DataFrame, start_encoder: Callable[[], Encoder], id_bytes: int
 ) -> tuple[DataFrame, int]:
-    """The ``offset`` in the stream and the ``copies`` of each ``row_key``, and the stream's length.
+    """Each distinct row's ``offset`` in the stream and first ``task``, and the stream's length.
 
     Offsets are summed inside each of a fixed number of blocks; only the blocks' totals are fetched.
     """
@@ -102,11 +108,11 @@ def _stream_offsets(
         encode = start_encoder()
         return lambda texts: pc.divide(pc.binary_length(encode(texts)), id_bytes)
 
-    n_tokens = map_batches(start_counting, "bigint", whole_text())
+    n_tokens = map_batches(start_counting, "bigint", F.col("text"))
     lengths = checkpoint(
-        documents.select(row_key().alias("row_key"), n_tokens.alias("n_tokens"))
-        .groupBy("row_key", "n_tokens")
-        .agg(F.count("*").alias("copies"))
+        texts.withColumn("n_tokens", n_tokens)
+        .groupBy("row_key", "doc_id", "n_tokens")
+        .agg(F.min("task").alias("task"))
         .withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(STREAM_BLOCKS)).cast("int"))
     )
     totals = dict(lengths.groupBy("block").sum("n_tokens").collect())
@@ -114,30 +120,46 @@ def _stream_offsets(
     block_starts = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
     in_block = F.sum("n_tokens").over(Window.partitionBy("block").orderBy("row_key"))
     offset = F.get(block_starts, "block") + in_block - F.col("n_tokens")
-    return lengths.select("row_key", "copies", offset.alias("offset")), starts[-1]
+    return lengths.withColumn("offset", offset).drop("block"), starts[-1]
+
+
+def _task_offsets(uri: str, task: int) -> dict[bytes, int]:
+    """The offsets of the rows that a task is to write; none if it holds only repeated ones."""
+    files, folder = FileSystem.from_uri(uri)
+    path = f"{folder}/{OFFSETS}/task={task}"
+    if files.get_file_info(path).type == FileType.NotFound:
+        return {}
+    table = pq.read_table(path, columns=["row_key", "offset"], filesystem=files, use_threads=False)
+    return dict(zip(*table.to_pydict().values()))
 
 
-def _pieces(placed: DataFrame, start_encoder: Callable[[], Encoder], layout: Layout) -> DataFrame:
+def _pieces(
+    texts: DataFrame, start_encoder: Callable[[], Encoder], uri: str, layout: Layout
+) -> DataFrame:
     """Cut each document's ids at the sequence borders, and compress the pieces for the shuffle."""
     schema = to_arrow_schema(StructType.fromDDL(PIECE))
     without_slot = schema.remove(schema.get_field_index("slot"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, compress = start_encoder(), zstandard.ZstdCompressor(level=1).compress
+        offsets_of = lru_cache(1)(partial(_task_offsets, uri))
         for batch in batches:
-            rows, columns = [], (batch["doc_id"], encode(batch["text"]), batch["offset"])
-            for doc_id, ids, offset in zip(*(column.to_pylist() for column in columns)):
+            rows, columns = [], [*batch.drop_columns("text").columns, encode(batch["text"])]
+            for task, key, doc_id, ids in zip(*(column.to_pylist() for column in columns)):
+                if (offset := offsets_of(task).pop(key, None)) is None:
+                    continue
                 rest = memoryview(ids)
                 sequence_no, position = divmod(offset, layout.sequence_length)
                 while rest:
                     room = layout.stride - position * layout.id_bytes
                     rows.append((sequence_no, position, doc_id, compress(rest[:room])))
                     rest, sequence_no, position = rest[room:], sequence_no + 1, 0
-            pieces = pa.record_batch(list(zip(*rows)), schema=without_slot)
-            slots = permute(pieces["sequence_no"].to_numpy(), layout.n_sequences, layout.key)
-            yield pieces.append_column("slot", pa.array(slots))
+            if rows:
+                pieces = pa.record_batch(list(zip(*rows)), schema=without_slot)
+                slots = permute(pieces["sequence_no"].to_numpy(), layout.n_sequences, layout.key)
+                yield pieces.append_column("slot", pa.array(slots))
 
-    return placed.mapInArrow(cut, PIECE)
+    return texts.select("task", "row_key", "doc_id", "text").mapInArrow(cut, PIECE)
 
 
 def _write_shard(stream: pa.NativeFile, pieces: Iterable[dict], layout: Layout) -> list[tuple]:
@@ -151,7 +173,7 @@ def _write_shard(stream: pa.NativeFile, pieces: Iterable[dict], layout: Layout)
         n_tokens = len(data) // layout.id_bytes
         expected = layout.n_tokens - sequence_no * layout.sequence_length
         if n_tokens != min(expected, layout.sequence_length):
-            raise ValueError("the documents changed while they were being written")
+            raise ValueError(CHANGED)
         data += separator * (layout.sequence_length - n_tokens)
         stream.write(data)
         place = (slot, *layout.locate(slot), sequence_no)
@@ -201,8 +223,9 @@ def write_training_shards(
 
     Returns the index: each sequence's ``slot``, ``shard``, ``byte_offset``, ``sequence_no`` in the
     stream, ``n_tokens`` without padding, ``doc_ids`` with their ``doc_starts``, and ``crc32``.
-    Texts are tokenised twice, to count and to write, so that no further copy of the corpus is
-    stored. The manifest is written last. An empty table gives no shard.
+    Texts are read twice, to count and to write, so that no further copy of the corpus is stored.
+    Both reads must give the same partitions, as a stored table does; otherwise it fails. The
+    manifest is written last. Other columns are ignored, and an empty table gives no shard.
     """
     if sequence_length < 1 or sequences_per_shard < 1:
         raise ValueError("sequence_length and sequences_per_shard must be positive")
@@ -217,15 +240,20 @@ def write_training_shards(
     def start_encoder() -> Encoder:
         return _document_encoder(shared.value, separator_id, id_bytes)
 
-    texts = documents.select("doc_id", whole_text().alias("text"))
+    texts = documents.select(
+        F.spark_partition_id().alias("task"),
+        row_key().alias("row_key"),
+        "doc_id",
+        whole_text().alias("text"),
+    )
     offsets, n_tokens = _stream_offsets(texts, start_encoder, id_bytes)
+    offsets.repartition("task").write.partitionBy("task").parquet(folder.child(OFFSETS))
     layout = Layout(key, sequence_length, sequences_per_shard, id_bytes, separator_id, n_tokens)
-    placed = one_row_each(texts, offsets).select("document.*", "offset")
-    pieces = _pieces(placed, start_encoder, layout)
+    pieces = _pieces(texts, start_encoder, folder.uri, layout)
     _write_shards(pieces, folder.uri, layout).write.parquet(folder.child(INDEX))
     index = spark.read.schema(INDEX_ROW).parquet(folder.child(INDEX))
     if index.count() != layout.n_sequences:
-        raise ValueError("the documents changed while they were being written")
+        raise ValueError(CHANGED)
     folder.write_text(MANIFEST, json.dumps(asdict(layout), indent=2))
     return index
 

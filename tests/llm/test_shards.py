@@ -5,12 +5,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from coursepulse.llm.corpus import read_documents
 from coursepulse.llm.feistel import permute
 from coursepulse.llm.queries import training_shards
 from coursepulse.llm.shards import read_sequences, write_training_shards
-from coursepulse.operators import reuse
 from tests.llm.support import ODD_ROWS, documents
 
 ROWS = [*ODD_ROWS, (1, "A long text. " * 2000), *((n, f"Text number {n}.") for n in range(2, 60))]
@@ -75,12 +75,19 @@ def test_reading_resumes_at_any_slot(written):
         assert np.array_equal(list(read_sequences(str(written[0]), slot)), everything[slot:])
 
 
-def test_bytes_depend_on_neither_layout_nor_join(spark, ranks, written, tmp_path, monkeypatch):
-    monkeypatch.setattr(reuse, "BROADCAST_BYTE_LIMIT", -1)
-    write_training_shards(documents(spark, ROWS[::-1], 5), ranks, str(tmp_path), **SHAPE)
+def test_bytes_do_not_depend_on_the_layout_or_on_repeats(spark, ranks, written, tmp_path):
+    rows = documents(spark, ROWS[::-1], 5).union(documents(spark, ROWS[:3] * 1000))
+    write_training_shards(rows, ranks, str(tmp_path), **SHAPE)
     assert shard_bytes(tmp_path) == shard_bytes(written[0])
 
 
+def test_documents_that_change_between_the_passes_leave_no_manifest(spark, ranks, tmp_path):
+    changing = documents(spark, ROWS).selectExpr("doc_id", "if(doc_id = 7, now() || '', text) text")
+    with pytest.raises((PythonException, ValueError), match="changed between the passes"):
+        write_training_shards(changing, ranks, str(tmp_path), **SHAPE)
+    assert not (tmp_path / "manifest.json").exists()
+
+
 def test_large_vocabularies_get_wide_ids(spark, tmp_path):
     ranks = {bytes([byte]): 70_000 + byte for byte in range(256)}
     index = write_training_shards(documents(spark, [(1, "ab")]), ranks, str(tmp_path), **SHAPE)
