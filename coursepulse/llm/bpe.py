@@ -165,7 +165,8 @@ class ByteBpe:
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
 
     def _starting(self, function: Callable[[Ranks], Callable]) -> Callable[[], Callable]:
-        return lambda: function(self._ranks.value)
+        ranks = self._ranks
+        return lambda: function(ranks.value)
 
     def encode(self, text: Column) -> Column:
         """The ids of a whole text, without special tokens; none for a null or empty one."""

@@ -1,8 +1,13 @@
-"""The public vocabularies that the tokenisation tests share."""
+"""The public vocabularies that the tests share, and a guard on what tasks take with them."""
+
+import io
+import re
 
 import pytest
 import tiktoken
 from hypothesis import settings
+from pyspark.cloudpickle import CloudPickler
+from pyspark.serializers import CloudPickleSerializer
 
 from coursepulse.llm.pre_tokens import SPLIT_PATTERN
 from coursepulse.llm.vocabularies import BYTE_BPE_FILE, read_ranks, tokenizer_file
@@ -11,6 +16,23 @@ settings.register_profile("corpus", deadline=None, derandomize=True, database=No
 settings.load_profile("corpus")
 
 
+class SelfContainedPickler(CloudPickler):
+    def persistent_id(self, value):
+        module = getattr(value, "__module__", None) or ""
+        assert not re.match(r"coursepulse\.(?!llm)", module), f"executors would import {module}"
+
+
+@pytest.fixture(autouse=True)
+def tasks_need_no_installed_library(monkeypatch):
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, task):
+        SelfContainedPickler(io.BytesIO()).dump(task)
+        return dumps(serializer, task)
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
 @pytest.fixture(scope="session")
 def ranks() -> dict[bytes, int]:
     return read_ranks(tokenizer_file(BYTE_BPE_FILE))
