@@ -155,6 +155,15 @@ def test_a_takeover_works_off_the_backlog_and_leaves_none(spark, sample_dir, tmp
     for (name, *_, rejected, total), (*_, pending, _) in zip(rows_of(progress), rows_of(plan)):
         assert total + rejected == pending if name == "event_table" else rejected <= pending
         assert total >= pending or name != "raw_archive"
+    for metric in METRICS:
+        own = [row for row in rows_of(progress) if row[0] == metric.name]
+        unread = " OR ".join("partition_id = {1} AND record_offset >= {2}".format(*r) for r in own)
+        statement = sql_definition(folder_jobs()[f"stream_{metric.name}"])
+        totals = f"""WITH backlog AS (FROM {metric.topic} WHERE {unread})
+            SELECT partition_id, sum({metric.measure.column})::BIGINT
+            FROM ({statement.replace(metric.topic, "backlog")}) GROUP BY ALL"""
+        expected = dict(rows_of(run_sql(sample_dir, totals)))
+        assert [row[-1] for row in own] == [expected.get(row[1], 0) for row in own]
 
     exported = str(tmp_path / "first" / "offset_commits")
     settings = Settings(TopicFolder(sample_dir), str(tmp_path / "second"), EARLIEST, exported, True)
