@@ -2,11 +2,13 @@
 
 The machine gives every pair of terms a weight of its own, so it can learn that an insult beside
 the mention of a group is toxic where neither is alone. Spark hashes the terms and picks those that
-say something about the label; the machine is fitted on a bounded sample and scores all texts in one
-pass without a shuffle.
+say something about the label, alone or in a pair. The machine is fitted on a bounded sample and
+scores all texts in one pass without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +25,14 @@ from coursepulse.operators.reuse import cached, lookup_side
 STEM_LENGTHS = (4, 6)
 # The G statistic that a term which is independent of the label exceeds once in two hundred times.
 SIGNIFICANCE = 7.9
+# The commonest other terms are tested in pairs on a part of the sample. So many tests need a higher
+# bar, and only the terms of the clearest pairs are added.
+COMMON_TERMS, PAIR_TEXTS, PAIR_SIGNIFICANCE, PAIRED_TERMS = 1024, 4000, 30, 64
 # Counts become rates per so many terms; the padding keeps those of very short texts moderate.
 TYPICAL_TERMS, PADDING_TERMS = 900, 150
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 
 def hashed_terms(text: Column) -> Column:
     """A 32-bit hash of each word and of its beginnings, which its inflections share."""
@@ -81,29 +88,43 @@ def _examples(documents: DataFrame, labels: DataFrame, max_texts: int) -> DataFr
     )
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[int, float]:
-    """The hashes that depend most clearly on the label, with the share of texts that hold each."""
-    total, all_toxic = examples.agg(F.count("*"), F.expr("coalesce(sum(toxic), 0)")).first()
-    texts, toxic = F.col("texts"), F.col("toxic")
+def _g_statistic(
+    texts: Counts, toxic: Counts, all_texts: Counts, all_toxic: Counts, log: Callable
+) -> Counts:
+    """How clearly being among some ``texts``, of which so many are ``toxic``, tells the label."""
+    clean, all_clean = texts - toxic, all_texts - all_toxic
+    cells = (toxic, clean, all_toxic - toxic, all_clean - clean, all_texts)
+    margins = (texts, all_texts - texts, all_toxic, all_clean)
+    plus, minus = (sum(count * log(count + 1e-6) for count in side) for side in (cells, margins))
+    return 2 * (plus - minus)
 
-    def evidence(observed: Column, among: Column, overall: float) -> Column:
-        ratio = F.try_divide(observed * total, among * overall)
-        return F.coalesce(observed * F.log(ratio), F.lit(0.0))
 
-    g = 2 * (
-        evidence(toxic, texts, all_toxic)
-        + evidence(texts - toxic, texts, total - all_toxic)
-        + evidence(all_toxic - toxic, total - texts, all_toxic)
-        + evidence(total - all_toxic - texts + toxic, total - texts, total - all_toxic)
-    )
-    ranked = (
+def _candidate_terms(examples: DataFrame, max_terms: int) -> list[dict[int, float]]:
+    """The most telling terms and the commonest other ones, with the share of texts holding each."""
+    total, all_toxic = examples.agg(F.count("*"), F.expr("coalesce(sum(toxic), 0)")).first()
+    g = _g_statistic(F.col("texts"), F.col("toxic"), F.lit(total), F.lit(all_toxic), F.log)
+    counts = (
         examples.select("toxic", F.explode(F.array_distinct("hashes")).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where(g >= SIGNIFICANCE)
-        .orderBy(g.desc(), "term")
+        .select("term", "texts", g.alias("g"))
     )
-    return {row.term: row.texts / total for row in ranked.take(max_terms)}
+    with cached(counts):
+        telling = counts.where(F.col("g") >= SIGNIFICANCE).orderBy(F.desc("g"), "term")
+        common = counts.where(F.col("g") < SIGNIFICANCE).orderBy(F.desc("texts"), "term")
+        chosen = telling.take(max_terms), common.take(COMMON_TERMS)
+    return [{row.term: row.texts / total for row in rows} for rows in chosen]
+
+
+def _paired_terms(examples: DataFrame, common: list[int]) -> list[int]:
+    """Those of the ``common`` terms that tell the label only together with another one."""
+    rows, labels = _training_rows(lowest_draws(examples, PAIR_TEXTS), np.array(common, np.int32))
+    holds = np.zeros((rows.size, len(common)))
+    holds[rows.row, rows.feature] = 1
+    g = _g_statistic(holds.T @ holds, holds.T * labels @ holds, rows.size, labels.sum(), np.log)
+    best = g.max(axis=0, initial=0)
+    clearest = np.argsort(-best, kind="stable")[:PAIRED_TERMS]
+    return [common[i] for i in clearest if best[i] >= PAIR_SIGNIFICANCE]
 
 
 def _training_rows(examples: DataFrame, vocabulary: np.ndarray) -> tuple[SparseRows, np.ndarray]:
@@ -134,17 +155,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    The sample holds at most ``max_texts`` distinct texts, chosen by their hashes, and the model at
-    most ``max_terms`` terms. If the texts have more than ``max_entries`` of those terms in all, the
-    machine is fitted on as much of the sample as has that many.
+    The sample holds at most ``max_texts`` distinct texts, chosen by their hashes. The model has at
+    most ``max_terms`` terms that tell the label alone, and a few that do so in pairs. If the texts
+    have more than ``max_entries`` of them in all, it is fitted on as many texts as have that many.
 
     Copies count once, conflicting labels are averaged, and labels that are null or have no document
-    are ignored. Without any label the model rejects nothing. A term that on its own is independent
-    of the label is left out, and so takes part in no pair.
+    are ignored. Without any label the model rejects nothing.
     """
     use_small_batches(documents.sparkSession)
     with cached(_examples(documents, labels, max_texts)) as examples:
-        shares = _telling_terms(examples, max_terms)
+        shares, common = _candidate_terms(examples, max_terms)
+        shares |= {term: common[term] for term in _paired_terms(examples, list(common))}
         vocabulary = np.array(list(shares), np.int32)
         affordable = int(max_entries / max(sum(shares.values()), 1))
         sample = examples if affordable >= max_texts else lowest_draws(examples, affordable)

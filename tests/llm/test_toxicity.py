@@ -17,12 +17,12 @@ from tests.support import frame
 LABELS = "doc_id bigint, toxic bigint"
 
 
-def paired_corpus(spark, seed, size):
+def paired_corpus(spark, seed, size, plain_weight=3):
     """Made-up texts in which each of two insults offends only the group that it belongs to."""
     rng = random.Random(seed)
     texts, labels = [], []
     for doc_id in range(size):
-        insult, group = rng.choice([(0, 0), (1, 1), (0, 1), (1, 0), (2, 2), (2, 2), (2, 2)])
+        insult, group = rng.choice([(0, 0), (1, 1), (0, 1), (1, 0), *[(2, 2)] * plain_weight])
         words = ["zorbish", "quaggy", ""][insult], ["xenari", "yolmen", ""][group]
         texts.append((doc_id, f"{prose(rng, 9)} {words[0]} {prose(rng, 9)} {words[1]}"))
         labels.append((doc_id, int(insult == group != 2)))
@@ -67,6 +67,12 @@ def test_pairs_are_learned_that_additive_weights_miss(spark, model):
     assert accuracy(score_toxicity(unseen, linear), truth) < 0.9
 
 
+def test_pairs_are_learned_whose_terms_say_nothing_alone(spark):
+    unseen, truth = paired_corpus(spark, 2, 500, plain_weight=0)
+    model = fit_toxicity(*paired_corpus(spark, 1, 1000, plain_weight=0))
+    assert accuracy(score_toxicity(unseen, model), truth) > 0.99
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_layout(spark):
     texts, labels = paired_corpus(spark, 1, 600)
     one = fit_toxicity(texts, labels, max_texts=300)
