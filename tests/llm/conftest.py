@@ -18,8 +18,10 @@ settings.load_profile("corpus")
 
 class SelfContainedPickler(CloudPickler):
     def persistent_id(self, value):
-        module = getattr(value, "__module__", None) or ""
-        assert not re.match(r"coursepulse\.(?!llm)", module), f"executors would import {module}"
+        # A nested function always travels with its task, wherever it was defined.
+        if "<locals>" not in getattr(value, "__qualname__", ""):
+            module = getattr(value, "__module__", None) or ""
+            assert not re.match(r"coursepulse\.(?!llm)", module), f"executors would import {module}"
 
 
 @pytest.fixture(autouse=True)
