@@ -59,10 +59,6 @@ MAX_TREE_DISTANCE = 8
 CAPACITY_UNITS = 1000
 
 
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_density)
-
-
 def _ancestors(element: Element) -> Iterator[Element]:
     while element := element.container:
         yield element
@@ -77,7 +73,7 @@ def _opening(blocks: list[Block]) -> tuple[int, Element | None]:
     for i, block in enumerate(blocks):
         if block.zone == BOILERPLATE:
             continue
-        if i > headline and _prose(block) >= LEAD_CHARS:
+        if i > headline and block.prose >= LEAD_CHARS:
             holders = (outer for outer in _ancestors(block.element) if headline in outer.blocks)
             return headline, next(holders, None)
         if block.element.tag == "h1" and all(near.link_density < 0.5 for near in blocks[i : i + 2]):
@@ -92,7 +88,7 @@ def _main_region(blocks: list[Block]) -> set[int]:
     scores: Counter[Element] = Counter()
     for block in open_to.values():
         for share, element in zip(ANCESTOR_SHARES, _ancestors(block.element)):
-            scores[element] += share * _prose(block) * (HEADLINE_BONUS if element is opening else 1)
+            scores[element] += share * block.prose * (HEADLINE_BONUS if element is opening else 1)
     if not scores:
         return set(open_to)
     best = max(scores, key=scores.get)
@@ -109,7 +105,7 @@ def _features(blocks: list[Block], region: set[int]) -> np.ndarray:
     """A row per block, in the order of ``PRIOR_WEIGHTS``."""
     prose: Counter[Element | None] = Counter()
     for block in blocks:
-        prose[block.element.container] += _prose(block)
+        prose[block.element.container] += block.prose
     rivals = (prose[block.element.container] for block in blocks if block.zone != BOILERPLATE)
     most_prose = max(rivals, default=0) or math.inf
     rows = [

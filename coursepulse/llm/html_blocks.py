@@ -2,10 +2,12 @@
 
 import re
 import sys
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # What the markup says about a part of the page.
@@ -44,6 +46,9 @@ BOILERPLATE_WORDS = frozenset(
 )
 BODY_WORDS = frozenset("article articlebody content entry main post story".split())
 
+# So many characters of prose make a story, as opposed to a caption or a site's motto.
+STORY_CHARS = 150
+
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 MARKUP = re.compile(
     r"""<!(?=--).*?(?:--!?>|\Z)
@@ -71,6 +76,7 @@ class Element:
     zone: int = UNMARKED
     is_hidden: bool = False
     is_link: bool = False
+    has_end_tag: bool = False
     article: "Element | None" = None
     # The numbers of the blocks inside it; an element that is never ended holds all later ones.
     blocks: range = range(sys.maxsize)
@@ -84,6 +90,11 @@ class Block(NamedTuple):
     zone: int
     link_density: float
 
+    @property
+    def prose(self) -> float:
+        """The number of its characters outside links."""
+        return len(self.text) * (1 - self.link_density)
+
 
 def _tokens(html: str) -> Iterator[tuple[str, str]]:
     """Pairs of a tag ("/p" for an end tag) and its attributes, or of "" and a run of text."""
@@ -107,7 +118,7 @@ def _decoded(text: str) -> str:
     return unescape(LONG_REFERENCE.sub(shortened, text)) if "&" in text else text
 
 
-def _zone(tag: str, attributes: dict[str, str], inherited: int) -> int:
+def _zone(tag: str, attributes: dict[str, str], inherited: int, is_wrapper: bool) -> int:
     if tag in ("html", "body"):
         return inherited
     if tag == "main" or attributes.get("role") == "main":
@@ -116,18 +127,31 @@ def _zone(tag: str, attributes: dict[str, str], inherited: int) -> int:
     words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", names))}
     is_page_header = inherited == UNMARKED and (tag == "header" or "header" in words)
     is_boilerplate = tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS or is_page_header
-    if inherited == BOILERPLATE or is_boilerplate:
+    if inherited == BOILERPLATE or (is_boilerplate and not is_wrapper):
         return BOILERPLATE
     return ARTICLE if tag == "article" else max(inherited, BODY if words & BODY_WORDS else UNMARKED)
 
 
 class _BlockReader:
-    """Follows the open elements, and gathers the text between the borders of block elements."""
+    """Follows the open elements, and gathers the text between the borders of block elements.
 
-    def __init__(self) -> None:
+    The elements whose numbers are in ``wrappers`` are not taken for boilerplate.
+    """
+
+    def __init__(self, tokens: list[tuple[str, str]], wrappers: Container[int] = ()) -> None:
         self.blocks: list[Block] = []
+        self.elements: list[Element] = []
+        self._wrappers = wrappers
         self._open, self._open_tags = [Element("html")], Counter()
         self._runs: list[tuple[str, Element]] = []
+        for tag, content in tokens:
+            if not tag:
+                self.text(_decoded(content))
+            elif tag.startswith("/"):
+                self.end(tag[1:])
+            else:
+                self.start(tag, content)
+        self.end_block()
 
     def _block_element(self) -> Element:
         top = self._open[-1]
@@ -155,12 +179,13 @@ class _BlockReader:
             tag,
             container,
             container.depth + 1,
-            _zone(tag, attributes, parent.zone),
+            _zone(tag, attributes, parent.zone, len(self.elements) in self._wrappers),
             is_hidden=parent.is_hidden or tag in UNSHOWN_TAGS or bool(hides),
             is_link=parent.is_link or (tag == "a" and "href" in attributes),
             blocks=range(len(self.blocks), sys.maxsize),
         )
         element.article = element if tag == "article" else parent.article
+        self.elements.append(element)
         self._open.append(element)
         self._open_tags[tag] += 1
 
@@ -175,6 +200,7 @@ class _BlockReader:
             ended.blocks = range(ended.blocks.start, len(self.blocks))
             self._open_tags[ended.tag] -= 1
             if ended.tag == tag:
+                ended.has_end_tag = True
                 break
 
     def end_block(self) -> None:
@@ -198,15 +224,31 @@ def _without_page_forms(tokens: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return [token for position, token in enumerate(tokens) if position not in wrappers]
 
 
+def _wrappers(blocks: list[Block], elements: list[Element]) -> set[int]:
+    """The numbers of the elements that look like boilerplate but hold the page's only story.
+
+    They are layouts with a name such as "sidebar-right", or menus that lack their end tag.
+    """
+    others = [block for block in blocks if block.zone != BOILERPLATE]
+    has_article = any(block.zone == ARTICLE for block in others)
+    if has_article or sum(block.prose for block in others) >= STORY_CHARS:
+        return set()
+    headlines = [*(i for i, block in enumerate(blocks) if block.element.tag == "h1"), len(blocks)]
+    prose_before = [0, *accumulate(block.prose for block in blocks)]
+
+    def is_wrapper(element: Element) -> bool:
+        is_certain = element.has_end_tag and element.tag in {"header", *BOILERPLATE_TAGS}
+        headline = headlines[bisect_left(headlines, element.blocks.start)]
+        story = prose_before[min(element.blocks.stop, len(blocks))] - prose_before[headline]
+        return element.zone == BOILERPLATE and not is_certain and story >= STORY_CHARS
+
+    return {number for number, element in enumerate(elements) if is_wrapper(element)}
+
+
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced and trimmed."""
-    reader = _BlockReader()
-    for tag, content in _without_page_forms(list(_tokens(html.removeprefix(BYTE_ORDER_MARK)))):
-        if not tag:
-            reader.text(_decoded(content))
-        elif tag.startswith("/"):
-            reader.end(tag[1:])
-        else:
-            reader.start(tag, content)
-    reader.end_block()
+    tokens = _without_page_forms(list(_tokens(html.removeprefix(BYTE_ORDER_MARK))))
+    reader = _BlockReader(tokens)
+    if wrappers := _wrappers(reader.blocks, reader.elements):
+        reader = _BlockReader(tokens, wrappers)
     return reader.blocks

@@ -41,6 +41,13 @@ LAYOUTS = {
     "other articles": f"<div><article>{CHATTER}</article></div>"
     f"<article>{STORY}<div>{f'<article>{CHATTER}</article>' * 3}</div></article>",
     "page form": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
+    "named wrapper": f'<div class="content-sidebar-wrap"><div class="post">{STORY}</div>'
+    f'<div class="sidebar">{CHATTER * 3}</div></div>',
+    "named article": f'<header><h1>Daily</h1>{CHATTER * 2}</header><div class="sidebar-right">'
+    f'<article class="comments-open">{STORY}</article><div id=comments>{CHATTER * 9}</div></div>',
+    "unended menu": f"<body><nav><ul>{LINKS}</ul><article>{STORY}</article>"
+    f"<footer>{CHATTER}</footer></body>",
+    "headed comments": f"<div>{STORY}</div><div id=comments><h1>Replies</h1>{CHATTER * 9}</div>",
 }
 
 
@@ -92,6 +99,18 @@ def test_layouts_lose_their_boilerplate(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == expected
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header><h1>Daily</h1>{CHATTER * 3}</header><article></article>",
+        f"<div id=masthead><h1>Daily</h1>{CHATTER}</div><div id=comments>{CHATTER * 9}</div>",
+    ],
+    ids=["header", "comments"],
+)
+def test_boilerplate_does_not_stand_in_for_a_missing_story(page):
+    assert main_text(page) == ""
+
+
 def test_sections_lists_and_quotes_stay_without_any_marks(weights):
     page = (
         f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div><p>{FIRST}<p>{SECOND}<p>{FIRST}</div>"
