@@ -16,7 +16,7 @@ from itertools import chain, islice, pairwise
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm.batches import map_batches
@@ -170,14 +170,21 @@ def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iter
     yield list(block.items())
 
 
-def _search_block(documents: DataFrame, items: list[Item], error_rate: float) -> DataFrame:
-    shared = documents.sparkSession.sparkContext.broadcast(items)
+def _matches(spark: SparkSession, items: list[Item], error_rate: float) -> Column:
+    """The best match in a row's ``text`` of each of the items that it holds."""
+    if not 0 <= error_rate <= 0.5:
+        raise ValueError(f"error_rate must lie in [0, 0.5]: {error_rate}")
+    shared = spark.sparkContext.broadcast(items)
 
     def start_task() -> Callable[[pa.Array], list]:
         index = ItemIndex(shared.value, error_rate)
         return lambda texts: index.search(texts.to_pylist())
 
-    matches = map_batches(start_task, f"array<{MATCH}>", whole_text())
+    return map_batches(start_task, f"array<{MATCH}>", whole_text())
+
+
+def _search_block(documents: DataFrame, items: list[Item], error_rate: float) -> DataFrame:
+    matches = _matches(documents.sparkSession, items, error_rate)
     found = documents.select("doc_id", "text", matches.alias("matches"))
     leaking = computed_once(found, ["matches"]).where("size(matches) > 0")
     return leaking.withColumn("text_key", text_key(whole_text())).select(
@@ -203,8 +210,6 @@ def find_leaks(
     Documents that are repeated or lack an id each get their rows, and null or empty ones none.
     Other columns are ignored, and if either table is empty so is the result.
     """
-    if not 0 <= error_rate <= 0.5:
-        raise ValueError(f"error_rate must lie in [0, 0.5]: {error_rate}")
     blocks = _item_blocks(benchmark, min_chars, block_chars)
     searches = (_search_block(documents, items, error_rate) for items in blocks)
     return reduce(DataFrame.unionByName, searches)
@@ -215,8 +220,17 @@ def decontaminate(
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
     min_chars: int = MIN_ITEM_CHARS,
+    block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    leaks = find_leaks(documents, benchmark, error_rate, min_chars).select("text_key").distinct()
-    keyed = documents.select(text_key(whole_text()).alias("text_key"), F.struct("*").alias("row"))
+    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+
+    The first block of items is a filter, so a benchmark of one block costs one pass and no shuffle.
+    A task holds only one index, so the leaks of further blocks are found apart and joined.
+    """
+    blocks = _item_blocks(benchmark, min_chars, block_chars)
+    kept = documents.where(F.size(_matches(documents.sparkSession, next(blocks), error_rate)) == 0)
+    if not (searches := [_search_block(documents, items, error_rate) for items in blocks]):
+        return kept
+    leaks = reduce(DataFrame.unionByName, searches).select("text_key").distinct()
+    keyed = kept.select(text_key(whole_text()).alias("text_key"), F.struct("*").alias("row"))
     return keyed.join(lookup_side(leaks), "text_key", "left_anti").select("row.*")

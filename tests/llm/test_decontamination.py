@@ -97,3 +97,12 @@ def test_sample_leaks_are_found_without_a_shuffle_and_in_any_blocks(spark, sampl
     verbatim = {(d.doc_id, i.item_id) for d in corpus.collect() for i in items if i.text in d.text}
     assert verbatim and verbatim <= set(bag(leaks, "doc_id", "item_id"))
     assert bag(find_leaks(corpus, benchmark, block_chars=3000), *leaks.columns) == bag(leaks)
+
+
+def test_leaks_are_dropped_by_a_filter_and_alike_in_any_blocks(spark, sample_dir):
+    corpus = read_documents(spark, sample_dir)
+    benchmark = read_corpus_table(spark, sample_dir, "benchmark")
+    kept = decontaminate(corpus, benchmark)
+    assert "Exchange" not in plan(kept) and plan(kept).count("ArrowEvalPython") == 1
+    assert bag(kept) == bag(corpus.join(find_leaks(corpus, benchmark), "doc_id", "left_anti"))
+    assert bag(kept) == bag(decontaminate(corpus, benchmark, block_chars=3000))
