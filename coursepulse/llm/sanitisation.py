@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from coursepulse.llm.corpus import TERM, terms, text_key, whole_text
 from coursepulse.llm.identifiers import IDENTIFIERS, Identifier, identifier_spans
 from coursepulse.llm.spans import find_all, gaps, let
-from coursepulse.operators.reuse import checkpoint, computed_once, lookup_side
+from coursepulse.operators.reuse import (
+    broadcast_if_small,
+    checkpoint,
+    computed_once,
+    fits_broadcast,
+    lookup_side,
+    size_in_bytes,
+)
 
 
 @dataclass(frozen=True)
@@ -116,6 +123,17 @@ def _risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> Da
     )
 
 
+def _with_risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
+    """Join each text with its risky terms. Texts that can have none stay out of any shuffle."""
+    risky_terms = checkpoint(_risky_terms(texts, disclosures, policy))
+    keyed = texts.withColumn("text_key", text_key(F.col("text")))
+    if policy.everywhere or fits_broadcast(size_in_bytes(risky_terms)):
+        return keyed.join(broadcast_if_small(risky_terms), "text_key", "left")
+    searched = keyed.where("size(found) > 0")
+    joined = searched.join(broadcast_if_small(risky_terms), "text_key", "left")
+    return joined.unionByName(texts.where("size(found) = 0"), allowMissingColumns=True)
+
+
 def _edit(start: Column, rank: Column, end: Column, kind: Column, replacement: Column) -> Column:
     """A span and what takes its place; the fields are in the order in which spans are sorted."""
     fields = {"start": start, "rank": rank, "end": end, "kind": kind, "replacement": replacement}
@@ -150,7 +168,6 @@ def _term_edits(gap: Column) -> Column:
 def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     """Each ``document`` with its ``spans`` and its rewritten ``text``."""
     texts = _with_identifiers(documents, policy)
-    risky_terms = lookup_side(_risky_terms(texts, term_disclosures(documents, policy), policy))
     text, spans = F.col("text"), F.col("spans")
     masks = F.transform("found", _identifier_edit)
     term_edits = F.flatten(F.transform(gaps(text, F.col("found")), _term_edits))
@@ -162,8 +179,7 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     )
     rewritten = F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(F.col("document.text"))
     return (
-        texts.withColumn("text_key", text_key(text))
-        .join(risky_terms, "text_key", "left")
+        _with_risky_terms(texts, term_disclosures(documents, policy), policy)
         .withColumn("spans", edits)
         .select("document", "spans", rewritten.alias("text"))
     )

@@ -17,6 +17,7 @@ from coursepulse.llm.identifiers import identifier_spans, named_entities
 from coursepulse.llm.queries import personal_data_report
 from coursepulse.llm.sanitisation import Policy, find_personal_data, sanitise, term_disclosures
 from tests.llm.support import ODD_ROWS, bag, documents, plan
+from tests.support import configured, task_loads
 
 
 def digits(text):
@@ -96,6 +97,19 @@ def test_revealing_terms_are_generalised_or_removed(corpus):
     assert {doc_id for doc_id, row in results.items() if row.spans} == {0, 1, 2, 4, 5, 6}
 
 
+def test_without_broadcasts_only_texts_with_an_identifier_are_shuffled(
+    spark, corpus, event_log_dir, monkeypatch
+):
+    stored = corpus.checkpoint()
+    expected = bag(sanitise(stored))
+    monkeypatch.setattr("coursepulse.operators.reuse.BROADCAST_BYTE_LIMIT", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sanitised = sanitise(stored)
+        with task_loads(spark, event_log_dir) as loads:
+            assert bag(sanitised) == expected
+    assert 0 < sum(load.shuffled for load in loads) < expected.total() / 20
+
+
 def test_named_entities_can_be_protected_in_texts_that_do_not_name_them(corpus):
     policy = Policy([named_entities("person", ["Marlowe", "J. Doe"])], everywhere=True)
     texts = dict(sanitise(corpus, policy).select("doc_id", "text").collect())
