@@ -7,6 +7,7 @@ inside an article stays, and a wordy teaser inside a list of links goes.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -23,6 +24,7 @@ from coursepulse.llm.html_blocks import (
     ARTICLE,
     BODY,
     BOILERPLATE,
+    HEADING_TAGS,
     UNMARKED,
     Block,
     Element,
@@ -39,10 +41,16 @@ PRIOR_WEIGHTS = {
     "is_heading": 1.0,
     "siblings_share": 1.5,
     "is_in_main_region": 4.0,
-    "has_copyright_sign": -3.0,
+    "is_notice": -3.0,
 }
 PRIOR_STRENGTH = 0.02
 BLOCKS_PER_SAMPLE_PAGE = 50
+# Common openings of cookie notices in English, German, French and Spanish.
+COOKIE_NOTICE = re.compile(
+    r"(?:we|this (?:web)?site|wir|diese (?:web)?se?ite|nous|ce site|este sitio|utilizamos)"
+    r" (?:\w++ ){0,3}cookies",
+    re.IGNORECASE,
+)
 
 # How much of a block's prose counts for its parent, grandparent and great-grandparent, and how much
 # more in the element that holds the headline and the first block of some length after it.
@@ -59,6 +67,10 @@ MAX_TREE_DISTANCE = 8
 CAPACITY_UNITS = 1000
 
 
+def _is_notice(block: Block) -> bool:
+    return "©" in block.text or bool(COOKIE_NOTICE.match(block.text))
+
+
 def _ancestors(element: Element) -> Iterator[Element]:
     while element := element.container:
         yield element
@@ -76,7 +88,7 @@ def _opening(blocks: list[Block]) -> tuple[int, Element | None]:
         if i > headline and block.prose >= LEAD_CHARS:
             holders = (outer for outer in _ancestors(block.element) if headline in outer.blocks)
             return headline, next(holders, None)
-        if block.element.tag == "h1" and all(near.link_density < 0.5 for near in blocks[i : i + 2]):
+        if block.is_headline and all(near.link_density < 0.5 for near in blocks[i : i + 2]):
             headline = i
     return headline, None
 
@@ -114,10 +126,10 @@ def _features(blocks: list[Block], region: set[int]) -> np.ndarray:
             math.log(len(block.text)),
             block.link_density,
             block.text[-1] in ".!?…。！？",
-            block.element.tag in ("h1", "h2", "h3", "h4", "h5", "h6"),
+            block.element.tag in HEADING_TAGS,
             min(prose[block.element.container] / most_prose, 1.0),
             i in region,
-            "©" in block.text,
+            _is_notice(block),
         )
         for i, block in enumerate(blocks)
     ]

@@ -19,6 +19,7 @@ BLOCK_TAGS = frozenset(
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav"
     " ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSHOWN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
 RAW_TEXT_ENDS = {
@@ -45,6 +46,13 @@ BOILERPLATE_WORDS = frozenset(
     " social sponsor sponsored subscribe toolbar widget".split()
 )
 BODY_WORDS = frozenset("article articlebody content entry main post story".split())
+# Common labels of adverts and headings of reader comments in English, German, French and Spanish.
+ADVERT_LABELS = frozenset("advertisement sponsored anzeige werbung publicité publicidad".split())
+COMMENTS_HEADING = re.compile(
+    r"[\d\W]*+(?:(?:reader |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|kommentare?|commentaires?|comentarios?)[\d\W]*+",
+    re.IGNORECASE,
+)
 
 # So many characters of prose make a story, as opposed to a caption or a site's motto.
 STORY_CHARS = 150
@@ -57,6 +65,7 @@ MARKUP = re.compile(
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.VERBOSE,
 )
+TITLE = re.compile("<title[^<>]*+>([^<]*+)", re.IGNORECASE)
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
@@ -83,12 +92,16 @@ class Element:
 
 
 class Block(NamedTuple):
-    """A run of text, the innermost block element around it, and the share of it inside links."""
+    """A run of text, the innermost block element around it, and the share of it inside links.
+
+    A headline is a heading of the first level, or one that makes up much of the page's title.
+    """
 
     text: str
     element: Element
     zone: int
     link_density: float
+    is_headline: bool
 
     @property
     def prose(self) -> float:
@@ -123,7 +136,10 @@ def _zone(tag: str, attributes: dict[str, str], inherited: int, is_wrapper: bool
         return inherited
     if tag == "main" or attributes.get("role") == "main":
         return max(inherited, BODY)
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    # A heading's id of several words, such as "related-work", is an anchor made from its text.
+    is_anchor = tag in HEADING_TAGS and len(NAME_WORD.findall(attributes.get("id", ""))) > 1
+    naming = ("class", "role", "itemprop") if is_anchor else ("class", "id", "role", "itemprop")
+    names = " ".join(attributes.get(name, "") for name in naming)
     words = {word.lower() for word in NAME_WORD.findall(MODIFIER.sub("", names))}
     is_page_header = inherited == UNMARKED and (tag == "header" or "header" in words)
     is_boilerplate = tag in BOILERPLATE_TAGS or words & BOILERPLATE_WORDS or is_page_header
@@ -138,10 +154,10 @@ class _BlockReader:
     The elements whose numbers are in ``wrappers`` are not taken for boilerplate.
     """
 
-    def __init__(self, tokens: list[tuple[str, str]], wrappers: Container[int] = ()) -> None:
+    def __init__(self, tokens: list[tuple[str, str]], title: str, wrappers: Container[int] = ()):
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._wrappers = wrappers
+        self._title, self._wrappers = title, wrappers
         self._open, self._open_tags = [Element("html")], Counter()
         self._runs: list[tuple[str, Element]] = []
         for tag, content in tokens:
@@ -210,7 +226,23 @@ class _BlockReader:
             linked = sum(size for size, element in sizes if element.is_link)
             zones, element = {element.zone for _, element in sizes}, self._block_element()
             zone = zones.pop() if len(zones) == 1 else element.zone
-            self.blocks.append(Block(text, element, zone, linked / sum(size for size, _ in sizes)))
+            if self._opens_comments(text, element):
+                zone = element.container.zone = BOILERPLATE
+            elif element.tag not in HEADING_TAGS and text.lower() in ADVERT_LABELS:
+                zone = BOILERPLATE
+            link_density = linked / sum(size for size, _ in sizes)
+            is_headline = element.tag == "h1" or self._repeats_title(text, element)
+            self.blocks.append(Block(text, element, zone, link_density, is_headline))
+
+    def _opens_comments(self, text: str, element: Element) -> bool:
+        """Whether the next block is a heading that declares its own box to hold reader comments."""
+        is_heading = element.tag in HEADING_TAGS and element.tag != "h1"
+        is_first = is_heading and element.container.blocks.start == len(self.blocks) > 0
+        return is_first and bool(COMMENTS_HEADING.fullmatch(text))
+
+    def _repeats_title(self, text: str, element: Element) -> bool:
+        is_long_enough = element.tag in HEADING_TAGS and 2 * len(text) >= len(self._title)
+        return is_long_enough and text in self._title
 
 
 def _without_page_forms(tokens: list[tuple[str, str]]) -> list[tuple[str, str]]:
@@ -233,7 +265,7 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[int]:
     has_article = any(block.zone == ARTICLE for block in others)
     if has_article or sum(block.prose for block in others) >= STORY_CHARS:
         return set()
-    headlines = [*(i for i, block in enumerate(blocks) if block.element.tag == "h1"), len(blocks)]
+    headlines = [*(i for i, block in enumerate(blocks) if block.is_headline), len(blocks)]
     prose_before = [0, *accumulate(block.prose for block in blocks)]
 
     def is_wrapper(element: Element) -> bool:
@@ -248,7 +280,8 @@ def _wrappers(blocks: list[Block], elements: list[Element]) -> set[int]:
 def text_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space reduced and trimmed."""
     tokens = _without_page_forms(list(_tokens(html.removeprefix(BYTE_ORDER_MARK))))
-    reader = _BlockReader(tokens)
+    title = " ".join(_decoded(found[1]).split()) if (found := TITLE.search(html)) else ""
+    reader = _BlockReader(tokens, title)
     if wrappers := _wrappers(reader.blocks, reader.elements):
-        reader = _BlockReader(tokens, wrappers)
+        reader = _BlockReader(tokens, title, wrappers)
     return reader.blocks

@@ -47,6 +47,11 @@ LAYOUTS = {
     f'<article class="comments-open">{STORY}</article><div id=comments>{CHATTER * 9}</div></div>',
     "unended menu": f"<body><nav><ul>{LINKS}</ul><article>{STORY}</article>"
     f"<footer>{CHATTER}</footer></body>",
+    "titled": f"<title>Flood | Co</title><div><h3>Us</h3>{CHATTER * 3}</div>"
+    f"<div>{STORY.replace('h1', 'h2')}</div>",
+    "flat comments": f"<div>{STORY}<div><h3>Kommentare (30)</h3>{CHATTER * 30}</div></div>",
+    "labelled advert": "<div><p>We use cookies to remember your choices and to count our visitors."
+    f"</div><div>{STORY.replace('<p>Why', '<div>Advertisement</div><p>Why')}</div>",
     "headed comments": f"<div>{STORY}</div><div id=comments><h1>Replies</h1>{CHATTER * 9}</div>",
 }
 
@@ -111,6 +116,11 @@ def test_boilerplate_does_not_stand_in_for_a_missing_story(page):
     assert main_text(page) == ""
 
 
+def test_headings_inside_a_story_are_no_marks():
+    page = f"<div>{STORY}<h2 id=social-costs>Social costs</h2><h2>Comments</h2><p>{FIRST}</div>"
+    assert main_text(page).split("\n")[-3:] == ["Social costs", "Comments", FIRST]
+
+
 def test_sections_lists_and_quotes_stay_without_any_marks(weights):
     page = (
         f"<div><ul>{LINKS}</ul></div><div><h1>Flood</h1><div><p>{FIRST}<p>{SECOND}<p>{FIRST}</div>"
