@@ -32,7 +32,8 @@ class Policy:
     identifiers: Sequence[Identifier] = IDENTIFIERS
     # A term co-occurs with an entity if it is among so many words before or after it.
     context_words: int = 8
-    # One text alone is no evidence, since each of its unique words would seem to reveal all.
+    # A pair is supported if so many distinct texts hold it. In one text alone every unique word
+    # seems to reveal all, so without support a term is generalised but never removed.
     min_texts: int = 2
     generalise_at: float = 0.9
     remove_at: float = 1.0
@@ -68,25 +69,21 @@ def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
     )
 
 
-def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each ``term`` that reaches ``policy.generalise_at``, with its highest ``disclosure``.
-
-    All documents are counted. An entity that is in every one of them has nothing to disclose.
-    """
+def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Each revealing ``term`` with its highest ``disclosure``, and highest ``supported`` one."""
     mentions = checkpoint(_mentions(_with_identifiers(documents, policy), policy.context_words))
     entities = (
         mentions.select("text_key", "entity", "copies")
         .distinct()
         .groupBy("entity")
         .agg(F.sum("copies").alias("with_entity"))
-        .where(F.col("with_entity") >= policy.min_texts)
     )
     pairs = (
         mentions.select("text_key", "entity", "copies", F.explode("context").alias("term"))
         .distinct()
         .groupBy("entity", "term")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .withColumn("is_supported", F.col("texts") >= policy.min_texts)
     )
     pairs = checkpoint(pairs.join(lookup_side(entities), "entity"))
     frequencies = (
@@ -103,22 +100,34 @@ def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
         .where(F.col("disclosure") >= policy.generalise_at)
         .transform(checkpoint)
         .groupBy("term")
-        .agg(F.max("disclosure").alias("disclosure"))
+        .agg(
+            F.max("disclosure").alias("disclosure"),
+            F.max(F.when(F.col("is_supported"), F.col("disclosure"))).alias("supported"),
+        )
     )
 
 
+def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Each ``term`` that reaches ``policy.generalise_at``, with its highest ``disclosure``.
+
+    All documents are counted and every entity is scored, even if only one text holds it. An entity
+    that is in every document has nothing to disclose.
+    """
+    return _revealing_terms(documents, policy).select("term", "disclosure")
+
+
 def _risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
-    """For each ``text_key``, the text's ``risky`` terms and those of them ``to_remove``."""
+    """For each ``text_key``, its ``risky`` terms and those of them ``to_remove``, both sorted."""
     searched = texts if policy.everywhere else texts.where("size(found) > 0")
-    is_removed = F.col("disclosure") >= policy.remove_at
+    is_removed = F.col("supported") >= policy.remove_at
     return (
         searched.withColumn("text_key", text_key(F.col("text")))
         .select("text_key", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
         .join(lookup_side(disclosures), "term")
         .groupBy("text_key")
         .agg(
-            F.collect_set("term").alias("risky"),
-            F.collect_set(F.when(is_removed, F.col("term"))).alias("to_remove"),
+            F.sort_array(F.collect_set("term")).alias("risky"),
+            F.sort_array(F.collect_set(F.when(is_removed, F.col("term")))).alias("to_remove"),
         )
     )
 
@@ -145,11 +154,25 @@ def _identifier_edit(span: Column) -> Column:
     return _edit(span["start"], span["rank"], span["end"], span["kind"], placeholder)
 
 
+def _is_among(word: Column, ordered: str) -> Column:
+    """Look a word up in a sorted array of terms by bisection, as a long text may have very many."""
+
+    def search(term: Column) -> Column:
+        def advance(place: Column, bit: Column) -> Column:
+            ahead = place + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ordered, ahead) <= term, ahead).otherwise(place)
+
+        bits = F.sequence(F.length(F.bin(F.size(ordered))) - 1, F.lit(0))
+        return F.get(ordered, F.aggregate(bits, F.lit(0), advance)).eqNullSafe(term)
+
+    return let(F.lower(word), search)
+
+
 def _term_edits(gap: Column) -> Column:
     """The edits of the risky terms in a stretch of text between identifiers."""
 
     def edit(word: Column) -> Column:
-        is_removed = F.array_contains("to_remove", F.lower(word["value"]))
+        is_removed = _is_among(word["value"], "to_remove")
         replacement = (
             F.when(is_removed, "")
             .when(word["value"].rlike(r"^\p{N}"), "[NUMBER]")
@@ -161,7 +184,7 @@ def _term_edits(gap: Column) -> Column:
         return _edit(start, F.lit(0), end, kind, replacement)
 
     words = find_all(gap["value"], TERM)
-    risky = F.filter(words, lambda word: F.array_contains("risky", F.lower(word["value"])))
+    risky = F.filter(words, lambda word: _is_among(word["value"], "risky"))
     return F.transform(risky, edit)
 
 
@@ -179,7 +202,7 @@ def _sanitised(documents: DataFrame, policy: Policy) -> DataFrame:
     )
     rewritten = F.when(F.size(spans) > 0, F.array_join(parts, "")).otherwise(F.col("document.text"))
     return (
-        _with_risky_terms(texts, term_disclosures(documents, policy), policy)
+        _with_risky_terms(texts, _revealing_terms(documents, policy), policy)
         .withColumn("spans", edits)
         .select("document", "spans", rewritten.alias("text"))
     )

@@ -49,7 +49,8 @@ def test_each_stage_takes_effect(spark, finished, tiktoken_ids):
     assert set(polite - distinct) == {*COPIES, *(ODD_ROWS[i] for i in (1, 2, 4, 5))}
     assert distinct - unseen == {LEAK: 1}
     assert unseen - masked == {PRIVATE: 1}
-    assert masked - unseen == {(303, "Write to [EMAIL] soon."): 1}
+    # No other text has the first or the last word, so both reveal the address.
+    assert masked - unseen == {(303, "[NAME] to [EMAIL] [WORD]."): 1}
     assert tables[4].where("n_chars != length(text)").count() == 0
     assert bag(tokens, "doc_id", "ids", "is_lossless") == {
         (doc_id, np.array(tiktoken_ids(text or ""), "<u4").tobytes(), True): 1

@@ -81,6 +81,7 @@ def test_disclosure_is_the_revealed_share_of_information(corpus):
     assert dict(term_disclosures(corpus).collect()) == {
         "marlowe": 1.0,
         "quill": pytest.approx(revealed / information),
+        **dict.fromkeys(["ask", "zebulon", "reaches"], 1.0),
     }
 
 
@@ -93,7 +94,7 @@ def test_revealing_terms_are_generalised_or_removed(corpus):
         ("email", 18, 32),
         ("removed", 88, 95),
     ]
-    assert results[4].text == "Ask Zebulon at [EMAIL]"
+    assert results[4].text == "[NAME] [NAME] at [EMAIL]"
     assert {doc_id for doc_id, row in results.items() if row.spans} == {0, 1, 2, 4, 5, 6}
 
 
@@ -122,7 +123,7 @@ def test_odd_rows_long_runs_and_overlapping_spans(spark):
     changes = [
         ("1.2.3.4@example.org.", "[EMAIL][IP]."),
         ("x@" + "y." * 100_000, "[EMAIL]."),
-        ("é 10.0.0.1, " * 30_000, "é [IP], " * 30_000),
+        ("é 10.0.0.1, " * 30_000, "[WORD] [IP], " * 30_000),
     ] * 2
     before, after = (
         documents(spark, [*untouched, *((None, texts[side]) for texts in changes)]).withColumn(
@@ -134,6 +135,12 @@ def test_odd_rows_long_runs_and_overlapping_spans(spark):
     assert sanitise(documents(spark, [])).count() == 0
 
 
+def test_terms_that_reveal_an_entity_of_one_text_are_generalised(spark, sample_dir):
+    rows = find_personal_data(read_documents(spark, sample_dir)).collect()
+    kinds = Counter(span.kind for row in rows for span in row.spans)
+    assert kinds["generalised"] > 100 and not kinds["removed"]
+
+
 def test_report_on_the_sample_uses_built_in_functions_only(spark, sample_dir):
     report = personal_data_report(spark, sample_dir)
     assert not re.search("Python|Pandas|Arrow", plan(report))
