@@ -2,7 +2,7 @@
 
 This is information-theoretic sanitisation (Sánchez and Batet, JASIST 2016). A protected entity c
 carries the information -log p(c), of which a term t reveals log p(c, t) / (p(c) p(t)). The revealed
-share is the term's *disclosure*: 1 if t occurs only beside c, 0 if they are independent. The
+share is the term's *disclosure*: 1 if t occurs only with c, 0 if they are independent. The
 probabilities are shares of the corpus's documents. Built-in functions do all the work.
 """
 
@@ -30,8 +30,6 @@ class Policy:
     """What is protected, and how much of it a term may disclose."""
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
-    # A term co-occurs with an entity if it is among so many words before or after it.
-    context_words: int = 8
     # A pair is supported if so many distinct texts hold it. In one text alone every unique word
     # seems to reveal all, so without support a term is generalised but never removed.
     min_texts: int = 2
@@ -48,57 +46,62 @@ def _with_identifiers(documents: DataFrame, policy: Policy) -> DataFrame:
     return computed_once(texts.withColumn("found", found), ["found"])
 
 
-def _mentions(texts: DataFrame, context_words: int) -> DataFrame:
-    """Each ``entity`` of each distinct text with its ``context`` and the text's ``copies``."""
-
-    def mention(words: Column, span: Column, i: Column) -> Column:
-        sides = (F.reverse(F.get(words, i)), F.get(words, i + 1))
-        context = F.concat(*(F.slice(side, 1, context_words) for side in sides))
-        return F.struct(span["entity"].alias("entity"), context.alias("context"))
-
-    mentions = let(
-        F.transform(gaps(F.col("text"), F.col("found")), lambda gap: terms(gap["value"])),
-        lambda words: F.transform("found", lambda span, i: mention(words, span, i)),
-    )
+def _holders(texts: DataFrame) -> DataFrame:
+    """The ``entities``, ``terms`` and ``copies`` of each distinct text that has an identifier."""
     return (
         texts.where("size(found) > 0")
-        .withColumn("text_key", text_key(F.col("text")))
-        .select("text_key", F.posexplode(mentions).alias("place", "mention"))
-        .groupBy("text_key", "place", "mention.entity", "mention.context")
+        .groupBy("text", F.array_distinct("found.entity").alias("entities"))
         .agg(F.count("*").alias("copies"))
+        .withColumn("text_key", text_key(F.col("text")))
+        .withColumn("terms", F.array_distinct(terms(F.col("text"))))
+        .drop("text")
     )
 
 
-def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
-    """Each revealing ``term`` with its highest ``disclosure``, and highest ``supported`` one."""
-    mentions = checkpoint(_mentions(_with_identifiers(documents, policy), policy.context_words))
+def _joint_counts(holders: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``term`` with the distinct counts of documents that its pairs with entities have.
+
+    Entities that are in exactly the same texts have the same counts, so one stands for them all.
+    A long list of addresses is thus paired with its terms once, and not once per address.
+    """
+    mentions = holders.select("text_key", "copies", F.explode("entities").alias("entity"))
     entities = (
-        mentions.select("text_key", "entity", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"))
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.bit_xor(F.xxhash64("text_key")).alias("texts"))
+        .groupBy("with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+    )
+    per_text = (
+        mentions.join(lookup_side(entities), "entity")
+        .groupBy("text_key")
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("scored"))
     )
-    pairs = (
-        mentions.select("text_key", "entity", "copies", F.explode("context").alias("term"))
+    return (
+        holders.join(lookup_side(per_text), "text_key")
+        .select("copies", "scored", F.explode("terms").alias("term"))
+        .select("copies", "term", F.inline("scored"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.sum("copies").alias("with_both"), (F.count("*") >= min_texts).alias("is_supported"))
+        .drop("entity")
         .distinct()
-        .groupBy("entity", "term")
-        .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .withColumn("is_supported", F.col("texts") >= policy.min_texts)
     )
-    pairs = checkpoint(pairs.join(lookup_side(entities), "entity"))
+
+
+def _revealing_terms(documents: DataFrame, policy: Policy) -> DataFrame:
+    """Each revealing ``term`` with its highest ``disclosure``, and highest ``supported`` one."""
+    holders = checkpoint(_holders(_with_identifiers(documents, policy)))
     frequencies = (
         documents.select(F.explode(F.array_distinct(terms(whole_text()))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("with_term"))
-        .join(pairs.select("term").distinct(), "term")
     )
     information = F.log(F.lit(documents.count()) / F.col("with_entity"))
-    left_unknown = F.log(F.greatest("with_term", "with_both") / F.col("with_both"))
+    left_unknown = F.log(F.col("with_term") / F.col("with_both"))
     return (
-        pairs.join(lookup_side(frequencies), "term")
+        _joint_counts(holders, policy.min_texts)
+        .join(frequencies.hint("merge"), "term")
         .withColumn("disclosure", 1 - F.try_divide(left_unknown, information))
         .where(F.col("disclosure") >= policy.generalise_at)
-        .transform(checkpoint)
         .groupBy("term")
         .agg(
             F.max("disclosure").alias("disclosure"),

@@ -81,10 +81,37 @@ def test_disclosure_is_the_revealed_share_of_information(corpus):
     assert dict(term_disclosures(corpus).collect()) == {
         "marlowe": 1.0,
         "quill": pytest.approx(revealed / information),
-        **dict.fromkeys(["ask", "zebulon", "reaches"], 1.0),
+        **dict.fromkeys(["ask", "zebulon", "reaches", "says", "mq", "z"], 1.0),
     }
 
 
+def test_a_heading_is_paired_with_the_address_in_the_signature(spark):
+    filler = "and so on " * 10
+    letters = [f"Marlowe {filler * number} mq@example.org" for number in range(1, 4)]
+    texts = [*letters, f"Zebulon {filler} z@example.org", *[filler] * 100]
+    results = dict(sanitise(documents(spark, enumerate(texts))).select("doc_id", "text").collect())
+    assert results[0] == f" {filler} [EMAIL]"
+    assert results[3] == f"[NAME] {filler} [EMAIL]"
+
+
+def test_disclosures_equal_a_count_over_whole_documents(spark):
+    rng = random.Random(0)
+    words = [f"w{number}" for number in range(300)]
+    addresses = [f"a{number}@x.y b{number}@x.y" for number in range(25)]
+    drawn = [rng.sample(words, 20) + rng.sample(addresses, rng.randrange(3)) for _ in range(50)]
+    texts = [" ".join(parts) for parts in drawn + drawn[:10]]
+    held = [(re.findall(r"\w+@", text), set(re.findall(r"\w+", text))) for text in texts]
+    alone = Counter(key for entities, terms in held for key in (*entities, *terms))
+    both = Counter((entity, term) for found, terms in held for entity in found for term in terms)
+    expected = {}
+    for (entity, term), count in both.items():
+        revealed = math.log(count * len(texts) / (alone[entity] * alone[term]))
+        if (share := revealed / math.log(len(texts) / alone[entity])) >= 0.55:
+            expected[term] = max(share, expected.get(term, 0))
+    disclosures = term_disclosures(documents(spark, enumerate(texts)), Policy(generalise_at=0.55))
+    assert dict(disclosures.collect()) == pytest.approx(expected)
+
+
 def test_revealing_terms_are_generalised_or_removed(corpus):
     results = {row.doc_id: row for row in find_personal_data(corpus).collect()}
     assert results[0].text == "Write to  [NAME] at [EMAIL] today."
@@ -92,6 +119,7 @@ def test_revealing_terms_are_generalised_or_removed(corpus):
         ("generalised", 2, 7),
         ("removed", 9, 16),
         ("email", 18, 32),
+        ("generalised", 83, 87),
         ("removed", 88, 95),
     ]
     assert results[4].text == "[NAME] [NAME] at [EMAIL]"
