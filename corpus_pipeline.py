@@ -19,7 +19,7 @@ from coursepulse.llm.bpe import encode_documents
 from coursepulse.llm.corpus import read_corpus_table, read_documents
 from coursepulse.llm.decontamination import decontaminate
 from coursepulse.llm.queries import toxicity_model
-from coursepulse.llm.sanitisation import sanitise
+from coursepulse.llm.sanitisation import Policy, sanitise
 from coursepulse.llm.simhash import drop_near_duplicates
 from coursepulse.llm.toxicity import drop_toxic
 from coursepulse.llm.vocabularies import BYTE_BPE_FILE, read_ranks, tokenizer_file
@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rewrite identifiers and the terms that reveal them; other documents stay as they are."""
-    return sanitise(docs)
+    """Rewrite identifiers and the terms that reveal them; texts with neither stay as they are."""
+    return sanitise(docs, Policy(everywhere=True))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from coursepulse.llm.decontamination import find_leaks
 from coursepulse.llm.extraction import extract_main_text
 from coursepulse.llm.identifiers import IDENTIFIERS
 from coursepulse.llm.licenses import scan_licenses
-from coursepulse.llm.sanitisation import find_personal_data
+from coursepulse.llm.sanitisation import Policy, find_personal_data
 from coursepulse.llm.shards import write_training_shards
 from coursepulse.llm.simhash import near_duplicates
 from coursepulse.llm.token_counts import count_tokens
@@ -63,10 +63,11 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of each document's personal data that repeats none of it.
 
     It has a count per kind of identifier, all ``spans`` as ``kind:start:end``, and a digest of the
-    identifiers' spans alone, which does not depend on the rest of the corpus.
+    identifiers' spans alone, which does not depend on the rest of the corpus. Terms that several
+    texts show to be revealing are reported in all documents, also those without an identifier.
     """
     kinds = [identifier.kind for identifier in IDENTIFIERS]
-    return find_personal_data(read_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir), Policy(everywhere=True)).select(
         "doc_id",
         *(F.size(_of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(_listed(_of_kinds(*kinds)), 256).alias("base_sha256"),

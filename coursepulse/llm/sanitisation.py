@@ -35,7 +35,7 @@ class Policy:
     min_texts: int = 2
     generalise_at: float = 0.9
     remove_at: float = 1.0
-    # Whether to rewrite revealing terms also in texts that hold no protected entity.
+    # Whether to rewrite the terms of supported pairs also in texts that hold no protected entity.
     everywhere: bool = False
 
 
@@ -121,12 +121,11 @@ def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
 
 def _risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
     """For each ``text_key``, its ``risky`` terms and those of them ``to_remove``, both sorted."""
-    searched = texts if policy.everywhere else texts.where("size(found) > 0")
     is_removed = F.col("supported") >= policy.remove_at
-    return (
-        searched.withColumn("text_key", text_key(F.col("text")))
+    return checkpoint(
+        texts.withColumn("text_key", text_key(F.col("text")))
         .select("text_key", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
-        .join(lookup_side(disclosures), "term")
+        .join(broadcast_if_small(disclosures), "term")
         .groupBy("text_key")
         .agg(
             F.sort_array(F.collect_set("term")).alias("risky"),
@@ -136,14 +135,24 @@ def _risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> Da
 
 
 def _with_risky_terms(texts: DataFrame, disclosures: DataFrame, policy: Policy) -> DataFrame:
-    """Join each text with its risky terms. Texts that can have none stay out of any shuffle."""
-    risky_terms = checkpoint(_risky_terms(texts, disclosures, policy))
-    keyed = texts.withColumn("text_key", text_key(F.col("text")))
-    if policy.everywhere or fits_broadcast(size_in_bytes(risky_terms)):
+    """Join each text with its risky terms.
+
+    Texts without an identifier seldom have any, and are shuffled only if theirs are too many.
+    """
+
+    def joined(part: DataFrame, risky_terms: DataFrame) -> DataFrame:
+        keyed = part.withColumn("text_key", text_key(F.col("text")))
         return keyed.join(broadcast_if_small(risky_terms), "text_key", "left")
-    searched = keyed.where("size(found) > 0")
-    joined = searched.join(broadcast_if_small(risky_terms), "text_key", "left")
-    return joined.unionByName(texts.where("size(found) = 0"), allowMissingColumns=True)
+
+    revealing = checkpoint(disclosures.select("term", "supported"))
+    anywhere = revealing.where(F.lit(policy.everywhere) & F.isnotnull("supported"))
+    holders, others = texts.where("size(found) > 0"), texts.where("size(found) = 0")
+    of_holders = _risky_terms(holders, revealing, policy)
+    # Spark would scan all the other texts even for a join with no term.
+    of_others = _risky_terms(others.limit(0) if anywhere.isEmpty() else others, anywhere, policy)
+    if fits_broadcast(size_in_bytes(of_all := of_holders.unionByName(of_others))):
+        return joined(texts, of_all)
+    return joined(holders, of_holders).unionByName(joined(others, of_others))
 
 
 def _edit(start: Column, rank: Column, end: Column, kind: Column, replacement: Column) -> Column:

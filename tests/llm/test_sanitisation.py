@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mask_personal_data
 from coursepulse.llm.corpus import read_documents, whole_text
 from coursepulse.llm.identifiers import identifier_spans, named_entities
 from coursepulse.llm.queries import personal_data_report
@@ -146,6 +147,15 @@ def test_named_entities_can_be_protected_in_texts_that_do_not_name_them(corpus):
     assert texts[1].endswith("[NAME], or rather [PERSON].")
 
 
+def test_the_jobs_find_supported_terms_in_texts_without_an_identifier(spark, corpus, tmp_path):
+    texts = corpus.union(documents(spark, [(400, "Zebulon is a town.")]))
+    texts.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = dict(personal_data_report(spark, str(tmp_path)).select("doc_id", "spans").collect())
+    assert (spans[3], spans[400]) == ("generalised:2:7", "")
+    masked = bag(mask_personal_data(spark, texts, str(tmp_path)), "doc_id", "text")
+    assert masked[3, "A [WORD] is a pen."] == masked[400, "Zebulon is a town."] == 1
+
+
 def test_odd_rows_long_runs_and_overlapping_spans(spark):
     untouched = [*ODD_ROWS, (1, "7" * 300_000), (2, "a" * 300_000 + " @"), (3, "1 " * 100_000)]
     changes = [
