@@ -25,9 +25,8 @@ from coursepulse.operators.reuse import cached, lookup_side
 STEM_LENGTHS = (4, 6)
 # The G statistic that a term which is independent of the label exceeds once in two hundred times.
 SIGNIFICANCE = 7.9
-# The commonest other terms are tested in pairs on a part of the sample. So many tests need a higher
-# bar, and only the terms of the clearest pairs are added.
-COMMON_TERMS, PAIR_TEXTS, PAIR_SIGNIFICANCE, PAIRED_TERMS = 1024, 4000, 30, 64
+# The other terms are tested in pairs, and so many tests need a higher bar.
+PAIR_SIGNIFICANCE = 30
 # Counts become rates per so many terms; the padding keeps those of very short texts moderate.
 TYPICAL_TERMS, PADDING_TERMS = 900, 150
 
@@ -99,7 +98,9 @@ def _g_statistic(
     return 2 * (plus - minus)
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> list[dict[int, float]]:
+def _candidate_terms(
+    examples: DataFrame, max_terms: int, pair_candidates: int
+) -> list[dict[int, float]]:
     """The most telling terms and the commonest other ones, with the share of texts holding each."""
     total, all_toxic = examples.agg(F.count("*"), F.expr("coalesce(sum(toxic), 0)")).first()
     g = _g_statistic(F.col("texts"), F.col("toxic"), F.lit(total), F.lit(all_toxic), F.log)
@@ -112,18 +113,18 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[dict[int, floa
     with cached(counts):
         telling = counts.where(F.col("g") >= SIGNIFICANCE).orderBy(F.desc("g"), "term")
         common = counts.where(F.col("g") < SIGNIFICANCE).orderBy(F.desc("texts"), "term")
-        chosen = telling.take(max_terms), common.take(COMMON_TERMS)
+        chosen = telling.take(max_terms), common.take(pair_candidates)
     return [{row.term: row.texts / total for row in rows} for rows in chosen]
 
 
-def _paired_terms(examples: DataFrame, common: list[int]) -> list[int]:
+def _paired_terms(examples: DataFrame, common: list[int], texts: int, most: int) -> list[int]:
     """Those of the ``common`` terms that tell the label only together with another one."""
-    rows, labels = _training_rows(lowest_draws(examples, PAIR_TEXTS), np.array(common, np.int32))
+    rows, labels = _training_rows(lowest_draws(examples, texts), np.array(common, np.int32))
     holds = np.zeros((rows.size, len(common)))
     holds[rows.row, rows.feature] = 1
     g = _g_statistic(holds.T @ holds, holds.T * labels @ holds, rows.size, labels.sum(), np.log)
     best = g.max(axis=0, initial=0)
-    clearest = np.argsort(-best, kind="stable")[:PAIRED_TERMS]
+    clearest = np.argsort(-best, kind="stable")[:most]
     return [common[i] for i in clearest if best[i] >= PAIR_SIGNIFICANCE]
 
 
@@ -152,20 +153,30 @@ def fit_toxicity(
     max_terms: int = 4096,
     max_entries: int = 8_000_000,
     training: Training = Training(),
+    pair_candidates: int = 1024,
+    pair_texts: int = 4000,
+    max_paired_terms: int = 64,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The sample holds at most ``max_texts`` distinct texts, chosen by their hashes. The model has at
-    most ``max_terms`` terms that tell the label alone, and a few that do so in pairs. If the texts
-    have more than ``max_entries`` of them in all, it is fitted on as many texts as have that many.
+    most ``max_terms`` terms that tell the label alone, and ``max_paired_terms`` that do so only in
+    pairs. If the texts have more than ``max_entries`` of them in all, it is fitted on as many texts
+    as have that many.
+
+    Pairs are sought among the ``pair_candidates`` commonest hashes that tell nothing alone, in
+    ``pair_texts`` of the sampled texts. A rarer term that is neutral alone is no feature unless
+    these are raised. The search takes memory for each pair of candidates, and for each candidate
+    in each text.
 
     Copies count once, conflicting labels are averaged, and labels that are null or have no document
     are ignored. Without any label the model rejects nothing.
     """
     use_small_batches(documents.sparkSession)
     with cached(_examples(documents, labels, max_texts)) as examples:
-        shares, common = _candidate_terms(examples, max_terms)
-        shares |= {term: common[term] for term in _paired_terms(examples, list(common))}
+        shares, common = _candidate_terms(examples, max_terms, pair_candidates)
+        paired = _paired_terms(examples, list(common), pair_texts, max_paired_terms)
+        shares |= {term: common[term] for term in paired}
         vocabulary = np.array(list(shares), np.int32)
         affordable = int(max_entries / max(sum(shares.values()), 1))
         sample = examples if affordable >= max_texts else lowest_draws(examples, affordable)

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from coursepulse.llm.corpus import read_corpus_table
 from coursepulse.llm.factorization import FactorizationMachine, SparseRows, Training, sigmoid
@@ -73,6 +74,15 @@ def test_pairs_are_learned_whose_terms_say_nothing_alone(spark):
     assert accuracy(score_toxicity(unseen, model), truth) > 0.99
 
 
+def test_a_wider_search_finds_pairs_behind_many_commoner_terms(spark):
+    footer = "".join(f" f{number}" for number in range(400))
+    texts, labels = paired_corpus(spark, 1, 1000, plain_weight=0)
+    unseen, truth = paired_corpus(spark, 2, 500, plain_weight=0)
+    with_footer = {"text": F.concat("text", F.lit(footer))}
+    model = fit_toxicity(texts.withColumns(with_footer), labels, pair_candidates=1400)
+    assert accuracy(score_toxicity(unseen.withColumns(with_footer), model), truth) > 0.99
+
+
 def test_a_bounded_sample_gives_the_same_model_in_any_layout(spark):
     texts, labels = paired_corpus(spark, 1, 600)
     one = fit_toxicity(texts, labels, max_texts=300)
