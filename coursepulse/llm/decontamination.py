@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import chain, islice, pairwise
+from unicodedata import east_asian_width
 
 import ahocorasick
 import numpy as np
@@ -28,7 +29,12 @@ ERROR_RATE = 0.1
 MIN_ITEM_CHARS = 20
 BLOCK_CHARS = 2_000_000
 
-MATCH = "struct<item_id: bigint, distance: int, item_chars: int, start: int, end: int>"
+MATCH = (
+    "struct<item_id: bigint, distance: int, item_chars: int, start: int, end: int,"
+    " is_short: boolean>"
+)
+# A Chinese, Japanese or Korean character says about as much as so many letters.
+WIDE_LETTERS = 3
 PIECES_PER_GROUP = 3
 # The first verification tells only so many classes of characters apart, which can lose no match.
 CHARACTER_CLASSES = 64
@@ -44,6 +50,12 @@ def normalise(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _is_short(item: str, min_chars: int) -> bool:
+    """Whether an item says so little that a text may hold it by chance."""
+    letters = (WIDE_LETTERS if east_asian_width(c) == "W" else 1 for c in item[:min_chars])
+    return sum(letters) < min_chars
+
+
 def _origins(text: str) -> np.ndarray:
     """The position in ``text`` of each character of its normal form."""
     folded = text.casefold()
@@ -61,9 +73,12 @@ def _even_cuts(length: int, parts: int) -> list[int]:
 class ItemIndex:
     """The pieces of a block of normalised items, with what it takes to verify their hits."""
 
-    def __init__(self, items: list[Item], error_rate: float):
+    def __init__(self, items: list[Item], error_rate: float, min_chars: int = 0):
         self.items = items
-        self.budgets = [int(len(text) * error_rate + 1e-9) for text, _ in items]
+        self.budgets = [
+            int(len(text) * error_rate + 1e-9) if len(text) >= min_chars else 0 for text, _ in items
+        ]
+        self.is_short = [_is_short(text, min_chars) for text, _ in items]
         groups, masks, owners = [], [], defaultdict(list)
         for item, (text, _) in enumerate(items):
             for cuts in self._groups(len(text), self.budgets[item]):
@@ -151,17 +166,18 @@ class ItemIndex:
                     origins[row] = _origins(texts[row])
                 (distance, start, end), (pattern, item_ids) = match, self.items[item]
                 span = int(origins[row][start]), int(origins[row][end - 1]) + 1
-                matches[row] += [(item_id, distance, len(pattern), *span) for item_id in item_ids]
+                found = distance, len(pattern), *span, self.is_short[item]
+                matches[row] += [(item_id, *found) for item_id in item_ids]
         return matches
 
 
 def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iterator[list[Item]]:
-    """The distinct items in blocks of about ``block_chars`` characters; at least one block."""
+    """The distinct items that are not short, in one or more blocks of about ``block_chars``."""
     block, size = defaultdict(list), 0
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     for item_id, text in items.repartition(total // block_chars + 1, "text").toLocalIterator():
-        if len(text := normalise(text)) >= max(min_chars, 1):
+        if (text := normalise(text)) and not _is_short(text, min_chars):
             if size >= block_chars:
                 yield list(block.items())
                 block, size = defaultdict(list), 0
@@ -170,21 +186,23 @@ def _item_blocks(benchmark: DataFrame, min_chars: int, block_chars: int) -> Iter
     yield list(block.items())
 
 
-def _matches(spark: SparkSession, items: list[Item], error_rate: float) -> Column:
+def _matches(spark: SparkSession, items: list[Item], error_rate: float, min_chars: int) -> Column:
     """The best match in a row's ``text`` of each of the items that it holds."""
     if not 0 <= error_rate <= 0.5:
         raise ValueError(f"error_rate must lie in [0, 0.5]: {error_rate}")
     shared = spark.sparkContext.broadcast(items)
 
     def start_task() -> Callable[[pa.Array], list]:
-        index = ItemIndex(shared.value, error_rate)
+        index = ItemIndex(shared.value, error_rate, min_chars)
         return lambda texts: index.search(texts.to_pylist())
 
     return map_batches(start_task, f"array<{MATCH}>", whole_text())
 
 
-def _search_block(documents: DataFrame, items: list[Item], error_rate: float) -> DataFrame:
-    matches = _matches(documents.sparkSession, items, error_rate)
+def _search_block(
+    documents: DataFrame, items: list[Item], error_rate: float, min_chars: int
+) -> DataFrame:
+    matches = _matches(documents.sparkSession, items, error_rate, min_chars)
     found = documents.select("doc_id", "text", matches.alias("matches"))
     leaking = computed_once(found, ["matches"]).where("size(matches) > 0")
     return leaking.withColumn("text_key", text_key(whole_text())).select(
@@ -204,14 +222,18 @@ def find_leaks(
     An item of ``item_chars`` normalised characters may have ``error_rate`` times as many edits,
     rounded down. The row has ``doc_id``, ``item_id``, ``text_key`` and the best match: its
     ``distance``, and its ``start`` and ``end`` in the original text; of tied ones, the first.
-    Repeated items count once. Null items and those shorter than ``min_chars`` match nothing, since
-    an answer such as "Yes." is no sign of a leak. The corpus is read once per ``block_chars``.
+    Repeated items count once, and null or blank ones match nothing. The corpus is read once per
+    ``block_chars``.
+
+    An item under ``min_chars`` characters must match without edits. Its rows are flagged
+    ``is_short``, since an answer such as "Yes." is no sign of a leak. For the flag a Chinese,
+    Japanese or Korean character counts as three, as a few of them can be a whole question.
 
     Documents that are repeated or lack an id each get their rows, and null or empty ones none.
     Other columns are ignored, and if either table is empty so is the result.
     """
-    blocks = _item_blocks(benchmark, min_chars, block_chars)
-    searches = (_search_block(documents, items, error_rate) for items in blocks)
+    blocks = _item_blocks(benchmark, 0, block_chars)
+    searches = (_search_block(documents, items, error_rate, min_chars) for items in blocks)
     return reduce(DataFrame.unionByName, searches)
 
 
@@ -222,14 +244,16 @@ def decontaminate(
     min_chars: int = MIN_ITEM_CHARS,
     block_chars: int = BLOCK_CHARS,
 ) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns.
+    """The rows in which ``find_leaks`` finds nothing but short items, with all their columns.
 
     The first block of items is a filter, so a benchmark of one block costs one pass and no shuffle.
     A task holds only one index, so the leaks of further blocks are found apart and joined.
     """
     blocks = _item_blocks(benchmark, min_chars, block_chars)
-    kept = documents.where(F.size(_matches(documents.sparkSession, next(blocks), error_rate)) == 0)
-    if not (searches := [_search_block(documents, items, error_rate) for items in blocks]):
+    matches = _matches(documents.sparkSession, next(blocks), error_rate, min_chars)
+    kept = documents.where(F.size(matches) == 0)
+    searches = [_search_block(documents, items, error_rate, min_chars) for items in blocks]
+    if not searches:
         return kept
     leaks = reduce(DataFrame.unionByName, searches).select("text_key").distinct()
     keyed = kept.select(text_key(whole_text()).alias("text_key"), F.struct("*").alias("row"))

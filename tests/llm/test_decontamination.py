@@ -78,7 +78,18 @@ def test_odd_rows_items_and_places(spark):
     }
     assert bag(find_leaks(corpus, benchmark), "item_id", "doc_id", "distance", "start", "end") == {
         (item_id, *place): count for item_id in (7, None) for place, count in places.items()
-    }
+    } | {(10, 3, 0, 0, 4): 1}
+    assert bag(decontaminate(corpus, benchmark)) == bag(documents(spark, clean))
+
+
+def test_short_items_are_matched_exactly_and_flagged(spark):
+    # The items and texts are made up for the test.
+    asked = "哪条河流经北方的花园城市？"
+    benchmark = frame(spark, ITEMS, [(1, asked), (2, "Name the river.")])
+    clean = [(2, asked.replace("北", "南")), (3, "So NAME the river."), (4, "Name the rivr.")]
+    corpus = documents(spark, [(1, f"问：{asked}"), *clean])
+    leaks = bag(find_leaks(corpus, benchmark), "doc_id", "item_id", "start", "end", "is_short")
+    assert leaks == {(1, 1, 2, 15, False): 1, (3, 2, 3, 18, True): 1}
     assert bag(decontaminate(corpus, benchmark)) == bag(documents(spark, clean))
 
 
