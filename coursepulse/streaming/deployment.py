@@ -1,6 +1,7 @@
 """Running several streaming jobs together, and reporting on what they have written."""
 
 import time
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from coursepulse.streaming.job import EventJob, StreamJob, replay_settings, take
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
+from coursepulse.streaming.sharing import SharedBatches
 from coursepulse.streaming.wall_clock import WallClockArchiver, WallClockMetricJob
 
 JobFactory = Callable[[SparkSession, Settings], StreamJob]
@@ -48,6 +50,7 @@ class Deployment:
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """Start all jobs. When the block ends, each finishes its current batch and stops."""
+        self._share_batches()
         queries: list[StreamingQuery] = []
         try:
             for job in self.jobs:
@@ -96,6 +99,17 @@ class Deployment:
             if isinstance(job, MetricJob)
         )
 
+    def _share_batches(self) -> None:
+        """Let the jobs that would decode the same records do so once between them."""
+        groups = defaultdict(list)
+        for job in self.jobs:
+            if isinstance(job, EventJob) and (key := job.sharing_key()):
+                groups[key].append(job)
+        for group in (group for group in groups.values() if len(group) > 1):
+            shared, reads = SharedBatches(), sorted({name for job in group for name in job.reads})
+            for job in group:
+                job.share_batches(shared, reads)
+
     def _tallies(self) -> Iterator[DataFrame]:
         for job in self.jobs:
             name = f"'{job.name}' AS job_name"

@@ -3,7 +3,8 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.decode import decode, explain_rejections, has_fields
 from coursepulse.operators.positions import EARLIEST, POSITION_KEY, Reader
-from coursepulse.operators.reuse import COLUMN_BYTES, ROW_BYTES, cached, fits_broadcast, lookup_side
+from coursepulse.operators.reuse import COLUMN_BYTES, ROW_BYTES, fits_broadcast, lookup_side
 from coursepulse.schema import (
     COMMIT_LOG,
     COMMIT_SCHEMA,
@@ -31,6 +32,7 @@ from coursepulse.sources.topics import Start, TopicFolder
 from coursepulse.storage import Folder
 from coursepulse.streaming.arrivals import ArrivalLog, Span
 from coursepulse.streaming.settings import Settings
+from coursepulse.streaming.sharing import DecodedBatch, SharedBatches, batch_files, decoded_batch
 
 log = logging.getLogger(__name__)
 
@@ -192,6 +194,7 @@ class EventJob(StreamJob):
     reads: Sequence[str] = EVENT_FIELDS
     # Compressing that short-lived cache would take half as long again as decoding the batch.
     query_defaults = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    _shared: SharedBatches | None = None
 
     @abstractmethod
     def apply(self, batch: Batch) -> None:
@@ -211,15 +214,25 @@ class EventJob(StreamJob):
         marked = self.prepare(decoded).withColumn("accepted", has_fields(self.fields))
         return marked.withColumns(only_for_quarantine)
 
+    def sharing_key(self) -> Hashable | None:
+        """What jobs have in common that make the same rows of the same files, but for ``reads``.
+
+        None for a job that adapts its stream, reads no files, or is live and keeps a schedule.
+        """
+        settings, own = self.settings, type(self)
+        is_plain = own.stream is EventJob.stream and own.prepare is EventJob.prepare
+        if settings.live or not is_plain or not isinstance(settings.source, TopicFolder):
+            return None
+        start = self.first_position(self.topic)
+        offsets = start if isinstance(start, str) else frozenset(start.items())
+        return settings.source, self.topic, offsets, tuple(self.fields), settings.source_zone
+
+    def share_batches(self, shared: SharedBatches, reads: Sequence[str]) -> None:
+        """Join jobs with the same ``sharing_key``; ``reads`` is all that any of them reads."""
+        self._shared, self.reads = shared, reads
+
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            accepted, rejected, earliest, latest = rows.selectExpr(
-                "count_if(accepted)",
-                "count_if(NOT accepted)",
-                "unix_micros(min(arrival_time))",
-                "unix_micros(max(arrival_time))",
-            ).first()
-            arrivals = None if earliest is None else Span(earliest, latest)
+        with self._decoded(rows, batch_id) as (rows, accepted, rejected, arrivals):
             if rejected:
                 self._refuse(explain_rejections(rows.where("NOT accepted"), self.fields), batch_id)
             if arrivals:
@@ -253,6 +266,13 @@ class EventJob(StreamJob):
         earlier = table.read_batches(self.earlier_batches(batch.arrivals, batch))
         return rows.distinct().join(earlier, list(record_id), "left_anti")
 
+    def _decoded(self, rows: DataFrame, batch_id: int) -> AbstractContextManager[DecodedBatch]:
+        if self._shared:
+            checkpoint = Folder(self.spark, self.state_path("checkpoint"))
+            if files := batch_files(checkpoint, batch_id):
+                return self._shared.use(files, rows)
+        return decoded_batch(rows)
+
     def _refuse(self, rejections: DataFrame, batch_id: int) -> None:
         if self.settings.strict:
             first = rejections.drop("record_key", "record_value").orderBy(*RECORD_ID).first()
