@@ -6,8 +6,10 @@ follows the cluster's, so a failure costs one batch and not the whole catch-up.
 
 import json
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from coursepulse.functions.pruning import from_offsets
 from coursepulse.operators.positions import (
     EARLIEST,
     LATEST,
+    POSITION_KEY,
     Reader,
     latest_commits,
     start_positions,
@@ -50,6 +53,17 @@ def _cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, MIN_ASSUMED_CORES)
 
 
+def _offsets_by_reader(
+    positions: DataFrame, column: str, readers: Sequence[Reader]
+) -> dict[Reader, dict[int, int]]:
+    """Each reader's ``column`` by partition, from ``positions`` with a row for each such pair."""
+    own = positions.where(F.col("job_name").isin([reader.job_name for reader in readers]))
+    offsets = defaultdict(dict)
+    for job_name, topic, partition, offset in own.select(*POSITION_KEY, column).collect():
+        offsets[job_name, topic][partition] = offset
+    return {reader: offsets[reader.job_name, reader.topic] for reader in readers}
+
+
 class TopicSource(Protocol):
     """What the live jobs need from a place that holds the topics."""
 
@@ -58,8 +72,10 @@ class TopicSource(Protocol):
     # Whether the tasks of a batch hold each partition's records in the order of their offsets.
     in_offset_order: ClassVar[bool]
 
-    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
-        """Where a reader begins that has only the commit ``log``, if any, to go by."""
+    def first_position(
+        self, spark: SparkSession, readers: Sequence[Reader], log: DataFrame | None
+    ) -> dict[Reader, Start]:
+        """Where each reader begins that has only the commit ``log``, if any, to go by."""
 
     def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
         """The topic as a streaming frame, from a position that ``first_position`` gave."""
@@ -78,12 +94,20 @@ class TopicFolder:
     redelivers: ClassVar[bool] = True
     in_offset_order: ClassVar[bool] = False
 
-    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
-        if log is None and reader.fallback == EARLIEST:
-            return EARLIEST
-        records = self.snapshot(spark, reader.topic).withColumn("topic", F.lit(reader.topic))
-        positions = start_positions(records, [reader], log)
-        return dict(positions.select("partition_id", "start_offset").collect())
+    def first_position(
+        self, spark: SparkSession, readers: Sequence[Reader], log: DataFrame | None
+    ) -> dict[Reader, Start]:
+        """Each topic and the log are scanned once, however many readers there are."""
+        starts: dict[Reader, Start] = dict.fromkeys(readers, EARLIEST)
+        seekers = [reader for reader in readers if log is not None or reader.fallback != EARLIEST]
+        if not seekers:
+            return starts
+        topics = (
+            self.snapshot(spark, topic).withColumn("topic", F.lit(topic))
+            for topic in sorted({reader.topic for reader in seekers})
+        )
+        positions = start_positions(reduce(DataFrame.unionByName, topics), seekers, log)
+        return starts | _offsets_by_reader(positions, "start_offset", seekers)
 
     def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
         records = self._all_records(spark, topic)
@@ -144,17 +168,20 @@ class KafkaTopics:
     redelivers: ClassVar[bool] = False
     in_offset_order: ClassVar[bool] = True
 
-    def first_position(self, spark: SparkSession, reader: Reader, log: DataFrame | None) -> Start:
-        """The reader's commits, without a look at the topic; Kafka refuses offsets that it lacks.
+    def first_position(
+        self, spark: SparkSession, readers: Sequence[Reader], log: DataFrame | None
+    ) -> dict[Reader, Start]:
+        """The readers' commits, without a look at the topic; Kafka refuses offsets that it lacks.
 
         The connector needs an offset for every partition, so the last one must have a commit.
         """
         if log is None:
-            return reader.fallback
-        own = log.where((F.col("job_name") == reader.job_name) & (F.col("topic") == reader.topic))
-        offsets = dict(latest_commits(own).select("partition_id", "next_offset").collect())
-        uncommitted = dict.fromkeys(range(max(offsets, default=0)), KAFKA_ENDS[reader.fallback])
-        return (uncommitted | offsets) or reader.fallback
+            return {reader: reader.fallback for reader in readers}
+        starts, committed = {}, _offsets_by_reader(latest_commits(log), "next_offset", readers)
+        for reader, offsets in committed.items():
+            uncommitted = dict.fromkeys(range(max(offsets, default=0)), KAFKA_ENDS[reader.fallback])
+            starts[reader] = (uncommitted | offsets) or reader.fallback
+        return starts
 
     def stream(self, spark: SparkSession, topic: str, start: Start = EARLIEST) -> DataFrame:
         offsets = start if isinstance(start, str) else json.dumps({self.names[topic]: start})

@@ -17,7 +17,13 @@ from coursepulse.sources.archive import read_archive_text
 from coursepulse.sources.tables import read_topics
 from coursepulse.sources.topics import PausedTopicFolder
 from coursepulse.streaming.archiver import RawArchiver
-from coursepulse.streaming.job import EventJob, StreamJob, replay_settings, takeover_settings
+from coursepulse.streaming.job import (
+    EventJob,
+    StreamJob,
+    replay_settings,
+    save_first_positions,
+    takeover_settings,
+)
 from coursepulse.streaming.loader import EventLoader
 from coursepulse.streaming.serving import MetricJob
 from coursepulse.streaming.settings import Settings
@@ -50,6 +56,7 @@ class Deployment:
     @contextmanager
     def running(self) -> Iterator[list[StreamingQuery]]:
         """Start all jobs. When the block ends, each finishes its current batch and stops."""
+        save_first_positions((job, job.topic) for job in self.jobs)
         self._share_batches()
         queries: list[StreamingQuery] = []
         try:

@@ -3,10 +3,11 @@
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,20 +108,19 @@ class StreamJob(ABC):
 
     def first_position(self, topic: str) -> Start:
         """Where the job began to read a topic; worked out on the first run and saved."""
-        saved = Folder(self.spark, self.state_path("first_positions"))
-        if not (saved.has(topic) and (note := saved.read_text(topic))):
-            reader = Reader(self.name, topic, self.settings.start or self.default_start)
-            path = self.settings.commit_log
-            commits = read_commit_log(self.spark, path) if path else None
-            note = json.dumps(self.settings.source.first_position(self.spark, reader, commits))
-            saved.write_text(topic, note)
+        save_first_positions([(self, topic)])
+        note = self.first_position_notes.read_text(topic)
         return json.loads(note, object_hook=lambda found: {int(p): at for p, at in found.items()})
 
+    @cached_property
+    def first_position_notes(self) -> Folder:
+        return Folder(self.spark, self.state_path("first_positions"))
+
     def first_commits(self) -> DataFrame:
         """The offsets of the job's first position as commits; none if it began at an end."""
         start = self.first_position(self.topic)
         offsets = json.dumps([] if isinstance(start, str) else list(start.items()))
-        pairs = self.spark.range(1).select(
+        pairs = self.spark.range(1, numPartitions=1).select(
             F.explode(F.from_json(F.lit(offsets), "array<array<bigint>>")).alias("pair")
         )
         positions = pairs.selectExpr("pair[0] AS partition_id", "pair[1] AS next_offset")
@@ -154,6 +154,24 @@ class StreamJob(ABC):
         return _furthest(positions.withColumns(labels))
 
 
+def save_first_positions(subscriptions: Iterable[tuple[StreamJob, str]]) -> None:
+    """Work out where each job begins in a topic, unless it has noted that on an earlier run.
+
+    One query serves all consecutive jobs that have the same settings.
+    """
+    new = (
+        (job, Reader(job.name, topic, job.settings.start or job.default_start))
+        for job, topic in subscriptions
+        if not (job.first_position_notes.has(topic) and job.first_position_notes.read_text(topic))
+    )
+    for (spark, settings), group in groupby(new, lambda pair: (pair[0].spark, pair[0].settings)):
+        jobs, readers = zip(*group)
+        commits = read_commit_log(spark, settings.commit_log) if settings.commit_log else None
+        starts = settings.source.first_position(spark, readers, commits)
+        for job, reader in zip(jobs, readers):
+            job.first_position_notes.write_text(reader.topic, json.dumps(starts[reader]))
+
+
 @dataclass(frozen=True)
 class Batch:
     """The decoded ``records`` of a micro-batch, and when they and all earlier ones arrived."""

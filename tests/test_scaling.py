@@ -10,6 +10,7 @@ from coursepulse.operators.positions import EARLIEST
 from coursepulse.plans.topic_health import approx_heavy_keys
 from coursepulse.schema import COURSE_TOPIC, USER_TOPIC
 from coursepulse.sources.topics import TopicFolder
+from coursepulse.streaming.deployment import Deployment, core_jobs
 from coursepulse.streaming.job import takeover_settings
 from coursepulse.streaming.learner_state import UserVisits, ViewerPlayTotals
 from coursepulse.streaming.loader import EventLoader
@@ -59,6 +60,34 @@ def test_a_takeover_does_not_stream_what_lies_before_its_position(spark, event_l
     assert sum(load.scanned for load in loads) < 1100 and table.count() == 10
 
 
+def test_a_deployment_finds_all_its_starts_in_one_scan(spark, event_log_dir, tmp_path):
+    records = [record(n, 0, None, key=None) for n in range(1000)] * 2
+    commits = [
+        ("event_table", COURSE_TOPIC, 0, 1000, at(1)),
+        ("event_table", USER_TOPIC, 0, 7, at(2)),
+        ("event_types_count", COURSE_TOPIC, 0, 1001, at(0)),
+        ("event_types_count", COURSE_TOPIC, 1, 5, at(0)),
+        ("retired_job", COURSE_TOPIC, 0, 3, at(0)),
+        *(("raw_archive", COURSE_TOPIC, 0, n, at(n)) for n in range(1001)),
+    ]
+    add_file(tmp_path, COURSE_TOPIC, [record(5, 0, payload(), partition=1)])
+    folder = add_tables(tmp_path, user_topic=records, course_topic=records, offset_commits=commits)
+    settings = takeover_settings(spark, folder, None)
+    jobs = [job(spark, settings) for job in core_jobs().values()]
+    with task_loads(spark, event_log_dir) as loads:
+        Deployment(jobs).run()
+    assert sum(load.scanned for load in loads) < 1.1 * (2 * len(records) + len(commits))
+    assert {job.name: job.first_position(job.topic) for job in jobs} == {
+        "active_users": {0: 1000},
+        "active_users_in_course": {0: 1000, 1: 6},
+        "event_types_count": {0: 1000, 1: 5},
+        "event_types_count_in_course": {0: 1000, 1: 6},
+        "course_played_time": {},
+        "event_table": {0: 1000, 1: 5},
+        "raw_archive": {0: 1000, 1: 5},
+    }
+
+
 def test_crawlers_cause_no_quadratic_shuffle_and_no_error(spark, event_log_dir):
     shuffled = []
     for size in (800, 1600):
