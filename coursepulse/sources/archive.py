stream_archive_round_trip: scan the archive's text once

Symptom: To number the archive's lines, read_archive_lines scanned every file twice, parsed its path for each line, and sorted all lines.
Evidence: On a 0.03 GB topic two stages each read all 814,870 lines. With the sort they took 8.5 CPU seconds, and the sort was the largest task.
Fix: One scan and its shuffle now feed both the lines and a count per split. Paths are parsed per split, and a join with those counts replaces the sort.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 776 -> 673 s, shuffle 2.83 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.24 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 2883 -> 2483 s, shuffle 17.32 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 20.17 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 742 -> 729 s, shuffle 2.84 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.23 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -5,15 +5,20 @@ from pyspark.sql import functions as F
 
 from coursepulse.operators.ordering import Ordering
 
-_PATH = "_metadata.file_path"
+_PATH = "file_path"
+_SPLIT = [_PATH, "file_block_start"]
 _INSIDE_BATCH = f"substring_index({_PATH}, '.txt/', -1)"
 _UP_TO_STAMP = f"substring_index(substring_index({_PATH}, '.txt/', -2), '.txt/', 1)"
 _BATCH_MS = f"bigint(substring_index({_UP_TO_STAMP}, '/', -1)) AS batch_ms"
 _PARTITION = rf"bigint(regexp_extract({_INSIDE_BATCH}, r'^(?:partition_id=|part-)(-?\d+)'))"
+_NAME = f"substring_index({_PATH}, '/', -1)"
+_TASK = rf"int(regexp_extract({_NAME}, r'^part-(\d+)'))"
+_PLACE_OF_SPLIT = f"struct({_TASK}, {_NAME}, file_block_start, first_read, {_PATH}) AS block"
 
 
 def _text(spark: SparkSession, archive_dir: str) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", "true").text(archive_dir)
+    text = spark.read.option("recursiveFileLookup", "true").text(archive_dir)
+    return text.select("value", "_metadata.*")
 
 
 def read_archive_text(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -29,15 +34,21 @@ def read_archive_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     a folder per partition, it is the number in a file's name. A large file is read in several
     splits; each split's lines are numbered after those before it.
     """
-    lines = _text(spark, archive_dir).selectExpr(
-        _BATCH_MS,
-        f"{_PARTITION} AS file_no",
-        r"""struct(int(regexp_extract(_metadata.file_name, r'^part-(\d+)')) AS task,
-                   _metadata.file_name, _metadata.file_block_start) AS block""",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
+    lines = (
+        _text(spark, archive_dir)
+        .selectExpr(*_SPLIT, "monotonically_increasing_id() AS read_order", "value AS line_text")
+        .repartition(*_SPLIT)
     )
-    in_file = Ordering(["batch_ms", "file_no"], ["block", "read_order"])
-    return in_file.with_running(lines, "line_no", F.sum, F.lit(1)).select(
-        "batch_ms", "file_no", "line_no", "line_text"
+    # The splits need the same columns as the lines, so one scan and its shuffle serve both.
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.min("read_order").alias("first_read"), F.count("line_text").alias("line_count"))
+        .selectExpr(_BATCH_MS, f"{_PARTITION} AS file_no", _PLACE_OF_SPLIT, "line_count")
+        .repartition("batch_ms", "file_no", "block")
     )
+    in_file = Ordering(["batch_ms", "file_no"], ["block"])
+    counted = in_file.with_running(splits, "last_line", F.sum, F.col("line_count"))
+    # A hash table of a task's few splits spares its lines a sort.
+    placed = lines.join(counted.select("*", "block.*").hint("shuffle_hash"), _SPLIT)
+    line_no = "last_line - line_count + (read_order - first_read) + 1 AS line_no"
+    return placed.selectExpr("batch_ms", "file_no", line_no, "line_text")
