stream_archive_round_trip: join each archived line once

Symptom: Restoring the archive joined all lines into records twice: once to keep the records inside a block, and once more to keep the few at its borders.
Evidence: On a 0.03 GB topic the border stage aggregated 814,870 lines to put out 108 rows, in 6.0 CPU seconds.
Fix: record_texts now marks a block's border lines first and filters before it aggregates, so each line is joined in only one of the two branches.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 776 -> 673 s, shuffle 2.83 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 3.24 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB; at 6 GB of input CPU 2883 -> 2483 s, shuffle 17.32 -> 17.53 GB, spill 0.00 -> 0.00 GB, read 29.30 -> 20.17 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 369 -> 319 MB; with hot keys, at 1 GB of input CPU 742 -> 729 s, shuffle 2.84 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.23 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 252 -> 185 MB.

@@ -18,17 +18,11 @@ def with_head_line(lines: DataFrame) -> DataFrame:
 
 
 def _joined(pieces: DataFrame, *keys: str) -> DataFrame:
-    """Within each group, join the pieces of text that follow one ``head`` line."""
-    head = F.max("head").over(Window.partitionBy(*keys).orderBy("line_no"))
-    return (
-        pieces.withColumn("head", head)
-        .groupBy(*keys, "head")
-        .agg(
-            F.min("line_no").alias("line_no"),
-            F.sum("line_count").alias("line_count"),
-            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') text"),
-            F.bool_or("at_border").alias("at_border"),
-        )
+    """Within each group, join the pieces of text that have the same ``head`` line."""
+    return pieces.groupBy(*keys, "head").agg(
+        F.min("line_no").alias("line_no"),
+        F.sum("line_count").alias("line_count"),
+        F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '\\n') text"),
     )
 
 
@@ -39,14 +33,18 @@ def record_texts(lines: DataFrame) -> DataFrame:
     blocks, and only the pieces at a block's two borders meet those of the rest of the file.
     """
     in_block = Window.partitionBy(*FILE, "block").orderBy("line_no")
-    at_border = F.isnull(F.lag(F.lit(True)).over(in_block) & F.lead(F.lit(True)).over(in_block))
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_file = Window.partitionBy(*FILE).orderBy("line_no")
     single = lines.select("*", block_of("line_no")).selectExpr(
         *POSITION, "block", "1L AS line_count", "line_text AS text", f"{_OWN_HEAD} AS head"
     )
-    pieces = _joined(single.withColumn("at_border", at_border), *FILE, "block")
-    whole = pieces.where("NOT at_border").drop("block")
-    records = whole.unionByName(_joined(pieces.where("at_border"), *FILE))
-    return records.select(*POSITION, "line_count", "text")
+    head = F.max("head")
+    headed = single.withColumns({"head": head.over(in_block), "last_head": head.over(whole_block)})
+    # The two branches part before the costly joining, so each line goes through it once.
+    at_border = F.expr("head IS NULL OR head = last_head")
+    whole = _joined(headed.where(~at_border), *FILE, "block").drop("block")
+    pieces = _joined(headed.where(at_border), *FILE, "block").withColumn("head", head.over(in_file))
+    return whole.unionByName(_joined(pieces, *FILE)).select(*POSITION, "line_count", "text")
 
 
 def with_parts(texts: DataFrame) -> DataFrame:
